@@ -1,0 +1,246 @@
+"""What a Spark task does with one folder, or one byte range of an XML file.
+
+Spark's own file sources fall short here. They hide empty files, read an XML file in a single
+task, drop undeclared attributes and accept a file that is cut off halfway. These functions run
+under `mapInArrow`; they depend on nothing else in the package and travel to executors by value.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+from uuid import uuid4
+from xml.parsers import expat
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+Batches = Iterator[pa.RecordBatch]
+
+CHUNK_BYTES = 1 << 20
+PROLOG_BYTES = 1 << 16
+SOUND, BROKEN, UNSPLITTABLE = "sound", "broken", "unsplittable"
+
+# Expat reports an encoding that it cannot read as a LookupError or a ValueError.
+_NOT_XML = (expat.ExpatError, LookupError, ValueError)
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
+
+
+def _open(location: str) -> pa.NativeFile:
+    files, path = _resolve(location)
+    return files.open_input_file(path)
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield batch.slice(index, 1).to_pylist()[0]
+
+
+def list_entries(batches: Batches, recursive: bool) -> Batches:
+    """Replace each folder, a row without `size_bytes`, by what it holds. Files pass through."""
+    for batch in batches:
+        listed = []
+        for entry in batch.to_pylist():
+            if entry["size_bytes"] is not None:
+                listed.append(entry)
+                continue
+            files, path = _resolve(entry["location"])
+            found = [files.get_file_info(path)]
+            if not found[0].is_file:
+                found = files.get_file_info(fs.FileSelector(path, recursive=recursive))
+            for info in found:
+                below = info.path[len(path) :]
+                paths = {name: entry[name] + below for name in ("location", "file_path")}
+                listed.append(entry | paths | {"size_bytes": info.size if info.is_file else None})
+        yield pa.RecordBatch.from_pylist(listed, batch.schema)
+
+
+def write_files(batches: Batches, drafts: str) -> Batches:
+    """Write each row's `content` to its `location`, by way of a draft so that a retry is safe."""
+    for file in _rows(batches):
+        files, path = _resolve(file["location"])
+        draft = f"{_resolve(drafts)[1]}/{uuid4().hex}"
+        with files.open_output_stream(draft, compression=None) as stream:
+            stream.write(file["content"])
+        files.create_dir(path.rpartition("/")[0])
+        files.move(draft, path)
+    yield from ()
+
+
+def _parser() -> expat.XMLParserType:
+    parser = expat.ParserCreate(namespace_separator="\x01")
+    parser.namespace_prefixes = parser.ordered_attributes = True
+    return parser
+
+
+def _local_name(name: str) -> str:
+    return name.split("\x01")[1] if "\x01" in name else name
+
+
+def _written_name(name: str) -> str:
+    return ":".join(reversed(name.split("\x01")[1:])) or name
+
+
+def _field_name(name: str) -> str:
+    lowered = _written_name(name).lower()
+    return f"{lowered}_" if lowered in ("id", "desc") else lowered
+
+
+def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    for offset in range(start, end, CHUNK_BYTES):
+        yield file.read_at(min(CHUNK_BYTES, end - offset), offset)
+
+
+def _next_record(file: pa.NativeFile, tag: str, start: int, end: int) -> int:
+    """The first offset from `start` on that looks like a record's start tag, or else `end`."""
+    opening = re.compile(rb"<(?:[\w.-]{1,64}:)?" + re.escape(tag.encode()) + rb"\s")
+    for offset in range(start, end, PROLOG_BYTES):
+        if found := opening.search(file.read_at(PROLOG_BYTES + len(tag) + 128, offset)):
+            return min(offset + found.start(), end)
+    return end
+
+
+def _envelope(file: pa.NativeFile, tag: str) -> tuple[bytes, bytes] | None:
+    """The bytes before the first record and the root's end tag, if records sit in the root."""
+    end = _next_record(file, tag, 0, PROLOG_BYTES)
+    prolog, parser, still_open = file.read_at(end, 0), _parser(), []
+    parser.StartElementHandler = lambda name, _: still_open.append(name)
+    parser.EndElementHandler = lambda _: still_open.pop()
+    if end == PROLOG_BYTES or not _feed(parser, [prolog]) or len(still_open) != 1:
+        return None
+    closing = f"</{_written_name(still_open[0])}>".encode()
+    return (prolog, closing) if _feed(parser, [closing], final=True) else None
+
+
+def _document(file: pa.NativeFile, piece: dict) -> tuple[Iterator[bytes], bytes] | None:
+    """A byte range as a document of its own: its chunks, and the end tag it lacks, if any.
+
+    Both ends move forward to the next record, so neighbouring ranges meet without overlap.
+    """
+    tag, size = piece["record_tag"], piece["size_bytes"]
+    if piece["end"] - piece["start"] == size:
+        return _chunks(file, 0, size), b""
+    if not (envelope := _envelope(file, tag)):
+        return None
+    prolog, closing = envelope
+    start = _next_record(file, tag, piece["start"], piece["end"])
+    if start == piece["end"]:
+        return iter([prolog]), closing
+    end = _next_record(file, tag, piece["end"], size)
+    chunks = (chunk for part in ([prolog], _chunks(file, start, end)) for chunk in part)
+    return chunks, closing if end < size else b""
+
+
+def _feed(parser: expat.XMLParserType, chunks: Iterable[bytes], final: bool = False) -> bool:
+    """Whether the parser takes the chunks. A failure to read them is raised, not reported."""
+
+    def takes(chunk: bytes, last: bool) -> bool:
+        try:
+            parser.Parse(chunk, last)
+        except _NOT_XML:
+            return False
+        return True
+
+    return all(takes(chunk, False) for chunk in chunks) and (not final or takes(b"", True))
+
+
+def _verdict(file: pa.NativeFile, piece: dict) -> str:
+    if not (document := _document(file, piece)):
+        return UNSPLITTABLE
+    (chunks, closing), parser = document, _parser()
+    if not _feed(parser, chunks, final=not closing):
+        return BROKEN
+    return SOUND if not closing or _feed(parser, [closing], final=True) else UNSPLITTABLE
+
+
+def check_pieces(batches: Batches) -> Batches:
+    """Add a `verdict` on each byte range. It can be trusted if all earlier ranges are sound.
+
+    A range is unsplittable if its end fell inside a comment or a nested element.
+    """
+    for batch in batches:
+        verdicts = []
+        for piece in batch.to_pylist():
+            with _open(piece["location"]) as file:
+                verdicts.append(_verdict(file, piece))
+        yield batch.append_column("verdict", pa.array(verdicts, pa.string()))
+
+
+def _records(chunks: Iterable[bytes], closing: bytes, tag: str) -> Iterator[list[tuple]]:
+    """Lists of (attributes, children) in document order, a chunk's worth at a time."""
+    records, enclosing, parser = [], [None], _parser()
+
+    def start(name: str, attributes: list[str]) -> None:
+        children = None
+        if attributes:
+            name = _local_name(name)
+            if enclosing[-1] is not None:
+                enclosing[-1].append((name, attributes))
+            if name == tag:
+                children = []
+                records.append((attributes, children))
+        enclosing.append(children)
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda _: enclosing.pop()
+    for chunk in chunks:
+        parser.Parse(chunk)
+        unfinished = next((children for children in enclosing if children is not None), None)
+        done = next((i for i, each in enumerate(records) if each[1] is unfinished), len(records))
+        yield records[:done]
+        del records[:done]
+    parser.Parse(closing, True)
+    yield records
+
+
+def _maps(attribute_lists: Iterable[list[str]], rename) -> pa.MapArray:
+    flat, offsets = [], [0]
+    for attributes in attribute_lists:
+        flat += attributes
+        offsets.append(len(flat) // 2)
+    names = pa.array(flat[::2], pa.string()).dictionary_encode()
+    renamed = pa.array(map(rename, names.dictionary.to_pylist()), pa.string()).take(names.indices)
+    return pa.MapArray.from_arrays(offsets, renamed, pa.array(flat[1::2], pa.string()))
+
+
+def _record_batch(piece: dict, records: list[tuple], first_no: int) -> pa.RecordBatch:
+    children, offsets = [], [0]
+    for _, own in records:
+        children += own
+        offsets.append(len(children))
+    tags = pa.array([tag for tag, _ in children], pa.string())
+    attributes = _maps((attributes for _, attributes in children), _written_name)
+    nested = pa.StructArray.from_arrays([tags, attributes], ["tag", "attributes"])
+    origin = {name: pa.repeat(piece[name], len(records)) for name in ("file_path", "table_name")}
+    return pa.record_batch(
+        origin
+        | {
+            "piece": pa.repeat(piece["start"], len(records)),
+            "piece_record_no": pa.array(range(first_no, first_no + len(records)), pa.int64()),
+            "fields": _maps((attributes for attributes, _ in records), _field_name),
+            "children": pa.ListArray.from_arrays(offsets, nested),
+        }
+    )
+
+
+def read_pieces(batches: Batches) -> Batches:
+    """The records of each byte range. A broken file gives one row, numbered 0, without fields."""
+    for piece in _rows(batches):
+        with _open(piece["location"]) as file:
+            if (piece["verdict"] or _verdict(file, piece)) == BROKEN:
+                yield _record_batch(piece, [([], [])], first_no=0)
+                continue
+            next_no = 1
+            for records in filter(None, _records(*_document(file, piece), piece["record_tag"])):
+                yield _record_batch(piece, records, next_no)
+                next_no += len(records)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
