@@ -1,0 +1,92 @@
+"""Second chances for plain requests: leaving out a stray word, and trying former names."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adresar.functions.query_syntax import clause
+from adresar.functions.ranking import rank
+from adresar.functions.terms import Analyzer, holds_all, lexemes
+from adresar.operators import Register
+from adresar.operators.joins import lookup
+from adresar.operators.search_rows import accepted, address_parts, derive
+from adresar.schema import HIERARCHY, OBJECT
+from adresar.search.clauses import ClauseSearch, clause_uses
+from adresar.search.index import AddressIndex, matching_index
+from adresar.search.matching import hit_order, with_entry_rows
+from adresar.sources.scratch import materialize
+
+MIN_PARTIAL_LEXEMES = 3
+
+
+def _plain_uses(parsed: DataFrame) -> DataFrame:
+    return clause_uses(parsed.where("plain").select("request_id", "query"))
+
+
+def partial_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
+    """For plain requests without a hit: the best address that lacks only one `dropped_lexeme`."""
+    uses = _plain_uses(parsed).where(F.size("clause.lexemes") >= MIN_PARTIAL_LEXEMES)
+    answered = ClauseSearch(index, uses).hits().select("clause_key").distinct()
+    failed = materialize(
+        lookup(uses, answered, "clause_key", "left_anti").selectExpr(
+            "request_id", "clause_key AS failed_key", "clause.lexemes"
+        )
+    )
+
+    # No address can hold all but one lexeme of a text that is longer than that.
+    most_terms = index.entries.agg(F.max(F.size("terms"))).first()[0] or 0
+    shorter = F.array(clause(F.array_remove("lexemes", F.col("dropped_lexeme"))))
+    attempts = clause_uses(
+        failed.where(F.size("lexemes") <= most_terms + 1)
+        .select("failed_key", "lexemes")
+        .distinct()
+        .withColumn("dropped_lexeme", F.explode("lexemes"))
+        .select("failed_key", "dropped_lexeme", shorter.alias("query"))
+    )
+    firsts = (
+        ClauseSearch(index, attempts)
+        .hits()
+        .groupBy("clause_key", rank("terms", F.col("probe.lexemes")).alias("rank"))
+        .agg(F.min("entry_id").alias("entry_id"))
+    )
+    best = (
+        lookup(attempts, firsts, "clause_key", "inner")
+        .groupBy("failed_key")
+        .agg(F.min(F.struct("rank", "entry_id", "dropped_lexeme")).alias("hit"))
+    )
+    return with_entry_rows(lookup(failed, best, "failed_key").select("request_id", "hit.*"), index)
+
+
+def former_names_index(register: Register, analyzer: Analyzer) -> AddressIndex:
+    """A matching index that also finds an address by any name that a place in its path has had."""
+    parts = address_parts(register, analyzer)
+    ever = (
+        register[OBJECT.table]
+        .select("objectid", F.explode(lexemes(analyzer.terms("name"))).alias("lexeme"))
+        .groupBy("objectid")
+        .agg(F.sort_array(F.collect_set("lexeme")).alias("ever"))
+    )
+    former = F.array_except("ever", F.coalesce("terms", F.array()))
+    widened = parts.join(ever, "objectid", "full").withColumn("former", former).drop("ever")
+    rows = accepted(derive(register[HIERARCHY], materialize(widened))).withColumns(
+        # Regions are of no account here, not even in breaking ties.
+        {"former": F.flatten(F.array_compact("former")), "regioncode": F.lit("")}
+    )
+    return matching_index(rows, ["former"], found_by=F.concat("terms", "former"))
+
+
+def former_name_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
+    """For plain requests: the address that needs the fewest `former_lexemes` to match."""
+    uses = _plain_uses(parsed)
+    located = index.locate(uses.select("clause_key", "clause.lexemes").distinct(), "lexemes")
+    firsts = (
+        index.fetch(located)
+        .where(holds_all(F.concat("terms", "former"), "lexemes"))
+        .groupBy("clause_key", F.size(F.array_except("lexemes", "terms")).alias("former_lexemes"))
+        .agg(F.min("entry_id").alias("entry_id"))
+    )
+    best = (
+        lookup(uses, firsts, "clause_key")
+        .groupBy("request_id")
+        .agg(F.min(hit_order("former_lexemes")).alias("hit"))
+    )
+    return with_entry_rows(best.select("request_id", "hit.entry_id", "hit.former_lexemes"), index)
