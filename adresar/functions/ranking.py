@@ -50,15 +50,17 @@ def row_order(fts: ColumnOrName | None = "fts") -> list[ColumnOrName]:
     return leading + [key for key in further if key is not None]
 
 
-def cover_density_distance(terms: ColumnOrName, clauses: Column) -> Column:
+def cover_density_distance(terms: ColumnOrName, asking: ColumnOrName) -> Column:
     """The reciprocal of a score summed over all covers of a query, as full-text indexes rank.
 
+    `asking` lists the lexemes of each alternative; a cover holds those of any one of them.
     A cover with m matching positions and g others between them scores 0.1 m / (1 + g). The j-th
     cover that repeats the same lexemes counts 1 / j², and the sum is divided by that series'
-    limit. With a single cover this is `rank` times 16.4493. Exclusions and the order within
-    phrases play no part, and the distance is infinite if no clause asks for a lexeme.
+    limit. With a single cover this is `rank` times 16.4493.
     """
-    asking = F.filter(clauses.lexemes, lambda wanted: F.size(wanted) > 0)
+
+    def worth(matches: Column, noise: Column) -> Column:
+        return _POSITION_WEIGHT * matches / (1 + noise)
 
     def reach(start: Column) -> Column:
         span = F.array_min(F.transform(asking, lambda wanted: _span_from(terms, start, wanted)))
@@ -78,10 +80,14 @@ def cover_density_distance(terms: ColumnOrName, clauses: Column) -> Column:
     def score(covers: Column) -> Column:
         def share(one: Column, i: Column) -> Column:
             repeat = i + 1 - F.size(F.array_remove(F.slice(covers.matching, 1, i), one.matching))
-            return _POSITION_WEIGHT * F.size(one.matching) / (1 + one.noise) / (repeat * repeat)
+            return worth(F.size(one.matching), one.noise) / (repeat * repeat)
 
         return F.aggregate(F.transform(covers, share), F.lit(0.0), lambda total, x: total + x)
 
-    runs = let(F.transform(positions(terms, F.flatten(asking)), reach), tight)
-    distance = F.try_divide(F.lit(_SERIES_LIMIT), let(F.transform(runs, cover), score))
-    return F.coalesce(distance, F.lit(math.inf)).cast("float")
+    def density(spots: Column) -> Column:
+        single_cover = (F.size(asking) == 1) & (F.size(spots) == F.size(F.flatten(asking)))
+        noise = F.array_max(spots) - F.array_min(spots) + 1 - F.size(spots)
+        covers = F.transform(let(F.transform(spots, reach), tight), cover)
+        return F.when(single_cover, worth(F.size(spots), noise)).otherwise(let(covers, score))
+
+    return (_SERIES_LIMIT / let(positions(terms, F.flatten(asking)), density)).cast("float")

@@ -63,17 +63,19 @@ def positions(terms: ColumnOrName, wanted: ColumnOrName) -> Column:
 def term_vector(terms: ColumnOrName) -> Column:
     """Terms written as text, like "7:4 дон:2,5": each lexeme once, sorted, with its positions."""
     placed = F.transform(terms, lambda term, i: F.struct(term.alias("lexeme"), (i + 1).alias("at")))
-    in_order = F.sort_array(F.filter(placed, lambda entry: entry.lexeme != GAP))
 
     def written(entries: Column) -> Column:
         def piece(entry: Column, i: Column) -> Column:
-            repeated = entry.lexeme == F.get(entries, i - 1).lexeme
-            opening = F.concat(F.lit(" "), entry.lexeme, F.lit(":"))
-            return F.concat(F.when(repeated, ",").otherwise(opening), entry.at.cast("string"))
+            at = entry.at.cast("string")
+            return (
+                F.when(entry.lexeme == GAP, None)
+                .when(entry.lexeme == F.get(entries, i - 1).lexeme, F.concat(F.lit(","), at))
+                .otherwise(F.concat(F.lit(" "), entry.lexeme, F.lit(":"), at))
+            )
 
-        return F.ltrim(F.array_join(F.transform(entries, piece), ""))
+        return F.ltrim(F.concat_ws("", F.transform(entries, piece)))
 
-    return let(in_order, written)
+    return let(F.sort_array(placed), written)
 
 
 def holds_all(terms: ColumnOrName, wanted: ColumnOrName) -> Column:

@@ -42,11 +42,11 @@ def _path_periods(register: Register) -> DataFrame:
 
 
 def _label_changes(register: Register) -> DataFrame:
-    """(objectid, labels): the (day, label) pairs at which each thing's label changed, in order."""
+    """(objectid, labels): one list of the (day, label) pairs at which a thing's label changed."""
     labelled = with_labels(entity_rows(register), register).where("label IS NOT NULL")
     winners = winners_by_day(labelled, ranked_label()).select("objectid", "day", "winner.label")
     in_order = F.sort_array(F.collect_list(F.struct("day", "label")))
-    return changes_only(winners, "label").groupBy("objectid").agg(in_order.alias("labels"))
+    return changes_only(winners, "label").groupBy("objectid").agg(F.array(in_order).alias("labels"))
 
 
 def _address_on(day: Column) -> Column:
@@ -64,7 +64,7 @@ def address_history(register: Register) -> DataFrame:
     periods = resolve_paths(
         materialize(_path_periods(register)), materialize(_label_changes(register))
     )
-    label_days = F.flatten(F.array_compact("labels")).day
+    label_days = F.flatten("labels").day
     inside = F.filter(label_days, lambda day: (day > F.col("day")) & (day < F.col("until")))
     days = periods.withColumn("day", F.explode(F.array_union(inside, F.array("day", "until"))))
     # A period's end leaves the thing without an address, unless the next period starts that day.

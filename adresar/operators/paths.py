@@ -1,6 +1,6 @@
 """Turning paths of ancestor ids into addresses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer
@@ -12,78 +12,87 @@ from adresar.schema import HIERARCHY
 from adresar.sources.scratch import materialize
 
 LABEL_SEPARATOR = ", "
+NAME_SEPARATOR = " "
 
 
-def resolve_paths(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def _combined(name: str, separator: str | None) -> Column:
+    """The values of all `_steps` as one; null if there is no text, so that it adds no separator."""
+    values = F.array_compact(f"_steps._node.{name}")
+    if separator is None:
+        return F.flatten(values).alias(name)
+    return F.when(F.size(values) > 0, F.array_join(values, separator)).alias(name)
+
+
+def _continued(name: str, separator: str | None) -> Column:
+    """The parent path's value followed by the last element's."""
+    above, own = F.col(f"_above.{name}"), F.col(f"_node.{name}")
+    if separator is None:
+        return F.coalesce(F.concat(above, own), above).alias(name)
+    return F.concat_ws(separator, above, own).alias(name)
+
+
+def resolve_paths(rows: DataFrame, nodes: DataFrame, **separators: str) -> DataFrame:
     """Look every element of each row's `path` up in `nodes`, a stored table keyed by `objectid`.
 
-    Each other column of `nodes` is added as an array in step with the path, null where an id is
-    unknown. Rows without a path are dropped; all others keep exactly one row.
+    Each other column of `nodes` is added, put together in path order: arrays end to end, and
+    texts with the separator given under their name. Nulls and unknown ids are skipped. Rows
+    without a path are dropped; all others keep exactly one row.
 
     Siblings share all of their path but its last element. So only the distinct parent paths are
     taken apart and put together again, and a region's id is joined once per parent, not once per
     address. The rows themselves are never exploded and need no key.
     """
-    values = [name for name in nodes.columns if name != "objectid"]
+    values = {name: separators.get(name) for name in nodes.columns if name != "objectid"}
     # The nodes grow with the register, and Parquet's size says little about theirs in memory.
     nodes = nodes.select(F.col("objectid").alias("_id"), F.struct(*values).alias("_node"))
     nodes = nodes.hint("merge")
-    rows = rows.where("path IS NOT NULL")
-    parent_key = digest(F.col("_parent").cast("string")).alias("_parent_key")
-
-    parents = (
-        rows.select(parent_path("path").alias("_parent"))
-        .distinct()
-        .select(parent_key, "_parent")
-        .select("_parent_key", F.posexplode_outer("_parent").alias("_step", "_id"))
-        .join(nodes, "_id", "left")
-        .groupBy("_parent_key")
-        .agg(F.expr("collect_list(struct(_step, _node)) FILTER (WHERE _step >= 0) AS _steps"))
-        .select("_parent_key", F.sort_array("_steps")["_node"].alias("_above"))
+    split = rows.where("path IS NOT NULL").withColumns(
+        {"_parent": parent_path("path"), "_id": F.try_element_at("path", F.lit(-1))}
     )
-    with_leaf = (
-        rows.withColumn("_parent", parent_path("path"))
-        .select(*rows.columns, parent_key, F.try_element_at("path", F.lit(-1)).alias("_id"))
+    steps = F.expr("collect_list(struct(_step, _id, _node)) FILTER (WHERE _step IS NOT NULL)")
+    parents = (
+        split.groupBy("_parent")
+        .agg(digest(F.col("_parent").cast("string")).alias("_key"))
+        .select("_key", F.posexplode_outer("_parent").alias("_step", "_id"))
         .join(nodes, "_id", "left")
+        .groupBy("_key")
+        .agg(F.sort_array(steps).alias("_steps"))
+        .select(
+            F.col("_steps._id").alias("_parent"),
+            F.struct(*map(_combined, values, values.values())).alias("_above"),
+        )
     )
-    along_path = (
-        f"slice(array_append(_above.{name}, _node.{name}), 1, size(path)) AS {name}"
-        for name in values
+    # Sorting on a hash first spares the join most comparisons of arrays.
+    hashed = F.xxhash64("_parent").alias("_hash")
+    resolved = split.join(nodes, "_id", "left").select("*", hashed).join(
+        parents.select("*", hashed).hint("merge"), ["_hash", "_parent"], "left"
     )
-    resolved = lookup(with_leaf, parents.hint("merge"), "_parent_key")
-    return resolved.selectExpr(*rows.columns, *along_path)
+    return resolved.select(*rows.columns, *map(_continued, values, values.values()))
 
 
 def path_steps(register: Register) -> DataFrame:
     """One row per hierarchy row and path element, with that ancestor's label and names."""
-    nodes = materialize(node_labels(register).select("objectid", "label", "name", "geo_name"))
-    steps = F.posexplode(F.arrays_zip("path", "label", "name", "geo_name")).alias("index", "step")
-    return (
-        resolve_paths(register[HIERARCHY], nodes)
-        .select("id_", "objectid", steps)
-        .selectExpr("id_", "objectid", "index + 1 AS step_no", "step.*")
-        .withColumnRenamed("path", "element_id")
+    nodes = node_labels(register).selectExpr("objectid AS element_id", "label", "name", "geo_name")
+    steps = register[HIERARCHY].select("id_", "objectid", F.posexplode("path").alias("i", "element_id"))
+    return lookup(steps, nodes, "element_id").selectExpr(
+        "id_", "objectid", "i + 1 AS step_no", *nodes.columns
     )
 
 
 def with_full_address(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `fulladdress`, the labels along the path joined by commas, and their `label_count`."""
-    resolved = resolve_paths(rows, materialize(labels.select("objectid", "label")))
-    spelled = {
-        "fulladdress": F.array_join("label", LABEL_SEPARATOR),
-        "label_count": F.size(F.array_compact("label")),
-    }
-    return resolved.withColumns(spelled).drop("label")
+    nodes = labels.where("label IS NOT NULL").select("objectid", F.array("label").alias("labels"))
+    spelled = {"fulladdress": F.array_join("labels", LABEL_SEPARATOR), "label_count": F.size("labels")}
+    return resolve_paths(rows, materialize(nodes)).withColumns(spelled).drop("labels")
 
 
 def with_geocoder_text(rows: DataFrame, register: Register) -> DataFrame:
     """Add `geocoder_text`: the place names and house number along the path, without type words."""
-    resolved = resolve_paths(rows, materialize(node_names(register, GEOCODED_KINDS)))
-    return resolved.withColumn("geocoder_text", F.array_join("name", " ")).drop("name")
+    nodes = node_names(register, GEOCODED_KINDS).withColumnRenamed("name", "geocoder_text")
+    return resolve_paths(rows, materialize(nodes), geocoder_text=NAME_SEPARATOR)
 
 
 def with_terms(rows: DataFrame, register: Register, analyzer: Analyzer) -> DataFrame:
     """Add `terms`: the analysed bare names and numbers along the path."""
     nodes = node_names(register).select("objectid", analyzer.terms("name").alias("terms"))
-    resolved = resolve_paths(rows, materialize(nodes))
-    return resolved.withColumn("terms", F.flatten(F.array_compact("terms")))
+    return resolve_paths(rows, materialize(nodes))

@@ -44,7 +44,7 @@ def with_levels(
         .agg(F.collect_list(F.struct(fits.alias("column"), "name")).alias("fills"))
     )
     resolved = resolve_paths(rows, materialize(nodes))
-    last_first = resolved.withColumn("fills", F.reverse(F.flatten(F.array_compact("fills"))))
+    last_first = resolved.withColumn("fills", F.reverse("fills"))
     filled = (
         f"get(fills, int(array_position(fills.column, '{name}')) - 1).name AS {name}"
         for name in columns

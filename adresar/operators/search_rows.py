@@ -7,7 +7,7 @@ from adresar.functions.terms import Analyzer, term_vector
 from adresar.functions.values import region_code
 from adresar.operators import Register
 from adresar.operators.labels import node_labels
-from adresar.operators.paths import LABEL_SEPARATOR, resolve_paths
+from adresar.operators.paths import LABEL_SEPARATOR, NAME_SEPARATOR, resolve_paths
 from adresar.schema import HIERARCHY
 from adresar.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def address_parts(
 
     That is its `label`, its `geo_name` and, given an analyzer, the `terms` of its bare name.
     Type words are left out of the terms: they would swell the index and narrow no search.
-    `further` columns may be made from those of `node_labels`.
+    `further` arrays may be made from the columns of `node_labels`.
     """
     added = further | ({"terms": analyzer.terms("name")} if analyzer else {})
     parts = node_labels(register).withColumns(added)
@@ -35,30 +35,31 @@ def address_parts(
 def derive(hierarchy: DataFrame, parts: DataFrame) -> DataFrame:
     """One search row per hierarchy row with a path, made from `address_parts`.
 
-    `reasons` tells why a row may not be stored, and is empty for the others. Any further column
-    of `parts` comes out as an array along the path.
+    `reasons` tells why a row may not be stored, and is empty for the others. Further arrays in
+    `parts` are laid end to end like the terms.
     """
-    source = hierarchy.select("id_", "objectid", "regioncode", "isactive", "updatedate", "path")
+    source = hierarchy.withColumn("region", region_code("regioncode"))
+    rows = resolve_paths(source, parts, label=LABEL_SEPARATOR, geo_name=NAME_SEPARATOR)
     record = F.struct("isactive", "updatedate", "objectid", F.col("id_").alias("id"))
-    rows = resolve_paths(source, parts).withColumns(
-        {
-            "fulladdress": F.array_join("label", LABEL_SEPARATOR),
-            "geocoder_text": F.array_join("geo_name", " "),
-            "record_json": F.to_json(record, {"ignoreNullFields": "false"}),
-        }
-    )
-    if "terms" in parts.columns:
-        rows = rows.withColumn("terms", F.flatten(F.array_compact("terms")))
-        rows = rows.withColumn("fts", term_vector("terms"))
-    region = region_code("regioncode")
     reasons = F.concat_ws(
         ",",
-        F.when(F.length("fulladdress") > MAX_ADDRESS_LENGTH, "fulladdress:length"),
-        F.when(F.length("geocoder_text") > MAX_GEOCODER_LENGTH, "geocoder_text:length"),
-        F.when(region.isNull(), "regioncode:region"),
+        F.when(F.length("label") > MAX_ADDRESS_LENGTH, "fulladdress:length"),
+        F.when(F.length("geo_name") > MAX_GEOCODER_LENGTH, "geocoder_text:length"),
+        F.when(F.isnull("region"), "regioncode:region"),
+    )
+    arrays = [name for name in parts.columns if name not in ("objectid", "label", "geo_name")]
+    return rows.select(
+        "id_",
+        "objectid",
+        "isactive",
+        F.coalesce("region", "regioncode").alias("regioncode"),
+        F.col("label").alias("fulladdress"),
+        F.col("geo_name").alias("geocoder_text"),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("record_json"),
+        reasons.alias("reasons"),
+        *arrays,
+        *([term_vector("terms").alias("fts")] if "terms" in arrays else []),
     )
-    checked = rows.withColumns({"reasons": reasons, "regioncode": F.coalesce(region, "regioncode")})
-    return checked.drop("updatedate", "path", "label", "geo_name")
 
 
 def accepted(derived: DataFrame) -> DataFrame:

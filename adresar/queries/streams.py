@@ -53,7 +53,7 @@ def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, inbox = Warehouse.temporary(spark), ScratchFolder(spark)
     importer = DumpImporter(warehouse, inbox.uri)
     replay_files(Dataset(spark, folder)["dump_files"], inbox, importer.start)
-    importer.report_empty_files()
+    importer.sweep()
     tables = (warehouse.table(name).read().withColumn("table_name", F.lit(name)) for name in warehouse)
     return stack(table.drop("level") for table in tables).select(
         "file_path", "table_name", "id_", "objectid", "updatedate", "isactive"

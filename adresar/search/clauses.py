@@ -5,6 +5,8 @@ exclusions is *open* and holds for nearly every entry, so the index is asked for
 it rules out instead. Neither kind is ever tested against the whole register.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,24 @@ def scopes(regional: bool) -> Column:
 
 
 class ClauseSearch:
-    """The distinct clauses among some `clause_uses`, located in an index."""
+    """The distinct clauses among some `clause_uses`, located in an index.
+
+    The columns named in `carry` come back with every hit, which spares the hits a join. Uses with
+    the same `clause_key` must agree in them.
+    """
 
-    def __init__(self, index: AddressIndex, uses: DataFrame):
+    def __init__(self, index: AddressIndex, uses: DataFrame, carry: Sequence[str] = ()):
         self.index = index
         self._uses = uses.where("clause IS NOT NULL")
         asked = F.col("clause")
-        distinct = self._uses.groupBy("clause_key", "clause").agg(
+        distinct = self._uses.groupBy("clause_key", "clause", *carry).agg(
             F.max(F.size("query") > 1).alias("has_rivals")
         )
         exclusions = F.transform(asked.excluded, lambda out: clause(out.lexemes, out.phrases))
         probes = distinct.select(
             "clause_key",
             "has_rivals",
+            *carry,
             is_open(asked).alias("open"),
             F.explode(F.when(is_open(asked), exclusions).otherwise(F.array(asked))).alias("probe"),
         )

@@ -26,7 +26,8 @@ from adresar.sources.scratch import materialize
 ROW_COLUMNS = ["id_", "objectid", "regioncode", "fulladdress", "geocoder_text", "record_json"]
 
 _NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
-_ANY_NUMBER = ""
+# What stands for the number in a probe that has only words, or only numbers.
+_WORDS_ONLY, _NUMBERS_ONLY = "w", "n"
 
 
 def _numbers(sorted_lexemes: ColumnOrName) -> Column:
@@ -78,7 +79,7 @@ class AddressIndex:
         headed = probes.withColumns(
             {
                 "head": F.when(has_words, words).otherwise(numbers),
-                "number": F.coalesce(F.when(has_words, rarest["text"]), F.lit(_ANY_NUMBER)),
+                "number": F.when(~has_words, _NUMBERS_ONLY).otherwise(F.coalesce(rarest["text"], F.lit(_WORDS_ONLY))),
             }
         ).withColumn("head_key", digest(F.array_join("head", " ")))
         anchors = (
@@ -96,12 +97,9 @@ class AddressIndex:
 
     def fetch(self, located: DataFrame) -> DataFrame:
         """Pair located probes with entries: once with each that holds them, and with a few more."""
-        by_words = F.transform(
-            F.array_union(F.split("numbers", " "), F.array(F.lit(_ANY_NUMBER))),
-            lambda number: F.struct(F.col("words").alias("group"), number.alias("number")),
-        )
-        by_numbers = F.struct(F.col("numbers").alias("group"), F.lit(_ANY_NUMBER).alias("number"))
-        keyed = self.entries.select("*", F.inline(F.array_append(by_words, by_numbers)))
+        keys = F.split(F.trim(F.concat(F.lit(f"{_WORDS_ONLY} {_NUMBERS_ONLY} "), "numbers")), " ")
+        group = F.when(F.col("number") == _NUMBERS_ONLY, F.col("numbers")).otherwise(F.col("words"))
+        keyed = self.entries.withColumn("number", F.explode(keys)).withColumn("group", group)
         return keyed.join(located, ["group", "number"]).drop("group", "group_size", "number")
 
 

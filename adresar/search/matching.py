@@ -4,13 +4,15 @@ Requests come *parsed*: one stored row per `request_id`, with its `query`. Hits
 rank, nulls last, and then in the order of the index's entries.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresar.functions.query_syntax import alternatives, is_plain, to_query
+from adresar.functions.query_syntax import alternatives, clause_holds, is_plain, to_query
 from adresar.functions.ranking import cover_density_distance, rank
 from adresar.functions.terms import Analyzer
-from adresar.functions.values import digest
+from adresar.functions.values import digest, let
 from adresar.operators.joins import lookup, measured, stack
 from adresar.search.clauses import EVERYWHERE, ClauseSearch, clause_uses, scopes
 from adresar.search.index import ROW_COLUMNS, AddressIndex
@@ -113,15 +115,19 @@ def shortlists(parsed: DataFrame, index: AddressIndex, length: int) -> DataFrame
 
 
 def shortlists_by_density(parsed: DataFrame, index: AddressIndex, length: int) -> DataFrame:
-    """Like `shortlists`, but by `distance`: the cover density of the request's whole query."""
+    """Like `shortlists`, but by `distance`: the cover density of all clauses that hold."""
     keyed = parsed.select("request_id", "query", digest(F.to_json("query")).alias("query_key"))
     uses = clause_uses(keyed.select("query_key", "query").distinct())
-    search = ClauseSearch(index, uses)
-    columns = ["clause_key", "objectid", "entry_id", "terms"]
-    hits = stack([search.hits().select(*columns), search.first_open_hits(length).select(*columns)])
-    scored = hits.join(measured(uses.select("clause_key", "query_key", "query")), "clause_key")
-    scored = scored.withColumn("distance", cover_density_distance("terms", F.col("query")))
-    per_query = _first_things(scored, "query_key", "distance", length)
+    # A hit's distance depends on the whole query, so clauses are not shared between queries.
+    uses = uses.withColumn("clause_key", F.struct("query_key", "slot"))
+    search = ClauseSearch(index, uses, carry=["query"])
+    holding = F.filter("query", lambda clause: clause_holds("terms", clause))
+    asking = F.when(F.col("has_rivals"), holding).otherwise(F.col("query")).lexemes
+    distance = let(asking, lambda lexemes: cover_density_distance("terms", lexemes))
+    columns = ["clause_key.query_key", "objectid", "entry_id"]
+    closed = search.hits().select(*columns, distance.alias("distance"))
+    hits = stack([closed, search.first_open_hits(length).select(*columns)])
+    per_query = _first_things(hits.fillna({"distance": math.inf}), "query_key", "distance", length)
     listed = lookup(keyed, per_query, "query_key", "inner")
     return with_entry_rows(listed.select("request_id", "place", "distance", "entry_id"), index)
 

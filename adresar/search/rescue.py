@@ -67,10 +67,9 @@ def former_names_index(register: Register, analyzer: Analyzer) -> AddressIndex:
     )
     former = F.array_except("ever", F.coalesce("terms", F.array()))
     widened = parts.join(ever, "objectid", "full").withColumn("former", former).drop("ever")
-    rows = accepted(derive(register[HIERARCHY], materialize(widened))).withColumns(
-        # Regions are of no account here, not even in breaking ties.
-        {"former": F.flatten(F.array_compact("former")), "regioncode": F.lit("")}
-    )
+    rows = accepted(derive(register[HIERARCHY], materialize(widened)))
+    # Regions are of no account here, not even in breaking ties.
+    rows = rows.withColumn("regioncode", F.lit(""))
     return matching_index(rows, ["former"], found_by=F.concat("terms", "former"))
 
 

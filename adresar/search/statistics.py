@@ -63,11 +63,10 @@ def index_size_by_setting(register: Register, analyzer: Analyzer) -> DataFrame:
         "with_type_words": analyzer.terms("label"),
     }
     rows = accepted(derive(register[HIERARCHY], address_parts(register, **settings)))
-    kept = F.array_remove(F.flatten(F.array_compact("along_path")), GAP)
     per_lexeme = (
         rows.select(F.explode(F.map_from_arrays(F.lit(list(settings)), F.array(*settings))))
-        .toDF("setting", "along_path")
-        .withColumn("kept", kept)
+        .toDF("setting", "terms")
+        .withColumn("kept", F.array_remove("terms", GAP))
         .selectExpr("setting", "size(kept) AS positions", "posexplode_outer(array_distinct(kept)) AS (i, lexeme)")
         .groupBy("setting", "lexeme")
         .agg(F.count("*").alias("rows"), F.expr("sum(if(i = 0, positions, 0)) AS positions"))
@@ -121,17 +120,19 @@ def unsearchable_names(register: Register, analyzer: Analyzer) -> DataFrame:
 
 def region_vocabulary(rows: DataFrame) -> DataFrame:
     """Estimates of the different lexemes and addresses in each region, and under "all"."""
-    items = rows.select(
-        "regioncode",
-        F.xxhash64("fulladdress").alias("address"),
-        F.explode(F.array_union("terms", F.array(F.lit(GAP)))).alias("lexeme"),
-    )
-    once_per_row = F.col("lexeme") == GAP
+    # Sketches skip empty strings: the gaps among the terms, but not an address behind a mark.
+    items = F.array_prepend("terms", F.concat(F.lit("@"), "fulladdress"))
+
+    def sketch(wanted: str) -> Column:
+        return F.theta_sketch_agg(F.when(F.expr(wanted), F.col("item")), _SKETCH_BITS)
+
     regional = materialize(
-        items.groupBy("regioncode").agg(
-            F.count_if(once_per_row).alias("row_count"),
-            F.theta_sketch_agg(F.when(~once_per_row, F.col("lexeme")), _SKETCH_BITS).alias("lexemes"),
-            F.theta_sketch_agg(F.when(once_per_row, F.col("address")), _SKETCH_BITS).alias("addresses"),
+        rows.select("regioncode", F.posexplode(items).alias("i", "item"))
+        .groupBy("regioncode")
+        .agg(
+            F.expr("count_if(i = 0) AS row_count"),
+            sketch("i = 0").alias("addresses"),
+            sketch("i > 0").alias("lexemes"),
         )
     )
     overall = regional.agg(
@@ -152,19 +153,23 @@ def frequent_lexemes(rows: DataFrame, share: float = 0.0015) -> DataFrame:
 
     A `count_estimate` is off by less than 0.0003 of `total_postings`.
     """
-    size = _TRACKED_LEXEMES
-    partial = (
-        rows.select(F.explode(lexemes("terms")).alias("lexeme"), "objectid")
-        .groupBy(F.pmod(F.hash("objectid"), F.lit(_SKETCH_FAN_IN)))
-        .agg(F.expr(f"approx_top_k_accumulate(lexeme, {size}) AS sketch"), F.count("*").alias("postings"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"),
-        F.sum("postings").alias("total_postings"),
+    sketches = (
+        rows.select(F.explode(lexemes("terms")).alias("lexeme"))
+        .groupBy((F.spark_partition_id() % _SKETCH_FAN_IN).alias("group"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(lexeme, {_TRACKED_LEXEMES}) AS sketch"),
+            F.count("*").alias("total_postings"),
+        )
     )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_LEXEMES})")
     return (
-        merged.where("total_postings > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) AS (lexeme, count_estimate)", "total_postings")
+        # Grouping by a constant merges the few sketches into one, or into none without postings.
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_LEXEMES}) AS sketch"),
+            F.sum("total_postings").alias("total_postings"),
+        )
+        .select(F.inline(estimates).alias("lexeme", "count_estimate"), "total_postings")
         .where(F.col("count_estimate") >= share * F.col("total_postings"))
     )
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adresar.plans.loading import Delivery, load, quarantine
+from adresar.plans.loading import Delivery, load
+from adresar.plans.resumable import import_files
 from adresar.plans.warehouse import Warehouse
 from adresar.sources.dump_files import IGNORED, route_files, routed_files
 from adresar.sources.location import Location
+from adresar.sources.scratch import materialize
 from adresar.sources.table import Batch
 from adresar.streaming.batches import for_each_batch
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))"
 
 
 class DumpImporter:
@@ -48,8 +51,13 @@ class DumpImporter:
     def _load(self, files: DataFrame, batch: Batch) -> None:
         load(self._warehouse, Delivery.of_tables_in(files), batch=batch)
 
-    def report_empty_files(self) -> None:
-        """Quarantine the files without a single byte, which Spark's file stream never shows."""
+    def sweep(self) -> None:
+        """Import, once each, the files that Spark's file stream never shows.
+
+        These are the empty ones, and those with a name or folder that starts with _ or a dot.
+        Call it while the stream is stopped.
+        """
         folders = [f"{self._inbox.uri}/{name}" for name in self._inbox.names()]
-        empty = routed_files(self._warehouse.spark, folders).where("size_bytes = 0")
-        quarantine(self._warehouse, Delivery(empty))
+        unseen = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN)
+        files = materialize(routed_files(self._warehouse.spark, folders).where(unseen))
+        import_files(self._warehouse, files, self._files_per_batch)

@@ -39,7 +39,8 @@ def one_edit_apart(a, b):
 
 
 def density_distance(clauses, vector):
-    wanted = [lexemes for lexemes in map(positive_lexemes, clauses.values()) if lexemes]
+    holding = [atoms for atoms in clauses.values() if clause_holds(atoms, vector)]
+    wanted = [lexemes for lexemes in map(positive_lexemes, holding) if lexemes]
     placed = sorted((p, x) for x in set().union(*wanted) for p in vector.get(x, []))
 
     def covers(run):
