@@ -18,8 +18,9 @@ _SERIES_LIMIT = math.pi**2 / 6
 
 def _span_from(terms: ColumnOrName, start: Column, wanted: Column) -> Column:
     """How many positions from `start` on it takes to see all `wanted`; null if one is missing."""
+    rest = F.slice(terms, start, F.size(terms))
     return let(
-        F.transform(wanted, lambda one: F.array_position(F.slice(terms, start, F.size(terms)), one)),
+        F.transform(wanted, lambda lexeme: F.array_position(rest, lexeme)),
         lambda firsts: F.when(F.array_min(firsts) > 0, F.array_max(firsts).cast("int")),
     )
 

@@ -42,10 +42,12 @@ def _features(own: Column, index: Column) -> Column:
 
 def _true_role(token: Column) -> Column:
     """The one level of the chosen address that holds the token; null if several do."""
-    holding = F.map_keys(F.map_filter("level_tokens", lambda _, held: F.array_contains(held, token)))
-    return let(
-        holding, lambda roles: F.when(F.size(roles) == 0, NO_ROLE).when(F.size(roles) == 1, roles[0])
-    )
+
+    def only(roles: Column) -> Column:
+        return F.when(F.size(roles) == 0, NO_ROLE).when(F.size(roles) == 1, roles[0])
+
+    holding = F.map_filter("level_tokens", lambda _, held: F.array_contains(held, token))
+    return let(F.map_keys(holding), only)
 
 
 def _token_examples(requests: DataFrame, register: Register) -> DataFrame:
@@ -79,8 +81,11 @@ def learn_token_roles(
 
     model = VotingModel(location)
     model.fit(earlier.withColumnRenamed("true_role", "label"))
-    predicted = model.predict(later.drop("received_at")).fillna({"predicted": NO_ROLE})
-    predicted = materialize(predicted.withColumnRenamed("predicted", "predicted_role").drop("confidence"))
+    predicted = materialize(
+        model.predict(later.drop("received_at"))
+        .withColumn("predicted_role", F.coalesce("predicted", F.lit(NO_ROLE)))
+        .drop("predicted", "confidence")
+    )
     baseline = F.lit(model.commonest_label)
     report_accuracy(predicted, "true_role", "predicted_role", baseline, location)
     return predicted

@@ -37,7 +37,10 @@ class VotingModel:
             .groupBy("feature", "label")
             .agg(F.count("*").alias("times"))
             .groupBy("feature")
-            .agg(F.collect_list(F.struct("label", "times")).alias("seen"), F.sum("times").alias("total"))
+            .agg(
+                F.collect_list(F.struct("label", "times")).alias("seen"),
+                F.sum("times").alias("total"),
+            )
         )
         votes = F.transform(
             "seen",
@@ -62,6 +65,6 @@ class VotingModel:
             .agg(F.max(F.struct("score", "label")).alias("best"), F.sum("score").alias("total"))
         )
         predicted = F.coalesce("best.label", F.lit(self.commonest_label))
-        share = F.coalesce(F.col("best.score") / (F.col("total") + _SMOOTHING**_SHARPNESS), F.lit(0.0))
-        confidence = F.when(predicted.isNotNull(), share)
+        share = F.col("best.score") / (F.col("total") + _SMOOTHING**_SHARPNESS)
+        confidence = F.when(predicted.isNotNull(), F.coalesce(share, F.lit(0.0)))
         return best.select(*keys, predicted.alias("predicted"), confidence.alias("confidence"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.values import link_target, parent_path
 from adresar.operators import Register
-from adresar.operators.joins import lookup, stack
+from adresar.operators.joins import lookup, stack, stack_tables
 from adresar.operators.labels import with_labels
 from adresar.operators.ordering import with_max_before
 from adresar.operators.placements import placements
@@ -24,7 +24,7 @@ def _each_fault(tests: Mapping[str, Column]) -> Column:
 
 
 def duplicate_keys(register: Register) -> DataFrame:
-    """The `id_` values that a table holds more than once; over one `distinct_rows` is a conflict."""
+    """The `id_` values that a table holds more than once; several `distinct_rows` conflict."""
 
     def repeated(table: str) -> DataFrame:
         copies = register[table].where("id_ IS NOT NULL").groupBy(*schema.columns(table)).count()
@@ -123,10 +123,7 @@ def hierarchy_faults(hierarchy: DataFrame) -> DataFrame:
 def version_faults(register: Register) -> DataFrame:
     """Versions whose links lead nowhere, or whose periods are reversed, overlap or leave a gap."""
     shared = schema.names(schema.VERSION_FIELDS)
-    copies = stack(
-        register[table].selectExpr(f"'{table}' AS table_name", *shared)
-        for table in (*schema.ENTITY_TABLES, HIERARCHY)
-    )
+    copies = stack_tables(register, [*schema.ENTITY_TABLES, HIERARCHY], shared)
     versions = materialize(newest(copies.where("id_ IS NOT NULL"), "table_name", "id_"))
     thing = ["table_name", "objectid"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adresar.functions.values import folded, link_target
 from adresar.operators import Register
 from adresar.operators.graph import connected_components
-from adresar.operators.joins import lookup
+from adresar.operators.joins import key_set, lookup
 from adresar.operators.placements import placements
 from adresar.operators.versions import current_versions, is_current
 from adresar.schema import HIERARCHY, OBJECT
@@ -23,7 +23,7 @@ def duplicate_clusters(register: Register) -> DataFrame:
     places = materialize(
         current_versions(register, [OBJECT]).select("objectid", "objectguid", "typename", "name")
     )
-    of_places = register[HIERARCHY].join(places, "objectid", "left_semi")
+    of_places = register[HIERARCHY].join(key_set(places, "objectid"), "objectid", "left_semi")
     parents = placements(of_places).select("objectid", link_target("parentobjid").alias("parent"))
 
     tidied = F.trim(F.regexp_replace(folded("name"), r"[ \t\u00a0]+", " "))
@@ -96,7 +96,8 @@ def similar_names(places: DataFrame, threshold: Fraction = Fraction(3, 5)) -> Da
         pairs.where((F.col("a.name") < F.col("b.name")) & enough(still_possible))
         .withColumn("common", F.explode(F.array(F.array_intersect("a.grams", "b.grams"))))
         # A pair may meet under several signatures; only its first one reports it.
-        .where(enough(shared) & F.expr("slice(common, 1, 2) = array_distinct(array(first, second))"))
+        .where("slice(common, 1, 2) = array_distinct(array(first, second))")
+        .where(enough(shared))
         .select(
             F.col("a.name").alias("name_a"),
             F.col("b.name").alias("name_b"),

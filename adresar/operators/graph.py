@@ -8,10 +8,12 @@ from adresar.sources.scratch import materialize
 
 COMPLETE, BROKEN, CYCLIC = "complete", "broken", "cyclic"
 
+_WALK_STATE = ("status", "target", "last", "steps", "trail")
+
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Append to each walk the known walk that starts at its `target`, doubling its length."""
-    state = [name for name in ("status", "target", "last", "steps", "trail") if name in walks.columns]
+    state = [name for name in _WALK_STATE if name in walks.columns]
     onward = known.select(F.col("node").alias("target"), F.struct(*state).alias("onward"))
     needed = onward.join(walks.select("target").distinct(), "target", "left_semi")
     extended = {

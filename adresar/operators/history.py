@@ -31,7 +31,8 @@ def addresses_as_of(register: Register, day: date) -> DataFrame:
 
 
 def _until_next(timeline: DataFrame) -> DataFrame:
-    return timeline.withColumn("until", F.lead("day").over(Window.partitionBy("objectid").orderBy("day")))
+    in_time = Window.partitionBy("objectid").orderBy("day")
+    return timeline.withColumn("until", F.lead("day").over(in_time))
 
 
 def _path_periods(register: Register) -> DataFrame:
@@ -89,7 +90,11 @@ def rename_history(register: Register) -> DataFrame:
     order = ["startdate", "id_"]
     paired = with_max_before(versions, ["objectid"], order, F.struct(*order, "name"), "previous")
     renames = paired.where("name != previous.name").selectExpr(
-        "id_", "objectid", "startdate AS renamed_on", "previous.name AS old_name", "name AS new_name"
+        "id_",
+        "objectid",
+        "startdate AS renamed_on",
+        "previous.name AS old_name",
+        "name AS new_name",
     )
     touched = (
         placements(register[HIERARCHY])

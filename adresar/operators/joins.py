@@ -1,14 +1,16 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Unions, and joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresar.sources.scratch import materialize
+from adresar.functions.values import ColumnOrName
+from adresar.operators import Register
+from adresar.sources.scratch import ScratchFolder
 
-_MIN_ROW_BYTES = 32
+_ROW_OVERHEAD_BYTES = 32
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +18,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_tables(
+    register: Register, tables: Iterable[str], columns: Iterable[str] = ("*",)
+) -> DataFrame:
+    """The rows of several tables, on the given columns and with their `table_name` in front."""
+    return stack(register[name].selectExpr(f"'{name}' AS table_name", *columns) for name in tables)
+
+
+def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A few texts as a frame of one column, made without starting a Python worker."""
+    texts = F.explode(F.lit(list(values)).cast("array<string>"))
+    return spark.range(0, 1, numPartitions=1).select(texts.alias(name))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
 
@@ -33,7 +48,17 @@ def measured(side: DataFrame) -> DataFrame:
     the session's `spark.sql.autoBroadcastJoinThreshold`.
     """
     limit = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    stored = materialize(side)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _MIN_ROW_BYTES
-    size = stored.select(row_bytes.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
-    return stored.hint("broadcast" if size <= limit else "merge")
+    folder = ScratchFolder(side.sparkSession)
+    stored = folder.store(side)
+
+    def unpacked_size() -> int:
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        return stored.select(row_bytes.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
+
+    small = folder.size() <= limit and unpacked_size() <= limit
+    return stored.hint("broadcast" if small else "merge")
+
+
+def key_set(rows: DataFrame, key: ColumnOrName) -> DataFrame:
+    """The distinct values of a key, `measured` for a semi-join or an anti-join."""
+    return measured(rows.select(key).distinct())

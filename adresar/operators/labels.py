@@ -35,7 +35,8 @@ def with_labels(entities: DataFrame, register: Register) -> DataFrame:
         F.col("id_").alias("type_id"),
         F.lower("name").alias("type_word"),
     ).distinct()
-    keyed = entities.withColumn("type_key", _type_key(strict_integer("level"), "typename", "type_id"))
+    type_key = _type_key(strict_integer("level"), "typename", "type_id")
+    keyed = entities.withColumn("type_key", type_key)
     label = F.when(F.isnotnull("type_word"), F.concat_ws(" ", "type_word", "name"))
     paired = lookup(keyed.drop("type_id"), types, ["kind", "type_key"])
     return paired.withColumn("label", label).drop("type_key", "type_word")

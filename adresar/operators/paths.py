@@ -73,7 +73,7 @@ def resolve_paths(rows: DataFrame, nodes: DataFrame, **separators: str) -> DataF
 def path_steps(register: Register) -> DataFrame:
     """One row per hierarchy row and path element, with that ancestor's label and names."""
     nodes = node_labels(register).selectExpr("objectid AS element_id", "label", "name", "geo_name")
-    steps = register[HIERARCHY].select("id_", "objectid", F.posexplode("path").alias("i", "element_id"))
+    steps = register[HIERARCHY].selectExpr("id_", "objectid", "posexplode(path) AS (i, element_id)")
     return lookup(steps, nodes, "element_id").selectExpr(
         "id_", "objectid", "i + 1 AS step_no", *nodes.columns
     )
@@ -82,8 +82,11 @@ def path_steps(register: Register) -> DataFrame:
 def with_full_address(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `fulladdress`, the labels along the path joined by commas, and their `label_count`."""
     nodes = labels.where("label IS NOT NULL").select("objectid", F.array("label").alias("labels"))
-    spelled = {"fulladdress": F.array_join("labels", LABEL_SEPARATOR), "label_count": F.size("labels")}
-    return resolve_paths(rows, materialize(nodes)).withColumns(spelled).drop("labels")
+    return resolve_paths(rows, materialize(nodes)).select(
+        *rows.columns,
+        F.array_join("labels", LABEL_SEPARATOR).alias("fulladdress"),
+        F.size("labels").alias("label_count"),
+    )
 
 
 def with_geocoder_text(rows: DataFrame, register: Register) -> DataFrame:

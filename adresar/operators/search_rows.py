@@ -11,7 +11,7 @@ from adresar.operators.paths import LABEL_SEPARATOR, NAME_SEPARATOR, resolve_pat
 from adresar.schema import HIERARCHY
 from adresar.sources.scratch import materialize
 
-SEARCH_COLUMNS = ["id_", "objectid", "regioncode", "fulladdress", "geocoder_text", "fts", "record_json"]
+SEARCH_COLUMNS = "id_ objectid regioncode fulladdress geocoder_text fts record_json".split()
 
 # The most characters that the search table's text columns take.
 MAX_ADDRESS_LENGTH = 1000

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.operators import Register
-from adresar.operators.joins import lookup, stack
+from adresar.operators.joins import measured, stack
 from adresar.operators.versions import entity_rows, is_current
 
 
@@ -36,7 +36,7 @@ def merge_changes(stored: DataFrame, delivered: DataFrame, columns: list[str]) -
         .where("contested")
     )
     distinct_rows = (
-        lookup(pool, contested.select("id_"), "id_", "left_semi")
+        pool.join(measured(contested.select("id_")), "id_", "left_semi")
         .groupBy(*columns)
         .agg(
             F.max("delivered").alias("delivered"),
@@ -72,7 +72,8 @@ def changed_things(stored: Register, delivered: Register) -> DataFrame:
     )
 
     def current_on(side: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.struct("updatedate", "id_", "name"))).alias(side)
+        version = F.struct("updatedate", "id_", "name")
+        return F.max(F.when(F.col("side") == side, version)).alias(side)
 
     outcome = (
         F.when(F.isnull("old"), "added")

@@ -15,11 +15,11 @@ from adresar import schema
 from adresar.functions.values import link_target
 from adresar.operators import Register
 from adresar.operators.graph import follow_links
-from adresar.operators.joins import lookup, stack
+from adresar.operators.joins import measured, stack, stack_tables
 from adresar.schema import KINDS, Kind
 
 # What each kind adds to the shared columns, in an order that agrees with all four tables.
-_OWN_COLUMNS = ("name", "typename", "level", "addnum1", "addnum2", "type_id", "addtype1", "addtype2")
+_OWN_COLUMNS = "name typename level addnum1 addnum2 type_id addtype1 addtype2".split()
 
 
 def is_current() -> Column:
@@ -81,24 +81,19 @@ def current_kinds(register: Register) -> DataFrame:
 def versions_of(register: Register, objectids: DataFrame) -> DataFrame:
     """Every entity row of the things in `objectids`; a row of nulls for an id found nowhere."""
     wanted = objectids.select("objectid").dropna().distinct()
-    found = lookup(entity_rows(register), wanted, "objectid", "left_semi")
+    found = entity_rows(register).join(measured(wanted), "objectid", "left_semi")
     missing = wanted.join(found.select("objectid").distinct(), "objectid", "left_anti")
     return stack([found, missing])
 
 
-def _on_shared_columns(register: Register, tables: Sequence[str], fields: Sequence) -> DataFrame:
-    shared = schema.names(fields)
-    return stack(register[name].selectExpr(f"'{name}' AS table_name", *shared) for name in tables)
-
-
 def all_dictionaries(register: Register) -> DataFrame:
     """The rows of the four type dictionaries, on the columns that they share."""
-    return _on_shared_columns(register, schema.TYPE_TABLES, schema.DICTIONARY_FIELDS)
+    return stack_tables(register, schema.TYPE_TABLES, schema.names(schema.DICTIONARY_FIELDS))
 
 
 def all_entities(register: Register) -> DataFrame:
     """The rows of the four entity tables, on their version columns."""
-    return _on_shared_columns(register, schema.ENTITY_TABLES, schema.VERSION_FIELDS)
+    return stack_tables(register, schema.ENTITY_TABLES, schema.names(schema.VERSION_FIELDS))
 
 
 def all_records(register: Register) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adresar import schema
 from adresar.functions.values import digest
-from adresar.operators.joins import measured, stack
+from adresar.operators.joins import key_set, stack
 from adresar.operators.upserts import merge_changes
 from adresar.plans.loading import Delivery, quarantine
 from adresar.plans.search_tables import SearchTables, things_below
@@ -34,8 +34,7 @@ class _TableMerge:
             merge_changes(stored.where(has_id), delivered.where(has_id), schema.columns(name))
         )
         # Stored rows without an id leave the table too: no later delivery could ever update them.
-        self.replaced_ids = stack([self.changes.select("id_"), stored.where(~has_id).select("id_").distinct()])
-        self.replaced_ids = measured(self.replaced_ids)
+        self.replaced_ids = key_set(stack([self.changes, stored.where(~has_id)]), "id_")
         leaving = self.table.rows_with(self.replaced_ids)
         things = stack([self.changes.select("objectid"), leaving.select("objectid")])
         self.stale_things = things.withColumn("relabelled", F.lit(name != HIERARCHY))
@@ -63,7 +62,10 @@ def merge(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     merges = side_by_side(spark, *(partial(_TableMerge, warehouse, delivery, n) for n in names))
 
     stale = stack(one.stale_things for one in merges).distinct()
-    beforehand = [partial(warehouse.table("stale_things").append, stale), partial(quarantine, warehouse, delivery)]
+    beforehand = [
+        partial(warehouse.table("stale_things").append, stale),
+        partial(quarantine, warehouse, delivery),
+    ]
     if HIERARCHY in names:
         beforehand.append(partial(_quarantine_rows_without_id, warehouse, delivery))
     side_by_side(spark, *beforehand)
@@ -85,12 +87,9 @@ def refresh_search(warehouse: Warehouse, search: SearchTables) -> None:
 
 def with_outcomes(rows: DataFrame, before: DataFrame) -> DataFrame:
     """Add how each search row compares with those that had its `id_`: new, same or changed."""
-    content = digest(F.to_json(F.struct(*rows.columns)))
-    current = rows.withColumn("content", content)
-    earlier = before.select("id_", content.alias("earlier")).distinct()
-    verdicts = (
-        earlier.join(current.select("id_", "content"), "id_")
-        .groupBy("id_")
-        .agg(F.expr("if(max(earlier = content), 'same', 'changed') AS outcome"))
-    )
-    return rows.join(verdicts, "id_", "left").fillna({"outcome": "new"})
+    content = digest(F.to_json(F.struct(*rows.columns))).alias("content")
+    same = before.select(content).distinct().withColumn("if_same", F.lit("same"))
+    known = before.select("id_").distinct().withColumn("if_known", F.lit("changed"))
+    compared = rows.select("*", content).join(same, "content", "left").join(known, "id_", "left")
+    outcome = F.coalesce("if_same", "if_known", F.lit("new"))
+    return compared.select(*rows.columns, outcome.alias("outcome"))

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from adresar.operators.joins import stack
 from adresar.operators.validation import MALFORMED_FILE
-from adresar.plans.loading import ALL_TABLES, Delivery, load
+from adresar.plans.loading import Delivery, load
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY
 from adresar.sources.dump_records import FILE_KEY
 from adresar.sources.scratch import scratch_scope
 from adresar.sources.table import Batch
 
+FILES_PER_BATCH = 10_000
+
 _WRITER = "import"
 
 
@@ -27,7 +29,8 @@ def _import_next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> boo
         waiting = files.join(log.read(), FILE_KEY, "left_anti")
         if waiting.isEmpty():
             return False
-        plan.overwrite(waiting.orderBy(F.col("table_name") == HIERARCHY, *FILE_KEY).limit(size), batch)
+        hierarchy_last = waiting.orderBy(F.col("table_name") == HIERARCHY, *FILE_KEY)
+        plan.overwrite(hierarchy_last.limit(size), batch)
 
     planned = plan.read()
     delivery = Delivery.of_tables_in(planned)
@@ -41,7 +44,7 @@ def _import_next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> boo
 def import_files(
     warehouse: Warehouse,
     files: DataFrame,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> int:
     """Load those routed files that are not committed yet; return the number of batches done."""
@@ -56,13 +59,11 @@ def import_files(
 
 def import_report(warehouse: Warehouse) -> DataFrame:
     """Each committed file with its `status`, and how many of its rows are stored and rejected."""
-    loaded = [
-        warehouse.table(name).read().selectExpr("file_path", f"'{name}' AS table_name", "1 AS loaded")
-        for name in ALL_TABLES
-    ]
-    rejected = warehouse.table("dump_quarantine").read().where(F.col("reasons") != MALFORMED_FILE)
+    loaded = warehouse.records().selectExpr(*FILE_KEY, "1 AS loaded")
+    quarantined = warehouse.table("dump_quarantine").read().select(*FILE_KEY, "reasons")
+    rejected = quarantined.where(F.col("reasons") != MALFORMED_FILE)
     return (
-        stack([warehouse.table("import_log").read(), rejected.select(*FILE_KEY, "reasons"), *loaded])
+        stack([warehouse.table("import_log").read(), loaded, rejected])
         .groupBy(*FILE_KEY)
         .agg(
             F.max("status").alias("status"),

@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.terms import Analyzer
 from adresar.operators import Register
-from adresar.operators.joins import measured, stack
+from adresar.operators.joins import key_set
 from adresar.operators.search_rows import accepted, address_parts, derive, refused
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY
 from adresar.search.single import TextSearch, postings
 from adresar.session import side_by_side
 from adresar.sources.scratch import materialize
-from adresar.sources.table import Batch
+from adresar.sources.table import Table
 
 
 def things_below(hierarchy: DataFrame, ancestors: DataFrame) -> DataFrame:
     """The `objectid` of every hierarchy row whose path holds one of the given objectids."""
     steps = hierarchy.select("objectid", F.explode("path").alias("ancestor"))
-    wanted = measured(ancestors.select(F.col("objectid").alias("ancestor")).distinct())
+    wanted = key_set(ancestors, F.col("objectid").alias("ancestor"))
     return steps.join(wanted, "ancestor", "left_semi").select("objectid")
 
 
 def path_elements(hierarchy: DataFrame) -> DataFrame:
     """Each `objectid` that stands in one of the rows' paths, measured for a semi-join."""
-    return measured(hierarchy.select(F.explode("path").alias("objectid")).distinct())
+    return key_set(hierarchy, F.explode("path").alias("objectid"))
 
 
 class SearchTables:
@@ -50,28 +50,17 @@ class SearchTables:
             raise LookupError(f"no search table has been built at {self.partitioned.location.uri}")
         return Analyzer.from_settings(self.partitioned.notes()["analyzer"])
 
-    def _shares(self, derived: DataFrame) -> list[tuple]:
-        """Each table with its share of some stored, derived rows."""
-        tables = [self.partitioned, self.flat] if self.flat else [self.partitioned]
-        return [*((table, accepted(derived)) for table in tables), (self.quarantine, refused(derived))]
+    def shares(self, derived: DataFrame) -> list[tuple[Table, DataFrame]]:
+        """Compute derived rows once, and pair each of the tables with those that belong in it."""
+        derived = materialize(derived)
+        shares = [(table, accepted(derived)) for table in (self.partitioned, self.flat) if table]
+        return [*shares, (self.quarantine, refused(derived))]
 
     def rebuild(self, register: Register, analyzer: Analyzer) -> None:
         """Replace all rows by those of a register."""
-        derived = materialize(derive(register[HIERARCHY], address_parts(register, analyzer)))
-        writes = (
-            partial(table.overwrite, rows, analyzer=analyzer.settings())
-            for table, rows in self._shares(derived)
-        )
-        side_by_side(self.spark, *writes)
-
-    def append(self, derived: DataFrame, analyzer: Analyzer, batch: Batch) -> None:
-        """Add derived rows to each table that has not taken this batch yet."""
-        if self.partitioned.version() and analyzer != self.analyzer:
-            raise ValueError("the search table was built with other stop words or token rules")
-        writes = (
-            partial(table.append, rows, batch, analyzer=analyzer.settings())
-            for table, rows in self._shares(materialize(derived))
-        )
+        shares = self.shares(derive(register[HIERARCHY], address_parts(register, analyzer)))
+        rules = analyzer.settings()
+        writes = (partial(table.overwrite, rows, analyzer=rules) for table, rows in shares)
         side_by_side(self.spark, *writes)
 
     def refresh(self, register: Register, things: DataFrame) -> None:
@@ -79,7 +68,7 @@ class SearchTables:
 
         The outcome depends on the register alone, so a refresh may be repeated at any time.
         """
-        things = measured(things.select("objectid").distinct())
+        things = key_set(things, "objectid")
         if things.isEmpty():
             return
         hierarchy = materialize(register[HIERARCHY].join(things, "objectid", "left_semi"))
@@ -88,17 +77,16 @@ class SearchTables:
             name: register[name].join(needed, "objectid", "left_semi")
             for name in schema.ENTITY_TABLES
         }
-        derived = materialize(derive(hierarchy, address_parts(narrowed, self.analyzer)))
-        writes = (partial(table.replace_keys, things, rows) for table, rows in self._shares(derived))
+        shares = self.shares(derive(hierarchy, address_parts(narrowed, self.analyzer)))
+        writes = (partial(table.replace_keys, things, rows) for table, rows in shares)
         side_by_side(self.spark, *writes)
 
     def build_postings(self) -> None:
         """Store the inverted index, sorted so that looking up a lexeme skips most of its files."""
+        notes = {"analyzer": self.analyzer.settings(), "search_version": self.partitioned.version()}
         # The further keys cut a common lexeme's list into several files.
-        in_order = postings(self.partitioned.read()).orderBy("lexeme", "regioncode", "objectid", "id_")
-        self.postings.overwrite(
-            in_order, analyzer=self.analyzer.settings(), search_version=self.partitioned.version()
-        )
+        order = ("lexeme", "regioncode", "objectid", "id_")
+        self.postings.overwrite(postings(self.partitioned.read()).orderBy(*order), **notes)
 
     def _prepare(self, text: str) -> tuple[TextSearch, DataFrame]:
         """The parsed text and the rows to test; up-to-date postings rule out whole regions."""

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.values import region_code
 from adresar.operators import Register
+from adresar.operators.joins import stack
 from adresar.schema import HIERARCHY
 from adresar.session import side_by_side, tune
 from adresar.sources.location import Location
 from adresar.sources.scratch import ScratchFolder
 from adresar.sources.table import Table
 
-_SEARCH_ROW = """
-    id_ bigint, objectid bigint, regioncode string, fulladdress string, geocoder_text string,
-    fts string, record_json string, isactive boolean, terms array<string>
+_ROW_KEY = "id_ bigint, objectid bigint, regioncode string"
+_SEARCH_ROW = f"""
+    {_ROW_KEY}, fulladdress string, geocoder_text string, fts string, record_json string,
+    isactive boolean, terms array<string>
 """
 _FILE = "file_path string, table_name string"
 
 # Register rows remember the file that they came from.
-_SCHEMAS = {table: f"{schema.ddl(table)}, file_path string" for table in schema.TABLES} | {
+_SCHEMAS = {table: f"{schema.ddl(table)}, file_path string" for table in schema.IMPORTED_TABLES} | {
     "search": _SEARCH_ROW,
     "search_flat": _SEARCH_ROW,
-    "postings": "lexeme string, id_ bigint, objectid bigint, regioncode string, positions array<int>",
+    "postings": f"lexeme string, {_ROW_KEY}, positions array<int>",
     "search_quarantine": f"{_SEARCH_ROW}, reasons string",
     "hierarchy_quarantine": f"{schema.ddl(HIERARCHY)}, file_path string, reasons string",
     "dump_quarantine": f"{_FILE}, record_id string, reasons string, fields map<string, string>",
@@ -61,10 +63,16 @@ class Warehouse(Mapping[str, DataFrame]):
         return self.table(name).read().selectExpr(*schema.columns(name))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(schema.TABLES)
+        return iter(schema.IMPORTED_TABLES)
 
     def __len__(self) -> int:
-        return len(schema.TABLES)
+        return len(schema.IMPORTED_TABLES)
+
+    def records(self) -> DataFrame:
+        """The rows of all imported tables, with `table_name` and `file_path`, for bookkeeping."""
+        tables = (self.table(name).read().withColumn("table_name", F.lit(name)) for name in self)
+        # `level` is a number in one table and text in another.
+        return stack(rows.drop("level") for rows in tables)
 
     def take_over(self, register: Register, tables: Sequence[str]) -> None:
         """Fill tables with the rows of a register that is kept elsewhere.

@@ -61,7 +61,8 @@ def full_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def geocoder_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The short text that an outside geocoder accepts, for every hierarchy row with a path."""
     data = Dataset(spark, folder)
-    return paths.with_geocoder_text(data[HIERARCHY], data).select("id_", "objectid", "geocoder_text")
+    texts = paths.with_geocoder_text(data[HIERARCHY], data)
+    return texts.select("id_", "objectid", "geocoder_text")
 
 
 def address_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,8 @@ def address_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocoder_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each different geocoder text once, as CSV by region, and read the files back."""
-    texts = things_sharing(search_rows(Dataset(spark, folder)), "geocoder_text").drop("max_objectid")
+    rows = search_rows(Dataset(spark, folder))
+    texts = things_sharing(rows, "geocoder_text").drop("max_objectid")
     target = (ScratchFolder(spark) / "geocoder").uri
     write_csv_by_region(texts, target)
     return read_csv_by_region(spark, target, texts.schema)

@@ -14,7 +14,7 @@ from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
 from adresar.search import counting, matching, rescue, spelling
-from adresar.search.index import AddressIndex, counting_index, matching_index, shortlist_index
+from adresar.search.index import counting_index, matching_index, shortlist_index
 from adresar.session import side_by_side
 from adresar.sources.dataset import Dataset
 from adresar.sources.exports import write_json_lines
@@ -29,18 +29,20 @@ def _stored(spark: SparkSession, folder: str, flat: bool = False) -> SearchTable
     return search
 
 
-def _prepared(
-    data: Dataset, build: Callable[[DataFrame], AddressIndex], all_tokens: bool = False
-) -> list:
-    """The parsed requests and an index of all search rows, made with one analyzer."""
+def _prepared(data: Dataset, build: Callable, all_tokens: bool = False) -> list:
+    """The parsed requests, and the index that `build(rows, analyzer)` makes by the same rules."""
     analyzer = replace(data.analyzer, all_tokens=all_tokens)
     return side_by_side(
         data.spark,
         lambda: matching.parse_requests(data.requests, analyzer),
-        lambda: build(search_rows(data, analyzer)),
+        lambda: build(search_rows(data, analyzer), analyzer),
     )
 
 
+def _with_vocabulary(data: Dataset) -> list:
+    return _prepared(data, lambda rows, _: spelling.vocabulary(rows))
+
+
 def build_search_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store one search row per hierarchy row, by region and flat, and read the table back."""
     return _stored(spark, folder, flat=True).partitioned.read().select(*SEARCH_COLUMNS)
@@ -71,8 +73,9 @@ def search_ranked(
 
 def match_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Store every request's best register record, unmatched requests included."""
-    answers = matching.answers_table(ScratchFolder(spark))
-    answers.overwrite(matching.best_matches(*_prepared(Dataset(spark, folder), matching_index)))
+    data, answers = Dataset(spark, folder), matching.answers_table(ScratchFolder(spark))
+    index = matching_index(search_rows(data, data.analyzer), data.analyzer)
+    answers.overwrite(matching.match_requests(data.requests, index))
     return answers.read()
 
 
@@ -141,12 +144,12 @@ def match_partial(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_request_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The words that people search for but no address holds."""
-    return spelling.unknown_lexemes(*_prepared(Dataset(spark, folder), spelling.vocabulary))
+    return spelling.unknown_lexemes(*_with_vocabulary(Dataset(spark, folder)))
 
 
 def typo_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The register's spelling for the misspelt words in requests."""
-    return spelling.corrections(*_prepared(Dataset(spark, folder), spelling.vocabulary))
+    return spelling.corrections(*_with_vocabulary(Dataset(spark, folder)))
 
 
 def match_with_typos(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,5 +186,5 @@ def search_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 def search_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of each quoted phrase, beside those of its words in any order."""
     data = Dataset(spark, folder)
-    index = counting_index(search_rows(data, data.analyzer))
-    return counting.phrase_counts(data.requests, index, data.analyzer)
+    index = counting_index(search_rows(data, data.analyzer), data.analyzer)
+    return counting.phrase_counts(data.requests, index)

@@ -1,5 +1,7 @@
 """The streaming jobs, fed a whole table in waves with a stop and a restart between them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY, HOUSE, OBJECT
-from adresar.search.index import counting_index, matching_index
+from adresar.search.index import AddressIndex, counting_index, matching_index
 from adresar.sources.dataset import Dataset
 from adresar.sources.scratch import ScratchFolder
 from adresar.streaming.dumps import DumpImporter
@@ -18,21 +20,28 @@ from adresar.streaming.requests import MissMonitor, RequestAnswerer
 from adresar.streaming.search_rows import SearchAppender, SearchRepairer
 
 
-def _streamed_search_tables(spark: SparkSession, folder: str, flat: bool) -> SearchTables:
-    data, search = Dataset(spark, folder), SearchTables(Warehouse.temporary(spark), flat)
-    replay(data[HIERARCHY], "updatedate", SearchAppender(search, data, data.analyzer).start)
-    return search
+def _stored_index(data: Dataset, build: Callable) -> AddressIndex:
+    location = ScratchFolder(data.spark)
+    build(search_rows(data, data.analyzer), data.analyzer).save(location)
+    return AddressIndex.load(location)
 
 
 def stream_search_table(spark: SparkSession, folder: str) -> DataFrame:
     """The search table as filled by a stream of hierarchy rows."""
-    search = _streamed_search_tables(spark, folder, flat=False)
+    data, search = Dataset(spark, folder), SearchTables(Warehouse.temporary(spark), flat=False)
+    replay(data[HIERARCHY], "updatedate", SearchAppender(search, data, data.analyzer))
     return search.partitioned.read().select(*SEARCH_COLUMNS)
 
 
 def stream_search_both_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the partitioned and the flat search table, fed by one stream, hold each row."""
-    search = _streamed_search_tables(spark, folder, flat=True)
+    """How often the partitioned and the flat search table, fed by one stream, hold each row.
+
+    The stream is also stopped once between the two writes of a batch.
+    """
+    data, search = Dataset(spark, folder), SearchTables(Warehouse.temporary(spark))
+    appender = SearchAppender(search, data, data.analyzer)
+    appender.request_stop()
+    replay(data[HIERARCHY], "updatedate", appender)
     tables = {"partitioned_copies": search.partitioned, "flat_copies": search.flat}
     both = stack(table.read().withColumn(name, F.lit(1)) for name, table in tables.items())
     return both.groupBy(*SEARCH_COLUMNS).agg(*(F.count(name).alias(name) for name in tables))
@@ -44,18 +53,16 @@ def stream_search_refresh(spark: SparkSession, folder: str) -> DataFrame:
     search = SearchTables(warehouse, flat=False)
     repairer = SearchRepairer(search, data, warehouse.table(OBJECT.table))
     search.rebuild(repairer.register(), data.analyzer)
-    replay(data[OBJECT.table], "updatedate", repairer.start)
+    replay(data[OBJECT.table], "updatedate", repairer)
     return search.partitioned.read().select(*SEARCH_COLUMNS)
 
 
 def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     """The typed tables as filled from XML files that land over time."""
-    warehouse, inbox = Warehouse.temporary(spark), ScratchFolder(spark)
-    importer = DumpImporter(warehouse, inbox.uri)
-    replay_files(Dataset(spark, folder)["dump_files"], inbox, importer.start)
-    importer.sweep()
-    tables = (warehouse.table(name).read().withColumn("table_name", F.lit(name)) for name in warehouse)
-    return stack(table.drop("level") for table in tables).select(
+    warehouse = Warehouse.temporary(spark)
+    importer = DumpImporter(warehouse, ScratchFolder(spark).uri)
+    replay_files(Dataset(spark, folder)["dump_files"], importer)
+    return warehouse.records().select(
         "file_path", "table_name", "id_", "objectid", "updatedate", "isactive"
     )
 
@@ -63,7 +70,7 @@ def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
 def stream_house_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current houses as kept up from a stream of their versions."""
     houses = CurrentHouses(ScratchFolder(spark))
-    replay(Dataset(spark, folder)[HOUSE.table], "updatedate", houses.start)
+    replay(Dataset(spark, folder)[HOUSE.table], "updatedate", houses)
     return houses.current.read().select(
         "objectid", "id_", "updatedate", "housenum", "housetype", "addnum1", "addnum2"
     )
@@ -72,9 +79,8 @@ def stream_house_upserts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_match_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The stored answers to a stream of requests."""
     data = Dataset(spark, folder)
-    index = matching_index(search_rows(data, data.analyzer))
-    answerer = RequestAnswerer(ScratchFolder(spark), index, data.analyzer)
-    replay(data.requests, "received_at", answerer.start)
+    answerer = RequestAnswerer(ScratchFolder(spark), _stored_index(data, matching_index))
+    replay(data.requests, "received_at", answerer)
     answers = answerer.answers.read()
     return answers.select("request_id", "matched", "objectid", "fulladdress", "record_json", "rank")
 
@@ -82,7 +88,6 @@ def stream_match_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of a stream of requests: all, empty, without a hit, and late."""
     data = Dataset(spark, folder)
-    index = counting_index(search_rows(data, data.analyzer))
-    monitor = MissMonitor(ScratchFolder(spark), index, data.analyzer)
-    replay(data.requests, "received_at", monitor.start)
+    monitor = MissMonitor(ScratchFolder(spark), _stored_index(data, counting_index))
+    replay(data.requests, "received_at", monitor)
     return monitor.hours.read()

@@ -58,6 +58,7 @@ DICTIONARY_FIELDS = (
 VERSION_FIELDS = (_ID, *_LINKS, *_VALIDITY)
 
 HIERARCHY = "adm_hierarchy"
+MUNICIPAL_HIERARCHY = "mun_hierarchy"
 
 # Column order matters: it breaks ties between otherwise equal copies of a version.
 TABLES: dict[str, tuple[Field, ...]] = {
@@ -104,6 +105,14 @@ TABLES: dict[str, tuple[Field, ...]] = {
         _text("streetcode", 4),
         Field("path", "array<bigint>", required=True),
     ),
+    MUNICIPAL_HIERARCHY: (
+        Field("id_", "bigint"),
+        *_LINKS,
+        *_VALIDITY,
+        Field("parentobjid", "bigint"),
+        _text("oktmo", 11),
+        Field("path", "array<bigint>", required=True),
+    ),
 }
 
 # An id that is filed under several kinds resolves to the first of them.
@@ -119,9 +128,11 @@ ENTITY_TABLES = tuple(kind.table for kind in KINDS)
 TYPE_TABLES = tuple(kind.dictionary for kind in KINDS)
 DICTIONARY_TABLES = (*TYPE_TABLES, "param_types")
 REGISTER_TABLES = (*TYPE_TABLES, *ENTITY_TABLES, HIERARCHY)
+IMPORTED_TABLES = (*DICTIONARY_TABLES, *ENTITY_TABLES, HIERARCHY)
 
-# The administrative levels of address objects.
+# The levels of address objects, and those that only the municipal hierarchy has.
 PLACE_LEVELS = {1: "region", 2: "district", 5: "town", 6: "settlement", 7: "territory", 8: "street"}
+MUNICIPAL_LEVELS = {3: "municipal_district", 4: "municipality"}
 
 
 def names(fields: Iterable[Field]) -> list[str]:

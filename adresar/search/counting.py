@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import alternatives, clause
-from adresar.functions.terms import Analyzer, lexemes
+from adresar.functions.terms import lexemes
 from adresar.functions.values import digest
 from adresar.operators.joins import lookup
 from adresar.search.clauses import ClauseSearch, clause_uses, is_open
@@ -51,6 +51,7 @@ class HitCounter:
             .distinct()
             .withColumn("open", F.array_contains("open_slots", F.col("slot")))
         )
+        first_open = F.array_min(F.array_except("open_slots", "failed"))
         moves = (
             self._tallies.join(slots, "clause_key")
             .groupBy("query_key", "open_slots", "item")
@@ -59,7 +60,7 @@ class HitCounter:
                 F.expr("collect_set(slot) FILTER (WHERE open) AS failed"),
                 *(F.max(name).alias(name) for name in _COUNTS),
             )
-            .withColumn("first", F.least("first_closed", F.array_min(F.array_except("open_slots", "failed"))))
+            .withColumn("first", F.least("first_closed", first_open))
             .selectExpr("*", "stack(2, first, 1, array_min(open_slots), -1) AS (slot, sign)")
             .where("slot IS NOT NULL")
         )
@@ -98,13 +99,13 @@ class HitCounter:
             .transform(lookup, self._credits("query_key", "slot"), ["query_key", "slot"])
             .fillna({"touched": 0})
         )
-        opened, all_rows = is_open(F.col("clause")), self._totals.row_count or 0
-        first_open = F.col("slot") == F.array_min("open_slots")
-        return uses.withColumns(
+        gets_the_rest = F.col("slot") == F.array_min("open_slots")
+        all_rows = self._totals["row_count"] or 0
+        return uses.withColumn("open", is_open(F.col("clause"))).withColumns(
             {
-                "clause_hits": F.when(opened, all_rows - F.col("touched")).otherwise(F.col("touched")),
-                "added_hits": self._with_default("row_count", first_open),
-                "min_objectid": F.when(opened, F.col("least_left")).otherwise(F.col("least_touched")),
+                "clause_hits": F.expr(f"if(open, {all_rows} - touched, touched)"),
+                "added_hits": self._with_default("row_count", gets_the_rest),
+                "min_objectid": F.expr("if(open, least_left, least_touched)"),
             }
         )
 
@@ -128,12 +129,9 @@ def hits_by_region(parsed: DataFrame, index: AddressIndex) -> DataFrame:
 def alternative_gains(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For each clause of the requests that have several: its hits, and how many of them are new."""
     asked = parsed.where("size(query) > 1").select("request_id", "query", "clause_nos")
-    return (
-        HitCounter(asked, index)
-        .per_clause()
-        .selectExpr(
-            "request_id", "clause_nos[slot] AS clause_no", "clause_hits", "added_hits", "min_objectid"
-        )
+    counts = HitCounter(asked, index).per_clause()
+    return counts.selectExpr(
+        "request_id", "clause_nos[slot] AS clause_no", "clause_hits", "added_hits", "min_objectid"
     )
 
 
@@ -157,12 +155,13 @@ def exclusion_losses(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     )
 
 
-def phrase_counts(requests: DataFrame, index: AddressIndex, analyzer: Analyzer) -> DataFrame:
+def phrase_counts(requests: DataFrame, index: AddressIndex) -> DataFrame:
     """For each quoted phrase on its own: the rows that hold it, and those that hold its words."""
     words = lexemes("terms")
     both_ways = F.array(clause(words, F.array("terms")), clause(words))
+    atoms = F.flatten(alternatives("request_text", index.analyzer).atoms)
     asked = (
-        requests.select("request_id", F.inline(F.flatten(alternatives("request_text", analyzer).atoms)))
+        requests.select("request_id", F.inline(atoms))
         .where("phrase")
         .select("request_id", "atom_no", both_ways.alias("query"))
     )

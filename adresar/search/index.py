@@ -11,6 +11,7 @@ a large share of all addresses. Two reductions keep the work near the number of
 Entries also form groups by their set of numbers, for requests that have no words.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.ranking import row_order
-from adresar.functions.terms import holds_all, lexemes, term_vector
+from adresar.functions.terms import Analyzer, holds_all, lexemes, term_vector
 from adresar.functions.values import ColumnOrName, digest
 from adresar.operators.joins import lookup, measured
+from adresar.sources.location import Location
 from adresar.sources.scratch import materialize
 
 ROW_COLUMNS = ["id_", "objectid", "regioncode", "fulladdress", "geocoder_text", "record_json"]
@@ -42,14 +44,22 @@ def _postings(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AddressIndex:
-    """`entries`, best first by `entry_id`, and the `postings` that lead from lexemes to groups."""
+    """`entries`, best first by `entry_id`, and the `postings` that lead from lexemes to groups.
+
+    Requests must be parsed with the index's own `analyzer`, which is saved and loaded with it.
+    """
 
     entries: DataFrame
     postings: DataFrame
+    analyzer: Analyzer
 
     @classmethod
     def of(
-        cls, entries: DataFrame, order: Sequence[ColumnOrName], found_by: ColumnOrName = "terms"
+        cls,
+        entries: DataFrame,
+        analyzer: Analyzer,
+        order: Sequence[ColumnOrName],
+        found_by: ColumnOrName = "terms",
     ) -> "AddressIndex":
         """Index distinct rows under the lexemes of `found_by`, numbered in the given order."""
         numbered = (
@@ -60,11 +70,20 @@ class AddressIndex:
             .withColumn("numbers", F.array_join("numbers", " "))
         )
         stored = materialize(numbered.drop("all"))
-        return cls(stored, _postings(stored))
+        return cls(stored, _postings(stored), analyzer)
 
-    def kept_ready(self) -> "AddressIndex":
-        """The same index with its postings stored too, for a job that searches it repeatedly."""
-        return AddressIndex(self.entries, materialize(self.postings))
+    def save(self, location: Location) -> None:
+        """Store the index in a new folder, for jobs that search it again and again."""
+        self.entries.write.parquet((location / "entries").uri)
+        self.postings.write.parquet((location / "postings").uri)
+        (location / "analyzer.json").publish_text(json.dumps(self.analyzer.settings()))
+
+    @classmethod
+    def load(cls, location: Location) -> "AddressIndex":
+        """The index that `save` stored."""
+        analyzer = Analyzer.from_settings(json.loads((location / "analyzer.json").read_text()))
+        read = location.spark.read.parquet
+        return cls(read((location / "entries").uri), read((location / "postings").uri), analyzer)
 
     def locate(self, probes: DataFrame, wanted: str) -> DataFrame:
         """Pair each probe with the groups in which all its `wanted` lexemes can be found.
@@ -76,24 +95,29 @@ class AddressIndex:
         has_words = F.size(words) > 0
         # Long and high numbers are the rare ones.
         rarest = F.array_max(F.transform(numbers, lambda n: F.struct(F.length(n), n.alias("text"))))
-        headed = probes.withColumns(
-            {
-                "head": F.when(has_words, words).otherwise(numbers),
-                "number": F.when(~has_words, _NUMBERS_ONLY).otherwise(F.coalesce(rarest["text"], F.lit(_WORDS_ONLY))),
-            }
-        ).withColumn("head_key", digest(F.array_join("head", " ")))
+        head = F.when(has_words, words).otherwise(numbers)
+        number = F.when(has_words, F.coalesce(rarest["text"], F.lit(_WORDS_ONLY)))
+        headed = probes.withColumns({"head": head, "number": number.otherwise(_NUMBERS_ONLY)})
+        headed = headed.withColumn("head_key", digest(F.array_join("head", " ")))
+        located = lookup(headed, self._groups_holding(headed), "head_key", "inner")
+        return measured(located.select(*probes.columns, "group", "group_size", "number"))
+
+    def _groups_holding(self, headed: DataFrame) -> DataFrame:
+        """The groups that hold all of each distinct `head`, found through its rarest lexeme."""
+        lexemes_of_heads = headed.select("head_key", "head", F.posexplode_outer("head")).selectExpr(
+            "head_key", "if(pos = 0, head, NULL) AS head", "col AS lexeme"
+        )
         anchors = (
-            headed.select("head_key", F.explode_outer("head").alias("lexeme"))
-            .transform(lookup, self.postings.groupBy("lexeme").count(), "lexeme")
+            lookup(lexemes_of_heads, self.postings.groupBy("lexeme").count(), "lexeme")
             .groupBy("head_key")
-            .agg(F.min(F.struct("count", "lexeme"))["lexeme"].alias("lexeme"))
+            .agg(F.min(F.struct("count", "lexeme")).alias("rarest"), F.max("head").alias("head"))
         )
-        located = (
-            lookup(headed, anchors, "head_key")
-            .join(self.postings, "lexeme")
+        return (
+            anchors.select("head_key", "head", "rarest.lexeme")
+            .join(self.postings.hint("merge"), "lexeme")
             .where(holds_all(F.split("group", " "), "head"))
+            .select("head_key", "group", "group_size")
         )
-        return measured(located.select(*probes.columns, "group", "group_size", "number"))
 
     def fetch(self, located: DataFrame) -> DataFrame:
         """Pair located probes with entries: once with each that holds them, and with a few more."""
@@ -103,7 +127,7 @@ class AddressIndex:
         return keyed.join(located, ["group", "number"]).drop("group", "group_size", "number")
 
 
-def counting_index(rows: DataFrame) -> AddressIndex:
+def counting_index(rows: DataFrame, analyzer: Analyzer) -> AddressIndex:
     """An index of search rows for counting hits. Its entries rise by `min_objectid`."""
     entries = rows.groupBy("regioncode", "terms").agg(
         F.count("*").alias("row_count"),
@@ -111,7 +135,7 @@ def counting_index(rows: DataFrame) -> AddressIndex:
         F.min("objectid").alias("min_objectid"),
         F.max("objectid").alias("max_objectid"),
     )
-    return AddressIndex.of(entries, ["min_objectid", F.hash("terms")])
+    return AddressIndex.of(entries, analyzer, ["min_objectid", F.hash("terms")])
 
 
 def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:
@@ -125,18 +149,22 @@ def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:
 
 
 def matching_index(
-    rows: DataFrame, apart_by: Sequence[str] = (), found_by: ColumnOrName = "terms"
+    rows: DataFrame,
+    analyzer: Analyzer,
+    apart_by: Sequence[str] = (),
+    found_by: ColumnOrName = "terms",
 ) -> AddressIndex:
     """An index of search rows for finding first hits. Its entries stand in hit order.
 
     An entry is the first of the `row_count` rows that agree in region, terms and `apart_by`.
     """
-    return AddressIndex.of(_best_rows(rows, apart_by), row_order(term_vector("terms")), found_by)
+    entries = _best_rows(rows, apart_by)
+    return AddressIndex.of(entries, analyzer, row_order(term_vector("terms")), found_by)
 
 
-def shortlist_index(rows: DataFrame, length: int) -> AddressIndex:
+def shortlist_index(rows: DataFrame, analyzer: Analyzer, length: int) -> AddressIndex:
     """A matching index that can fill lists of `length` different things."""
     among_equals = Window.partitionBy("regioncode", "terms").orderBy(*row_order(fts=None))
     placed = _best_rows(rows, ["objectid"]).withColumn("place", F.row_number().over(among_equals))
     leading = placed.where(F.col("place") <= length).drop("place")
-    return AddressIndex.of(leading, row_order(term_vector("terms")))
+    return AddressIndex.of(leading, analyzer, row_order(term_vector("terms")))

@@ -13,7 +13,7 @@ from adresar.functions.query_syntax import alternatives, clause_holds, is_plain,
 from adresar.functions.ranking import cover_density_distance, rank
 from adresar.functions.terms import Analyzer
 from adresar.functions.values import digest, let
-from adresar.operators.joins import lookup, measured, stack
+from adresar.operators.joins import lookup, stack
 from adresar.search.clauses import EVERYWHERE, ClauseSearch, clause_uses, scopes
 from adresar.search.index import ROW_COLUMNS, AddressIndex
 from adresar.sources.location import Location
@@ -87,6 +87,12 @@ def best_matches(parsed: DataFrame, index: AddressIndex, region: Column | None =
     return with_entry_rows(best.select("request_id", "hit.entry_id", "hit.rank"), index)
 
 
+def match_requests(requests: DataFrame, index: AddressIndex) -> DataFrame:
+    """The `best_matches` of (request_id, request_text) rows, analysed by the index's own rules."""
+    texts = requests.select("request_id", "request_text")
+    return best_matches(parse_requests(texts, index.analyzer), index)
+
+
 def answers_table(location: Location) -> Table:
     """A table for the rows of `best_matches`."""
     return Table(location, _ANSWERS)
@@ -133,7 +139,7 @@ def shortlists_by_density(parsed: DataFrame, index: AddressIndex, length: int) -
 
 
 def requests_by_thing(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per thing that `best_matches` found with a rank: how often and in how many ways it was asked for."""
+    """How often, and in how many spellings, each thing among the ranked answers was asked for."""
     found = answers.where("rank IS NOT NULL").select("request_id", "objectid", "fulladdress")
     return (
         requests.join(found, "request_id")

@@ -70,7 +70,7 @@ def former_names_index(register: Register, analyzer: Analyzer) -> AddressIndex:
     rows = accepted(derive(register[HIERARCHY], materialize(widened)))
     # Regions are of no account here, not even in breaking ties.
     rows = rows.withColumn("regioncode", F.lit(""))
-    return matching_index(rows, ["former"], found_by=F.concat("terms", "former"))
+    return matching_index(rows, analyzer, ["former"], found_by=F.concat("terms", "former"))
 
 
 def former_name_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:

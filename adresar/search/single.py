@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adresar.functions.query_syntax import clause_holds, query
 from adresar.functions.ranking import rank, row_order
 from adresar.functions.terms import Analyzer, holds_all, lexemes, positions
+from adresar.operators.joins import listed
 from adresar.operators.ordering import number_rows
 
 
@@ -26,7 +27,7 @@ class TextSearch:
     """One search text, parsed once by the analyzer of the table that it is to search."""
 
     def __init__(self, spark: SparkSession, text: str, analyzer: Analyzer):
-        parsed = spark.range(0, 1, numPartitions=1).select(query(F.lit(text), analyzer).alias("query"))
+        parsed = listed(spark, "text", [text]).select(query("text", analyzer).alias("query"))
         as_json = parsed.select(F.to_json("query")).first()[0]
         self._clauses = F.from_json(F.lit(as_json), parsed.schema["query"].dataType)
         self._wanted = [clause["lexemes"] for clause in json.loads(as_json)]

@@ -28,7 +28,7 @@ def unknown_lexemes(parsed: DataFrame, known: DataFrame) -> DataFrame:
         lookup(_wanted(parsed), known.select("lexeme"), "lexeme", "left_anti")
         .groupBy("request_id")
         .agg(F.collect_list("lexeme").alias("unknown"))
-        .select("request_id", F.expr("size(unknown) = 1 AS sole"), F.explode("unknown").alias("lexeme"))
+        .selectExpr("request_id", "size(unknown) = 1 AS sole", "explode(unknown) AS lexeme")
         .groupBy("lexeme")
         .agg(
             F.count("*").alias("request_count"),

@@ -10,7 +10,7 @@ from adresar.functions.terms import GAP, Analyzer, lexemes
 from adresar.functions.tokens import tokens, words
 from adresar.functions.values import let
 from adresar.operators import Register
-from adresar.operators.joins import stack
+from adresar.operators.joins import listed, stack
 from adresar.operators.search_rows import accepted, address_parts, derive
 from adresar.operators.versions import all_dictionaries, current_versions, entity_rows
 from adresar.schema import HIERARCHY
@@ -50,7 +50,8 @@ def lexeme_frequencies(rows: DataFrame) -> DataFrame:
         )
     )
     all_rows = counts.where(F.col("lexeme") == GAP).select("row_count").scalar()
-    return counts.where(F.col("lexeme") != GAP).withColumn("row_share", F.col("row_count") / all_rows)
+    share = F.col("row_count") / all_rows
+    return counts.where(F.col("lexeme") != GAP).withColumn("row_share", share)
 
 
 def index_size_by_setting(register: Register, analyzer: Analyzer) -> DataFrame:
@@ -67,15 +68,13 @@ def index_size_by_setting(register: Register, analyzer: Analyzer) -> DataFrame:
         rows.select(F.explode(F.map_from_arrays(F.lit(list(settings)), F.array(*settings))))
         .toDF("setting", "terms")
         .withColumn("kept", F.array_remove("terms", GAP))
-        .selectExpr("setting", "size(kept) AS positions", "posexplode_outer(array_distinct(kept)) AS (i, lexeme)")
+        .selectExpr("*", "posexplode_outer(array_distinct(kept)) AS (i, lexeme)")
         .groupBy("setting", "lexeme")
-        .agg(F.count("*").alias("rows"), F.expr("sum(if(i = 0, positions, 0)) AS positions"))
-    )
-    zeros = rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(settings))).alias("setting"), *(F.lit(0).alias(n) for n in ("rows", "positions"))
+        .agg(F.count("*").alias("rows"), F.expr("sum(if(i = 0, size(kept), 0)) AS positions"))
     )
     return (
-        stack([per_lexeme, zeros])
+        stack([per_lexeme, listed(rows.sparkSession, "setting", settings)])
+        .fillna(0)
         .groupBy("setting")
         .agg(
             F.count("lexeme").alias("lexeme_count"),

@@ -26,6 +26,8 @@ ROUTES = (
     ("AS_ROOMS_[0-9]", "rooms", "ROOM"),
     ("AS_ADM_HIERARCHY", "adm_hierarchy", "ITEM"),
 )
+# An import leaves the municipal hierarchy out; it is read only for the report that needs it.
+MUNICIPAL_ROUTE = ("AS_MUN_HIERARCHY", "mun_hierarchy", "ITEM")
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -93,7 +95,7 @@ def latest_files(files: DataFrame) -> DataFrame:
 
 
 def unpack(archive: DataFrame, tree: Location) -> None:
-    """Write a table of (file_path, content) as files into a folder beside the scratch folders."""
+    """Write a table of (file_path, content) as files below `tree`, on the scratch file system."""
     drafts = ScratchFolder(archive.sparkSession)
     refusal = F.raise_error(F.concat(F.lit("path leaves its delivery folder: "), "file_path"))
     location = F.when(F.col("file_path").rlike(r"(^|/)\.\.(/|\z)"), refusal).otherwise(

@@ -15,7 +15,7 @@ from adresar.functions.values import ColumnOrName
 from adresar.sources import dump_tasks
 from adresar.sources.scratch import materialize
 
-PIECE_BYTES = 32 << 20
+MIN_PIECE_BYTES, MAX_PIECE_BYTES = 1 << 20, 64 << 20
 FILE_KEY = ["file_path", "table_name"]
 
 _FILE_COLUMNS = [*FILE_KEY, "location", "record_tag", "size_bytes"]
@@ -46,20 +46,23 @@ def _judged(large: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     )
 
 
-def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def scan_files(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     """One row per record of some routed files, and one marked `malformed` per broken file.
 
     A record is an element with the route's tag, in any namespace, and at least one attribute.
     `fields` maps column names to values exactly as written. `children` lists the nested elements
     that have attributes. `piece` and `piece_record_no` give the order within the file.
+    By default `piece_bytes` is chosen so that every core has work.
     """
     files = materialize(files.select(*_FILE_COLUMNS))
-    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total or 0) // piece_bytes)
+    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    piece_bytes = piece_bytes or min(max(total // cores, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
+    tasks = max(cores, total // piece_bytes)
 
     is_large = F.col("size_bytes") > piece_bytes
     judged = files.where(~is_large).withColumn("verdict", F.lit(None).cast("string"))
-    if (largest or 0) > piece_bytes:
+    if largest > piece_bytes:
         judged = judged.unionByName(_judged(files.where(is_large), piece_bytes, tasks))
     whole = F.col("size_bytes") + 1
     step = F.when(F.col("verdict") == dump_tasks.SOUND, piece_bytes).otherwise(whole)
@@ -67,7 +70,7 @@ def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     return scanned.withColumn("malformed", F.col("piece_record_no") == 0)
 
 
-def read_records(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_records(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     """The records of those routed files that are well-formed; see `scan_files`."""
     return scan_files(files, piece_bytes).where("NOT malformed").drop("malformed")
 
@@ -96,7 +99,8 @@ def first_records(records: DataFrame, limit: int) -> DataFrame:
 def attribute_text(attributes: ColumnOrName) -> Column:
     """A map of attributes written as name=value|name=value, sorted by name."""
     pairs = F.sort_array(F.map_entries(attributes))
-    return F.array_join(F.transform(pairs, lambda pair: F.concat_ws("=", pair.key, pair.value)), "|")
+    written = F.transform(pairs, lambda pair: F.concat_ws("=", pair.key, pair.value))
+    return F.array_join(written, "|")
 
 
 def children_by_tag(records: DataFrame, exclude_tags: Sequence[str] = ()) -> DataFrame:

@@ -37,6 +37,11 @@ class ScratchFolder(Location):
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write rows into the folder and read them back."""
+        rows.write.parquet(f"{self.uri}/rows", partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.uri}/rows")
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
@@ -56,7 +61,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once, into a scratch table, and read them back."""
-    spark = rows.sparkSession
-    path = f"{ScratchFolder(spark).uri}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).store(rows, *partition_by)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,20 @@ def write_word_lists(lines: DataFrame, folder: str) -> None:
     lines.select("line", "list_name").write.partitionBy("list_name").text(folder)
 
 
+def common_words(spark: SparkSession) -> DataFrame:
+    """Spark's stock list of common Russian words, as (line, list_name)."""
+    words = F.explode(F.lit(StopWordsRemover.loadDefaultStopWords("russian")))
+    return spark.range(1).select(words.alias("line"), F.lit("common").alias("list_name"))
+
+
+def default_word_lists(types: DataFrame) -> DataFrame:
+    """The `common_words`, and each type's `name` and `shortname` without a final dot."""
+    type_words = types.select(F.explode(F.array("name", "shortname")).alias("word")).selectExpr(
+        "trim(TRAILING '.' FROM word) AS line", "'types' AS list_name"
+    )
+    return common_words(types.sparkSession).union(type_words)
+
+
 def _words(lines: DataFrame) -> DataFrame:
     return lines.withColumn("word", F.lower(F.btrim("line", F.lit(" \t\r\n")))).where("word != ''")
 

@@ -1,7 +1,7 @@
 """Running a batch job on each micro-batch of a stream."""
 
 import json
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,25 +11,31 @@ from adresar.sources.scratch import scratch_scope
 from adresar.sources.table import Batch
 
 
-def for_each_batch(
-    stream: DataFrame,
-    checkpoint: str,
-    job: Callable[[DataFrame, Batch], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start a stream that runs at intervals like "1 minute", or by default until it catches up.
+class Stopped(Exception):
+    """Ends a stream on request, in the middle of a batch."""
+
+
+class MicroBatchJob(ABC):
+    """A job that writes each micro-batch to stored tables.
 
     After a restart Spark repeats the last unfinished micro-batch. The job passes its `Batch` on
     to each table that it writes, and a table that already has the batch ignores it.
     """
-    spark = stream.sparkSession
 
-    def run(rows: DataFrame, number: int) -> None:
-        # The id lasts as long as the checkpoint, so a new checkpoint starts a new numbering.
-        stream_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
-        with scratch_scope(spark):
-            job(rows, Batch(stream_id, number))
+    @abstractmethod
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Handle one micro-batch, in a way that may be repeated."""
+
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Run at intervals such as "1 minute", or by default until the stream is caught up."""
+        spark = stream.sparkSession
+
+        def run(rows: DataFrame, number: int) -> None:
+            # The id lasts as long as the checkpoint, so a new checkpoint starts a new numbering.
+            stream_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
+            with scratch_scope(spark):
+                self.process(rows, Batch(stream_id, number))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)

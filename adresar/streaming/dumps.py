@@ -2,37 +2,36 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adresar.plans.loading import Delivery, load
-from adresar.plans.resumable import import_files
+from adresar.plans.resumable import FILES_PER_BATCH, import_files
 from adresar.plans.warehouse import Warehouse
 from adresar.sources.dump_files import IGNORED, route_files, routed_files
 from adresar.sources.location import Location
 from adresar.sources.scratch import materialize
 from adresar.sources.table import Batch
-from adresar.streaming.batches import for_each_batch
+from adresar.streaming.batches import MicroBatchJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))"
 
 
-class DumpImporter:
+class DumpImporter(MicroBatchJob):
     """Appends the records of each file that appears under `inbox/<delivery>/`, once.
 
     Files must be moved in whole. The stream carries only their names; their content is read in
     byte ranges as in a batch import.
     """
 
-    def __init__(self, warehouse: Warehouse, inbox: str, files_per_batch: int = 10_000):
+    def __init__(self, warehouse: Warehouse, inbox: str, files_per_batch: int = FILES_PER_BATCH):
         self._warehouse = warehouse
-        self._inbox = Location(warehouse.spark, inbox)
+        self.inbox = Location(warehouse.spark, inbox)
         self._files_per_batch = files_per_batch
 
-    def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start watching the inbox."""
-        arrivals = self._warehouse.spark.readStream.load(
-            self._inbox.uri,
+    def arrivals(self) -> DataFrame:
+        """The stream to start on: the routed files that appear in the inbox."""
+        listed = self._warehouse.spark.readStream.load(
+            self.inbox.uri,
             format="binaryFile",
             schema=_FILE_SCHEMA,
             recursiveFileLookup=True,
@@ -40,16 +39,16 @@ class DumpImporter:
             # By default Spark ignores a file that is a week older than the newest one.
             maxFileAge="36500d",
         )
-        files = arrivals.select(
+        files = listed.select(
             F.col("path").alias("location"),
-            F.substr("path", F.lit(len(self._inbox.uri) + 2)).alias("file_path"),
+            F.substr("path", F.lit(len(self.inbox.uri) + 2)).alias("file_path"),
             F.col("length").alias("size_bytes"),
         )
-        routed = route_files(files).where(F.col("table_name") != IGNORED)
-        return for_each_batch(routed, checkpoint, self._load, every)
+        return route_files(files).where(F.col("table_name") != IGNORED)
 
-    def _load(self, files: DataFrame, batch: Batch) -> None:
-        load(self._warehouse, Delivery.of_tables_in(files), batch=batch)
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Load some routed files."""
+        load(self._warehouse, Delivery.of_tables_in(rows), batch=batch)
 
     def sweep(self) -> None:
         """Import, once each, the files that Spark's file stream never shows.
@@ -57,7 +56,7 @@ class DumpImporter:
         These are the empty ones, and those with a name or folder that starts with _ or a dot.
         Call it while the stream is stopped.
         """
-        folders = [f"{self._inbox.uri}/{name}" for name in self._inbox.names()]
+        folders = [f"{self.inbox.uri}/{name}" for name in self.inbox.names()]
         unseen = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN)
         files = materialize(routed_files(self._warehouse.spark, folders).where(unseen))
         import_files(self._warehouse, files, self._files_per_batch)

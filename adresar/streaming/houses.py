@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adresar import schema
-from adresar.operators.joins import measured
+from adresar.operators.joins import key_set
 from adresar.operators.versions import is_current, newest
 from adresar.schema import HOUSE
 from adresar.sources.location import Location
 from adresar.sources.scratch import materialize
 from adresar.sources.table import Batch, Table
-from adresar.streaming.batches import for_each_batch
+from adresar.streaming.batches import MicroBatchJob
 
 
-class CurrentHouses:
+class CurrentHouses(MicroBatchJob):
     """Keeps `current`, one row per house, in step with a stream of house versions.
 
     Withdrawing a version can bring an older one back, so no version may be forgotten. They are
@@ -28,18 +27,12 @@ class CurrentHouses:
         self.current = Table(location / "current", f"{columns}, bucket int", partition_by="bucket")
         self._buckets = buckets
 
-    def start(self, houses: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of house versions."""
-        return for_each_batch(houses, checkpoint, self._upsert, every)
-
-    def _upsert(self, rows: DataFrame, batch: Batch) -> None:
-        def distinct(frame: DataFrame, key: str) -> DataFrame:
-            return measured(frame.select(key).distinct())
-
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Insert, update or delete the houses that some arriving versions concern."""
         self.copies.append(newest(rows, "id_"), batch)
-        houses = distinct(self.copies.rows_with(distinct(rows, "id_")), "objectid")
+        houses = key_set(self.copies.rows_with(key_set(rows, "id_")), "objectid")
         # A version's standing copy may name another house than the copy that led to it.
-        versions = distinct(self.copies.rows_with(houses), "id_")
+        versions = key_set(self.copies.rows_with(houses), "id_")
         standing = newest(self.copies.rows_with(versions), "id_").drop("row_count")
         candidates = standing.where(is_current()).join(houses, "objectid", "left_semi")
         bucket = F.pmod(F.hash("objectid"), F.lit(self._buckets))

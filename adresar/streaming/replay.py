@@ -4,15 +4,15 @@ All rows land, in waves by their time of arrival. After each wave the job runs u
 up and then stops, so every wave but the first is a restart from the checkpoint.
 """
 
-from collections.abc import Callable
-
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adresar.sources.dump_files import unpack
 from adresar.sources.location import Location
 from adresar.sources.scratch import ScratchFolder
+from adresar.streaming.batches import MicroBatchJob, Stopped
+from adresar.streaming.dumps import DumpImporter
 
 WAVES = 3
 
@@ -25,31 +25,32 @@ def _with_wave(rows: DataFrame, arrival: str, waves: int) -> DataFrame:
     return rows.withColumn("wave", sum(((moment > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    waves: int = WAVES,
-) -> None:
-    """Feed rows, ordered by their `arrival` column, to the job `start(stream, checkpoint)`."""
+def _catch_up(job: MicroBatchJob, stream: DataFrame, checkpoint: Location) -> None:
+    try:
+        job.start(stream, checkpoint.uri).awaitTermination()
+    except StreamingQueryException as error:
+        # What a job raises comes back from the JVM only as text.
+        if f"{Stopped.__module__}.{Stopped.__name__}" not in str(error):
+            raise
+        _catch_up(job, stream, checkpoint)
+
+
+def replay(rows: DataFrame, arrival: str, job: MicroBatchJob, waves: int = WAVES) -> None:
+    """Feed rows to a job through a file stream, in the order of their `arrival` column."""
     spark = rows.sparkSession
     waiting, inbox, checkpoint = (ScratchFolder(spark) for _ in range(3))
     _with_wave(rows, arrival, waves).write.parquet(waiting.uri, "append", partitionBy="wave")
     stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
     for wave in (name for name in waiting.names() if name.startswith("wave=")):
         (waiting / wave).move_to(inbox / wave.replace("=", "-"))
-        start(stream, checkpoint.uri).awaitTermination()
+        _catch_up(job, stream, checkpoint)
 
 
-def replay_files(
-    archive: DataFrame,
-    inbox: Location,
-    start: Callable[[str], StreamingQuery],
-    waves: int = WAVES,
-) -> None:
-    """Land archived files in an inbox, ordered by `modified_at`, for the job `start(checkpoint)`."""
+def replay_files(archive: DataFrame, importer: DumpImporter, waves: int = WAVES) -> None:
+    """Land archived files in an importer's inbox, in the order of their `modified_at`."""
     checkpoint = ScratchFolder(archive.sparkSession)
     in_waves = _with_wave(archive, "modified_at", waves)
     for wave in range(waves):
-        unpack(in_waves.where(F.col("wave") == wave), inbox)
-        start(checkpoint.uri).awaitTermination()
+        unpack(in_waves.where(F.col("wave") == wave), importer.inbox)
+        _catch_up(importer, importer.arrivals(), checkpoint)
+    importer.sweep()

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from adresar.functions.terms import Analyzer
 from adresar.search.counting import HitCounter
 from adresar.search.index import AddressIndex
-from adresar.search.matching import answers_table, best_matches, parse_requests
+from adresar.search.matching import answers_table, match_requests, parse_requests
 from adresar.sources.location import Location
 from adresar.sources.table import Batch, Table
-from adresar.streaming.batches import for_each_batch
+from adresar.streaming.batches import MicroBatchJob
 
 _HOURLY_TESTS = {
     "request_count": "true",
@@ -20,45 +18,36 @@ _HOURLY_TESTS = {
 }
 
 
-class RequestAnswerer:
+class RequestAnswerer(MicroBatchJob):
     """Appends the best match of each arriving request to `answers`."""
 
-    def __init__(self, location: Location, index: AddressIndex, analyzer: Analyzer):
+    def __init__(self, location: Location, index: AddressIndex):
         self.answers = answers_table(location)
-        self._index = index.kept_ready()
-        self._analyzer = analyzer
+        self._index = index
 
-    def start(self, requests: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of requests."""
-        return for_each_batch(requests, checkpoint, self._answer, every)
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Answer some requests."""
+        self.answers.append(match_requests(rows, self._index), batch)
 
-    def _answer(self, requests: DataFrame, batch: Batch) -> None:
-        parsed = parse_requests(requests, self._analyzer)
-        self.answers.append(best_matches(parsed, self._index), batch)
 
-
-class MissMonitor:
+class MissMonitor(MicroBatchJob):
     """Counts requests per UTC hour in `hours`: all, empty, without a hit, and late.
 
     There is no watermark, since a request counts however late it comes. Each batch adds its
     counts to the stored ones, which take one row per hour.
     """
 
-    def __init__(self, location: Location, index: AddressIndex, analyzer: Analyzer):
+    def __init__(self, location: Location, index: AddressIndex):
         counts = ", ".join(f"{name} bigint" for name in _HOURLY_TESTS)
         self.hours = Table(location, f"hour_start timestamp, {counts}")
-        self._index = index.kept_ready()
-        self._analyzer = analyzer
-
-    def start(self, requests: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of requests."""
-        return for_each_batch(requests, checkpoint, self._count, every)
+        self._index = index
 
-    def _count(self, requests: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Add some requests to the counts of their hours."""
         seconds = F.unix_seconds(F.coalesce("requested_at", "received_at"))
         hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
         added = (
-            HitCounter(parse_requests(requests, self._analyzer), self._index)
+            HitCounter(parse_requests(rows, self._index.analyzer), self._index)
             .per_query()
             .groupBy(hour)
             .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in _HOURLY_TESTS.items()))

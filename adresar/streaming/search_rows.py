@@ -3,7 +3,6 @@
 from collections import ChainMap
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from adresar.functions.terms import Analyzer
 from adresar.operators import Register
@@ -12,30 +11,38 @@ from adresar.operators.versions import is_current
 from adresar.plans.search_tables import SearchTables, path_elements, things_below
 from adresar.schema import HIERARCHY, OBJECT
 from adresar.sources.table import Batch, Table
-from adresar.streaming.batches import for_each_batch
+from adresar.streaming.batches import MicroBatchJob, Stopped
 
 
-class SearchAppender:
+class SearchAppender(MicroBatchJob):
     """Appends one search row for each arriving hierarchy row, to all of the search tables.
 
     Names are those that the register held when the appender was made.
     """
 
     def __init__(self, search: SearchTables, register: Register, analyzer: Analyzer):
+        if search.partitioned.version() and analyzer != search.analyzer:
+            raise ValueError("the search table was built with other stop words or token rules")
         self._search = search
-        self._analyzer = analyzer
+        self._rules = analyzer.settings()
         self._parts = address_parts(register, analyzer)
+        self._stop_requested = False
 
-    def start(self, hierarchy: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of hierarchy rows."""
-        return for_each_batch(hierarchy, checkpoint, self._append, every)
+    def request_stop(self) -> None:
+        """End the stream with `Stopped` after its next write. A restart completes that batch."""
+        self._stop_requested = True
 
-    def _append(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Append the search rows of some hierarchy rows."""
         parts = self._parts.join(path_elements(rows), "objectid", "left_semi")
-        self._search.append(derive(rows, parts), self._analyzer, batch)
+        for table, share in self._search.shares(derive(rows, parts)):
+            table.append(share, batch, analyzer=self._rules)
+            if self._stop_requested:
+                self._stop_requested = False
+                raise Stopped(f"within batch {batch.number}")
 
 
-class SearchRepairer:
+class SearchRepairer(MicroBatchJob):
     """Stores arriving versions of places in `places`, and rewrites the addresses below them."""
 
     def __init__(self, search: SearchTables, register: Register, places: Table):
@@ -47,11 +54,8 @@ class SearchRepairer:
         """The register with the places seen so far."""
         return ChainMap({OBJECT.table: self._places.read()}, self._register)
 
-    def start(self, places: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of address objects."""
-        return for_each_batch(places, checkpoint, self._repair, every)
-
-    def _repair(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Take in some address objects."""
         self._places.append(rows, batch)
         affected = things_below(self._register[HIERARCHY], rows.where(is_current()))
         self._search.refresh(self.register(), affected)

@@ -28,7 +28,8 @@ ROUTES = {
 
 def file_manifest(tables):
     for file in tables["dump_files"]:
-        routes = [(t, tag) for t, (marker, tag) in ROUTES.items() if re.search(marker, file["file_path"])]
+        path = file["file_path"]
+        routes = [(name, tag) for name, (marker, tag) in ROUTES.items() if re.search(marker, path)]
         for table, tag in routes or [("ignored", None)]:
             size = len(file["content"].encode())
             yield file | {"table_name": table, "record_tag": tag, "size_bytes": size}
@@ -87,7 +88,8 @@ def xml_children(tables):
         nested = [child for child in record["element"].childNodes if attributes(child)]
         for tag in {child.localName for child in nested}:
             texts = [written(attributes(child)) for child in nested if child.localName == tag]
-            yield record | {"child_tag": tag, "child_count": len(texts), "children": ";".join(texts)}
+            gathered = {"child_count": len(texts), "children": ";".join(texts)}
+            yield record | gathered | {"child_tag": tag}
 
 
 def attribute_profile(tables):
@@ -172,7 +174,8 @@ def loaded(tables, names=tuple(ROUTES)):
 
 
 def resume_import(tables):
-    counts = Counter((r["file_path"], r["table_name"], not check(r)[1]) for r in xml_records(tables))
+    records = xml_records(tables)
+    counts = Counter((r["file_path"], r["table_name"], not check(r)[1]) for r in records)
     for file in routed(tables):
         yield file | {
             "status": "broken" if is_broken(file) else "loaded",

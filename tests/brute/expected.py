@@ -23,7 +23,8 @@ def current_houses(tables):
 
 
 def ambiguous_addresses(tables):
-    return [row for row in register.things_sharing(tables, "fulladdress") if row["object_count"] > 1]
+    shared = register.things_sharing(tables, "fulladdress")
+    return [row for row in shared if row["object_count"] > 1]
 
 
 EXPECTED = {

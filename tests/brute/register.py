@@ -144,7 +144,8 @@ def search_rows(tables, **rules):
     return [
         row
         for row in addresses(tables, **rules)
-        if row["regioncode"] and len(row["fulladdress"]) <= 1000 and len(row["geocoder_text"]) <= 500
+        if row["regioncode"]
+        if len(row["fulladdress"]) <= 1000 and len(row["geocoder_text"]) <= 500
     ]
 
 
@@ -289,7 +290,8 @@ def things_sharing(tables, column):
     rows = (row for row in search_rows(tables) if row["isactive"] and row[column])
     for group in grouped(rows, "regioncode", column).values():
         ids = {row["objectid"] for row in group}
-        yield group[0] | {"object_count": len(ids), "min_objectid": min(ids), "max_objectid": max(ids)}
+        extremes = {"min_objectid": min(ids), "max_objectid": max(ids)}
+        yield group[0] | extremes | {"object_count": len(ids)}
 
 
 def duplicate_keys(tables):
@@ -314,9 +316,10 @@ def unresolved_path_ids(tables):
             users[element].append(row["isactive"])
     for id_, flags in users.items():
         if nodes.get(id_, {}).get("label") is None:
+            reason = "no_type" if id_ in nodes else "not_current" if id_ in filed else "unknown"
             yield {
                 "element_id": id_,
-                "reason": "no_type" if id_ in nodes else "not_current" if id_ in filed else "unknown",
+                "reason": reason,
                 "row_count": len(flags),
                 "active_row_count": sum(flags),
             }
@@ -360,7 +363,7 @@ def version_faults(tables):
         for versions in grouped(standing(tables[table]).values(), "objectid").values():
             targets, ends = {None, 0, *(row["id_"] for row in versions)}, []
             for row in in_time_order(versions):
-                faults = [f"bad_{way}" for way in ("prev", "next") if row[f"{way}id"] not in targets]
+                faults = [f"bad_{to}" for to in ("prev", "next") if row[f"{to}id"] not in targets]
                 if row["enddate"] < row["startdate"]:
                     faults.append("reversed_dates")
                 else:
@@ -425,7 +428,8 @@ def duplicate_clusters(tables):
 
 
 def similar_names(tables):
-    names = {r["name"].lower().replace("ё", "е") for r in tables["address_objects"] if is_current(r)}
+    places = filter(is_current, tables["address_objects"])
+    names = {place["name"].lower().replace("ё", "е") for place in places}
     grams = {name: {f"  {name} "[i : i + 3] for i in range(len(name) + 1)} for name in names}
     for a, b in combinations(sorted(names), 2):
         shared = len(grams[a] & grams[b])

@@ -261,8 +261,8 @@ class Searcher:
 
     def build_postings(self):
         for row in self.rows:
-            for lexeme, spots in row["vector"].items():
-                yield row | {"lexeme": lexeme, "positions": commas(spots), "occurrences": len(spots)}
+            for lexeme, at in row["vector"].items():
+                yield row | {"lexeme": lexeme, "positions": commas(at), "occurrences": len(at)}
 
     def lexeme_frequencies(self):
         for lexeme, rows in self.holding.items():

@@ -25,11 +25,12 @@ ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
 }
 
+FIRST_MOMENT = datetime(2024, 3, 20, tzinfo=UTC)
 OPEN_END = date(2079, 6, 6)
 DAYS = [date(1900, 1, 1), date(2015, 3, 1), date(2018, 1, 1), date(2018, 1, 2), date(2021, 8, 1)]
 PLACE_NAMES = [
     *("Велмарская", "Велмарское", "Зурмель", "Зурмель-на-Увле", "Тормезина", "Тормезинка"),
-    *("Ярвила Тормезина", "Зелёная", "ЗЕЛЕНАЯ", " Зелёная  ", "8 Марта", "1-я Линия", "Вал"),
+    *("Ярвила Тормезина", "Зелёная", "ЗЕЛЕНАЯ", " Зелёная\u00a0 ", "8 Марта", "1-я Линия", "Вал"),
     *("Д'Арк \"Мира\", 7", "IKEA", "Майская", "Мира Мира", "", " ", "Мира " * 50),
 ]
 NUMBERS = ["7", "7", "1", "2", "07", "7а", "4/2", "10-12", "1,2", "", " 7 ", "а"]
@@ -66,6 +67,11 @@ def xml_file_name(table, number=1):
     return f"{ROUTES[table][0].removesuffix('_[0-9]')}_{number}.XML"
 
 
+def dump_file(path, content, modified_at=FIRST_MOMENT):
+    root = path.split("/")[0]
+    return {"file_path": path, "root_dir": root, "modified_at": modified_at, "content": content}
+
+
 def write_tables(folder, tables):
     """Store tables given as lists of dicts as a dataset; those not given are empty."""
     for name, ddl in SCHEMAS.items():
@@ -163,17 +169,14 @@ class UnrulyRegister:
         for table, (_, tag) in ROUTES.items():
             for folder, prefix in (("full/07", ""), ("delta 50%/_42", "r:")):
                 records = [self.record(prefix + tag, values) for values in self.rows(table, 0.4)]
-                whole = f'﻿<{prefix}ALL xmlns:r="urn:r">{"".join(records)}</{prefix}ALL>'
+                whole = f'\ufeff<{prefix}ALL xmlns:r="urn:r">{"".join(records)}</{prefix}ALL>'
                 contents[f"{folder}/{xml_file_name(table)}"] = whole
             contents[f"full/{xml_file_name(table, 2)}"] = self.pick(whole, whole[:-9], "", "<A/>")
         contents["full/AS_ROOMS_1/AS_HOUSES_1.XML"] = contents["full/07/AS_HOUSES_1.XML"]
-        return [
-            {"file_path": path, "root_dir": path.split("/")[0], "modified_at": self.moment(), "content": text}
-            for path, text in contents.items()
-        ]
+        return [dump_file(path, content, self.moment()) for path, content in contents.items()]
 
     def moment(self):
-        return datetime(2024, 3, 20, tzinfo=UTC) + timedelta(minutes=30 * self.random.randrange(150))
+        return FIRST_MOMENT + timedelta(minutes=30 * self.random.randrange(150))
 
     def request(self, request_id):
         def atom():
@@ -181,10 +184,10 @@ class UnrulyRegister:
             return self.rarely("", "-") + self.rarely(word, f'"{words}"', f'"{words}', "or", "OR")
 
         odd_texts = (None, "", "ул. на", "-7", '"зурмель ул увле"', "-1 or -2 -мира or 7", "--12")
-        received = self.moment()
+        text, received = " ".join(atom() for _ in range(self.pick(1, 2, 3, 4))), self.moment()
         return {
             "request_id": request_id,
-            "request_text": self.rarely(" ".join(atom() for _ in range(self.pick(1, 2, 3, 4))), *odd_texts),
+            "request_text": self.rarely(text, *odd_texts),
             "regioncode": self.pick(None, "7", "07", "42", "99", "x"),
             "requested_at": self.rarely(received - timedelta(minutes=self.pick(0, 60, 90)), None),
             "received_at": received,
