@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresar.functions.terms import lexemes, term_vector
 from adresar.functions.values import comma_list
 from adresar.operators import history, labels, paths, placements, versions
 from adresar.operators.audits import things_sharing
@@ -65,17 +64,6 @@ def geocoder_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("id_", "objectid", "geocoder_text")
 
 
-def address_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The stemmed search terms, with positions, of every hierarchy row that has a path."""
-    data = Dataset(spark, folder)
-    return paths.with_terms(data[HIERARCHY], data, data.analyzer).select(
-        "id_",
-        "objectid",
-        term_vector("terms").alias("fts"),
-        F.size(lexemes("terms")).alias("lexeme_count"),
-    )
-
-
 def current_placements(spark: SparkSession, folder: str) -> DataFrame:
     """The one place in the hierarchy where each thing stands now."""
     placed = placements.placements(Dataset(spark, folder)[HIERARCHY])

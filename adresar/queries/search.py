@@ -20,6 +20,9 @@ from adresar.sources.dataset import Dataset
 from adresar.sources.exports import write_json_lines
 from adresar.sources.scratch import ScratchFolder, materialize
 
+UNRANKED_EXAMPLE = "велмарская тормезина 7"
+RANKED_EXAMPLE = "зурмель тормезина 7а"
+
 _HIT = ("id_", "objectid", "fulladdress")
 
 
@@ -56,15 +59,13 @@ def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     return search.postings.read().withColumns(written)
 
 
-def search_unranked(
-    spark: SparkSession, folder: str, text: str = "велмарская тормезина 7"
-) -> DataFrame:
+def search_unranked(spark: SparkSession, folder: str, text: str = UNRANKED_EXAMPLE) -> DataFrame:
     """Every address in the stored search table that matches one free-form text."""
     return _stored(spark, folder).find(text).select(*_HIT, "fts", "geocoder_text")
 
 
 def search_ranked(
-    spark: SparkSession, folder: str, text: str = "зурмель тормезина 7а", limit: int | None = None
+    spark: SparkSession, folder: str, text: str = RANKED_EXAMPLE, limit: int | None = None
 ) -> DataFrame:
     """The addresses in the stored search table that match one free-form text, best first."""
     hits = _stored(spark, folder).search(text, limit)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adresar.functions.query_syntax import alternatives
 from adresar.functions.terms import GAP, lexemes, term_vector
 from adresar.functions.tokens import classified_tokens
+from adresar.operators.paths import with_terms
 from adresar.operators.search_rows import address_parts, derive, search_rows
 from adresar.schema import HIERARCHY
 from adresar.search import statistics
@@ -14,6 +15,11 @@ from adresar.sources.dataset import Dataset
 from adresar.sources.scratch import ScratchFolder
 
 
+def _as_vectors(rows: DataFrame, *keys: str) -> DataFrame:
+    lexeme_count = F.size(lexemes("terms")).alias("lexeme_count")
+    return rows.select(*keys, term_vector("terms").alias("fts"), lexeme_count)
+
+
 def stop_list(spark: SparkSession, folder: str) -> DataFrame:
     """The stop list made from the dataset's word lists, read as files with one word per line."""
     files = (ScratchFolder(spark) / "word_lists").uri
@@ -31,11 +37,14 @@ def request_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def term_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's stemmed terms with positions, by the same rules as the address index."""
     data = Dataset(spark, folder)
-    return data.requests.withColumn("terms", data.analyzer.terms("request_text")).select(
-        "request_id",
-        term_vector("terms").alias("fts"),
-        F.size(lexemes("terms")).alias("lexeme_count"),
-    )
+    analysed = data.requests.withColumn("terms", data.analyzer.terms("request_text"))
+    return _as_vectors(analysed, "request_id")
+
+
+def address_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The stemmed search terms, with positions, of every hierarchy row that has a path."""
+    data = Dataset(spark, folder)
+    return _as_vectors(with_terms(data[HIERARCHY], data, data.analyzer), "id_", "objectid")
 
 
 def query_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def written(pairs):
 def elements(content, tag):
     try:
         document = minidom.parseString(content.encode())
-    except ExpatError:
+    except (ExpatError, LookupError):
         return None
     return [element for element in document.getElementsByTagNameNS("*", tag) if attributes(element)]
 

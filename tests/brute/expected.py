@@ -55,7 +55,6 @@ EXPECTED = {
     reports.resolved_paths: register.resolved_paths,
     reports.full_addresses: register.addresses,
     reports.geocoder_texts: register.addresses,
-    reports.address_terms: register.addresses,
     reports.current_placements: lambda t: register.placements(t).values(),
     reports.address_levels: lambda t: register.address_levels(t).values(),
     reports.geocoder_export: lambda t: register.things_sharing(t, "geocoder_text"),
@@ -77,6 +76,7 @@ EXPECTED = {
     text.stop_list: searched(Searcher.stop_list),
     text.request_tokens: searched(Searcher.request_tokens),
     text.term_vectors: searched(Searcher.term_vectors),
+    text.address_terms: register.addresses,
     text.query_terms: searched(Searcher.query_terms),
     text.stem_vocabulary: searched(Searcher.stem_vocabulary),
     text.lexeme_frequencies: searched(Searcher.lexeme_frequencies),

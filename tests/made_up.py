@@ -1,8 +1,4 @@
-"""A small register, made up for the tests, in which everything that can go wrong does.
-
-Values are drawn from tiny pools, so ties, repeats, cycles and look-alike names are the rule. The
-XML is deliberately corrupted in places.
-"""
+"""Small registers, made up for the tests: a tidy one, and one in which everything goes wrong."""
 
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -81,8 +77,81 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def tidy_register():
+    """Two regions with a street each, small enough to work out every result by hand."""
+
+    def table(name, columns, *rows):
+        return {
+            name: [
+                row(name, **{"id_": number} | dict(zip(columns.split(), values)))
+                for number, values in enumerate(rows, 1)
+            ]
+        }
+
+    street = [20, 21, 22]
+    paths = [[10, 11, 12, 100][:depth] for depth in range(1, 5)]
+    paths += [[*street, 101, 200, 300][:depth] for depth in range(1, 7)]
+    paths += [[*street, 102], [*street, 103], [*street, 104], [20, 21, 23, 105], [999]]
+    placed = ((p[-1], [0, *p][-2], "61" if 10 in p else "1", p, 105 not in p) for p in paths)
+    stop_words = "а на я г город обл область респ республика ул улица д дом кв квартира линия р-н"
+    return {
+        **table(
+            "object_types",
+            "level shortname name",
+            (1, "обл", "Область"),
+            (1, "Респ", "Республика"),
+            (5, "г", "Город"),
+            (8, "пр-кт", "Проспект"),
+            (8, "ул", "Улица"),
+            (1, "г", "Город федерального значения"),
+        ),
+        **table("house_types", "id_ name isactive", (2, "Дом"), (5, "Здание", False)),
+        **table("apartment_types", "id_ name", (2, "Квартира")),
+        **table("room_types", "id_ name", (1, "Комната")),
+        **table(
+            "address_objects",
+            "objectid name typename level isactive isactual",
+            (10, "Ростовская", "обл", "1"),
+            (11, "Ростов-на-Дону", "г", "5"),
+            (12, "Михаила Нагибина", "пр-кт", "8"),
+            (12, "Октября", "пр-кт", "8", False, False),
+            (20, "Адыгея", "Респ", "1"),
+            (21, "Майкоп", "г", "5"),
+            (22, "Чкалова", "ул", "8"),
+            (23, "Старая", "ул", "8", False),
+        ),
+        **table(
+            "houses",
+            "objectid housenum housetype addnum1",
+            (100, "40а", 2),
+            (101, "65", 2, "2"),
+            (102, "7", None),
+            (103, None, 2),
+            (104, "12/3", 5),
+            (105, "9", 2),
+        ),
+        **table("apartments", "objectid number aparttype", (200, "5", 2)),
+        **table("rooms", "objectid number roomtype", (300, "1", 1)),
+        **table("adm_hierarchy", "objectid parentobjid regioncode path isactive", *placed),
+        "stop_words": [{"line": word, "list_name": "all"} for word in stop_words.split()],
+    }
+
+
+def write_delivery(folder, tables):
+    """Write tables given as lists of dicts as the XML files of one delivery."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in tables.keys() & ROUTES.keys():
+        records = "".join(xml_element(ROUTES[name][1], values) for values in tables[name])
+        (folder / xml_file_name(name)).write_text(f"<ALL>{records}</ALL>", "utf-8")
+    return str(folder)
+
+
 class UnrulyRegister:
-    """Draws all tables from one seed. Objectids 1 to 40 are mostly places, the rest premises."""
+    """Draws all tables from one seed. Objectids 1 to 40 are mostly places, the rest premises.
+
+    Values come from tiny pools, so ties, repeats, cycles and look-alike names are the rule. The
+    XML is deliberately corrupted in places.
+    """
 
     OBJECTIDS = {
         "address_objects": range(1, 41),

@@ -2,9 +2,12 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from functools import cache
 
+import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from adresar.sources.dataset import SCHEMAS
 
@@ -18,20 +21,49 @@ def read_tables(folder):
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
+def run_sql(statement, folder):
+    """The column names and the rows, as dicts, of a DuckDB statement over a dataset."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        result = database.sql(statement)
+        return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
-def assert_same_rows(frame, expected):
-    """The frame's rows equal the expected dicts as multisets; an absent key stands for null."""
+def assert_same_rows(result, expected):
+    """A DataFrame or Arrow table holds the expected dicts; an absent key stands for null."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
 
     def tally(rows):
-        return Counter(tuple(row.get(name) for name in frame.columns) for row in rows)
+        return Counter(tuple(row.get(name) for name in table.column_names) for row in rows)
 
-    got, wanted = tally(rows_of(frame)), tally(expected)
+    got, wanted = tally(table.to_pylist()), tally(expected)
     surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert not surplus and not missing, (
-        f"of {wanted.total()} rows with {frame.columns}\n"
+        f"of {wanted.total()} rows with {table.column_names}\n"
         f"{len(surplus)} surplus: {sorted(surplus, key=repr)[:3]}\n"
         f"{len(missing)} missing: {sorted(missing, key=repr)[:3]}"
     )
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def final_plan(frame):
+    """Run a query and describe the plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
