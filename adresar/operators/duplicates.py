@@ -1,8 +1,6 @@
-"""Places that were registered twice, and names that are spelt almost alike."""
+"""Places that were registered more than once under different ids."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adresar.functions.values import folded, link_target
@@ -10,7 +8,7 @@ from adresar.operators import Register
 from adresar.operators.graph import connected_components
 from adresar.operators.joins import key_set, lookup
 from adresar.operators.placements import placements
-from adresar.operators.versions import current_versions, is_current
+from adresar.operators.versions import current_versions
 from adresar.schema import HIERARCHY, OBJECT
 from adresar.sources.scratch import materialize
 
@@ -44,63 +42,3 @@ def duplicate_clusters(register: Register) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     clustered = lookup(members.join(places, "objectid"), sizes, "cluster_id")
     return clustered.select("objectid", "name", "cluster_id", "cluster_size")
-
-
-def _trigrams(name: Column) -> Column:
-    padded = F.concat(F.lit("  "), name, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
-
-
-def _rarest_first(names: DataFrame) -> DataFrame:
-    """(name, grams): each name's trigrams, in one global order from rare to common."""
-    grams = names.select("name", F.explode(_trigrams(F.col("name"))).alias("gram"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "gram")))
-    counted = lookup(grams, grams.groupBy("gram").count(), "gram")
-    return counted.groupBy("name").agg(ranked["gram"].alias("grams"))
-
-
-def similar_names(places: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
-    """All pairs of current place names whose trigram sets have at least this Jaccard similarity.
-
-    The search is exact. Two names that share t trigrams must share two among the first
-    n - t + 2 of each, rarest first, so only names with such a pair in common are compared
-    (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Names are compared in lower
-    case and with ё as е.
-    """
-    if not Fraction(1, 2) < threshold <= 1:
-        raise ValueError("the threshold must be above 1/2 and at most 1")
-    above, below = threshold.as_integer_ratio()
-    names = places.where(is_current()).select(folded("name").alias("name")).distinct()
-
-    size = F.size("grams")
-    least_shared = F.greatest(F.floor((size * above + below - 1) / below), F.lit(2))
-    signatures = (
-        materialize(_rarest_first(names))
-        .withColumn("prefix", F.slice("grams", 1, (size - least_shared + 2).cast("int")))
-        .select("name", "grams", F.posexplode("prefix").alias("index", "second"))
-        # A blank name has a single trigram, which stands in for both.
-        .withColumn("first", F.expr("explode(if(size(grams) = 1, grams, slice(grams, 1, index)))"))
-        .select("first", "second", F.struct("name", "grams", "index").alias("side"))
-        .hint("merge")
-    )
-    pairs = signatures.withColumnRenamed("side", "a").join(
-        signatures.withColumnRenamed("side", "b"), ["first", "second"]
-    )
-
-    def enough(shared: Column) -> Column:
-        return shared * (above + below) >= (F.size("a.grams") + F.size("b.grams")) * above
-
-    still_possible = F.expr("least(size(a.grams) - a.index, size(b.grams) - b.index) + 1")
-    shared = F.size("common")
-    return (
-        pairs.where((F.col("a.name") < F.col("b.name")) & enough(still_possible))
-        .withColumn("common", F.explode(F.array(F.array_intersect("a.grams", "b.grams"))))
-        # A pair may meet under several signatures; only its first one reports it.
-        .where("slice(common, 1, 2) = array_distinct(array(first, second))")
-        .where(enough(shared))
-        .select(
-            F.col("a.name").alias("name_a"),
-            F.col("b.name").alias("name_b"),
-            (shared / (F.size("a.grams") + F.size("b.grams") - shared)).alias("similarity"),
-        )
-    )

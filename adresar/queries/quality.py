@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adresar.operators import audits, duplicates, placements, versions
+from adresar.operators import audits, duplicates, placements, similarity, versions
 from adresar.operators.search_rows import search_rows
 from adresar.schema import HIERARCHY, OBJECT
 from adresar.sources.dataset import Dataset
@@ -56,4 +56,4 @@ def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spelling variants among all current place names."""
-    return duplicates.similar_names(Dataset(spark, folder)[OBJECT.table])
+    return similarity.similar_names(Dataset(spark, folder)[OBJECT.table])

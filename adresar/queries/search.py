@@ -13,8 +13,10 @@ from adresar.operators.placements import ADDRESS_LEVELS, address_levels
 from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
-from adresar.search import counting, matching, rescue, spelling
+from adresar.search import counting, matching, spelling
+from adresar.search.former_names import FormerNameSearch
 from adresar.search.index import counting_index, matching_index, shortlist_index
+from adresar.search.partial import partial_matches
 from adresar.session import side_by_side
 from adresar.sources.dataset import Dataset
 from adresar.sources.exports import write_json_lines
@@ -51,6 +53,12 @@ def build_search_table(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, flat=True).partitioned.read().select(*SEARCH_COLUMNS)
 
 
+def quarantined_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The hierarchy rows that no search can find because the search table refused them, and why."""
+    refused = _stored(spark, folder).quarantine.read()
+    return refused.select("id_", "objectid", "regioncode", "fulladdress", "reasons")
+
+
 def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the inverted index of the search table, with its analyzer, and read it back."""
     search = _stored(spark, folder)
@@ -126,20 +134,26 @@ def requests_by_address(spark: SparkSession, folder: str) -> DataFrame:
     return matching.requests_by_thing(parsed, matching.best_matches(parsed, index))
 
 
+def match_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how often the best match was the thing that the caller went on to confirm."""
+    parsed, index = _prepared(Dataset(spark, folder), matching_index)
+    return matching.daily_accuracy(parsed, matching.best_matches(parsed, index))
+
+
 def match_former_names(spark: SparkSession, folder: str) -> DataFrame:
     """Today's address for plain requests, also if they use a former name of a street or town."""
     data = Dataset(spark, folder)
-    prepared = side_by_side(
+    parsed, search = side_by_side(
         spark,
         partial(matching.parse_requests, data.requests, data.analyzer),
-        partial(rescue.former_names_index, data, data.analyzer),
+        partial(FormerNameSearch, data, data.analyzer),
     )
-    return rescue.former_name_matches(*prepared).select("request_id", *_HIT, "former_lexemes")
+    return search.matches(parsed).select("request_id", *_HIT, "former_lexemes")
 
 
 def match_partial(spark: SparkSession, folder: str) -> DataFrame:
     """Matches for requests that fail over one stray word, such as a postcode."""
-    rescued = rescue.partial_matches(*_prepared(Dataset(spark, folder), matching_index))
+    rescued = partial_matches(*_prepared(Dataset(spark, folder), matching_index))
     return rescued.select("request_id", "dropped_lexeme", *_HIT, "rank")
 
 

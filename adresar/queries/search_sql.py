@@ -93,7 +93,8 @@ BEST_MATCHES = f"""
 """
 
 TOP_CANDIDATES = f"""
-    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY hit_no)::INTEGER AS place,
+    SELECT request_id,
+           row_number() OVER (PARTITION BY request_id ORDER BY hit_no)::INTEGER AS place,
            id_, objectid, fulladdress, rank
     FROM (
         SELECT * EXCLUDE (place), place AS hit_no FROM ({_RANKED_HITS})

@@ -53,7 +53,8 @@ def tokens_of(texts: str) -> str:
                     [if(m LIKE '_%-%', [m] || split(m, '-'), [m]) FOR m IN matches]
                 ) AS pieces
                 FROM (
-                    SELECT key, regexp_extract_all(lower(text), '{_TOKEN}') AS matches FROM ({texts})
+                    SELECT key, regexp_extract_all(lower(text), '{_TOKEN}') AS matches
+                    FROM ({texts})
                 )
             )
         )
@@ -143,6 +144,6 @@ INDEXED_ROWS = with_vector(SEARCHABLE_ROWS, "row_no", "bare_names")
 LEXEME_FREQUENCIES = f"""
     SELECT term.lexeme, count(*) AS row_count, sum(len(term.spots))::BIGINT AS occurrences,
            count(DISTINCT regioncode)::INTEGER AS region_count, count(*) / max(total) AS row_share
-    FROM (SELECT regioncode, count(*) OVER () AS total, unnest(vector) AS term FROM ({INDEXED_ROWS}))
+    FROM (SELECT *, count(*) OVER () AS total, unnest(vector) AS term FROM ({INDEXED_ROWS}))
     GROUP BY term.lexeme
 """

@@ -34,6 +34,11 @@ def clause_uses(asked: DataFrame) -> DataFrame:
     return uses.withColumn("clause_key", digest(F.to_json("clause")))
 
 
+def plain_uses(parsed: DataFrame) -> DataFrame:
+    """The `clause_uses`, one each, of the parsed requests that are just a run of words."""
+    return clause_uses(parsed.where("plain").select("request_id", "query"))
+
+
 def scopes(regional: bool) -> Column:
     """A generator of the scopes that an entry lies in: everywhere, and its region if asked."""
     return F.explode(F.array(F.lit(EVERYWHERE), *(["regioncode"] if regional else [])))

@@ -7,7 +7,7 @@ from adresar.functions.query_syntax import alternatives, clause
 from adresar.functions.terms import lexemes
 from adresar.functions.values import digest
 from adresar.operators.joins import lookup
-from adresar.search.clauses import ClauseSearch, clause_uses, is_open
+from adresar.search.clauses import ClauseSearch, clause_uses, is_open, plain_uses
 from adresar.search.index import AddressIndex
 from adresar.sources.scratch import materialize
 
@@ -112,7 +112,7 @@ class HitCounter:
 
 def hits_by_region(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For each plain request and region with hits: their number and range of objectids."""
-    uses = clause_uses(parsed.where("plain").select("request_id", "query"))
+    uses = plain_uses(parsed)
     spread = (
         ClauseSearch(index, uses)
         .hits()

@@ -153,3 +153,19 @@ def requests_by_thing(requests: DataFrame, answers: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received"),
         )
     )
+
+
+def daily_accuracy(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: the confirmed requests, answered rightly, wrongly or not at all."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    return (
+        requests.where("chosen_objectid IS NOT NULL")
+        .join(answers, "request_id")
+        .groupBy(day.alias("day"))
+        .agg(
+            F.count("*").alias("confirmed_count"),
+            F.expr("count_if(objectid = chosen_objectid) AS right_count"),
+            F.expr("count_if(objectid != chosen_objectid) AS wrong_count"),
+            F.expr("count_if(NOT matched) AS unmatched_count"),
+        )
+    )

@@ -84,6 +84,7 @@ EXPECTED = {
     text.stop_list_gaps: searched(Searcher.stop_list_gaps),
     text.unsearchable_names: searched(Searcher.unsearchable_names),
     search.build_search_table: register.search_rows,
+    search.quarantined_addresses: register.refused_rows,
     search.build_postings: searched(Searcher.build_postings),
     search.search_unranked: searched(Searcher.search, "велмарская тормезина 7"),
     search.search_ranked: searched(Searcher.search, "зурмель тормезина 7а"),
@@ -94,6 +95,7 @@ EXPECTED = {
     search.search_by_density: searched(Searcher.search_by_density),
     search.parse_requests: searched(Searcher.parse_requests),
     search.requests_by_address: searched(Searcher.requests_by_address),
+    search.match_accuracy: searched(Searcher.match_accuracy),
     search.match_former_names: searched(Searcher.match_former_names),
     search.match_partial: searched(Searcher.match_partial),
     search.unknown_request_terms: searched(Searcher.unknown_request_terms),

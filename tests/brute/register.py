@@ -129,6 +129,7 @@ def addresses(tables, **rules):
         record = {key: row[key] for key in ("isactive", "updatedate", "objectid")}
         yield row | {
             "regioncode": region(row["regioncode"]),
+            "given_code": row["regioncode"],
             "fulladdress": ", ".join(labels),
             "label_count": len(labels),
             "geocoder_text": " ".join(geo_names),
@@ -140,13 +141,22 @@ def addresses(tables, **rules):
         }
 
 
+def refusals(row):
+    faults = {
+        "fulladdress:length": len(row["fulladdress"]) > 1000,
+        "geocoder_text:length": len(row["geocoder_text"]) > 500,
+        "regioncode:region": not row["regioncode"],
+    }
+    return commas(filter(faults.get, faults))
+
+
 def search_rows(tables, **rules):
-    return [
-        row
-        for row in addresses(tables, **rules)
-        if row["regioncode"]
-        if len(row["fulladdress"]) <= 1000 and len(row["geocoder_text"]) <= 500
-    ]
+    return [row for row in addresses(tables, **rules) if not refusals(row)]
+
+
+def refused_rows(tables):
+    for row in filter(refusals, addresses(tables)):
+        yield row | {"regioncode": row["regioncode"] or row["given_code"], "reasons": refusals(row)}
 
 
 def search_row_copies(tables):

@@ -133,6 +133,17 @@ class Searcher:
                 "last_received": max(hit["received_at"] for hit in group),
             }
 
+    def match_accuracy(self):
+        days = defaultdict(Counter)
+        for request, hit in zip(self.tables["address_requests"], self.match_addresses()):
+            if (chosen := request["chosen_objectid"]) is not None:
+                counts = days[request["received_at"].date()]
+                counts["confirmed_count"] += 1
+                counts["right_count"] += hit.get("objectid") == chosen
+                counts["wrong_count"] += hit.get("objectid", chosen) != chosen
+                counts["unmatched_count"] += not hit["matched"]
+        return [{"day": day, **counts} for day, counts in days.items()]
+
     def search_hit_counts(self):
         for _, key, clauses in self.requests:
             flags = [hit["isactive"] for hit in self.hits(clauses)]

@@ -83,7 +83,9 @@ def test_query_agrees_with_its_sql(result_of, unruly, query):
     assert_same_rows(result_of(query), rows)
 
 
-@for_each(loading.import_dump, register.address_history, search.search_ranked, search.match_addresses)
+@for_each(
+    loading.import_dump, register.address_history, search.search_ranked, search.match_addresses
+)
 def test_query_agrees_with_brute_force_on_a_realistic_register(spark, query):
     folder = data_folder("sf0.001")
     assert_same_rows(query(spark, folder), EXPECTED[query](read_tables(folder)))

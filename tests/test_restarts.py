@@ -113,9 +113,8 @@ def test_a_stream_that_stops_between_its_two_search_tables(spark, unruly, data):
     rows = register.search_rows(read_tables(unruly))
     assert_same_rows(search.partitioned.read().select(*SEARCH_COLUMNS), rows)
     assert_same_rows(search.flat.read().select(*SEARCH_COLUMNS), rows)
-    reasons = [refused.reasons for refused in search.quarantine.read().collect()]
-    assert len(reasons) == len(list(register.addresses(read_tables(unruly)))) - len(rows)
-    assert "regioncode:region" in reasons and all(reasons)
+    refused = search.quarantine.read().select("id_", "objectid", "reasons")
+    assert_same_rows(refused, register.refused_rows(read_tables(unruly)))
 
 
 def test_a_stream_of_houses_that_stops_before_its_upsert(spark, unruly):

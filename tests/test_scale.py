@@ -7,13 +7,21 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from adresar import schema
 from adresar.operators import graph
 from adresar.operators.joins import lookup, measured
 from adresar.operators.ordering import number_rows, with_max_before
 from adresar.operators.paths import resolve_paths
+from adresar.operators.similarity import similar_names
 from adresar.operators.timelines import winners_by_day
 from adresar.queries import loading, register, search
-from tests.support import configured, final_plan
+from adresar.search.former_names import FormerNameSearch
+from adresar.search.matching import parse_requests
+from adresar.sources.dataset import Dataset
+from tests import made_up
+from tests.brute import register as brute
+from tests.brute.search import Searcher
+from tests.support import assert_same_rows, configured, final_plan, read_tables
 
 
 @pytest.fixture
@@ -100,12 +108,14 @@ def test_the_winner_of_each_day_among_many_overlapping_versions(spark):
         for value, start in enumerate(starts)
     ]
     frame = spark.createDataFrame(versions, "objectid int, startdate date, enddate date, value int")
-    timeline = {(r.objectid, r.day): r.winner for r in winners_by_day(frame, F.col("value")).collect()}
+    timelines = winners_by_day(frame, F.col("value")).collect()
     for objectid in range(3):
+        own = [version[1:] for version in versions if version[0] == objectid]
+        changes = {row.day: row.winner for row in timelines if row.objectid == objectid}
         winner = None
         for day in days:
-            winner = timeline.get((objectid, day), winner)
-            in_force = (v for id_, start, end, v in versions if id_ == objectid and start <= day < end)
+            winner = changes.get(day, winner)
+            in_force = (value for start, end, value in own if start <= day < end)
             assert winner == max(in_force, default=None)
 
 
@@ -124,3 +134,21 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     edges = [*pairwise(path), *((999, leaf) for leaf in range(500, 700)), (300, 300)]
     found = dict(graph.connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
     assert found == dict.fromkeys(path, 0) | dict.fromkeys([*range(500, 700), 999], 500)
+
+
+def test_places_with_too_many_former_names_to_inline_are_still_found(spark, unruly):
+    data = Dataset(spark, unruly)
+    parsed = parse_requests(data.requests, data.analyzer)
+    found = FormerNameSearch(data, data.analyzer, inlined=1).matches(parsed)
+    shown = found.select("request_id", "id_", "objectid", "fulladdress", "former_lexemes")
+    assert_same_rows(shown, Searcher(read_tables(unruly)).match_former_names())
+
+
+def test_similar_names_are_all_found_when_signatures_are_crowded(spark):
+    draw = random.Random(0)
+    names = ["", " ", *("".join(draw.choices("аЁе ", k=draw.randint(1, 14))) for _ in range(900))]
+    places = [made_up.row("address_objects", name=name) for name in names]
+    frame = spark.createDataFrame(places, schema.ddl("address_objects"))
+    expected = list(brute.similar_names({"address_objects": places}))
+    assert len(expected) > 100
+    assert_same_rows(similar_names(frame, block_size=4), expected)

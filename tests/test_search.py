@@ -52,7 +52,8 @@ def requests(spark, texts):
 
 def test_search_rows_spell_out_their_paths(tables):
     rows = {row["id_"]: row for row in rows_of(tables.partitioned.read())}
-    assert {id_: (rows[id_]["fulladdress"], rows[id_]["geocoder_text"]) for id_ in range(10, 16)} == {
+    texts = {id_: (rows[id_]["fulladdress"], rows[id_]["geocoder_text"]) for id_ in range(10, 16)}
+    assert texts == {
         10: (f"{STREET}, дом 65, квартира 5, комната 1", "Адыгея Майкоп Чкалова 65"),
         11: (STREET, "Адыгея Майкоп Чкалова 7"),
         12: (f"{STREET}, дом", "Адыгея Майкоп Чкалова"),

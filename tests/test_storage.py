@@ -25,8 +25,8 @@ def table(spark, tmp_path):
     return Table(Location(spark, tmp_path), "id bigint, regioncode string", "regioncode")
 
 
-def in_region(spark, code, *ids):
-    return spark.range(1).select(F.lit(code).alias("regioncode"), F.explode(F.lit(list(ids))).alias("id"))
+def in_region(spark, code, id_):
+    return spark.range(id_, id_ + 1).select(F.lit(code).alias("regioncode"), "id")
 
 
 def content(frame):
@@ -54,7 +54,7 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(in_region(spark, "7", 1))
-    failing = spark.range(8).where("assert_true(id < 7) IS NULL").withColumn("regioncode", F.lit("7"))
+    failing = spark.range(8).selectExpr("id", "if(id < 7, '7', raise_error('x')) AS regioncode")
     with pytest.raises(PySparkException):
         table.overwrite(failing)
     assert content(table.read()) == [(1, "7")]

@@ -1,4 +1,4 @@
-"""Finding, reading and checking XML files. All files are made up, many of them broken on purpose."""
+"""Finding, reading and checking XML files. All are made up, many broken on purpose."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -29,7 +29,7 @@ DOCUMENTS = {
     "nested": f"<A>{rooms(6, inside=rooms(4))}</A>",
     "wrapped": f"<A><G>{rooms(10)}</G><G xmlns:r='urn:r'>{rooms(10, 'r:ROOM')}</G></A>",
     "wrapped_later": f"<A>{rooms(10)}<G xmlns:r='urn:r'>{rooms(10, 'r:ROOM')}</G></A>",
-    "comment": f"<A>{rooms(9)}<!--{rooms(9)}-->{rooms(9)}<![CDATA[{rooms(9)}]]></A><!--{rooms(9)}-->",
+    "comment": "<A>{0}<!--{0}-->{0}<![CDATA[{0}]]></A><!--{0}-->".format(rooms(9)),
     "entity": f'<!DOCTYPE A [<!ENTITY e "7">]><A>{rooms(20)}<ROOM\nID="&e;&#10;\t"/></A>',
     "root_record": '<ROOM ID="1">' + "<NOTE/>" * 50 + "</ROOM>",
     "no_records": "<A>" + "<B/>" * 99 + "</A>",
@@ -69,7 +69,8 @@ def test_any_cut_gives_the_records_of_the_whole_file_in_order(files, archive, pi
 
 
 def test_a_large_file_on_one_line_is_read_by_several_tasks(spark, tmp_path):
-    (tmp_path / "AS_ROOMS_1.XML").write_text(f"<A>{rooms(90_000, inside='<N A=\"1\"/>')}</A>", "utf-8")
+    content = rooms(90_000, inside='<N A="1"/>')
+    (tmp_path / "AS_ROOMS_1.XML").write_text(f"<A>{content}</A>", "utf-8")
     records = read_records(routed_files(spark, [str(tmp_path)]), piece_bytes=1_500_000)
     counts = ("count(DISTINCT piece)", "count(DISTINCT fields.id_)", "sum(size(children))")
     assert tuple(records.selectExpr(*counts).first()) == (4, 90_000, 90_000)
@@ -98,7 +99,8 @@ def test_faults_of_hierarchy_records(spark, tmp_path):
         ({"path": "1..2", "regioncode": "101"}, "path:type,regioncode:region"),
         ({"path": "1." + "9" * 19, "regioncode": "00007"}, "path:type,regioncode:length"),
         ({"path": None, "regioncode": None}, "path:missing,regioncode:missing"),
-        ({"objectid": "1.0", "nextid": "", "isactive": "y"}, "isactive:type,nextid:type,objectid:type"),
+        ({"objectid": "1.0", "nextid": ""}, "nextid:type,objectid:type"),
+        ({"isactive": "y", "startdate": "0000-01-01"}, "isactive:type,startdate:type"),
         ({"startdate": "2021-02-29", "enddate": "2021-2-1"}, "enddate:type,startdate:type"),
         ({"updatedate": "2021-08-01T00:00", "changeid": "1\n"}, "changeid:type,updatedate:type"),
     ]
