@@ -1,9 +1,9 @@
 """How many search rows each of a table of queries matches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresar.functions.query_syntax import alternatives, clause
+from adresar.functions.query_syntax import alternatives, clause, clause_holds
 from adresar.functions.terms import lexemes
 from adresar.functions.values import digest
 from adresar.operators.joins import lookup
@@ -17,8 +17,10 @@ _COUNTS = ("row_count", "active_count")
 class HitCounter:
     """Counts the hits of the `query` in each row of a stored table, in a `counting_index`.
 
-    The hits of a closed clause that always stands alone are summed where they are found. Only
-    those of other clauses are kept entry by entry, so that a row is not counted twice.
+    Each search row is credited to the first clause of a query that holds for it. To tell which
+    that is, a query looks at the entries that its clauses touch one by one, except for those of
+    its *broadest* closed clause, which it takes as one sum. So a query of one clause, or of a
+    narrow one and one that matches half the register, costs next to nothing.
     """
 
     def __init__(self, asked: DataFrame, index: AddressIndex):
@@ -28,40 +30,53 @@ class HitCounter:
         )
         self._search = ClauseSearch(index, clause_uses(asked))
         self._totals = index.entries.agg(*(F.sum(name).alias(name) for name in _COUNTS)).first()
-        itemised = F.expr("if(open OR has_rivals, entry_id, NULL) AS item")
+        # Per clause: one row that is `summed`, and where needed one for each `entry`.
         self._tallies = materialize(
             self._search.touched()
-            .select("clause_key", itemised, "min_objectid", *_COUNTS)
-            .groupBy("clause_key", "item")
+            .withColumn("summed", F.explode(F.lit([True, False])))
+            .where("if(summed, NOT open, open OR has_rivals)")
+            .withColumn("entry", F.when(~F.col("summed"), F.struct("entry_id", "terms")))
+            .groupBy("clause_key", "summed", "entry")
             .agg(
                 F.min("min_objectid").alias("min_objectid"),
-                *(F.expr(f"if(item IS NULL, sum({n}), max({n})) AS {n}") for n in _COUNTS),
+                *(F.expr(f"if(summed, sum({n}), max({n})) AS {n}") for n in _COUNTS),
             )
         )
 
+    def _slots(self) -> DataFrame:
+        """The clauses of each distinct query, with its `broadest` one, which is to be `summed`."""
+        sizes = self._tallies.where("summed").selectExpr("clause_key", "row_count AS size")
+        distinct = clause_uses(self._asked.select("query_key", "query", "open_slots").distinct())
+        sized = F.when(F.isnotnull("size"), F.struct("size", "slot", "clause"))
+        return (
+            lookup(distinct, sizes, "clause_key")
+            .withColumn("broadest", F.max(sized).over(Window.partitionBy("query_key")))
+            .withColumn("summed", F.col("slot").eqNullSafe(F.col("broadest.slot")))
+            .withColumn("open", is_open(F.col("clause")))
+        )
+
     def _credits(self, *keys: str) -> DataFrame:
-        """The rows credited to each query's first clause that holds, less the default.
+        """The rows credited to each clause, apart from those that an open one has by default.
 
-        By default all rows go to a query's first open clause, if it has one. Each touched row
-        is taken from there and given to the clause that really comes first for it.
+        All rows start out with the query's first open clause, if it has one. The broadest clause
+        takes its own from there if it comes earlier. Each entry that another clause touches is
+        then moved from where that left it to the clause that really comes first for it.
         """
-        slots = (
-            clause_uses(self._asked)
-            .select("query_key", "slot", "clause_key", "open_slots")
-            .distinct()
-            .withColumn("open", F.array_contains("open_slots", F.col("slot")))
-        )
+        in_broadest = ~F.col("summed") & clause_holds("entry.terms", F.col("broadest.clause"))
+        broadest = F.when(in_broadest, F.col("broadest.slot"))
         first_open = F.array_min(F.array_except("open_slots", "failed"))
         moves = (
-            self._tallies.join(slots, "clause_key")
-            .groupBy("query_key", "open_slots", "item")
+            self._tallies.join(self._slots().hint("merge"), ["clause_key", "summed"])
+            .groupBy("query_key", "open_slots", "entry.entry_id")
             .agg(
                 F.expr("min(slot) FILTER (WHERE NOT open) AS first_closed"),
                 F.expr("collect_set(slot) FILTER (WHERE open) AS failed"),
+                F.min(broadest).alias("broadest"),
                 *(F.max(name).alias(name) for name in _COUNTS),
             )
-            .withColumn("first", F.least("first_closed", first_open))
-            .selectExpr("*", "stack(2, first, 1, array_min(open_slots), -1) AS (slot, sign)")
+            .withColumn("giver", F.least("broadest", F.array_min("open_slots")))
+            .withColumn("taker", F.least("broadest", "first_closed", first_open))
+            .selectExpr("*", "stack(2, taker, 1, giver, -1) AS (slot, sign)")
             .where("slot IS NOT NULL")
         )
         return moves.groupBy(*keys).agg(*(F.expr(f"sum(sign * {n}) AS {n}") for n in _COUNTS))
@@ -85,7 +100,9 @@ class HitCounter:
         `added_hits` counts those of them that no earlier clause of the query has.
         """
         touched = self._tallies.groupBy("clause_key").agg(
-            F.sum("row_count").alias("touched"), F.min("min_objectid").alias("least_touched")
+            F.expr("sum(row_count) FILTER (WHERE summed) AS found"),
+            F.expr("sum(row_count) FILTER (WHERE NOT summed) AS ruled_out"),
+            F.min("min_objectid").alias("least_found"),
         )
         survivors = (
             self._search.first_open_hits()
@@ -97,15 +114,15 @@ class HitCounter:
             .where("clause IS NOT NULL")
             .transform(lookup, touched.join(survivors, "clause_key", "full"), "clause_key")
             .transform(lookup, self._credits("query_key", "slot"), ["query_key", "slot"])
-            .fillna({"touched": 0})
+            .fillna(0, ["found", "ruled_out"])
         )
         gets_the_rest = F.col("slot") == F.array_min("open_slots")
         all_rows = self._totals["row_count"] or 0
         return uses.withColumn("open", is_open(F.col("clause"))).withColumns(
             {
-                "clause_hits": F.expr(f"if(open, {all_rows} - touched, touched)"),
+                "clause_hits": F.expr(f"if(open, {all_rows} - ruled_out, found)"),
                 "added_hits": self._with_default("row_count", gets_the_rest),
-                "min_objectid": F.expr("if(open, least_left, least_touched)"),
+                "min_objectid": F.expr("if(open, least_left, least_found)"),
             }
         )
 

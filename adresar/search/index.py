@@ -107,8 +107,9 @@ class AddressIndex:
         lexemes_of_heads = headed.select("head_key", "head", F.posexplode_outer("head")).selectExpr(
             "head_key", "if(pos = 0, head, NULL) AS head", "col AS lexeme"
         )
+        frequencies = self.postings.groupBy("lexeme").agg(F.sum("group_size").alias("count"))
         anchors = (
-            lookup(lexemes_of_heads, self.postings.groupBy("lexeme").count(), "lexeme")
+            lookup(lexemes_of_heads, frequencies, "lexeme")
             .groupBy("head_key")
             .agg(F.min(F.struct("count", "lexeme")).alias("rarest"), F.max("head").alias("head"))
         )
@@ -124,7 +125,8 @@ class AddressIndex:
         keys = F.split(F.trim(F.concat(F.lit(f"{_WORDS_ONLY} {_NUMBERS_ONLY} "), "numbers")), " ")
         group = F.when(F.col("number") == _NUMBERS_ONLY, F.col("numbers")).otherwise(F.col("words"))
         keyed = self.entries.withColumn("number", F.explode(keys)).withColumn("group", group)
-        return keyed.join(located, ["group", "number"]).drop("group", "group_size", "number")
+        paired = keyed.where("group != ''").join(located, ["group", "number"])
+        return paired.drop("group", "group_size", "number")
 
 
 def counting_index(rows: DataFrame, analyzer: Analyzer) -> AddressIndex:

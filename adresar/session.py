@@ -27,8 +27,10 @@ START_SETTINGS = {
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply each of `RUNTIME_SETTINGS` that the session's owner has left unset."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Apply `RUNTIME_SETTINGS`, and size shuffles by the cores, where the owner has set nothing."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = 2 * cores if is_local(spark) else max(4 * cores, 200)
+    for key, value in (RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

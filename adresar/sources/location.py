@@ -22,14 +22,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The entry of this folder whose name sorts last among those that match a glob."""
+        in_order = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return Location(self.spark, in_order[-1].getPath().toString()) if in_order else None
+
     def size(self) -> int:
         """The bytes stored at and below this location."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def make_folder(self) -> None:
-        """Create this folder and any missing ones above it."""
-        self._files.mkdirs(self._path)
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -29,13 +29,14 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder(Location):
-    """A new, uniquely named folder that is removed when the application ends."""
+    """A new, uniquely named folder that is removed when its `scratch_scope` or the JVM ends."""
 
     def __init__(self, spark: SparkSession):
-        parent = _enclosing.get() or _shared_folder(spark)
-        super().__init__(spark, f"{parent}/adresar-{uuid4().hex}")
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
+        enclosing = _enclosing.get()
+        super().__init__(spark, f"{enclosing or _shared_folder(spark)}/adresar-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        if not enclosing:
+            self._files.deleteOnExit(self._path)
 
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write rows into the folder and read them back."""
@@ -45,6 +46,7 @@ class ScratchFolder(Location):
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 @contextmanager

@@ -129,7 +129,5 @@ class Table:
         return [f"{folder}/{name}" for name in (self.location / folder).names() if "=" in name]
 
     def _current(self) -> _Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
-            return _Version(0, [], {}, {})
-        return _Version(**json.loads((self._versions / published[-1]).read_text()))
+        latest = self._versions.last_match("*.json")
+        return _Version(**json.loads(latest.read_text())) if latest else _Version(0, [], {}, {})

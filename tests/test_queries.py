@@ -1,6 +1,6 @@
 """Every query with an exact result, against its brute-force version and its SQL."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -66,8 +66,14 @@ def for_each(*queries):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, unruly):
-    return cache(lambda query: query(spark, unruly).toArrow())
+def result_of(request, spark, unruly):
+    """Each selected query's result. On so few rows one query leaves most cores idle."""
+    selected = (item for item in request.session.items if "result_of" in item.fixturenames)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    runs = {query: pool.submit(lambda q: q(spark, unruly).toArrow(), query) for query in queries}
+    yield lambda query: runs[query].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @for_each(*EXPECTED)
