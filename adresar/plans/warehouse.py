@@ -48,6 +48,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.spark = tune(spark)
         self.location = Location(spark, folder)
         self._by_region = {"search"} if flat_hierarchy else {"search", HIERARCHY}
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, flat_hierarchy: bool = False) -> "Warehouse":
@@ -56,8 +57,10 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def table(self, name: str) -> Table:
         """A stored table, for reading or writing."""
-        partition_by = "regioncode" if name in self._by_region else None
-        return Table(self.location / name, _SCHEMAS[name], partition_by)
+        if name not in self._tables:
+            partition_by = "regioncode" if name in self._by_region else None
+            self._tables[name] = Table(self.location / name, _SCHEMAS[name], partition_by)
+        return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read().selectExpr(*schema.columns(name))
