@@ -10,16 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer, holds_all, lexemes
-from adresar.functions.values import comma_list
+from adresar.functions.values import comma_list, digest
 from adresar.operators import Register
 from adresar.operators.joins import lookup, stack
 from adresar.operators.search_rows import accepted, address_parts, derive
 from adresar.schema import HIERARCHY, OBJECT
 from adresar.search.clauses import plain_uses
 from adresar.search.index import matching_index
-from adresar.search.matching import hit_order, with_entry_rows
+from adresar.search.matching import with_entry_rows
 from adresar.sources.scratch import materialize
 
+SUBSET_LEXEMES = 6
+
+
+def _subsets(items: Column) -> Column:
+    return F.aggregate(
+        items,
+        F.array(F.array()).cast("array<array<string>>"),
+        lambda sets, item: F.concat(sets, F.transform(sets, lambda one: F.array_append(one, item))),
+    )
+
 
 def _mark(place_ids: str) -> Column:
     """Some ids spelt in capital letters, so as to pass for a word that no text can yield."""
@@ -55,37 +65,52 @@ class FormerNameSearch:
         self._found_by = F.concat("terms", "former", F.array(_mark("marked")))
         self._index = matching_index(rows, analyzer, ["former", "marked"], self._found_by)
 
-    def _probes(self, asked: DataFrame) -> DataFrame:
-        """Each clause with the lexemes `sought`: its own, and those left after each trade."""
+    def _attempts(self, asked: DataFrame) -> DataFrame:
+        """The ways to answer each clause: with its own lexemes, and after each possible trade.
+
+        An attempt looks for the lexemes `sought`. It needs as many former lexemes as it has
+        `conceded`, plus those of `checked` that an address lacks. An address may well hold some
+        of the supplied lexemes itself, so each subset of them is conceded in turn; that leaves
+        attempts which many clauses have in common.
+        """
         marks = self._index.entries.select(_mark("marked").alias("mark"), "marked").distinct()
         marked = marks.select("mark", F.explode("marked").alias("objectid"))
-        trades = (
+        supplies = (
             asked.select("clause_key", F.explode("lexemes").alias("lexeme"))
             .transform(lookup, self._traded, "lexeme", "inner")
             .transform(lookup, marked, "objectid", "inner")
             .groupBy("clause_key", "mark")
-            .agg(F.collect_set("lexeme").alias("supplied"))
+            .agg(F.sort_array(F.collect_set("lexeme")).alias("supplied"))
         )
-        after_trade = F.array_append(F.array_except("lexemes", "supplied"), F.col("mark"))
-        return asked.withColumn("sought", F.col("lexemes")).union(
-            asked.join(trades, "clause_key").select(*asked.columns, after_trade)
+        # Beyond the first few, supplied lexemes are neither sought nor conceded, only checked.
+        first_few = F.slice("supplied", 1, SUBSET_LEXEMES)
+        sought = F.array_except("checked", F.array_except("supplied", first_few))
+        trades = (
+            asked.join(supplies, "clause_key")
+            .withColumn("subset", F.explode(_subsets(first_few)))
+            .withColumn("checked", F.array_except("lexemes", "subset"))
+            .select("clause_key", F.size("subset"), "checked", F.concat(sought, F.array("mark")))
         )
+        own = asked.select("clause_key", F.lit(0), "lexemes", "lexemes")
+        attempts = own.union(trades).toDF("clause_key", "conceded", "checked", "sought")
+        return attempts.withColumn("probe_key", digest(F.to_json(F.struct("checked", "sought"))))
 
     def matches(self, parsed: DataFrame) -> DataFrame:
         """For each plain request: the address that needs the fewest `former_lexemes` to match."""
         uses = plain_uses(parsed)
-        probes = self._probes(uses.select("clause_key", "clause.lexemes").distinct())
-        needed = F.size(F.array_except("lexemes", "terms")).alias("former_lexemes")
+        asked = uses.select("clause_key", "clause.lexemes").distinct()
+        attempts = materialize(self._attempts(asked))
+        probes = attempts.select("probe_key", "checked", "sought").distinct()
         firsts = (
-            self._index.fetch(self._index.locate(materialize(probes), "sought"))
+            self._index.fetch(self._index.locate(probes, "sought"))
             .where(holds_all(self._found_by, "sought"))
-            .groupBy("clause_key", needed)
+            .groupBy("probe_key", F.size(F.array_except("checked", "terms")).alias("lacking"))
             .agg(F.min("entry_id").alias("entry_id"))
         )
         best = (
-            lookup(uses, firsts, "clause_key")
-            .groupBy("request_id")
-            .agg(F.min(hit_order("former_lexemes")).alias("hit"))
-            .select("request_id", "hit.entry_id", "hit.former_lexemes")
+            lookup(attempts, firsts, "probe_key", "inner")
+            .groupBy("clause_key")
+            .agg(F.expr("min(struct(conceded + lacking AS former_lexemes, entry_id)) AS hit"))
         )
-        return with_entry_rows(best, self._index)
+        found = lookup(uses, best, "clause_key").select("request_id", "hit.*")
+        return with_entry_rows(found, self._index)

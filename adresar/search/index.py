@@ -5,8 +5,8 @@ a large share of all addresses. Two reductions keep the work near the number of
 
 - Search rows with equal terms are one *entry*, so copies cost nothing.
 - Entries with the same set of words, in effect one street, form a *group*. A request is first
-  matched to groups, of which there are far fewer, through its rarest word. Only then does it
-  meet entries, by group and house number.
+  matched to groups, of which there are far fewer, through its rarest word. Only in those that
+  may have its numbers does it meet entries, by group and house number.
 
 Entries also form groups by their set of numbers, for requests that have no words.
 """
@@ -36,10 +36,22 @@ def _numbers(sorted_lexemes: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.array_join(sorted_lexemes, " "), F.lit(_NUMBER), 0)
 
 
+def _bits(numbers: ColumnOrName) -> Column:
+    """A 64-bit Bloom filter of some numbers."""
+    return F.aggregate(
+        numbers,
+        F.expr("0L"),
+        lambda bits, one: bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), F.hash(one))),
+    )
+
+
 def _postings(entries: DataFrame) -> DataFrame:
-    groups = entries.select(F.explode(F.array("words", "numbers")).alias("group"))
-    sized = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    return sized.withColumn("lexeme", F.explode(F.split("group", " ")))
+    return (
+        entries.select(F.explode(F.array("words", "numbers")).alias("group"), "bits")
+        .groupBy("group")
+        .agg(F.count("*").alias("group_size"), F.bit_or("bits").alias("group_bits"))
+        .withColumn("lexeme", F.explode(F.split("group", " ")))
+    )
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,7 @@ class AddressIndex:
             .withColumns({"entry_id": F.monotonically_increasing_id(), "all": lexemes(found_by)})
             .withColumn("numbers", _numbers("all"))
             .withColumn("words", F.array_join(F.array_except("all", "numbers"), " "))
-            .withColumn("numbers", F.array_join("numbers", " "))
+            .withColumns({"bits": _bits("numbers"), "numbers": F.array_join("numbers", " ")})
         )
         stored = materialize(numbered.drop("all"))
         return cls(stored, _postings(stored), analyzer)
@@ -99,7 +111,12 @@ class AddressIndex:
         number = F.when(has_words, F.coalesce(rarest["text"], F.lit(_WORDS_ONLY)))
         headed = probes.withColumns({"head": head, "number": number.otherwise(_NUMBERS_ONLY)})
         headed = headed.withColumn("head_key", digest(F.array_join("head", " ")))
-        located = lookup(headed, self._groups_holding(headed), "head_key", "inner")
+        # A join holds the right side's matches for one row in memory, so groups go on the left.
+        located = (
+            self._groups_holding(headed)
+            .transform(lookup, headed.withColumn("bits", _bits(numbers)), "head_key", "inner")
+            .where("(group_bits & bits) = bits")
+        )
         return measured(located.select(*probes.columns, "group", "group_size", "number"))
 
     def _groups_holding(self, headed: DataFrame) -> DataFrame:
@@ -114,10 +131,10 @@ class AddressIndex:
             .agg(F.min(F.struct("count", "lexeme")).alias("rarest"), F.max("head").alias("head"))
         )
         return (
-            anchors.select("head_key", "head", "rarest.lexeme")
-            .join(self.postings.hint("merge"), "lexeme")
+            self.postings.hint("merge")
+            .join(anchors.select("head_key", "head", "rarest.lexeme"), "lexeme")
             .where(holds_all(F.split("group", " "), "head"))
-            .select("head_key", "group", "group_size")
+            .select("head_key", "group", "group_size", "group_bits")
         )
 
     def fetch(self, located: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from adresar.operators.paths import resolve_paths
 from adresar.operators.similarity import similar_names
 from adresar.operators.timelines import winners_by_day
 from adresar.queries import loading, register, search
-from adresar.search.former_names import FormerNameSearch
+from adresar.search import former_names
 from adresar.search.matching import parse_requests
 from adresar.sources.dataset import Dataset
 from tests import made_up
@@ -136,10 +136,12 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     assert found == dict.fromkeys(path, 0) | dict.fromkeys([*range(500, 700), 999], 500)
 
 
-def test_places_with_too_many_former_names_to_inline_are_still_found(spark, unruly):
+@pytest.mark.parametrize("subset_lexemes", [1, former_names.SUBSET_LEXEMES])
+def test_places_with_too_many_former_names_to_inline(spark, unruly, monkeypatch, subset_lexemes):
+    monkeypatch.setattr(former_names, "SUBSET_LEXEMES", subset_lexemes)
     data = Dataset(spark, unruly)
     parsed = parse_requests(data.requests, data.analyzer)
-    found = FormerNameSearch(data, data.analyzer, inlined=1).matches(parsed)
+    found = former_names.FormerNameSearch(data, data.analyzer, inlined=1).matches(parsed)
     shown = found.select("request_id", "id_", "objectid", "fulladdress", "former_lexemes")
     assert_same_rows(shown, Searcher(read_tables(unruly)).match_former_names())
 
