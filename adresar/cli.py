@@ -15,14 +15,13 @@ from adresar.search.index import matching_index
 from adresar.search.matching import match_requests
 from adresar.sources import word_lists
 from adresar.sources.dump_files import latest_files, routed_files
-from adresar.sources.scratch import materialize
 
 
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the files that are not loaded yet, then build the search tables."""
     spark = warehouse.spark
     files = routed_files(spark, options.folders)
-    files = materialize(latest_files(files) if options.latest_only else files)
+    files = latest_files(files) if options.latest_only else files
     resumable.import_files(warehouse, files, options.files_per_batch)
     if options.stop_words:
         lines = word_lists.read_word_lists(spark, options.stop_words)

@@ -32,12 +32,9 @@ def _import_next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> boo
         hierarchy_last = waiting.orderBy(F.col("table_name") == HIERARCHY, *FILE_KEY)
         plan.overwrite(hierarchy_last.limit(size), batch)
 
-    planned = plan.read()
-    delivery = Delivery.of_tables_in(planned)
+    delivery = Delivery.of_tables_in(plan.read())
     load(warehouse, delivery, batch=batch)
-    broken = delivery.rejected().where(F.col("reasons") == MALFORMED_FILE)
-    status = F.when(F.isnull("reasons"), "loaded").otherwise("broken")
-    log.append(planned.join(broken, FILE_KEY, "left").withColumn("status", status), batch)
+    log.append(delivery.file_statuses(), batch)
     return True
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import clause_holds, query
@@ -31,6 +31,7 @@ class TextSearch:
         as_json = parsed.select(F.to_json("query")).first()[0]
         self._clauses = F.from_json(F.lit(as_json), parsed.schema["query"].dataType)
         self._wanted = [clause["lexemes"] for clause in json.loads(as_json)]
+        self._holding = F.filter(self._clauses, lambda clause: clause_holds("terms", clause))
 
     def regions(self, index: DataFrame) -> list[str] | None:
         """The only regions that can hold a hit, by a table of `postings`; None if any can."""
@@ -47,16 +48,14 @@ class TextSearch:
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """The search rows that match, in no particular order."""
-        return rows.where(F.exists(self._clauses, lambda clause: clause_holds("terms", clause)))
+        return rows.where(F.size(self._holding) > 0)
 
     def ranked(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
         """The hits, or the first `limit` of them, with their `rank` and their `place` from 1."""
-        ranks = F.transform(
-            self._clauses,
-            lambda clause: F.when(clause_holds("terms", clause), rank("terms", clause.lexemes)),
-        )
+        ranks = F.transform(self._holding, lambda clause: rank("terms", clause.lexemes))
         hits = self.hits(rows).withColumn("rank", F.array_min(ranks))
         order = [F.asc_nulls_last("rank"), *row_order()]
-        if limit is not None:
-            hits = hits.orderBy(*order).limit(limit)
-        return number_rows(hits, order, "place").orderBy("place")
+        if limit is None:
+            return number_rows(hits, order, "place").orderBy("place")
+        best = hits.orderBy(*order).limit(limit)
+        return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -38,10 +38,10 @@ def stem_vocabulary(register: Register) -> DataFrame:
 def lexeme_frequencies(rows: DataFrame) -> DataFrame:
     """For each lexeme: in how many search rows, positions and regions it stands."""
     # Every row is also listed under GAP, which counts the rows in the same pass.
-    listed = F.explode(F.array_union("terms", F.array(F.lit(GAP))))
+    each = F.explode(F.array_union("terms", F.array(F.lit(GAP))))
     occurrences = F.size("terms") - F.size(F.array_remove("terms", F.col("lexeme")))
     counts = materialize(
-        rows.withColumn("lexeme", listed)
+        rows.withColumn("lexeme", each)
         .groupBy("lexeme")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from adresar.sources import dump_tasks
 from adresar.sources.location import Location
-from adresar.sources.scratch import ScratchFolder
+from adresar.sources.scratch import ScratchFolder, materialize
+
+Routes = Sequence[tuple[str, str, str]]
 
 IGNORED = "ignored"
 
@@ -54,7 +56,7 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def route_files(files: DataFrame, routes: Sequence[tuple[str, str, str]] = ROUTES) -> DataFrame:
+def route_files(files: DataFrame, routes: Routes = ROUTES) -> DataFrame:
     """One row per file and matching route, with `table_name` and `record_tag`.
 
     A file that matches no route keeps one row, with the table name "ignored".
@@ -70,9 +72,10 @@ def route_files(files: DataFrame, routes: Sequence[tuple[str, str, str]] = ROUTE
     return routed.fillna({"table_name": IGNORED})
 
 
-def routed_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files under some delivery folders that feed a table."""
-    return route_files(list_files(spark, folders)).where(F.col("table_name") != IGNORED)
+def routed_files(spark: SparkSession, folders: Sequence[str], routes: Routes = ROUTES) -> DataFrame:
+    """The files under some delivery folders that feed a table, stored so the list stays fixed."""
+    routed = route_files(list_files(spark, folders), routes)
+    return materialize(routed.where(F.col("table_name") != IGNORED))
 
 
 def latest_files(files: DataFrame) -> DataFrame:
@@ -104,4 +107,3 @@ def unpack(archive: DataFrame, tree: Location) -> None:
     files = archive.select(location.alias("location"), F.col("content").cast("binary"))
     written = files.mapInArrow(partial(dump_tasks.write_files, drafts=drafts.uri), "none int")
     written.write.format("noop").mode("append").save()
-    return tree

@@ -54,7 +54,7 @@ def scan_files(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     that have attributes. `piece` and `piece_record_no` give the order within the file.
     By default `piece_bytes` is chosen so that every core has work.
     """
-    files = materialize(files.select(*_FILE_COLUMNS))
+    files = files.select(*_FILE_COLUMNS)
     total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     piece_bytes = piece_bytes or min(max(total // cores, MIN_PIECE_BYTES), MAX_PIECE_BYTES)

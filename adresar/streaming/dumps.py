@@ -8,7 +8,6 @@ from adresar.plans.resumable import FILES_PER_BATCH, import_files
 from adresar.plans.warehouse import Warehouse
 from adresar.sources.dump_files import IGNORED, route_files, routed_files
 from adresar.sources.location import Location
-from adresar.sources.scratch import materialize
 from adresar.sources.table import Batch
 from adresar.streaming.batches import MicroBatchJob
 
@@ -58,5 +57,5 @@ class DumpImporter(MicroBatchJob):
         """
         folders = [f"{self.inbox.uri}/{name}" for name in self.inbox.names()]
         unseen = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN)
-        files = materialize(routed_files(self._warehouse.spark, folders).where(unseen))
+        files = routed_files(self._warehouse.spark, folders).where(unseen)
         import_files(self._warehouse, files, self._files_per_batch)

@@ -13,7 +13,7 @@ from adresar.schema import DICTIONARY_TABLES, REGISTER_TABLES
 from adresar.search.index import counting_index
 from adresar.sources.dataset import SCHEMAS, Dataset
 from adresar.sources.dump_files import routed_files
-from adresar.sources.scratch import ScratchFolder, materialize
+from adresar.sources.scratch import ScratchFolder
 from adresar.sources.table import Table
 from adresar.streaming.houses import CurrentHouses
 from adresar.streaming.requests import MissMonitor
@@ -56,7 +56,7 @@ def data(spark, unruly):
 
 @pytest.fixture(scope="module")
 def files(spark, data):
-    return materialize(routed_files(spark, data.delivery_folders()))
+    return routed_files(spark, data.delivery_folders())
 
 
 def test_an_import_that_stops_inside_a_batch(spark, unruly, files):
@@ -70,6 +70,13 @@ def test_an_import_that_stops_inside_a_batch(spark, unruly, files):
     assert_same_rows(resumable.import_report(warehouse), dump.resume_import(read_tables(unruly)))
 
 
+def test_a_resumable_import_goes_on_from_a_full_one(spark, unruly, data, files):
+    warehouse = loading.import_dump(spark, data.delivery_folders(), ScratchFolder(spark).uri)
+    assert resumable.import_files(warehouse, files) == 0
+    assert_same_rows(resumable.import_report(warehouse), dump.resume_import(read_tables(unruly)))
+    assert {"на", "проспект"} <= SearchTables(warehouse).analyzer.stop_words
+
+
 def test_loading_dictionaries_again_leaves_the_same_rows(spark, unruly, files):
     warehouse, delivery = Warehouse.temporary(spark), loading.Delivery(files, DICTIONARY_TABLES)
     for _ in range(2):
