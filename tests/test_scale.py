@@ -20,6 +20,7 @@ from adresar.search.matching import parse_requests
 from adresar.sources.dataset import Dataset
 from tests import made_up
 from tests.brute import register as brute
+from tests.brute.expected import EXPECTED
 from tests.brute.search import Searcher
 from tests.support import assert_same_rows, configured, final_plan, read_tables
 
@@ -86,6 +87,13 @@ def test_addresses_and_matching_need_no_python_and_no_product(spark, unruly):
     assert not any(name in plans for name in ("Python", "InArrow", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize(
+    "query", [search.top_candidates, search.match_in_region, search.search_exclusions]
+)
+def test_searches_without_broadcasts_in_an_index_of_many_files(spark, unruly, as_if_large, query):
+    assert_same_rows(query(spark, unruly), EXPECTED[query](read_tables(unruly)))
+
+
 def test_numbering_runs_through_ranges_of_equal_rows(spark, as_if_large):
     numbered = number_rows(with_hot_key(spark).select("key"), [F.desc("key")], "place")
     keys, places = zip(*numbered.orderBy("place").collect())
