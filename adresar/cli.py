@@ -59,7 +59,7 @@ def _match(warehouse: Warehouse, options: argparse.Namespace) -> None:
     search = SearchTables(warehouse)
     index = matching_index(search.partitioned.read(), search.analyzer)
     answers = match_requests(warehouse.spark.read.parquet(options.requests), index)
-    answers.drop("entry_id").write.parquet(options.answers)
+    answers.write.parquet(options.answers)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -90,7 +90,8 @@ def best_matches(parsed: DataFrame, index: AddressIndex, region: Column | None =
 def match_requests(requests: DataFrame, index: AddressIndex) -> DataFrame:
     """The `best_matches` of (request_id, request_text) rows, analysed by the index's own rules."""
     texts = requests.select("request_id", "request_text")
-    return best_matches(parse_requests(texts, index.analyzer), index)
+    answers = best_matches(parse_requests(texts, index.analyzer), index)
+    return answers.select("request_id", "matched", *ROW_COLUMNS, "rank")
 
 
 def answers_table(location: Location) -> Table:

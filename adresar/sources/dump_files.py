@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresar.sources import dump_tasks
+from adresar.sources import file_tasks
 from adresar.sources.location import Location
 from adresar.sources.scratch import ScratchFolder, materialize
 
@@ -49,9 +49,9 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
     schema = "location string, root_dir string, file_path string, size_bytes bigint"
     return (
-        entries.mapInArrow(partial(dump_tasks.list_entries, recursive=False), schema)
+        entries.mapInArrow(partial(file_tasks.list_entries, recursive=False), schema)
         .repartition(spark.sparkContext.defaultParallelism, "location")
-        .mapInArrow(partial(dump_tasks.list_entries, recursive=True), schema)
+        .mapInArrow(partial(file_tasks.list_entries, recursive=True), schema)
         .where("size_bytes IS NOT NULL")
     )
 
@@ -105,5 +105,5 @@ def unpack(archive: DataFrame, tree: Location) -> None:
         F.concat(F.lit(f"{tree.uri}/"), "file_path")
     )
     files = archive.select(location.alias("location"), F.col("content").cast("binary"))
-    written = files.mapInArrow(partial(dump_tasks.write_files, drafts=drafts.uri), "none int")
+    written = files.mapInArrow(partial(file_tasks.write_files, drafts=drafts.uri), "none int")
     written.write.format("noop").mode("append").save()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.values import ColumnOrName
-from adresar.sources import dump_tasks
+from adresar.sources import xml_tasks
 from adresar.sources.scratch import materialize
 
 MIN_PIECE_BYTES, MAX_PIECE_BYTES = 1 << 20, 64 << 20
@@ -38,11 +38,11 @@ def _pieces(files: DataFrame, piece_bytes: Column, tasks: int) -> DataFrame:
 def _judged(large: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Add each file's `verdict`: that of its first range that is not sound, if it has one."""
     pieces = _pieces(large, F.lit(piece_bytes), tasks)
-    checked = pieces.mapInArrow(dump_tasks.check_pieces, f"{pieces.schema.toDDL()}, verdict string")
-    first_fault = F.min_by("verdict", F.when(F.col("verdict") != dump_tasks.SOUND, F.col("start")))
-    verdict = F.coalesce(first_fault, F.lit(dump_tasks.SOUND))
+    checked = pieces.mapInArrow(xml_tasks.check_pieces, f"{pieces.schema.toDDL()}, verdict string")
+    first_fault = F.min_by("verdict", F.when(F.col("verdict") != xml_tasks.SOUND, F.col("start")))
+    verdict = F.coalesce(first_fault, F.lit(xml_tasks.SOUND))
     return checked.groupBy(*_FILE_COLUMNS).agg(
-        F.nullif(verdict, F.lit(dump_tasks.UNSPLITTABLE)).alias("verdict")
+        F.nullif(verdict, F.lit(xml_tasks.UNSPLITTABLE)).alias("verdict")
     )
 
 
@@ -65,8 +65,8 @@ def scan_files(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     if largest > piece_bytes:
         judged = judged.unionByName(_judged(files.where(is_large), piece_bytes, tasks))
     whole = F.col("size_bytes") + 1
-    step = F.when(F.col("verdict") == dump_tasks.SOUND, piece_bytes).otherwise(whole)
-    scanned = _pieces(judged, step, tasks).mapInArrow(dump_tasks.read_pieces, _RECORD_SCHEMA)
+    step = F.when(F.col("verdict") == xml_tasks.SOUND, piece_bytes).otherwise(whole)
+    scanned = _pieces(judged, step, tasks).mapInArrow(xml_tasks.read_pieces, _RECORD_SCHEMA)
     return scanned.withColumn("malformed", F.col("piece_record_no") == 0)
 
 

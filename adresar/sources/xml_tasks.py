@@ -1,24 +1,21 @@
-"""What a Spark task does with one folder, or one byte range of an XML file.
+"""What a Spark task does with one byte range of an XML file, under `mapInArrow`.
 
-Spark's own file sources fall short here. They hide empty files, read an XML file in a single
-task, drop undeclared attributes and accept a file that is cut off halfway. These functions run
-under `mapInArrow`; they depend on nothing else in the package and travel to executors by value.
+Spark's own XML source reads a file in a single task, drops undeclared attributes and does not
+reject a damaged file whole. Like `file_tasks`, this module travels to executors by value.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
-from uuid import uuid4
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
-Batches = Iterator[pa.RecordBatch]
+from adresar.sources.file_tasks import Batches, each_row, open_file
 
 CHUNK_BYTES = 1 << 20
 PROLOG_BYTES = 1 << 16
@@ -26,66 +23,22 @@ SOUND, BROKEN, UNSPLITTABLE = "sound", "broken", "unsplittable"
 
 # Expat reports an encoding that it cannot read as a LookupError or a ValueError.
 _NOT_XML = (expat.ExpatError, LookupError, ValueError)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
-
-
-def _open(location: str) -> pa.NativeFile:
-    files, path = _resolve(location)
-    return files.open_input_file(path)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def list_entries(batches: Batches, recursive: bool) -> Batches:
-    """Replace each folder, a row without `size_bytes`, by what it holds. Files pass through."""
-    for batch in batches:
-        listed = []
-        for entry in batch.to_pylist():
-            if entry["size_bytes"] is not None:
-                listed.append(entry)
-                continue
-            files, path = _resolve(entry["location"])
-            found = [files.get_file_info(path)]
-            if not found[0].is_file:
-                found = files.get_file_info(fs.FileSelector(path, recursive=recursive))
-            for info in found:
-                below = info.path[len(path) :]
-                paths = {name: entry[name] + below for name in ("location", "file_path")}
-                listed.append(entry | paths | {"size_bytes": info.size if info.is_file else None})
-        yield pa.RecordBatch.from_pylist(listed, batch.schema)
-
-
-def write_files(batches: Batches, drafts: str) -> Batches:
-    """Write each row's `content` to its `location`, by way of a draft so that a retry is safe."""
-    for file in _rows(batches):
-        files, path = _resolve(file["location"])
-        draft = f"{_resolve(drafts)[1]}/{uuid4().hex}"
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(file["content"])
-        files.create_dir(path.rpartition("/")[0])
-        files.move(draft, path)
-    yield from ()
+# Expat gives a name in a namespace as its URI, local name and any prefix, joined by this.
+_SEPARATOR = "\x01"
 
 
 def _parser() -> expat.XMLParserType:
-    parser = expat.ParserCreate(namespace_separator="\x01")
+    parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
     parser.namespace_prefixes = parser.ordered_attributes = True
     return parser
 
 
 def _local_name(name: str) -> str:
-    return name.split("\x01")[1] if "\x01" in name else name
+    return name.split(_SEPARATOR)[1] if _SEPARATOR in name else name
 
 
 def _written_name(name: str) -> str:
-    return ":".join(reversed(name.split("\x01")[1:])) or name
+    return ":".join(reversed(name.split(_SEPARATOR)[1:])) or name
 
 
 def _field_name(name: str) -> str:
@@ -134,8 +87,7 @@ def _document(file: pa.NativeFile, piece: dict) -> tuple[Iterator[bytes], bytes]
     if start == piece["end"]:
         return iter([prolog]), closing
     end = _next_record(file, tag, piece["end"], size)
-    chunks = (chunk for part in ([prolog], _chunks(file, start, end)) for chunk in part)
-    return chunks, closing if end < size else b""
+    return chain([prolog], _chunks(file, start, end)), closing if end < size else b""
 
 
 def _feed(parser: expat.XMLParserType, chunks: Iterable[bytes], final: bool = False) -> bool:
@@ -168,14 +120,16 @@ def check_pieces(batches: Batches) -> Batches:
     for batch in batches:
         verdicts = []
         for piece in batch.to_pylist():
-            with _open(piece["location"]) as file:
+            with open_file(piece["location"]) as file:
                 verdicts.append(_verdict(file, piece))
         yield batch.append_column("verdict", pa.array(verdicts, pa.string()))
 
 
 def _records(chunks: Iterable[bytes], closing: bytes, tag: str) -> Iterator[list[tuple]]:
     """Lists of (attributes, children) in document order, a chunk's worth at a time."""
-    records, enclosing, parser = [], [None], _parser()
+    records, parser = [], _parser()
+    # For each open element: the list of its children if it is a record, else None.
+    enclosing = [None]
 
     def start(name: str, attributes: list[str]) -> None:
         children = None
@@ -200,7 +154,7 @@ def _records(chunks: Iterable[bytes], closing: bytes, tag: str) -> Iterator[list
     yield records
 
 
-def _maps(attribute_lists: Iterable[list[str]], rename) -> pa.MapArray:
+def _maps(attribute_lists: Iterable[list[str]], rename: Callable[[str], str]) -> pa.MapArray:
     flat, offsets = [], [0]
     for attributes in attribute_lists:
         flat += attributes
@@ -232,8 +186,8 @@ def _record_batch(piece: dict, records: list[tuple], first_no: int) -> pa.Record
 
 def read_pieces(batches: Batches) -> Batches:
     """The records of each byte range. A broken file gives one row, numbered 0, without fields."""
-    for piece in _rows(batches):
-        with _open(piece["location"]) as file:
+    for piece in each_row(batches):
+        with open_file(piece["location"]) as file:
             if (piece["verdict"] or _verdict(file, piece)) == BROKEN:
                 yield _record_batch(piece, [([], [])], first_no=0)
                 continue
