@@ -55,7 +55,8 @@ class BlockMaxIndex:
     def _products(self, query: Vector, blocks: np.ndarray) -> np.ndarray:
         """The query's dot product by row, from the postings in some blocks."""
         cells = (query.terms[:, None] * self.n_blocks + blocks).ravel()
-        sizes = self.starts[cells + 1] - self.starts[cells]
-        postings = np.arange(sizes.sum()) + np.repeat(self.starts[cells + 1] - sizes.cumsum(), sizes)
+        stops = self.starts[cells + 1]
+        sizes = stops - self.starts[cells]
+        postings = np.arange(sizes.sum()) + np.repeat(stops - sizes.cumsum(), sizes)
         factors = np.repeat(query.weights.repeat(len(blocks)), sizes)
         return np.bincount(self.rows[postings], self.weights[postings] * factors)

@@ -58,7 +58,7 @@ def read_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: merge the adjacent pair of least rank, leftmost first, and repeat."""
+    """The ids of one pre-token: keep merging the adjacent pair of least rank, leftmost first."""
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
@@ -113,9 +113,10 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     """(doc, chunk_no, chunk, copies), spread over the cluster; `copies` counts a row's repeats."""
 
     def overlapping(cores: Column) -> Column:
-        return F.transform(
-            cores, lambda core, n: F.concat_ws("", core, F.left(F.get(cores, n + 1), F.lit(overlap)))
-        )
+        def extended(core: Column, number: Column) -> Column:
+            return F.concat_ws("", core, F.left(F.get(cores, number + 1), F.lit(overlap)))
+
+        return F.transform(cores, extended)
 
     cores = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}+"), 0)
     chunks = texts.select("doc", F.posexplode(let(cores, overlapping)).alias("chunk_no", "chunk"))
@@ -173,7 +174,8 @@ def encode(
     encoder, ddl = _Encoder(vocabulary), "token_ids array<int>"
     texts = docs.select(identity(), whole_text().alias("text"))
     one_chunk = F.length("text") <= chunk_chars
-    whole = map_rows(texts.where(one_chunk).withColumn("lookahead", F.lit("")), encoder, ddl, ["doc"])
+    seamless = texts.where(one_chunk).withColumn("lookahead", F.lit(""))
+    whole = map_rows(seamless, encoder, ddl, keep=["doc"])
 
     chunks = _chunks(texts.where(~one_chunk), chunk_chars, overlap_chars)
     segments = _segments(chunks, vocabulary.pattern, chunk_chars, overlap_chars)

@@ -16,7 +16,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adresar.functions.values import let
 from adresar.llm.corpus import identity, whole_text
 from adresar.sources.scratch import materialize
 
@@ -97,7 +96,7 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """(doc, item_id, tokens, substitutions): the tokens that verified windows around a hit cover."""
+    """(doc, item_id, tokens, changed): the tokens that the verified windows around a hit cover."""
     known = materialize(_benchmark_seeds(benchmark, seeds))
     bloom = known.groupBy(_filter_word().alias("word")).agg(F.bit_or(_filter_bits()).alias("bits"))
     likely = (_filter_word() == F.col("word")) & (
@@ -123,6 +122,7 @@ def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
         return F.filter(windows, lambda found: found["changed"] <= allowed)
 
     differences = F.zip_with("context", "wording", lambda a, b: (a != b).cast("int"))
+    # A generator keeps the filter below from being pushed into the join and verifying twice.
     checked = hits.withColumn("windows", F.explode(F.transform(F.array(differences), verified)))
     covered = F.sequence(F.array_min("windows.start"), F.array_max("windows.start") + width - 1)
     return checked.where(F.size("windows") > 0).select(

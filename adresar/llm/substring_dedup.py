@@ -188,7 +188,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
         text = F.col("text").cast("string")
         pieces = F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), 0)
-        removed = F.aggregate(F.transform(fact["cuts"], newly_covered), F.lit(0), lambda a, b: a + b)
+        lengths = F.transform(fact["cuts"], newly_covered)
+        removed = F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
         return {
             "text": F.when(fact.isNull(), text).otherwise(let(pieces, kept)),
             "n_words": F.size(words_of(whole_text())).cast("bigint"),

@@ -39,8 +39,8 @@ def test_spans_cover_exactly_the_overlapping_tokens(spark, seeds):
     texts = list(ODD_TEXTS)
     for item in items * 8:
         changed = with_substitutions(item, writer.sample(range(40), writer.randint(0, 8)))
-        around = writer.words(writer.randint(0, 5)), changed[writer.randint(0, 1) :], writer.words(2)
-        texts.append(", ".join(word for part in around for word in part))
+        before, quoted = writer.words(writer.randint(0, 5)), changed[writer.randint(0, 1) :]
+        texts.append(", ".join(before + quoted + writer.words(2)))
     items = [*(" ".join(item).lower() for item in items), None, ""]
     found = find_overlaps(
         frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark"), seeds

@@ -46,7 +46,8 @@ def test_seeds_miss_no_run_of_words_within_the_edit_bound(spark):
 
 
 def test_base_columns_count_every_plain_name(spark, tmp_path, sample_texts):
-    texts = [*ODD_TEXTS, *sample_texts.values(), "MIT_license mit-LICENSE, apache license", "émit license"]
+    texts = ["MIT_license mit-LICENSE, apache license", "émit license"]
+    texts += [*ODD_TEXTS, *sample_texts.values()]
     found = queries.license_notices(spark, write_corpus(tmp_path, documents=enumerate(texts)))
     for row, text in zip(found.orderBy("doc_id").collect(), texts, strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", brute.ascii_lower(text))

@@ -35,10 +35,8 @@ def test_files_hold_every_row_once_in_even_gapless_shards(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (8, "long " * 100_000), *[(9, "twice")] * 2]
     rows += [(number, "a copy") for number in range(10, 300)]
     write_shards(frame(spark, rows), f"{tmp_path}/out", shards=7, bucket_bytes=50_000)
-    shards = [
-        [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
-        for folder in tmp_path.glob("out/shard=*")
-    ]
+    files = [sorted(folder.glob("*.parquet")) for folder in tmp_path.glob("out/shard=*")]
+    shards = [[row for file in own for row in pq.read_table(file).to_pylist()] for own in files]
     sizes = [len(shard) for shard in shards]
     assert len(shards) == 7 and max(sizes) - min(sizes) <= 1
     assert all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)

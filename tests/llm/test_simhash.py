@@ -72,7 +72,8 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     writer, rows = Writer(2), []
     for replaced in (0, 10, 100, 200) * 10:
         words = writer.words(200)
-        rows.append((replaced, " ".join(words), "\n".join(writer.words(replaced) + words[replaced:])))
+        edited = writer.words(replaced) + words[replaced:]
+        rows.append((replaced, " ".join(words), "\n".join(edited)))
     texts = spark.createDataFrame(rows, "replaced int, a string, b string")
     found = texts.select("replaced", likeness(fingerprint("a"), fingerprint("b"))).collect()
     same, near, half, other = (mean(x for n, x in found if n == at) for at in (0, 10, 100, 200))
@@ -93,7 +94,8 @@ def test_odd_texts_get_their_shingle_fingerprints(spark):
 
 def test_one_document_of_each_group_stays(spark):
     long, other = Writer(4).line(5000), Writer(5).text()
-    rows = [(3, long), (2, f"{long} more"), (7, other), (7, other), (9, other), (None, ""), (1, None)]
+    rows = [(3, long), (2, f"{long} more"), (7, other), (7, other), (9, other)]
+    rows += [(None, ""), (1, None)]
     kept = drop_near_duplicates(frame(spark, rows)).orderBy(F.asc_nulls_first("doc_id"))
     assert [row["doc_id"] for row in rows_of(kept)] == [None, 2, 7, 7]
 

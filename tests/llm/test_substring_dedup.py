@@ -15,7 +15,8 @@ from tests.support import rows_of
 def test_exactly_the_words_in_repeated_windows_go(spark, window):
     writer = Writer(window)
     stock = writer.words(12 * window)
-    texts = [*ODD_TEXTS, "la " * window, "lu " * (window + 1), "a b c " * window, writer.line(20_000)]
+    texts = [*ODD_TEXTS, "la " * window, "lu " * (window + 1), "a b c " * window]
+    texts.append(writer.line(20_000))
     for _ in range(30):
         starts = [writer.randrange(len(stock)) for _ in range(2)]
         parts = [stock[at : at + writer.randint(window - 1, 2 * window)] for at in starts]
