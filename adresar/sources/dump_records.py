@@ -2,11 +2,13 @@
 
 A file that is not well-formed has no records at all, so that a delivery which was cut off is
 never half loaded. For a large file, a first pass checks all byte ranges in parallel, without
-building records, and a second reads them. The rare file that cannot be cut between records is
-streamed through one task instead.
+building records, and a second reads them. Records may stand at any depth and after any prolog. Only
+a file in which a cut falls into a comment, or into other elements than those around its first
+record, is streamed through one task instead.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ MIN_PIECE_BYTES, MAX_PIECE_BYTES = 1 << 20, 64 << 20
 FILE_KEY = ["file_path", "table_name"]
 
 _FILE_COLUMNS = [*FILE_KEY, "location", "record_tag", "size_bytes"]
+_ENVELOPE = "struct<first_record: bigint, opening: binary, closing: binary>"
 _RECORD_SCHEMA = """
     file_path string, table_name string, piece bigint, piece_record_no bigint,
     fields map<string, string>,
@@ -36,23 +39,28 @@ def _pieces(files: DataFrame, piece_bytes: Column, tasks: int) -> DataFrame:
 
 
 def _judged(large: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Add each file's `verdict`: that of its first range that is not sound, if it has one."""
-    pieces = _pieces(large, F.lit(piece_bytes), tasks)
+    """Add each file's `envelope` and `verdict`: that of its first unsound range, if it has one."""
+    framed = large.repartition(tasks, "file_path").mapInArrow(
+        xml_tasks.find_envelopes, f"{large.schema.toDDL()}, envelope {_ENVELOPE}"
+    )
+    step = F.when(F.isnotnull("envelope"), piece_bytes).otherwise(F.col("size_bytes"))
+    pieces = _pieces(framed, step, tasks)
     checked = pieces.mapInArrow(xml_tasks.check_pieces, f"{pieces.schema.toDDL()}, verdict string")
     first_fault = F.min_by("verdict", F.when(F.col("verdict") != xml_tasks.SOUND, F.col("start")))
     verdict = F.coalesce(first_fault, F.lit(xml_tasks.SOUND))
-    return checked.groupBy(*_FILE_COLUMNS).agg(
+    return checked.groupBy(*framed.columns).agg(
         F.nullif(verdict, F.lit(xml_tasks.UNSPLITTABLE)).alias("verdict")
     )
 
 
-def scan_files(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
+def scan_files(files: DataFrame, piece_bytes: int | None = None, limit: int = -1) -> DataFrame:
     """One row per record of some routed files, and one marked `malformed` per broken file.
 
     A record is an element with the route's tag, in any namespace, and at least one attribute.
     `fields` maps column names to values exactly as written. `children` lists the nested elements
     that have attributes. `piece` and `piece_record_no` give the order within the file.
-    By default `piece_bytes` is chosen so that every core has work.
+    By default `piece_bytes` is chosen so that every core has work. With a `limit`, files are still
+    checked whole, but each piece stops building records after that many.
     """
     files = files.select(*_FILE_COLUMNS)
     total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
@@ -61,18 +69,20 @@ def scan_files(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     tasks = max(cores, total // piece_bytes)
 
     is_large = F.col("size_bytes") > piece_bytes
-    judged = files.where(~is_large).withColumn("verdict", F.lit(None).cast("string"))
+    unjudged = {"envelope": F.lit(None).cast(_ENVELOPE), "verdict": F.lit(None).cast("string")}
+    judged = files.where(~is_large).withColumns(unjudged)
     if largest > piece_bytes:
         judged = judged.unionByName(_judged(files.where(is_large), piece_bytes, tasks))
-    whole = F.col("size_bytes") + 1
-    step = F.when(F.col("verdict") == xml_tasks.SOUND, piece_bytes).otherwise(whole)
-    scanned = _pieces(judged, step, tasks).mapInArrow(xml_tasks.read_pieces, _RECORD_SCHEMA)
+    splittable = F.isnotnull("envelope") & (F.col("verdict") == xml_tasks.SOUND)
+    step = F.when(splittable, piece_bytes).otherwise(F.col("size_bytes") + 1)
+    read = partial(xml_tasks.read_pieces, limit=limit)
+    scanned = _pieces(judged, step, tasks).mapInArrow(read, _RECORD_SCHEMA)
     return scanned.withColumn("malformed", F.col("piece_record_no") == 0)
 
 
-def read_records(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
+def read_records(files: DataFrame, piece_bytes: int | None = None, limit: int = -1) -> DataFrame:
     """The records of those routed files that are well-formed; see `scan_files`."""
-    return scan_files(files, piece_bytes).where("NOT malformed").drop("malformed")
+    return scan_files(files, piece_bytes, limit).where("NOT malformed").drop("malformed")
 
 
 def first_records(records: DataFrame, limit: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, takewhile
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -18,18 +18,22 @@ from pyspark import cloudpickle
 from adresar.sources.file_tasks import Batches, each_row, open_file
 
 CHUNK_BYTES = 1 << 20
-PROLOG_BYTES = 1 << 16
+PEEK_BYTES = 1 << 13
 SOUND, BROKEN, UNSPLITTABLE = "sound", "broken", "unsplittable"
 
 # Expat reports an encoding that it cannot read as a LookupError or a ValueError.
 _NOT_XML = (expat.ExpatError, LookupError, ValueError)
 # Expat gives a name in a namespace as its URI, local name and any prefix, joined by this.
 _SEPARATOR = "\x01"
+_TAG = re.compile(rb"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_DECLARATION = re.compile(rb"(?:\xef\xbb\xbf)?(?:<\?xml\s[^>]*>)?")
+_ENVELOPE = pa.struct({"first_record": pa.int64(), "opening": pa.binary(), "closing": pa.binary()})
 
 
 def _parser() -> expat.XMLParserType:
     parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
     parser.namespace_prefixes = parser.ordered_attributes = True
+    parser.SetReparseDeferralEnabled(False)
     return parser
 
 
@@ -46,48 +50,90 @@ def _field_name(name: str) -> str:
     return f"{lowered}_" if lowered in ("id", "desc") else lowered
 
 
-def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    for offset in range(start, end, CHUNK_BYTES):
-        yield file.read_at(min(CHUNK_BYTES, end - offset), offset)
+def _chunks(file: pa.NativeFile, start: int, end: int, size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    for offset in range(start, end, size):
+        yield file.read_at(min(size, end - offset), offset)
 
 
 def _next_record(file: pa.NativeFile, tag: str, start: int, end: int) -> int:
     """The first offset from `start` on that looks like a record's start tag, or else `end`."""
     opening = re.compile(rb"<(?:[\w.-]{1,64}:)?" + re.escape(tag.encode()) + rb"\s")
-    for offset in range(start, end, PROLOG_BYTES):
-        if found := opening.search(file.read_at(PROLOG_BYTES + len(tag) + 128, offset)):
+    for offset in range(start, end, PEEK_BYTES):
+        if found := opening.search(file.read_at(PEEK_BYTES + len(tag) + 128, offset)):
             return min(offset + found.start(), end)
     return end
 
 
-def _envelope(file: pa.NativeFile, tag: str) -> tuple[bytes, bytes] | None:
-    """The bytes before the first record and the root's end tag, if records sit in the root."""
-    end = _next_record(file, tag, 0, PROLOG_BYTES)
-    prolog, parser, still_open = file.read_at(end, 0), _parser(), []
-    parser.StartElementHandler = lambda name, _: still_open.append(name)
-    parser.EndElementHandler = lambda _: still_open.pop()
-    if end == PROLOG_BYTES or not _feed(parser, [prolog]) or len(still_open) != 1:
+def _tag_at(file: pa.NativeFile, offset: int, size: int) -> bytes:
+    """The bytes from an offset to the end of the tag that starts there."""
+    text = b""
+    for chunk in _chunks(file, offset, size, PEEK_BYTES):
+        text += chunk
+        if found := _TAG.match(text):
+            return found[0]
+    return text
+
+
+def _envelope(file: pa.NativeFile, tag: str, size: int) -> dict | None:
+    """What makes a run of records a document, however deep and late the first of them stands.
+
+    That is the `opening`, made of the declarations and the start tags around the first record,
+    and their `closing` tags. There is none if no record stands inside another element.
+    """
+    parser, enclosing, has_doctype, found = _parser(), [], [], []
+
+    def start(name: str, attributes: list[str]) -> None:
+        if attributes and _local_name(name) == tag:
+            found.append(parser.CurrentByteIndex)
+            parser.StartElementHandler = parser.EndElementHandler = None
+        else:
+            enclosing.append(parser.CurrentByteIndex)
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda _: enclosing.pop()
+    parser.EndDoctypeDeclHandler = lambda: has_doctype.append(True)
+    _feed(parser, takewhile(lambda _: not found, _chunks(file, 0, size, PEEK_BYTES)))
+    if not (found and enclosing):
         return None
-    closing = f"</{_written_name(still_open[0])}>".encode()
-    return (prolog, closing) if _feed(parser, [closing], final=True) else None
+    prolog = file.read_at(enclosing[0] if has_doctype else min(enclosing[0], PEEK_BYTES), 0)
+    tags = [_tag_at(file, offset, size) for offset in enclosing]
+    opening = (prolog if has_doctype else _DECLARATION.match(prolog)[0]) + b"".join(tags)
+    closing = b"".join(b"</%s>" % re.split(rb"[\s>]", each[1:])[0] for each in reversed(tags))
+    if not _feed(_parser(), [opening, closing], final=True):
+        return None
+    return {"first_record": found[0], "opening": opening, "closing": closing}
+
 
+def find_envelopes(batches: Batches) -> Batches:
+    """Add each file's `envelope`; null if it cannot be cut between records."""
+    for batch in batches:
+        envelopes = []
+        for row in batch.to_pylist():
+            with open_file(row["location"]) as file:
+                envelopes.append(_envelope(file, row["record_tag"], row["size_bytes"]))
+        yield batch.append_column("envelope", pa.array(envelopes, _ENVELOPE))
 
-def _document(file: pa.NativeFile, piece: dict) -> tuple[Iterator[bytes], bytes] | None:
-    """A byte range as a document of its own: its chunks, and the end tag it lacks, if any.
 
-    Both ends move forward to the next record, so neighbouring ranges meet without overlap.
+def _document(
+    file: pa.NativeFile, piece: dict, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[Iterator[bytes], bytes]:
+    """A byte range as a document of its own: its chunks, and the end tags it lacks, if any.
+
+    Both ends move forward to the next record, so neighbouring ranges meet without overlap. The
+    first range starts with the file's real prolog.
     """
-    tag, size = piece["record_tag"], piece["size_bytes"]
+    tag, size, envelope = piece["record_tag"], piece["size_bytes"], piece["envelope"]
     if piece["end"] - piece["start"] == size:
-        return _chunks(file, 0, size), b""
-    if not (envelope := _envelope(file, tag)):
-        return None
-    prolog, closing = envelope
-    start = _next_record(file, tag, piece["start"], piece["end"])
+        return _chunks(file, 0, size, chunk_bytes), b""
+    opening, start = b"", 0
+    if piece["start"]:
+        opening = envelope["opening"]
+        start = _next_record(file, tag, max(piece["start"], envelope["first_record"]), piece["end"])
     if start == piece["end"]:
-        return iter([prolog]), closing
-    end = _next_record(file, tag, piece["end"], size)
-    return chain([prolog], _chunks(file, start, end)), closing if end < size else b""
+        return iter([opening]), envelope["closing"]
+    end = _next_record(file, tag, max(piece["end"], envelope["first_record"]), size)
+    closing = envelope["closing"] if end < size else b""
+    return chain([opening], _chunks(file, start, end, chunk_bytes)), closing
 
 
 def _feed(parser: expat.XMLParserType, chunks: Iterable[bytes], final: bool = False) -> bool:
@@ -103,19 +149,30 @@ def _feed(parser: expat.XMLParserType, chunks: Iterable[bytes], final: bool = Fa
     return all(takes(chunk, False) for chunk in chunks) and (not final or takes(b"", True))
 
 
+def _scopes_closed(parser: expat.XMLParserType, closing: bytes) -> list[str | None] | None:
+    """The elements and namespace prefixes that end tags close; None if they do not fit."""
+    closed = []
+    parser.EndElementHandler = parser.EndNamespaceDeclHandler = closed.append
+    return closed if _feed(parser, [closing], final=True) else None
+
+
 def _verdict(file: pa.NativeFile, piece: dict) -> str:
-    if not (document := _document(file, piece)):
-        return UNSPLITTABLE
-    (chunks, closing), parser = document, _parser()
+    (chunks, closing), parser = _document(file, piece), _parser()
     if not _feed(parser, chunks, final=not closing):
         return BROKEN
-    return SOUND if not closing or _feed(parser, [closing], final=True) else UNSPLITTABLE
+    if not closing:
+        return SOUND
+    assumed = _parser()
+    assumed.Parse(piece["envelope"]["opening"])
+    as_assumed = _scopes_closed(parser, closing) == _scopes_closed(assumed, closing)
+    return SOUND if as_assumed else UNSPLITTABLE
 
 
 def check_pieces(batches: Batches) -> Batches:
     """Add a `verdict` on each byte range. It can be trusted if all earlier ranges are sound.
 
-    A range is unsplittable if its end fell inside a comment or a nested element.
+    A range is unsplittable if its end fell inside a comment, or in other elements or namespace
+    scopes than those around the first record.
     """
     for batch in batches:
         verdicts = []
@@ -184,17 +241,24 @@ def _record_batch(piece: dict, records: list[tuple], first_no: int) -> pa.Record
     )
 
 
-def read_pieces(batches: Batches) -> Batches:
-    """The records of each byte range. A broken file gives one row, numbered 0, without fields."""
+def read_pieces(batches: Batches, limit: int = -1) -> Batches:
+    """The records of each byte range; no more than `limit` of them are built, unless that is -1.
+
+    A broken file gives one row, numbered 0, without fields.
+    """
+    most, chunk_bytes = (sys.maxsize, CHUNK_BYTES) if limit < 0 else (limit, PEEK_BYTES)
     for piece in each_row(batches):
         with open_file(piece["location"]) as file:
             if (piece["verdict"] or _verdict(file, piece)) == BROKEN:
                 yield _record_batch(piece, [([], [])], first_no=0)
                 continue
-            next_no = 1
-            for records in filter(None, _records(*_document(file, piece), piece["record_tag"])):
-                yield _record_batch(piece, records, next_no)
-                next_no += len(records)
+            done = 0
+            for records in _records(*_document(file, piece, chunk_bytes), piece["record_tag"]):
+                if wanted := records[: most - done]:
+                    yield _record_batch(piece, wanted, done + 1)
+                done += len(wanted)
+                if done == most:
+                    break
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,10 @@ DOCUMENTS = {
     "children": f"""<A>{rooms(20, inside="<NOTE A='1'/>")}<ROOM/><ROOMS ID="1"/></A>""",
     "nested": f"<A>{rooms(6, inside=rooms(4))}</A>",
     "wrapped": f"<A><G>{rooms(10)}</G><G xmlns:r='urn:r'>{rooms(10, 'r:ROOM')}</G></A>",
+    "deep": f"<A><H><X A='>'/></H><Г B='>' xmlns='urn:x'>{rooms(10)}</Г><Г>{rooms(10)}</Г></A>",
+    "late": f"<!--{rooms(9)}--><A><ROOM/>{'<B/>' * 99}<G>{rooms(10)}</G><G>{rooms(10)}</G></A>",
+    "scope_left": f"<A><G xmlns:r='urn:r'>{rooms(10)}</G><G>{rooms(9)}{rooms(9, 'r:ROOM')}</G></A>",
+    "broken_prolog": f"<A>{'<B/>' * 99}&<G>{rooms(20)}</G></A>",
     "wrapped_later": f"<A>{rooms(10)}<G xmlns:r='urn:r'>{rooms(10, 'r:ROOM')}</G></A>",
     "comment": "<A>{0}<!--{0}-->{0}<![CDATA[{0}]]></A><!--{0}-->".format(rooms(9)),
     "entity": f'<!DOCTYPE A [<!ENTITY e "7">]><A>{rooms(20)}<ROOM\nID="&e;&#10;\t"/></A>',
@@ -63,19 +67,29 @@ def test_any_cut_gives_the_records_of_the_whole_file_in_order(files, archive, pi
     scanned = first_records(scan_files(files, piece_bytes), -1)
     tables = {"dump_files": archive}
     broken = [f | {"record_no": 0, "fields": ""} for f in dump.routed(tables) if dump.is_broken(f)]
-    assert len(broken) == 10
+    assert len(broken) == 12
     shown = scanned.select("file_path", "record_no", attribute_text("fields").alias("fields"))
     assert_same_rows(shown, [*dump.xml_records(tables), *broken])
 
 
-def test_a_large_file_on_one_line_is_read_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize(
+    "frame",
+    ["<A>{}</A>", "<A><B xmlns='urn:b'><C>{}</C></B></A>", f"<!--{' ' * 200_000}--><A>{{}}</A>"],
+    ids=["flat", "wrapped", "long_prolog"],
+)
+def test_a_large_file_on_one_line_is_read_by_several_tasks(spark, tmp_path, frame):
     content = rooms(90_000, inside='<N A="1"/>')
-    (tmp_path / "AS_ROOMS_1.XML").write_text(f"<A>{content}</A>", "utf-8")
+    (tmp_path / "AS_ROOMS_1.XML").write_text(frame.format(content), "utf-8")
     records = read_records(routed_files(spark, [str(tmp_path)]), piece_bytes=1_500_000)
     counts = ("count(DISTINCT piece)", "count(DISTINCT fields.id_)", "sum(size(children))")
     assert tuple(records.selectExpr(*counts).first()) == (4, 90_000, 90_000)
 
 
+def test_a_limit_stops_building_records_but_not_checking_the_file(files):
+    counts = dict(scan_files(files, limit=3).groupBy("file_path").max("piece_record_no").collect())
+    assert max(counts.values()) == 3 and counts["d/cut_in_a_record/AS_ROOMS_1.XML"] == 0
+
+
 def test_excluded_child_tags_are_left_out(files):
     tagged = children_by_tag(read_records(files), exclude_tags=["NOTE"])
     assert {child.child_tag for child in tagged.collect()} == {"ROOM"}
