@@ -6,6 +6,7 @@ joined by spaces, so each name is analysed once and not once per address below i
 """
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +37,12 @@ class Analyzer:
 
     def _term(self, token: Column) -> Column:
         lexeme = stem(token) if self.stemming else token
-        return F.when(token.isin(sorted(self.stop_words)), GAP).otherwise(lexeme)
+        return F.when(token.isin(self._stop_literals), GAP).otherwise(lexeme)
+
+    @cached_property
+    def _stop_literals(self) -> list[Column]:
+        """Each literal takes a call into the JVM, so they are made once per analyzer."""
+        return [F.lit(word) for word in sorted(self.stop_words)]
 
     def settings(self) -> dict:
         """The rules as plain values, to be stored beside an index."""

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer
 
-MAX_STOP_WORDS = 100_000
-
 
 def read_word_lists(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `line`s of text files with one word per line, each with its `list_name`.
@@ -63,9 +61,8 @@ def stop_list(lines: DataFrame) -> DataFrame:
 def analyzer_for(lines: DataFrame, all_tokens: bool = False) -> Analyzer:
     """The analyzer that ignores the words on some lists.
 
-    The stop list is a setting, compiled into expressions, so its size is checked first.
+    The stop list is a setting that does not grow with the register. It is applied whole, as a
+    hash set inside the expressions.
     """
-    words = _words(lines).select("word").distinct().take(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} words")
+    words = _words(lines).select("word").distinct().collect()
     return Analyzer(frozenset(row.word for row in words), all_tokens)

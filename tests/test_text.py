@@ -123,7 +123,7 @@ def test_default_stop_list_has_common_words_and_type_words(spark):
     assert Analyzer.from_settings(analyzer.settings()) == analyzer
 
 
-def test_an_oversized_stop_list_is_refused(spark):
-    lines = spark.range(word_lists.MAX_STOP_WORDS + 1).selectExpr("string(id) AS line")
-    with pytest.raises(ValueError, match="at most"):
-        word_lists.analyzer_for(lines)
+def test_a_very_long_stop_list_is_applied_whole(spark):
+    analyzer = word_lists.analyzer_for(spark.range(100_001).selectExpr("string(id) AS line"))
+    (terms,) = spark.range(1).select(analyzer.terms(F.lit("0 100000 100001"))).first()
+    assert terms == ["", "", "100001"]
