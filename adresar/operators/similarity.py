@@ -29,7 +29,10 @@ def _with_trigrams(names: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame, share: Fraction, side: str) -> DataFrame:
-    """The signatures under which a name meets any that has this `share` of its trigrams."""
+    """The signatures under which a name meets any that has this `share` of its trigrams.
+
+    A long name has thousands, so they carry its id and nothing that grows with its length.
+    """
     size = F.size("grams")
     shared = F.greatest(F.ceil(size * share.numerator / share.denominator), F.lit(2))
     prefix = F.slice("grams", 1, (size - shared + 2).cast("int"))
@@ -37,7 +40,7 @@ def _signatures(names: DataFrame, share: Fraction, side: str) -> DataFrame:
         names.select("*", F.posexplode(prefix).alias("index", "second"))
         # A blank name has a single trigram, which stands in for both.
         .withColumn("first", F.expr("explode(if(size(grams) = 1, grams, slice(grams, 1, index)))"))
-        .select(*_SIGNATURE, F.struct(size.alias("size"), "name", "grams", "index").alias(side))
+        .select(*_SIGNATURE, F.struct(size.alias("size"), "id", "index").alias(side))
     )
 
 
@@ -50,7 +53,7 @@ def _meetings(longer: DataFrame, shorter: DataFrame, block_size: int) -> DataFra
     def placed(side: DataFrame, block: Column) -> DataFrame:
         return lookup(side, crowded, _SIGNATURE).withColumn("block", block).drop("blocks")
 
-    in_one = placed(longer, F.pmod(F.xxhash64("a.name"), blocks))
+    in_one = placed(longer, F.pmod(F.xxhash64("a.id"), blocks))
     in_all = placed(shorter, F.explode(F.sequence(F.lit(0), blocks - 1)))
     return in_one.join(in_all.hint("merge"), [*_SIGNATURE, "block"])
 
@@ -62,28 +65,36 @@ def similar_names(
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must be above 1/2 and at most 1")
     names = places.where(is_current()).select(folded("name").alias("name")).distinct()
+    # Ids taken from a stored table are the same on a retry.
     names = materialize(_with_trigrams(names))
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
     # Similar names share this much of their two sizes together, so twice that of the smaller.
     of_both = threshold / (1 + threshold)
     pairs = _meetings(
         _signatures(names, threshold, "a"), _signatures(names, 2 * of_both, "b"), block_size
     )
 
-    sizes, shared = F.col("a.size") + F.col("b.size"), F.size("common")
-
     def enough(trigrams: Column) -> Column:
-        return trigrams * of_both.denominator >= sizes * of_both.numerator
+        return trigrams * of_both.denominator >= F.col("sizes") * of_both.numerator
+
+    def spelt(side: str) -> DataFrame:
+        return names.select(F.col("id").alias(f"id_{side}"), F.struct("name", "grams").alias(side))
 
     still_possible = F.expr("least(a.size - a.index, b.size - b.index) + 1")
+    candidates = (
+        pairs.withColumn("sizes", F.expr("a.size + b.size"))
+        .where(F.expr("(a.size, a.id) > (b.size, b.id)") & enough(still_possible))
+        .selectExpr("a.id AS id_a", "b.id AS id_b", "sizes")
+        .distinct()
+    )
+    shared = F.size(F.array_intersect("a.grams", "b.grams"))
     return (
-        pairs.where(F.expr("(a.size, a.name) > (b.size, b.name)") & enough(still_possible))
-        .withColumn("common", F.array_intersect("a.grams", "b.grams"))
+        candidates.join(spelt("a"), "id_a")
+        .join(spelt("b"), "id_b")
         .where(enough(shared))
-        # A pair may meet under several signatures; only its first one reports it.
-        .where("slice(common, 1, 2) = array_distinct(array(first, second))")
         .select(
             F.least("a.name", "b.name").alias("name_a"),
             F.greatest("a.name", "b.name").alias("name_b"),
-            (shared / (sizes - shared)).alias("similarity"),
+            (shared / (F.col("sizes") - shared)).alias("similarity"),
         )
     )
