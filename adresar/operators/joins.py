@@ -1,13 +1,14 @@
 """Unions, and joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresar.functions.values import ColumnOrName
 from adresar.operators import Register
+from adresar.session import PUSHED_KEYS
 from adresar.sources.scratch import ScratchFolder
 
 _ROW_OVERHEAD_BYTES = 32
@@ -62,3 +63,41 @@ def measured(side: DataFrame) -> DataFrame:
 def key_set(rows: DataFrame, key: ColumnOrName) -> DataFrame:
     """The distinct values of a key, `measured` for a semi-join or an anti-join."""
     return measured(rows.select(key).distinct())
+
+
+class KeySet:
+    """The distinct rows of some key columns, for looking them up in much larger tables.
+
+    Up to `PUSHED_KEYS` of them are `listed`, and become filters that let a scan skip partitions,
+    files and pages. More than that are joined. Null is a key like any other.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.distinct = keys.distinct()
+        first = self.distinct.take(PUSHED_KEYS + 1)
+        self.listed = first if len(first) <= PUSHED_KEYS else None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The keys, `measured` for a join."""
+        return measured(self.distinct)
+
+    def is_empty(self) -> bool:
+        """Whether there is no key."""
+        return self.listed == []
+
+    def prune(self, table: DataFrame) -> DataFrame:
+        """The table, less the rows that filters on its scan can rule out."""
+        for name in self.distinct.columns if self.listed is not None else ():
+            values = {row[name] for row in self.listed}
+            wanted = F.col(name).isin(sorted(values - {None}))
+            table = table.where(wanted | F.isnull(name) if None in values else wanted)
+        return table
+
+    def among(self, table: DataFrame) -> DataFrame:
+        """The table's rows with one of the keys; with several key columns, perhaps a few more."""
+        if self.listed is not None:
+            return self.prune(table)
+        names = self.distinct.columns
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
+        return table.join(self.rows.toDF(*(f"_{name}" for name in names)), same, "left_semi")

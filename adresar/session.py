@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PUSHED_KEYS = 500
+
 RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A table has at most 100 region folders, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Hold each value of an IN list, not just their range, against Parquet's statistics.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_KEYS),
 }
 
 START_SETTINGS = {

@@ -2,12 +2,13 @@
 
 Plain Parquet cannot replace rows in one step, nor tell whether a batch is already in. So each
 write goes to a folder of its own, and a small JSON file, published last, names the folders that
-make up the table. Nothing is overwritten or deleted: a DataFrame read earlier stays valid, and a
-write that fails leaves no trace in the table.
+make up the table. Replacing rows appends the new ones together with their keys, and reading drops
+the older rows of those keys with an anti-join. Nothing is overwritten or deleted: a DataFrame read
+earlier stays valid, and a write that fails leaves no trace in the table.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from adresar.sources.location import Location
 
+MAX_WRITES = 16
+
 
 class Batch(NamedTuple):
     """A numbered step of a named writer. A table takes each step once, in rising order."""
@@ -26,38 +29,46 @@ class Batch(NamedTuple):
 
 
 class _Version(NamedTuple):
+    """`writes` are folder names, which sort by age; those in `replacing` came with keys."""
+
     number: int
-    folders: list[str]
+    writes: list[str]
+    replacing: list[str]
     last_batches: dict[str, int]
     notes: dict[str, Any]
 
 
-def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    (key,) = keys.columns
-    return rows.join(keys.toDF("_key"), F.col(key).eqNullSafe(F.col("_key")), how)
-
-
 class Table:
     """A stored table with a declared schema, for one writer at a time.
 
-    A write may name its `batch`; further keyword arguments are kept as the table's `notes`.
-    The partition column must have few values, all of them plain words or numbers.
+    Rows can be replaced by their `key`. Files are sorted by `order`, by default the key, so that a
+    filter on its first column skips most of them. The partition column must have few values, all
+    of them plain words or numbers. A write may name its `batch`; further keyword arguments are
+    kept as the table's `notes`.
     """
 
-    def __init__(self, location: Location, ddl: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        location: Location,
+        ddl: str,
+        partition_by: str | None = None,
+        key: str | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = location.spark
         self.location = location
         self.schema = StructType.fromDDL(ddl)
         self.partition_by = partition_by
+        self.key = key
+        self._order = order
+        self._ddl = ddl
         self._versions = location / "_versions"
+        self._seen: _Version | None = None
 
     def read(self) -> DataFrame:
         """The rows as of now; none if the table was never written."""
-        folders = [f"{self.location.uri}/{folder}" for folder in self._current().folders]
-        if not folders:
-            return self.spark.range(0).limit(0).to(self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.uri)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        current = self._current()
+        return self._rows_of(current.writes, current.replacing)
 
     def version(self) -> int:
         """How many writes the table has taken."""
@@ -73,61 +84,102 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Add rows, matching columns by name. Columns that they lack become null."""
-        self._write(rows, batch, notes, keep=lambda folder: True)
+        self._write(rows, batch, notes)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all rows. The new ones may be derived from the old."""
-        self._write(rows, batch, notes, keep=lambda folder: False)
-
-    def rows_with(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key is listed in `keys`, a frame of one column. Null is a key too."""
-        return _by_keys(self.read(), keys, "left_semi")
+        self._write(rows, batch, notes, keep=0)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Swap the `rows_with` some keys for new rows, rewriting only the partitions concerned."""
-        kept, rows = self.read(), rows.to(self.schema)
-        if not self.partition_by:
-            self.overwrite(_by_keys(kept, keys, "left_anti").union(rows), batch)
-            return
-        concerned = self.rows_with(keys).union(rows).select(self.partition_by).distinct()
-        values = [row[0] for row in concerned.collect()]
-        kept = _by_keys(kept.where(F.col(self.partition_by).isin(values)), keys, "left_anti")
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        self._write(kept.union(rows), batch, {}, keep=lambda folder: not folder.endswith(replaced))
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None, **notes: Any
+    ) -> None:
+        """Swap the rows of some keys, null included, for new ones. No stored file is rewritten."""
+        self._write(rows, batch, notes, replaced=keys.select(self.key))
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced or failed writes, for the table's owner to clear out."""
-        writes = [name for name in self.location.names() if name.startswith("write=")]
-        stored = {folder for write in writes for folder in self._data_folders(write)}
-        unused = stored.difference(self._current().folders)
-        return [f"{self.location.uri}/{folder}" for folder in sorted(unused)]
+        """Folders left by superseded or failed writes, for the table's owner to clear out."""
+        used = set(self._current().writes)
+        return [
+            f"{parent.uri}/{name}"
+            for parent in (self.location, self.location / "replaced")
+            for name in parent.names()
+            if name.startswith("write=") and name not in used
+        ]
+
+    def _scan(self, parent: str, writes: list[str], ddl: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{ddl}, write string").option("basePath", parent)
+        return reader.parquet(*(f"{parent}/{write}" for write in writes))
+
+    def _replaced_by(self, writes: list[str]) -> DataFrame:
+        ddl = f"{self.key} {self.schema[self.key].dataType.simpleString()}"
+        return self._scan(f"{self.location.uri}/replaced", writes, ddl)
+
+    def _rows_of(self, writes: list[str], replacing: list[str]) -> DataFrame:
+        if not writes:
+            return self.spark.range(0).limit(0).to(self.schema)
+        rows = self._scan(self.location.uri, writes, self._ddl)
+        if replacing:
+            replaced = self._replaced_by(replacing).toDF("_key", "_by")
+            rows = rows.join(replaced, F.expr(f"{self.key} <=> _key AND write < _by"), "left_anti")
+        return rows.selectExpr(*self.schema.names)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self._order:
+            return rows.orderBy(*self._order)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        within = [name for name in (self.partition_by, self.key) if name]
+        return rows.sortWithinPartitions(*within) if within else rows
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, notes: dict, keep: Callable[[str], bool]
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        notes: dict,
+        keep: int | None = None,
+        replaced: DataFrame | None = None,
     ) -> None:
+        """Publish one more write after the first `keep` earlier ones, by default after all."""
         before = self._current()
         if batch and batch.number <= before.last_batches.get(batch.writer, -1):
             return
-        folder = f"write=w{uuid4().hex}"
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self.location.uri}/{folder}", partitionBy=self.partition_by)
-        after = _Version(
-            before.number + 1,
-            [*filter(keep, before.folders), *self._data_folders(folder)],
-            before.last_batches | ({batch.writer: batch.number} if batch else {}),
-            before.notes | notes,
-        )
-        text = json.dumps(after._asdict(), ensure_ascii=False)
-        (self._versions / f"{after.number:012}.json").publish_text(text)
-
-    def _data_folders(self, folder: str) -> list[str]:
-        if not self.partition_by:
-            return [folder]
-        return [f"{folder}/{name}" for name in (self.location / folder).names() if "=" in name]
+        number, kept = before.number + 1, before.writes[:keep]
+        write = f"write=w{number:012}{uuid4().hex}"
+        stored = self._arranged(rows.to(self.schema))
+        stored.write.parquet(f"{self.location.uri}/{write}", partitionBy=self.partition_by)
+        replacing = [name for name in before.replacing if name in kept]
+        if replaced is not None and kept:
+            replaced.write.parquet(f"{self.location.uri}/replaced/{write}")
+            replacing.append(write)
+        batches = before.last_batches | ({batch.writer: batch.number} if batch else {})
+        after = _Version(number, [*kept, write], replacing, batches, before.notes | notes)
+        self._version_file(number).publish_text(json.dumps(after._asdict()))
+        if len(after.writes) > MAX_WRITES:
+            self._fold_recent_writes(after)
+
+    def _fold_recent_writes(self, version: _Version) -> None:
+        """Rewrite the newest writes as one, back to a write that outweighs them all together."""
+        sizes = [(self.location / write).size() for write in version.writes]
+        keep = len(sizes) - 2
+        while keep and sizes[keep - 1] <= sum(sizes[keep:]):
+            keep -= 1
+        recent = version.writes[keep:]
+        replacing = [write for write in version.replacing if write in recent]
+        keys = self._replaced_by(replacing).select(self.key).distinct() if replacing else None
+        self._write(self._rows_of(recent, replacing), None, {}, keep, keys)
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:012}.json"
 
     def _current(self) -> _Version:
-        latest = self._versions.last_match("*.json")
-        return _Version(**json.loads(latest.read_text())) if latest else _Version(0, [], {}, {})
+        """The latest version. The folder is listed once; later calls look for successors."""
+        latest = self._seen or _Version(0, [], [], {}, {})
+        newer = self._version_file(latest.number + 1)
+        if not self._seen:
+            newer = self._versions.last_match("*.json") or newer
+        while newer.exists():
+            latest = _Version(**json.loads(newer.read_text()))
+            newer = self._version_file(latest.number + 1)
+        self._seen = latest
+        return latest

@@ -1,10 +1,9 @@
 """A table of current houses, kept up from versions that come late, twice or withdrawn."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adresar import schema
-from adresar.operators.joins import key_set
+from adresar.operators.joins import KeySet, stack
 from adresar.operators.versions import is_current, newest
 from adresar.schema import HOUSE
 from adresar.sources.location import Location
@@ -16,25 +15,24 @@ from adresar.streaming.batches import MicroBatchJob
 class CurrentHouses(MicroBatchJob):
     """Keeps `current`, one row per house, in step with a stream of house versions.
 
-    Withdrawing a version can bring an older one back, so no version may be forgotten. They are
-    kept in the append-only table `copies` rather than in stream state, and each batch reworks
-    only the houses that its versions belong or ever belonged to.
+    Withdrawing a version can bring an older one back, so no version may be forgotten. The standing
+    copy of each is kept in the table `versions` rather than in stream state. A batch looks up its
+    own versions and their houses there, and writes only those.
     """
 
-    def __init__(self, location: Location, buckets: int = 16):
-        columns = schema.ddl(HOUSE.table)
-        self.copies = Table(location / "copies", columns)
-        self.current = Table(location / "current", f"{columns}, bucket int", partition_by="bucket")
-        self._buckets = buckets
+    def __init__(self, location: Location):
+        self.versions = Table(location / "versions", schema.ddl(HOUSE.table), key="id_")
+        self.current = Table(location / "current", schema.ddl(HOUSE.table), key="objectid")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Insert, update or delete the houses that some arriving versions concern."""
-        self.copies.append(newest(rows, "id_"), batch)
-        houses = key_set(self.copies.rows_with(key_set(rows, "id_")), "objectid")
-        # A version's standing copy may name another house than the copy that led to it.
-        versions = key_set(self.copies.rows_with(houses), "id_")
-        standing = newest(self.copies.rows_with(versions), "id_").drop("row_count")
-        candidates = standing.where(is_current()).join(houses, "objectid", "left_semi")
-        bucket = F.pmod(F.hash("objectid"), F.lit(self._buckets))
-        winners = newest(candidates, "objectid").withColumn("bucket", bucket)
-        self.current.replace_keys(houses, materialize(winners), batch)
+        stored, ids = self.versions.read(), KeySet(rows.select("id_"))
+        rivals = materialize(ids.among(stored))
+        standing = materialize(newest(stack([rivals, rows]), "id_").drop("row_count"))
+        # A version's new copy may name another house than the one that it replaces.
+        houses = KeySet(stack([rivals, standing]).select("objectid"))
+        siblings = houses.among(stored).join(ids.rows, "id_", "left_anti")
+        winners = newest(stack([siblings, standing]).where(is_current()), "objectid")
+        self.current.replace_keys(houses.rows, winners, batch)
+        # This comes last, so that a repeated batch still sees the copies that it replaces.
+        self.versions.replace_keys(ids.rows, standing, batch)

@@ -13,7 +13,7 @@ from adresar.sources.database import Database
 from adresar.sources.exports import read_csv_by_region, write_csv_by_region
 from adresar.sources.location import Location
 from adresar.sources.scratch import ScratchFolder, materialize, scratch_scope
-from adresar.sources.table import Batch, Table
+from adresar.sources.table import MAX_WRITES, Batch, Table
 from tests.made_up import row
 from tests.support import assert_same_rows, rows_of
 
@@ -22,7 +22,7 @@ ODD_TEXTS = [" Д'Арк ", 'a "b", \\"c\\', "line\r\nbreak\r", "#", "null", "\t
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(Location(spark, tmp_path), "id bigint, regioncode string", "regioncode")
+    return Table(Location(spark, tmp_path), "id bigint, regioncode string", "regioncode", key="id")
 
 
 def in_region(spark, code, id_):
@@ -39,17 +39,31 @@ def test_a_batch_is_taken_once_per_writer(spark, table):
     assert content(table.read()) == [(0, "07"), (2, "07"), (3, "07")]
 
 
-def test_replacing_keys_rewrites_only_their_partitions(spark, table):
+def test_replacing_keys_rewrites_no_file(spark, table):
     table.append(in_region(spark, "7", 1).union(in_region(spark, "17", 2)))
-    table.append(in_region(spark, "42", 3))
     before = table.read()
     table.replace_keys(spark.range(1, 2), in_region(spark, "42", 1))
+    table.append(in_region(spark, "5", 1))
 
-    assert content(table.read()) == [(1, "42"), (2, "17"), (3, "42")]
-    (untouched,) = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert "regioncode=17" in untouched
-    assert content(before) == [(1, "7"), (2, "17"), (3, "42")]
-    assert sorted(folder.rpartition("=")[2] for folder in table.unused_folders()) == ["42", "7"]
+    assert content(table.read()) == [(1, "42"), (1, "5"), (2, "17")]
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+    assert content(before) == [(1, "7"), (2, "17")]
+    table.overwrite(table.read())
+    assert len(table.unused_folders()) == 4 and len(content(table.read())) == 3
+
+
+def test_many_small_writes_are_folded_without_touching_a_large_one(spark, table):
+    large = spark.range(50_000).selectExpr("if(id < 99, id, xxhash64(id)) AS id", "'7' regioncode")
+    table.append(large)
+    first_files = set(table.read().inputFiles())
+    for id_ in range(MAX_WRITES + 1):
+        table.replace_keys(spark.range(id_, id_ + 1), in_region(spark, "42", id_ + 1))
+
+    reopened = Table(table.location, "id bigint, regioncode string", "regioncode", key="id").read()
+    assert first_files < set(reopened.inputFiles())
+    assert len({file.partition("write=")[2][:13] for file in reopened.inputFiles()}) == 3
+    last = MAX_WRITES + 1
+    assert content(reopened.where(F.col("id").between(0, last))) == [(last, "42"), (last, "7")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -78,7 +92,7 @@ def test_texts_survive_the_csv_export(spark, tmp_path):
 
 def test_the_database_ends_with_each_row_once_even_if_tasks_commit_twice(spark, monkeypatch):
     texts = [*ODD_TEXTS, "", None]
-    types = [row("room_types", id_=n * 9000, name="x", desc_=text) for n, text in enumerate(texts)]
+    types = [row("room_types", id_=n * 2, name="x", desc_=text) for n, text in enumerate(texts)]
     rows, save = spark.createDataFrame(types, schema.ddl("room_types")), DataFrameWriter.save
 
     def save_appends_twice(writer, **options):
@@ -88,6 +102,8 @@ def test_the_database_ends_with_each_row_once_even_if_tasks_commit_twice(spark,
     monkeypatch.setattr(DataFrameWriter, "save", save_appends_twice)
     database = Database.embedded(spark, prefix="trial_")
     database.fill("room_types", rows)
-    assert_same_rows(database.read(spark, "room_types"), types)
+    stored = database.read(spark, "room_types")
+    assert_same_rows(stored, types)
+    assert stored.select(F.spark_partition_id()).distinct().count() > 1
     with pytest.raises(ValueError, match="trial_room_types is not empty"):
         database.fill("room_types", rows)
