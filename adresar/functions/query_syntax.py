@@ -125,11 +125,17 @@ def respelled(clauses: ColumnOrName, spelling: Callable[[Column], Column]) -> Co
     )
 
 
-def _meets(terms: ColumnOrName, demand: Column) -> Column:
+def meets(terms: ColumnOrName, demand: Column) -> Column:
+    """Whether an address with these terms has all the `lexemes` and `phrases` of a demand."""
     in_order = F.forall(demand.phrases, lambda phrase: holds_phrase(terms, phrase))
     return holds_all(terms, demand.lexemes) & in_order
 
 
+def meets_any(terms: ColumnOrName, demands: ColumnOrName) -> Column:
+    """Whether an address with these terms meets one of some (lexemes, phrases) pairs."""
+    return F.exists(demands, lambda demand: meets(terms, demand))
+
+
 def clause_holds(terms: ColumnOrName, asked: Column) -> Column:
     """Whether an address with these terms satisfies a clause."""
-    return _meets(terms, asked) & ~F.exists(asked.excluded, lambda demand: _meets(terms, demand))
+    return meets(terms, asked) & ~meets_any(terms, asked.excluded)

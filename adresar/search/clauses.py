@@ -1,8 +1,8 @@
 """Finding the entries that satisfy each distinct clause of a table of queries.
 
 A clause that asks for some lexeme is *closed*: the index leads to its hits. A clause made only of
-exclusions is *open* and holds for nearly every entry, so the index is asked for the entries that
-it rules out instead. Neither kind is ever tested against the whole register.
+exclusions is *open* and holds for nearly every entry, so its hits are never listed. What a clause
+asks for, without its exclusions, is its *demand*.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import clause, clause_holds
-from adresar.functions.values import digest
-from adresar.operators.joins import lookup, measured
+from adresar.functions.values import ColumnOrName, digest
 from adresar.search.index import AddressIndex
 
-EVERYWHERE = ""
-
-_LAST_TIER = 64
-
 
 def is_open(asked: Column) -> Column:
     """Whether a clause asks for no lexeme."""
     return F.size(asked.lexemes) == 0
 
 
+def demand(asked: Column) -> Column:
+    """A clause without its exclusions."""
+    return clause(asked.lexemes, asked.phrases)
+
+
+def key_of(*values: ColumnOrName) -> Column:
+    """A short join key for some values of any size and type."""
+    named = (F.col(value) if isinstance(value, str) else value for value in values)
+    return digest(F.to_json(F.struct(*(value.alias(f"_{n}") for n, value in enumerate(named)))))
+
+
 def clause_uses(asked: DataFrame) -> DataFrame:
     """One row per clause of each row's `query`, with its `slot` from 0 and its `clause_key`.
 
@@ -39,78 +45,12 @@ def plain_uses(parsed: DataFrame) -> DataFrame:
     return clause_uses(parsed.where("plain").select("request_id", "query"))
 
 
-def scopes(regional: bool) -> Column:
-    """A generator of the scopes that an entry lies in: everywhere, and its region if asked."""
-    return F.explode(F.array(F.lit(EVERYWHERE), *(["regioncode"] if regional else [])))
-
-
-class ClauseSearch:
-    """The distinct clauses among some `clause_uses`, located in an index.
+def clause_hits(index: AddressIndex, uses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each distinct closed `clause` among some uses, with every entry for which it holds.
 
     The columns named in `carry` come back with every hit, which spares the hits a join. Uses with
     the same `clause_key` must agree in them.
     """
-
-    def __init__(self, index: AddressIndex, uses: DataFrame, carry: Sequence[str] = ()):
-        self.index = index
-        self._uses = uses.where("clause IS NOT NULL")
-        asked = F.col("clause")
-        distinct = self._uses.groupBy("clause_key", "clause", *carry).agg(
-            F.max(F.size("query") > 1).alias("has_rivals")
-        )
-        exclusions = F.transform(asked.excluded, lambda out: clause(out.lexemes, out.phrases))
-        probes = distinct.select(
-            "clause_key",
-            "has_rivals",
-            *carry,
-            is_open(asked).alias("open"),
-            F.explode(F.when(is_open(asked), exclusions).otherwise(F.array(asked))).alias("probe"),
-        )
-        self._located = index.locate(probes, "probe.lexemes")
-
-    def touched(self) -> DataFrame:
-        """The hits of closed clauses, and what `open` ones rule out, once for each exclusion."""
-        return self.index.fetch(self._located).where(clause_holds("terms", F.col("probe")))
-
-    def hits(self) -> DataFrame:
-        """Each closed clause, as `probe`, with every entry for which it holds."""
-        return self.touched().where("NOT open")
-
-    def first_open_hits(self, things: int = 1, regional: bool = False) -> DataFrame:
-        """Each open clause with enough of its first hits to name that many different things.
-
-        A clause that rules out at most n entries finds them among the first n + `things`.
-        Entries are cut into tiers that double in size, and a clause reads only the tiers that it
-        may need. If `regional`, each use names its `scope`: a region, or `EVERYWHERE`.
-        """
-        tiered = self.index.entries.withColumns(
-            {"scope": scopes(regional), "tier": F.length(F.bin("entry_id"))}
-        )
-        counted = tiered
-        if things > 1:
-            counted = tiered.groupBy("scope", "objectid").agg(F.min("tier").alias("tier"))
-        before = (
-            counted.groupBy("scope", "tier")
-            .count()
-            .withColumn("tier", F.explode(F.sequence(F.col("tier") + 1, F.lit(_LAST_TIER))))
-            .groupBy("scope", "tier")
-            .agg(F.sum("count").alias("before"))
-        )
-        ruled_out = (
-            self._located.where("open")
-            .groupBy("clause_key")
-            .agg(F.sum("group_size").alias("ruled_out"))
-        )
-        scope = F.col("scope") if regional else F.lit(EVERYWHERE).alias("scope")
-        needed = (
-            self._uses.where(is_open(F.col("clause")))
-            .select("clause_key", "clause", scope)
-            .distinct()
-            .join(ruled_out, "clause_key", "left")
-            .withColumn("tier", F.explode(F.sequence(F.lit(1), F.lit(_LAST_TIER))))
-            .transform(lookup, before, ["scope", "tier"])
-            .where(f"coalesce(before, 0) < coalesce(ruled_out, 0) + {things}")
-            .select("clause_key", "clause", "scope", "tier")
-        )
-        candidates = tiered.join(measured(needed), ["scope", "tier"])
-        return candidates.where(clause_holds("terms", F.col("clause")))
+    closed = uses.where(~is_open(F.col("clause"))).select("clause_key", "clause", *carry)
+    located = index.locate(closed.distinct(), "clause_key", "clause.lexemes")
+    return index.fetch(located).where(clause_holds("terms", F.col("clause")))

@@ -1,97 +1,143 @@
-"""How many search rows each of a table of queries matches."""
+"""How many search rows each of a table of queries matches.
 
-from pyspark.sql import Column, DataFrame, Window
+Whether a query holds depends on a few *probes*: the demand of each clause, and that demand joined
+with each of its exclusions. Taken from the broadest probe to the narrowest, each one changes the
+outcome only for its own hits, and only according to which broader probes they meet. Such a *step*
+is tallied once for all queries that begin alike. So the broadest probe is one sum, an exclusion
+that no address meets costs nothing, and variants of a query share all steps but their last.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adresar.functions.query_syntax import alternatives, clause, clause_holds
+from adresar.functions.query_syntax import alternatives, clause, meets
 from adresar.functions.terms import lexemes
-from adresar.functions.values import digest
-from adresar.operators.joins import lookup
-from adresar.search.clauses import ClauseSearch, clause_uses, is_open, plain_uses
+from adresar.operators.joins import lookup, stack
+from adresar.search.clauses import clause_hits, clause_uses, demand, is_open, key_of, plain_uses
+from adresar.search.first_hits import first_hits
 from adresar.search.index import AddressIndex
+from adresar.session import side_by_side
 from adresar.sources.scratch import materialize
 
-_COUNTS = ("row_count", "active_count")
 
+def _probes_of(asked: Column) -> Column:
+    """A clause's demand, null if it is open, and then that demand with each of its exclusions."""
 
-class HitCounter:
-    """Counts the hits of the `query` in each row of a stored table, in a `counting_index`.
+    def joined(excluded: Column) -> Column:
+        both = (F.array_union(asked[part], excluded[part]) for part in ("lexemes", "phrases"))
+        return clause(*map(F.sort_array, both))
 
-    Each search row is credited to the first clause of a query that holds for it. To tell which
-    that is, a query looks at the entries that its clauses touch one by one, except for those of
-    its *broadest* closed clause, which it takes as one sum. So a query of one clause, or of a
-    narrow one and one that matches half the register, costs next to nothing.
-    """
+    demanded = F.when(~is_open(asked), demand(asked))
+    return F.array_prepend(F.transform(asked.excluded, joined), demanded)
 
-    def __init__(self, asked: DataFrame, index: AddressIndex):
-        open_slots = F.transform("query", lambda one, slot: F.when(is_open(one), slot))
-        self._asked = asked.withColumns(
-            {"query_key": digest(F.to_json("query")), "open_slots": F.array_compact(open_slots)}
+
+def _first_slot(met: Column) -> Column:
+    """The first clause that holds, by the query's `plan`, if just the given steps are met."""
+
+    def holds(steps: Column, slot: Column) -> Column:
+        demanded = F.coalesce(F.array_contains(met, steps[0]), F.lit(True))
+        return F.when(demanded & ~F.arrays_overlap(met, F.slice(steps, 2, F.size(steps))), slot)
+
+    return F.array_min(F.transform("plan", holds))
+
+
+def _steps(probes: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row per query and `step`, from 1, with the `earlier` probes and the query's `plan`.
+
+    The plan lists the steps of each clause's probes, with 0 for a probe without hits.
+    """
+    sizes = hits.groupBy("clause_key").agg((-F.sum("row_count")).alias("narrowness"))
+    sized = F.when(F.isnotnull("narrowness"), F.struct("narrowness", "clause_key", "clause"))
+    ordered = (
+        lookup(probes, sizes, "clause_key")
+        .groupBy("query_key")
+        .agg(
+            F.sort_array(F.collect_list(sized)).alias("order"),
+            F.first("probes", ignorenulls=True).alias("probes"),
         )
-        self._search = ClauseSearch(index, clause_uses(asked))
-        self._totals = index.entries.agg(*(F.sum(name).alias(name) for name in _COUNTS)).first()
-        # Per clause: one row that is `summed`, and where needed one for each `entry`.
-        self._tallies = materialize(
-            self._search.touched()
-            .withColumn("summed", F.explode(F.lit([True, False])))
-            .where("if(summed, NOT open, open OR has_rivals)")
-            .withColumn("entry", F.when(~F.col("summed"), F.struct("entry_id", "terms")))
-            .groupBy("clause_key", "summed", "entry")
-            .agg(
-                F.min("min_objectid").alias("min_objectid"),
-                *(F.expr(f"if(summed, sum({n}), max({n})) AS {n}") for n in _COUNTS),
-            )
+    )
+    plan = "transform(probes, own -> transform(own, one -> int(array_position(order.clause, one))))"
+    planned = ordered.selectExpr("query_key", "order", f"{plan} AS plan")
+    place = F.col("place")
+    return (
+        materialize(planned)
+        .select("*", F.posexplode("order.clause_key").alias("place", "clause_key"))
+        .withColumns(
+            {
+                "step": place + 1,
+                "earlier": F.slice("order.clause", 1, place),
+                "step_key": key_of(F.slice("order.clause_key", 1, place + 1)),
+            }
         )
+    )
 
-    def _slots(self) -> DataFrame:
-        """The clauses of each distinct query, with its `broadest` one, which is to be `summed`."""
-        sizes = self._tallies.where("summed").selectExpr("clause_key", "row_count AS size")
-        distinct = clause_uses(self._asked.select("query_key", "query", "open_slots").distinct())
-        sized = F.when(F.isnotnull("size"), F.struct("size", "slot", "clause"))
-        return (
-            lookup(distinct, sizes, "clause_key")
-            .withColumn("broadest", F.max(sized).over(Window.partitionBy("query_key")))
-            .withColumn("summed", F.col("slot").eqNullSafe(F.col("broadest.slot")))
-            .withColumn("open", is_open(F.col("clause")))
-        )
 
-    def _credits(self, *keys: str) -> DataFrame:
-        """The rows credited to each clause, apart from those that an open one has by default.
+def credits(
+    queries: DataFrame, index: AddressIndex, carry: Sequence[str] = (), kind: Column | None = None
+) -> DataFrame:
+    """Signed counts that add up, per `query_key` and `slot`, to the rows first matched there.
 
-        All rows start out with the query's first open clause, if it has one. The broadest clause
-        takes its own from there if it comes earlier. Each entry that another clause touches is
-        then moved from where that left it to the clause that really comes first for it.
-        """
-        in_broadest = ~F.col("summed") & clause_holds("entry.terms", F.col("broadest.clause"))
-        broadest = F.when(in_broadest, F.col("broadest.slot"))
-        first_open = F.array_min(F.array_except("open_slots", "failed"))
-        moves = (
-            self._tallies.join(self._slots().hint("merge"), ["clause_key", "summed"])
-            .groupBy("query_key", "open_slots", "entry.entry_id")
-            .agg(
-                F.expr("min(slot) FILTER (WHERE NOT open) AS first_closed"),
-                F.expr("collect_set(slot) FILTER (WHERE open) AS failed"),
-                F.min(broadest).alias("broadest"),
-                *(F.max(name).alias(name) for name in _COUNTS),
-            )
-            .withColumn("giver", F.least("broadest", F.array_min("open_slots")))
-            .withColumn("taker", F.least("broadest", "first_closed", first_open))
-            .selectExpr("*", "stack(2, taker, 1, giver, -1) AS (slot, sign)")
-            .where("slot IS NOT NULL")
-        )
-        return moves.groupBy(*keys).agg(*(F.expr(f"sum(sign * {n}) AS {n}") for n in _COUNTS))
+    The sums leave out that a query's first open clause starts with all rows. Counts are kept
+    apart by `kind`, an expression on an entry and on the queries' columns named in `carry`.
+    """
+    sums = [F.sum(name).alias(name) for name in index.counts]
+    own = F.array_distinct(F.array_compact(F.flatten("probes")))
+    probes = materialize(
+        queries.select("query_key", "query", *carry)
+        .distinct()
+        .select("query_key", *carry, F.transform("query", _probes_of).alias("probes"))
+        .withColumn("rivals", F.size(own) > 1)
+        .select("*", F.posexplode(own).alias("place", "clause"))
+        .withColumn("probes", F.expr("if(place = 0, probes, NULL)"))
+        .withColumn("clause_key", key_of("clause", *carry))
+    )
+    distinct = probes.groupBy("clause_key", "clause", *carry).agg(F.max("rivals").alias("rivals"))
+    # The hits of a probe that never has rivals need no terms, and so shrink to one row.
+    hits = materialize(
+        clause_hits(index, distinct, ["rivals", *carry])
+        .withColumn("kind", F.lit(0) if kind is None else kind)
+        .groupBy("clause_key", "kind", F.expr("if(rivals, terms, NULL) AS terms"))
+        .agg(*sums)
+    )
+    steps = _steps(probes, hits)
+    met = F.transform("earlier", lambda probe, place: F.when(meets("terms", probe), place + 1))
+    shared_steps = steps.select("clause_key", "step_key", "earlier").distinct()
+    tallies = (
+        hits.join(shared_steps.hint("merge"), "clause_key")
+        .groupBy("step_key", "kind", F.array_compact(met).alias("met"))
+        .agg(*sums)
+    )
+    taker, giver = _first_slot(F.array_append("met", F.col("step"))), _first_slot(F.col("met"))
+    return (
+        lookup(steps.select("query_key", "plan", "step", "step_key"), tallies, "step_key", "inner")
+        .select("*", F.stack(F.lit(2), taker, F.lit(1), giver, F.lit(-1)).alias("slot", "sign"))
+        .where("slot IS NOT NULL")
+        .selectExpr("query_key", "slot", "kind", *(f"sign * {n} AS {n}" for n in index.counts))
+    )
+
+
+class HitCounter:
+    """Counts the hits of the `query` in each row of a stored table."""
 
-    def _with_default(self, count: str, applies: Column) -> Column:
-        return F.coalesce(count, F.lit(0)) + F.when(applies, self._totals[count] or 0).otherwise(0)
+    def __init__(self, asked: DataFrame, index: AddressIndex):
+        self._asked = asked.withColumn("query_key", key_of("query"))
+        self._index = index
+
+    def _with_default(self, credited: str, count: str, applies: Column) -> Column:
+        everything = F.when(applies, self._index.totals[count]).otherwise(0)
+        return F.coalesce(credited, F.lit(0)) + everything
 
     def per_query(self) -> DataFrame:
-        """The asked rows with `hit_count` and `active_hit_count`."""
-        has_open = F.size("open_slots") > 0
-        return lookup(self._asked, self._credits("query_key"), "query_key").withColumns(
-            {
-                "hit_count": self._with_default("row_count", has_open),
-                "active_hit_count": self._with_default("active_count", has_open),
-            }
+        """The asked rows with `hit_count` and, from a `counting_index`, `active_hit_count`."""
+        names = {"row_count": "hit_count", "active_count": "active_hit_count"}
+        counts, has_open = self._index.counts, F.exists("query", is_open)
+        sums = (F.sum(name).alias(name) for name in counts)
+        credited = credits(self._asked, self._index).groupBy("query_key").agg(*sums)
+        return lookup(self._asked, credited, "query_key").withColumns(
+            {names[name]: self._with_default(name, name, has_open) for name in counts}
         )
 
     def per_clause(self) -> DataFrame:
@@ -99,31 +145,29 @@ class HitCounter:
 
         `added_hits` counts those of them that no earlier clause of the query has.
         """
-        touched = self._tallies.groupBy("clause_key").agg(
-            F.expr("sum(row_count) FILTER (WHERE summed) AS found"),
-            F.expr("sum(row_count) FILTER (WHERE NOT summed) AS ruled_out"),
-            F.min("min_objectid").alias("least_found"),
-        )
-        survivors = (
-            self._search.first_open_hits()
-            .groupBy("clause_key")
-            .agg(F.min("min_objectid").alias("least_left"))
-        )
-        uses = (
-            clause_uses(self._asked)
-            .where("clause IS NOT NULL")
-            .transform(lookup, touched.join(survivors, "clause_key", "full"), "clause_key")
-            .transform(lookup, self._credits("query_key", "slot"), ["query_key", "slot"])
-            .fillna(0, ["found", "ruled_out"])
-        )
-        gets_the_rest = F.col("slot") == F.array_min("open_slots")
-        all_rows = self._totals["row_count"] or 0
-        return uses.withColumn("open", is_open(F.col("clause"))).withColumns(
-            {
-                "clause_hits": F.expr(f"if(open, {all_rows} - ruled_out, found)"),
-                "added_hits": self._with_default("row_count", gets_the_rest),
-                "min_objectid": F.expr("if(open, least_left, least_found)"),
-            }
+        uses = clause_uses(self._asked).where("clause IS NOT NULL")
+        uses = uses.withColumn("alone_key", key_of(F.array("clause")))
+        alone = uses.selectExpr("alone_key AS query_key", "array(clause) AS query")
+
+        def credited() -> DataFrame:
+            moves = credits(stack([self._asked.select(*alone.columns), alone]), self._index)
+            net = moves.groupBy("query_key", "slot").agg(F.sum("row_count").alias("n"))
+            return materialize(net)
+
+        leading = partial(first_hits, self._index, uses)
+        sums, hits = side_by_side(uses.sparkSession, credited, leading)
+        least = hits.groupBy("clause_key").agg(F.min("objectid").alias("min_objectid"))
+        first_open = F.col("slot") + 1 == F.array_position(F.transform("query", is_open), True)
+        return (
+            lookup(uses, least, "clause_key")
+            .join(sums.selectExpr("query_key AS alone_key", "n AS own"), "alone_key", "left")
+            .join(sums, ["query_key", "slot"], "left")
+            .withColumns(
+                {
+                    "clause_hits": self._with_default("own", "row_count", is_open(F.col("clause"))),
+                    "added_hits": self._with_default("n", "row_count", first_open),
+                }
+            )
         )
 
 
@@ -131,12 +175,11 @@ def hits_by_region(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For each plain request and region with hits: their number and range of objectids."""
     uses = plain_uses(parsed)
     spread = (
-        ClauseSearch(index, uses)
-        .hits()
+        clause_hits(index, uses)
         .groupBy("clause_key", "regioncode")
         .agg(
             F.sum("row_count").alias("hit_count"),
-            F.min("min_objectid").alias("min_objectid"),
+            F.min("objectid").alias("min_objectid"),
             F.max("max_objectid").alias("max_objectid"),
         )
     )
@@ -154,10 +197,9 @@ def alternative_gains(parsed: DataFrame, index: AddressIndex) -> DataFrame:
 
 def exclusion_losses(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For each request that excludes something: its hits, and how many more it would have had."""
-    lenient = F.transform("query", lambda strict: clause(strict.lexemes, strict.phrases))
     both_ways = (
         parsed.where("size(flatten(query.excluded)) > 0")
-        .withColumn("lenient", lenient)
+        .withColumn("lenient", F.transform("query", demand))
         .select("request_id", F.posexplode(F.array("query", "lenient")).alias("way", "query"))
     )
     return (
@@ -184,10 +226,9 @@ def phrase_counts(requests: DataFrame, index: AddressIndex) -> DataFrame:
     )
     uses = clause_uses(materialize(asked))
     totals = (
-        ClauseSearch(index, uses)
-        .hits()
+        clause_hits(index, uses)
         .groupBy("clause_key")
-        .agg(F.sum("row_count").alias("hits"), F.min("min_objectid").alias("min_objectid"))
+        .agg(F.sum("row_count").alias("hits"), F.min("objectid").alias("min_objectid"))
     )
     return (
         lookup(uses, totals, "clause_key")

@@ -102,7 +102,7 @@ class FormerNameSearch:
         attempts = materialize(self._attempts(asked))
         probes = attempts.select("probe_key", "checked", "sought").distinct()
         firsts = (
-            self._index.fetch(self._index.locate(probes, "sought"))
+            self._index.fetch(self._index.locate(probes, "probe_key", "sought"))
             .where(holds_all(self._found_by, "sought"))
             .groupBy("probe_key", F.size(F.array_except("checked", "terms")).alias("lacking"))
             .agg(F.min("entry_id").alias("entry_id"))

@@ -8,12 +8,12 @@ a large share of all addresses. Two reductions keep the work near the number of
   matched to groups, of which there are far fewer, through its rarest word. Only in those that
   may have its numbers does it meet entries, by group and house number.
 
-Entries also form groups by their set of numbers, for requests that have no words.
+Entries also form groups by their set of numbers, for requests with no words or only common ones.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +21,23 @@ from pyspark.sql import functions as F
 from adresar.functions.ranking import row_order
 from adresar.functions.terms import Analyzer, holds_all, lexemes, term_vector
 from adresar.functions.values import ColumnOrName, digest
-from adresar.operators.joins import lookup, measured
+from adresar.operators.joins import KeySet, lookup, measured
+from adresar.session import side_by_side
 from adresar.sources.location import Location
 from adresar.sources.scratch import materialize
 
-ROW_COLUMNS = ["id_", "objectid", "regioncode", "fulladdress", "geocoder_text", "record_json"]
-
+_TEXT_COLUMNS = ["fulladdress", "geocoder_text", "record_json"]
+ROW_COLUMNS = ["id_", "objectid", "regioncode", *_TEXT_COLUMNS]
+LEADERS = 512
+SETTINGS_FILE = "index.json"
+
+_SAVED_ORDER = {
+    "entries": ["entry_id"],
+    "postings": ["lexeme", "group"],
+    "frequencies": ["lexeme"],
+    "filed": ["group", "number", "entry_id"],
+    "leaders": ["entry_id"],
+}
 _NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 # What stands for the number in a probe that has only words, or only numbers.
 _WORDS_ONLY, _NUMBERS_ONLY = "w", "n"
@@ -45,29 +56,18 @@ def _bits(numbers: ColumnOrName) -> Column:
     )
 
 
-def _postings(entries: DataFrame) -> DataFrame:
-    return (
-        entries.select(F.explode(F.array("words", "numbers")).alias("group"), "bits")
-        .groupBy("group")
-        .agg(F.count("*").alias("group_size"), F.bit_or("bits").alias("group_bits"))
-        .withColumn("lexeme", F.explode(F.split("group", " ")))
-    )
-
-
-@dataclass(frozen=True)
 class AddressIndex:
-    """`entries`, best first by `entry_id`, and the `postings` that lead from lexemes to groups.
+    """`entries`, best first by `entry_id`, and the tables that lead from lexemes to them.
 
     Requests must be parsed with the index's own `analyzer`, which is saved and loaded with it.
     """
 
-    entries: DataFrame
-    postings: DataFrame
-    analyzer: Analyzer
+    def __init__(self, entries: DataFrame, analyzer: Analyzer):
+        self.entries = entries
+        self.analyzer = analyzer
 
-    @classmethod
+    @staticmethod
     def of(
-        cls,
         entries: DataFrame,
         analyzer: Analyzer,
         order: Sequence[ColumnOrName],
@@ -81,80 +81,138 @@ class AddressIndex:
             .withColumn("words", F.array_join(F.array_except("all", "numbers"), " "))
             .withColumns({"bits": _bits("numbers"), "numbers": F.array_join("numbers", " ")})
         )
-        stored = materialize(numbered.drop("all"))
-        return cls(stored, _postings(stored), analyzer)
-
-    def save(self, location: Location) -> None:
-        """Store the index in a new folder, for jobs that search it again and again."""
-        self.entries.write.parquet((location / "entries").uri)
-        self.postings.write.parquet((location / "postings").uri)
-        (location / "analyzer.json").publish_text(json.dumps(self.analyzer.settings()))
-
-    @classmethod
-    def load(cls, location: Location) -> "AddressIndex":
-        """The index that `save` stored."""
-        analyzer = Analyzer.from_settings(json.loads((location / "analyzer.json").read_text()))
-        read = location.spark.read.parquet
-        return cls(read((location / "entries").uri), read((location / "postings").uri), analyzer)
-
-    def locate(self, probes: DataFrame, wanted: str) -> DataFrame:
-        """Pair each probe with the groups in which all its `wanted` lexemes can be found.
-
-        Adds `group`, `group_size` and `number`. The result is stored, ready for `fetch`.
-        """
-        numbers = _numbers(wanted)
-        words = F.array_except(wanted, numbers)
-        has_words = F.size(words) > 0
-        # Long and high numbers are the rare ones.
-        rarest = F.array_max(F.transform(numbers, lambda n: F.struct(F.length(n), n.alias("text"))))
-        head = F.when(has_words, words).otherwise(numbers)
-        number = F.when(has_words, F.coalesce(rarest["text"], F.lit(_WORDS_ONLY)))
-        headed = probes.withColumns({"head": head, "number": number.otherwise(_NUMBERS_ONLY)})
-        headed = headed.withColumn("head_key", digest(F.array_join("head", " ")))
-        # A join holds the right side's matches for one row in memory, so groups go on the left.
-        located = (
-            self._groups_holding(headed)
-            .transform(lookup, headed.withColumn("bits", _bits(numbers)), "head_key", "inner")
-            .where("(group_bits & bits) = bits")
+        return AddressIndex(materialize(numbered.drop("all")), analyzer)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Each `lexeme` with the groups that hold it."""
+        return (
+            self.entries.select(F.explode(F.array("words", "numbers")).alias("group"), "bits")
+            .groupBy("group")
+            .agg(F.count("*").alias("group_size"), F.bit_or("bits").alias("group_bits"))
+            .withColumn("lexeme", F.explode(F.split("group", " ")))
         )
-        return measured(located.select(*probes.columns, "group", "group_size", "number"))
 
-    def _groups_holding(self, headed: DataFrame) -> DataFrame:
-        """The groups that hold all of each distinct `head`, found through its rarest lexeme."""
-        lexemes_of_heads = headed.select("head_key", "head", F.posexplode_outer("head")).selectExpr(
-            "head_key", "if(pos = 0, head, NULL) AS head", "col AS lexeme"
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        """How many `groups` and `entries` hold each `lexeme`."""
+        sizes = F.count("*").alias("groups"), F.sum("group_size").alias("entries")
+        return self.postings.groupBy("lexeme").agg(*sizes)
+
+    @cached_property
+    def filed(self) -> DataFrame:
+        """The entries, without their texts, under each `group` and `number` that leads to them."""
+        keys = F.split(F.trim(F.concat(F.lit(f"{_WORDS_ONLY} {_NUMBERS_ONLY} "), "numbers")), " ")
+        group = F.when(F.col("number") == _NUMBERS_ONLY, F.col("numbers")).otherwise(F.col("words"))
+        keyed = self.entries.withColumn("number", F.explode(keys)).withColumn("group", group)
+        return keyed.where("group != ''").drop("words", "numbers", "bits", *_TEXT_COLUMNS)
+
+    @cached_property
+    def leaders(self) -> DataFrame:
+        """The first `LEADERS` entries of each region."""
+        place = F.row_number().over(Window.partitionBy("regioncode").orderBy("entry_id"))
+        leading = self.entries.withColumn("place", place).where(F.col("place") <= LEADERS)
+        return leading.select("regioncode", "entry_id", "objectid", "terms")
+
+    @cached_property
+    def totals(self) -> dict[str, int]:
+        """The sum of each of the entries' `counts`."""
+        sums = self.entries.agg(*(F.sum(name).alias(name) for name in self.counts))
+        return sums.fillna(0).first().asDict()
+
+    @property
+    def counts(self) -> list[str]:
+        """The columns that tell how many search rows an entry stands for."""
+        return [name for name in ("row_count", "active_count") if name in self.entries.columns]
+
+    def save(self, location: Location) -> "SavedIndex":
+        """Store the index with all its tables in a new folder, for jobs that search it often."""
+
+        def write(name: str) -> None:
+            getattr(self, name).orderBy(*_SAVED_ORDER[name]).write.parquet((location / name).uri)
+
+        side_by_side(location.spark, *(partial(write, name) for name in _SAVED_ORDER))
+        settings = {"analyzer": self.analyzer.settings(), "totals": self.totals}
+        (location / SETTINGS_FILE).publish_text(json.dumps(settings))
+        return SavedIndex(location)
+
+    def pruned(self, keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
+        """Some of the index's tables, with at least their rows for the given keys."""
+        return tables
+
+    def locate(self, probes: DataFrame, key: str, wanted: str) -> DataFrame:
+        """Pair each probe, one per `key`, with the groups that may hold all its `wanted` lexemes.
+
+        A probe starts from the groups of its rarest word, or from the entries of its rarest number
+        if those are fewer. Adds `group` and `number`. The result is stored, ready for `fetch`.
+        """
+        asked = probes.select(key, F.struct("*").alias("probe"), F.posexplode(wanted)).selectExpr(
+            key, "if(pos = 0, probe, NULL) AS probe", "col AS lexeme"
         )
-        frequencies = self.postings.groupBy("lexeme").agg(F.sum("group_size").alias("count"))
-        anchors = (
-            lookup(lexemes_of_heads, frequencies, "lexeme")
-            .groupBy("head_key")
-            .agg(F.min(F.struct("count", "lexeme")).alias("rarest"), F.max("head").alias("head"))
+        frequencies, postings = self.pruned(asked.select("lexeme"), self.frequencies, self.postings)
+        is_number = F.col("lexeme").rlike("[0-9]")
+        sized = (
+            lookup(asked, frequencies, "lexeme")
+            .groupBy(key)
+            .agg(
+                F.first("probe", ignorenulls=True).alias("probe"),
+                F.every(F.isnotnull("groups")).alias("all_known"),
+                F.min(F.when(~is_number, F.struct("groups", "lexeme"))).alias("word"),
+                F.min(F.when(is_number, F.struct("entries", "lexeme"))).alias("figure"),
+            )
         )
-        return (
-            self.postings.hint("merge")
-            .join(anchors.select("head_key", "head", "rarest.lexeme"), "lexeme")
+        numbers = _numbers(wanted)
+        by_word = F.expr("word.groups <= coalesce(figure.entries, word.groups)")
+        number = F.when(by_word, F.coalesce("figure.lexeme", F.lit(_WORDS_ONLY)))
+        routes = {
+            "head": F.when(by_word, F.array_except(wanted, numbers)).otherwise(numbers),
+            "lexeme": F.when(by_word, F.col("word.lexeme")).otherwise(F.col("figure.lexeme")),
+            "number": number.otherwise(_NUMBERS_ONLY),
+            "bits": _bits(numbers),
+        }
+        routed = sized.where("all_known").select("probe.*", "word", "figure").withColumns(routes)
+        routed = materialize(routed.withColumn("head_key", digest(F.array_join("head", " "))))
+        # A join holds the right side's matches for one row in memory, so groups go on the left.
+        located = (
+            postings.hint("merge")
+            .join(routed.select("head_key", "head", "lexeme").distinct(), "lexeme")
             .where(holds_all(F.split("group", " "), "head"))
-            .select("head_key", "group", "group_size", "group_bits")
+            .select("head_key", "group", "group_bits")
+            .join(routed.hint("merge"), "head_key")
+            .where("(group_bits & bits) = bits")
         )
+        return measured(located.select(*probes.columns, "group", "number"))
 
     def fetch(self, located: DataFrame) -> DataFrame:
         """Pair located probes with entries: once with each that holds them, and with a few more."""
-        keys = F.split(F.trim(F.concat(F.lit(f"{_WORDS_ONLY} {_NUMBERS_ONLY} "), "numbers")), " ")
-        group = F.when(F.col("number") == _NUMBERS_ONLY, F.col("numbers")).otherwise(F.col("words"))
-        keyed = self.entries.withColumn("number", F.explode(keys)).withColumn("group", group)
-        paired = keyed.where("group != ''").join(located, ["group", "number"])
-        return paired.drop("group", "group_size", "number")
+        (filed,) = self.pruned(located.select("group"), self.filed)
+        return filed.join(located, ["group", "number"]).drop("group", "number")
+
+
+class SavedIndex(AddressIndex):
+    """An index as `save` stored it. Nothing is derived again, and few keys read few files."""
+
+    def __init__(self, location: Location):
+        settings = json.loads((location / SETTINGS_FILE).read_text())
+        stored = (location.spark.read.parquet((location / name).uri) for name in _SAVED_ORDER)
+        entries, self.postings, self.frequencies, self.filed, self.leaders = stored
+        self.totals = settings["totals"]
+        super().__init__(entries, Analyzer.from_settings(settings["analyzer"]))
+
+    def pruned(self, keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
+        """The tables without the files and pages that cannot hold one of the keys."""
+        return list(map(KeySet(keys).prune, tables))
 
 
 def counting_index(rows: DataFrame, analyzer: Analyzer) -> AddressIndex:
-    """An index of search rows for counting hits. Its entries rise by `min_objectid`."""
+    """An index of search rows for counting hits. Its entries rise by their least `objectid`."""
     entries = rows.groupBy("regioncode", "terms").agg(
         F.count("*").alias("row_count"),
         F.count_if("isactive").alias("active_count"),
-        F.min("objectid").alias("min_objectid"),
+        F.min("objectid").alias("objectid"),
         F.max("objectid").alias("max_objectid"),
     )
-    return AddressIndex.of(entries, analyzer, ["min_objectid", F.hash("terms")])
+    return AddressIndex.of(entries, analyzer, ["objectid", F.hash("terms")])
 
 
 def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:

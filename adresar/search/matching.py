@@ -4,17 +4,15 @@ Requests come *parsed*: one stored row per `request_id`, with its `query`. Hits
 rank, nulls last, and then in the order of the index's entries.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresar.functions.query_syntax import alternatives, clause_holds, is_plain, to_query
-from adresar.functions.ranking import cover_density_distance, rank
+from adresar.functions.query_syntax import alternatives, is_plain, to_query
+from adresar.functions.ranking import rank
 from adresar.functions.terms import Analyzer
-from adresar.functions.values import digest, let
-from adresar.operators.joins import lookup, stack
-from adresar.search.clauses import EVERYWHERE, ClauseSearch, clause_uses, scopes
+from adresar.operators.joins import lookup
+from adresar.search.clauses import clause_uses
+from adresar.search.first_hits import EVERYWHERE, first_hits
 from adresar.search.index import ROW_COLUMNS, AddressIndex
 from adresar.sources.location import Location
 from adresar.sources.scratch import materialize
@@ -42,29 +40,24 @@ def parse_requests(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
     return materialize(parsed.drop("parts"))
 
 
-def hit_order(score: str = "rank") -> Column:
+def hit_order() -> Column:
     """A struct that is least for the best hit. Rows that are no hit sort last."""
-    unscored = F.isnull(score).alias("unscored")
-    return F.struct(F.isnull("entry_id").alias("missed"), unscored, score, "entry_id")
+    unscored = F.isnull("rank").alias("unscored")
+    return F.struct(F.isnull("entry_id").alias("missed"), unscored, "rank", "entry_id")
 
 
 def with_entry_rows(found: DataFrame, index: AddressIndex) -> DataFrame:
     """Add the search row behind each `entry_id`, and `matched`: whether there is one."""
     found = materialize(found)
     wanted = found.select("entry_id").distinct()
-    rows = index.entries.select("entry_id", *ROW_COLUMNS).join(wanted, "entry_id", "left_semi")
+    (entries,) = index.pruned(wanted, index.entries)
+    rows = entries.select("entry_id", *ROW_COLUMNS).join(wanted, "entry_id", "left_semi")
     return lookup(found, rows, "entry_id").withColumn("matched", F.isnotnull("entry_id"))
 
 
-def _ranked_hits(search: ClauseSearch, things: int = 1, regional: bool = False) -> DataFrame:
-    closed = search.hits().withColumn("rank", rank("terms", F.col("probe.lexemes")))
-    columns = ["clause_key", "scope", "objectid", "entry_id"]
-    return stack(
-        [
-            closed.withColumn("scope", scopes(regional)).select(*columns, "rank"),
-            search.first_open_hits(things, regional).select(*columns),
-        ]
-    )
+def clause_rank() -> Column:
+    """The rank of an entry under the `clause` that holds for it."""
+    return rank("terms", F.col("clause.lexemes"))
 
 
 def best_matches(parsed: DataFrame, index: AddressIndex, region: Column | None = None) -> DataFrame:
@@ -72,15 +65,18 @@ def best_matches(parsed: DataFrame, index: AddressIndex, region: Column | None =
 
     Where `region` is not null for a request, only that region's addresses count.
     """
-    scope = F.lit(EVERYWHERE) if region is None else F.coalesce(region, F.lit(EVERYWHERE))
-    uses = clause_uses(parsed.select("request_id", "query", scope.alias("scope")))
+    asked, keys = parsed.select("request_id", "query"), ["clause_key"]
+    if region is not None:
+        scope = F.coalesce(region, F.lit(EVERYWHERE)).alias("scope")
+        asked, keys = parsed.select("request_id", "query", scope), ["clause_key", "scope"]
+    uses = clause_uses(asked)
     firsts = (
-        _ranked_hits(ClauseSearch(index, uses), regional=region is not None)
-        .groupBy("clause_key", "scope", "rank")
+        first_hits(index, uses, clause_rank())
+        .groupBy(*keys, "rank")
         .agg(F.min("entry_id").alias("entry_id"))
     )
     best = (
-        lookup(uses, firsts, ["clause_key", "scope"])
+        lookup(uses, firsts, keys)
         .groupBy("request_id")
         .agg(F.min(hit_order()).alias("hit"))
     )
@@ -99,46 +95,28 @@ def answers_table(location: Location) -> Table:
     return Table(location, _ANSWERS)
 
 
-def _first_things(hits: DataFrame, key: str, score: str, length: int) -> DataFrame:
+def _first_things(hits: DataFrame, key: str, length: int) -> DataFrame:
     """Per key, the first hit of each of the first `length` things, with its `place`."""
     return (
         hits.groupBy(key, "objectid")
-        .agg(F.min(hit_order(score)).alias("hit"))
+        .agg(F.min(hit_order()).alias("hit"))
         # Spark applies this limit in every task before the shuffle, so no key gathers its hits.
         .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("hit")))
         .where(F.col("place") <= length)
-        .select(key, "objectid", "place", f"hit.{score}", "hit.entry_id")
+        .select(key, "objectid", "place", "hit.rank", "hit.entry_id")
     )
 
 
 def shortlists(parsed: DataFrame, index: AddressIndex, length: int) -> DataFrame:
     """Up to `length` different things per request, by `place`, from a `shortlist_index`."""
     uses = clause_uses(parsed.select("request_id", "query"))
-    hits = _ranked_hits(ClauseSearch(index, uses), things=length)
-    per_clause = _first_things(hits, "clause_key", "rank", length)
+    hits = first_hits(index, uses, clause_rank(), things=length)
+    per_clause = _first_things(hits, "clause_key", length)
     offered = lookup(uses, per_clause, "clause_key", "inner")
-    listed = _first_things(offered, "request_id", "rank", length)
+    listed = _first_things(offered, "request_id", length)
     return with_entry_rows(listed.drop("objectid"), index)
 
 
-def shortlists_by_density(parsed: DataFrame, index: AddressIndex, length: int) -> DataFrame:
-    """Like `shortlists`, but by `distance`: the cover density of all clauses that hold."""
-    keyed = parsed.select("request_id", "query", digest(F.to_json("query")).alias("query_key"))
-    uses = clause_uses(keyed.select("query_key", "query").distinct())
-    # A hit's distance depends on the whole query, so clauses are not shared between queries.
-    uses = uses.withColumn("clause_key", F.struct("query_key", "slot"))
-    search = ClauseSearch(index, uses, carry=["query"])
-    holding = F.filter("query", lambda clause: clause_holds("terms", clause))
-    asking = F.when(F.col("has_rivals"), holding).otherwise(F.col("query")).lexemes
-    distance = let(asking, lambda lexemes: cover_density_distance("terms", lexemes))
-    columns = ["clause_key.query_key", "objectid", "entry_id"]
-    closed = search.hits().select(*columns, distance.alias("distance"))
-    hits = stack([closed, search.first_open_hits(length).select(*columns)])
-    per_query = _first_things(hits.fillna({"distance": math.inf}), "query_key", "distance", length)
-    listed = lookup(keyed, per_query, "query_key", "inner")
-    return with_entry_rows(listed.select("request_id", "place", "distance", "entry_id"), index)
-
-
 def requests_by_thing(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """How often, and in how many spellings, each thing among the ranked answers was asked for."""
     found = answers.where("rank IS NOT NULL").select("request_id", "objectid", "fulladdress")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adresar.functions.query_syntax import clause
 from adresar.functions.ranking import rank
 from adresar.operators.joins import lookup
-from adresar.search.clauses import ClauseSearch, clause_uses, plain_uses
+from adresar.search.clauses import clause_hits, clause_uses, plain_uses
 from adresar.search.index import AddressIndex
 from adresar.search.matching import with_entry_rows
 from adresar.sources.scratch import materialize
@@ -17,7 +17,7 @@ MIN_PARTIAL_LEXEMES = 3
 def partial_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For plain requests without a hit: the best address that lacks only one `dropped_lexeme`."""
     uses = plain_uses(parsed).where(F.size("clause.lexemes") >= MIN_PARTIAL_LEXEMES)
-    answered = ClauseSearch(index, uses).hits().select("clause_key").distinct()
+    answered = clause_hits(index, uses).select("clause_key").distinct()
     failed = materialize(
         lookup(uses, answered, "clause_key", "left_anti").selectExpr(
             "request_id", "clause_key AS failed_key", "clause.lexemes"
@@ -35,9 +35,8 @@ def partial_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
         .select("failed_key", "dropped_lexeme", shorter.alias("query"))
     )
     firsts = (
-        ClauseSearch(index, attempts)
-        .hits()
-        .groupBy("clause_key", rank("terms", F.col("probe.lexemes")).alias("rank"))
+        clause_hits(index, attempts)
+        .groupBy("clause_key", rank("terms", F.col("clause.lexemes")).alias("rank"))
         .agg(F.min("entry_id").alias("entry_id"))
     )
     best = (

@@ -1,14 +1,17 @@
 """Searching a stored search table for one text."""
 
 import json
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import clause_holds, query
-from adresar.functions.ranking import rank, row_order
+from adresar.functions.ranking import cover_density_distance, rank, row_order
 from adresar.functions.terms import Analyzer, holds_all, lexemes, positions
-from adresar.operators.joins import listed
+from adresar.functions.values import let, region_code
+from adresar.operators.joins import KeySet, listed
 from adresar.operators.ordering import number_rows
 
 
@@ -23,28 +26,57 @@ def postings(rows: DataFrame) -> DataFrame:
     )
 
 
+def _placed(hits: DataFrame, score: str, limit: int | None) -> DataFrame:
+    order = [F.asc_nulls_last(score), *row_order()]
+    if limit is None:
+        return number_rows(hits, order, "place").orderBy("place")
+    best = hits.orderBy(*order).limit(limit)
+    return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 class TextSearch:
-    """One search text, parsed once by the analyzer of the table that it is to search."""
+    """One search text, parsed once by the analyzer of the table that it is to search.
+
+    If `regions` are given, only the valid codes among them are searched.
+    """
 
-    def __init__(self, spark: SparkSession, text: str, analyzer: Analyzer):
+    def __init__(
+        self,
+        spark: SparkSession,
+        text: str,
+        analyzer: Analyzer,
+        regions: Iterable[str | int] | None = None,
+    ):
+        codes = F.lit([str(code) for code in regions or ()]).cast("array<string>")
         parsed = listed(spark, "text", [text]).select(query("text", analyzer).alias("query"))
-        as_json = parsed.select(F.to_json("query")).first()[0]
+        valid = F.array_compact(F.transform(codes, lambda code: region_code(code)))
+        as_json, valid_codes = parsed.select(F.to_json("query"), valid).first()
+        self._regions = None if regions is None else sorted(set(valid_codes))
         self._clauses = F.from_json(F.lit(as_json), parsed.schema["query"].dataType)
         self._wanted = [clause["lexemes"] for clause in json.loads(as_json)]
         self._holding = F.filter(self._clauses, lambda clause: clause_holds("terms", clause))
 
-    def regions(self, index: DataFrame) -> list[str] | None:
-        """The only regions that can hold a hit, by a table of `postings`; None if any can."""
-        if not all(self._wanted):
-            return None
-        possible = F.exists(self._clauses, lambda clause: holds_all("found", clause.lexemes))
-        regions = (
-            index.where(F.col("lexeme").isin(sorted(set().union(*self._wanted))))
-            .groupBy("regioncode")
+    def _in_regions(self, table: DataFrame) -> DataFrame:
+        everywhere = self._regions is None
+        return table if everywhere else table.where(F.col("regioncode").isin(self._regions))
+
+    def candidates(self, rows: DataFrame, index: DataFrame | None) -> DataFrame:
+        """The search rows worth testing: those whose `postings` hold all lexemes of a clause.
+
+        Only the lists of the text's own lexemes are read. A clause of nothing but exclusions
+        holds for nearly every row, so then, as without an index, all rows are candidates.
+        """
+        if index is None or not all(self._wanted):
+            return self._in_regions(rows)
+        complete = F.exists(self._clauses, lambda clause: holds_all("found", clause.lexemes))
+        things = (
+            self._in_regions(index)
+            .where(F.col("lexeme").isin(sorted(set().union(*self._wanted))))
+            .groupBy("regioncode", "objectid")
             .agg(F.collect_set("lexeme").alias("found"))
-            .where(possible)
+            .where(complete)
         )
-        return [row.regioncode for row in regions.select("regioncode").collect()]
+        return KeySet(things.drop("found")).among(self._in_regions(rows))
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """The search rows that match, in no particular order."""
@@ -53,9 +85,10 @@ class TextSearch:
     def ranked(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
         """The hits, or the first `limit` of them, with their `rank` and their `place` from 1."""
         ranks = F.transform(self._holding, lambda clause: rank("terms", clause.lexemes))
-        hits = self.hits(rows).withColumn("rank", F.array_min(ranks))
-        order = [F.asc_nulls_last("rank"), *row_order()]
-        if limit is None:
-            return number_rows(hits, order, "place").orderBy("place")
-        best = hits.orderBy(*order).limit(limit)
-        return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return _placed(self.hits(rows).withColumn("rank", F.array_min(ranks)), "rank", limit)
+
+    def by_density(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
+        """Like `ranked`, but by `distance`: the cover density of all clauses that hold."""
+        density = let(self._holding.lexemes, lambda asking: cover_density_distance("terms", asking))
+        distance = F.coalesce(density, F.lit(math.inf).cast("float"))
+        return _placed(self.hits(rows).withColumn("distance", distance), "distance", limit)

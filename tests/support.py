@@ -1,6 +1,7 @@
 """Reading test tables and comparing results."""
 
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -13,6 +14,8 @@ from adresar.sources.dataset import SCHEMAS
 
 
 def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -67,3 +70,34 @@ def final_plan(frame):
     """Run a query and describe the plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+class Executions:
+    """The queries that a session runs from now on."""
+
+    def __init__(self, spark):
+        self._spark = spark
+        self._store = spark._jsparkSession.sharedState().statusStore()
+        self._first = self._last() + 1
+
+    def _last(self):
+        self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = self._store.executionsList()
+        return known.last().executionId() if known.nonEmpty() else -1
+
+    def _each(self):
+        count = self._last() + 1 - self._first
+        recent = self._store.executionsList().takeRight(count)
+        return [recent.apply(i) for i in range(recent.size())]
+
+    def plans(self):
+        return "".join(one.physicalPlanDescription() for one in self._each())
+
+    def most_rows_joined(self):
+        """The greatest number of rows that any one join put out."""
+        counts = [0]
+        for number in (one.executionId() for one in self._each()):
+            graph = self._store.planGraph(number).makeDotFile(self._store.executionMetrics(number))
+            for label in re.findall(r'label="([^"]*Join[^"]*)"', graph):
+                counts += re.findall(r"number of output rows: (\d+)", label.replace(",", ""))
+        return max(map(int, counts))
