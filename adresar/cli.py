@@ -11,7 +11,6 @@ from adresar.operators.versions import all_dictionaries
 from adresar.plans import loading, merging, resumable
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
-from adresar.search.index import matching_index
 from adresar.search.matching import match_requests
 from adresar.sources import word_lists
 from adresar.sources.dump_files import latest_files, routed_files
@@ -28,9 +27,8 @@ def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
         lines = lines.union(word_lists.common_words(spark))
     else:
         lines = word_lists.default_word_lists(all_dictionaries(warehouse))
-    search = SearchTables(warehouse)
-    search.rebuild(warehouse, word_lists.analyzer_for(lines, options.all_tokens))
-    search.build_postings()
+    analyzer = word_lists.analyzer_for(lines, options.all_tokens)
+    SearchTables(warehouse, indexed=True).rebuild(warehouse, analyzer)
     report = resumable.import_report(warehouse).groupBy("table_name", "status")
     sums = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
     report.agg(F.count("*").alias("files"), *sums).orderBy("table_name", "status").show()
@@ -40,15 +38,13 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Upsert a delivery and bring the search tables up to date."""
     delivery = loading.Delivery.read(warehouse.spark, options.folders, merging.MERGED_TABLES)
     actions = merging.merge(warehouse, delivery)
-    search = SearchTables(warehouse)
-    merging.refresh_search(warehouse, search)
-    search.build_postings()
+    merging.refresh_search(warehouse, SearchTables(warehouse))
     actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
 
 
 def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Print the best addresses for one text, as JSON lines."""
-    hits = SearchTables(warehouse).search(options.text, options.limit)
+    """Print the addresses for one text, best first, as JSON lines."""
+    hits = SearchTables(warehouse).search(options.text, options.limit, options.regions)
     shown = F.struct("place", "rank", "objectid", "fulladdress", "geocoder_text", "fts")
     for (line,) in hits.select(F.to_json(shown)).toLocalIterator():
         print(line)
@@ -56,8 +52,7 @@ def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _match(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the best address for each row of a Parquet table of request_id and request_text."""
-    search = SearchTables(warehouse)
-    index = matching_index(search.partitioned.read(), search.analyzer)
+    index = SearchTables(warehouse).matching_index()
     answers = match_requests(warehouse.spark.read.parquet(options.requests), index)
     answers.write.parquet(options.answers)
 
@@ -83,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
 
     searching = command("search", _search)
     searching.add_argument("text", help='words, "a phrase", -excluded, or')
-    searching.add_argument("--limit", type=int, default=20)
+    searching.add_argument("--limit", type=int, help="the most hits to print; by default all")
+    searching.add_argument("--regions", nargs="+", help="region codes to search; by default all")
 
     matching = command("match", _match)
     matching.add_argument("requests", help="the Parquet table to read")

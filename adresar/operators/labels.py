@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.values import strict_integer
 from adresar.operators import Register
-from adresar.operators.joins import lookup, stack
+from adresar.operators.joins import KeySet, lookup, stack
 from adresar.operators.versions import entity_rows, is_current, kind_rank
 from adresar.schema import HOUSE, KINDS, OBJECT, Kind
 
@@ -89,6 +89,25 @@ def node_labels(register: Register, counts: Column | None = None) -> DataFrame:
     )
 
 
+def with_places_only(
+    register: Register, places: DataFrame, types: DataFrame | None = None
+) -> Register:
+    """A register whose only things are the given places, perhaps with `types` of their own."""
+    tables = {name: register[name].limit(0) for name in schema.ENTITY_TABLES + schema.TYPE_TABLES}
+    types = register[OBJECT.dictionary] if types is None else types
+    return tables | {OBJECT.table: places, OBJECT.dictionary: types}
+
+
+def relabelled_places(
+    register: Register, before: DataFrame, after: DataFrame, suspects: DataFrame
+) -> DataFrame:
+    """The `objectid` of each suspect whose label or name differs between two tables of places."""
+    keys = KeySet(suspects.select("objectid"))
+    sides = (node_labels(with_places_only(register, keys.among(rows))) for rows in (before, after))
+    readings = stack(sides).groupBy("objectid", "label", "name").count()
+    return readings.where("count = 1").select("objectid")
+
+
 def node_names(register: Register, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """(objectid, name) as in `node_labels`, from the given kinds and without any dictionary."""
     current = entity_rows(register, kinds).where(is_current())

@@ -1,32 +1,102 @@
 """Addresses by municipal division.
 
 The register places each thing in two trees. Below the region, the administrative one has
-districts; the municipal one has municipal districts and the municipalities within them.
+districts; the municipal one has municipal districts and the municipalities within them. Besides
+the usual tables, the register must hold the municipal hierarchy, units and types.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adresar import schema
+from adresar.functions.values import strict_integer
 from adresar.operators import Register
-from adresar.operators.labels import node_labels
-from adresar.operators.paths import with_full_address
-from adresar.operators.placements import ADDRESS_LEVELS, address_levels, with_levels
-from adresar.operators.versions import newest
-from adresar.schema import MUNICIPAL_HIERARCHY, MUNICIPAL_LEVELS
+from adresar.operators.joins import lookup
+from adresar.operators.labels import node_labels, with_places_only
+from adresar.operators.paths import resolve_paths, with_full_address
+from adresar.operators.placements import address_levels, placements, with_levels
+from adresar.operators.versions import is_current, newest
+from adresar.schema import (
+    HIERARCHY,
+    HOUSE,
+    MUNICIPAL_HIERARCHY,
+    MUNICIPAL_LEVELS,
+    MUNICIPAL_TYPES,
+    MUNICIPAL_UNITS,
+    OBJECT,
+    PLACE_LEVELS,
+)
 from adresar.sources.scratch import materialize
 
+_LEVEL_NUMBERS = {name: level for level, name in (PLACE_LEVELS | MUNICIPAL_LEVELS).items()}
 
-def municipal_levels(register: Register, municipal_hierarchy: DataFrame) -> DataFrame:
-    """Each thing's `address_levels`, beside its municipal levels and `municipal_address`.
 
-    A thing that only one of the trees places is null in the other's columns.
+def municipal_placements(hierarchy: DataFrame) -> DataFrame:
+    """(objectid, path) from each thing's newest active row of the municipal hierarchy."""
+    compared = hierarchy.select("id_", "objectid", "updatedate", "startdate", "enddate", "path")
+    return newest(compared.where(hierarchy["isactive"]), "objectid").select("objectid", "path")
+
+
+def municipal_levels(register: Register) -> DataFrame:
+    """The rows of `address_levels`, beside their municipal levels and `municipal_address`.
+
+    A level holds the name of the last current unit of that level in the municipal path. A thing
+    without such a path is null in all three columns.
     """
-    active = municipal_hierarchy.select(*schema.columns(MUNICIPAL_HIERARCHY)).where("isactive")
-    placed = materialize(newest(active, "objectid").select("objectid", "path"))
-    levels = with_levels(placed, register, MUNICIPAL_LEVELS)
-    addresses = with_full_address(placed, node_labels(register))
-    municipal = levels.join(addresses, "objectid").selectExpr(
-        "objectid", *MUNICIPAL_LEVELS.values(), "fulladdress AS municipal_address"
+    units = with_places_only(register, register[MUNICIPAL_UNITS], register[MUNICIPAL_TYPES])
+    of_units = node_labels(units).selectExpr("objectid", "label AS unit_label")
+    labels = node_labels(register).join(of_units, "objectid", "full")
+    labels = labels.withColumn("label", F.coalesce("label", "unit_label"))
+
+    placed = materialize(municipal_placements(register[MUNICIPAL_HIERARCHY]))
+    municipal = (
+        with_levels(placed, units, MUNICIPAL_LEVELS)
+        .join(with_full_address(placed, labels), "objectid")
+        .selectExpr("objectid", *MUNICIPAL_LEVELS.values(), "fulladdress AS municipal_address")
+    )
+    return address_levels(register).join(municipal, "objectid", "left")
+
+
+def _with_unit(placed: DataFrame, places: DataFrame, level: str) -> DataFrame:
+    """Swap `path` for its last current place of a level, as a struct named after that level."""
+    fitting = newest(places.where(is_current()), "objectid").where(
+        strict_integer("level") == _LEVEL_NUMBERS[level]
+    )
+    nodes = fitting.select("objectid", F.array(F.struct("objectid", "name")).alias(level))
+    resolved = resolve_paths(materialize(placed), materialize(nodes))
+    return resolved.withColumn(level, F.try_element_at(level, F.lit(-1))).drop("path")
+
+
+def _with_share(overlaps: DataFrame, unit: str, name: str) -> DataFrame:
+    """Add each row's share of the houses of its region and `unit`. Nulls equal each other."""
+    keyed = overlaps.withColumn("unit", F.struct("regioncode", unit))
+    totals = keyed.groupBy("unit").agg(F.sum("house_count").alias(name))
+    share = F.col("house_count") / F.col(name)
+    return lookup(keyed, totals, "unit").withColumn(name, share).drop("unit")
+
+
+def division_crosswalk(register: Register) -> DataFrame:
+    """How many current houses each administrative and each municipal district have in common.
+
+    `district_share` and `municipal_share` are the weights that carry a figure from one of them to
+    the other. Houses outside any district of a kind are counted under null.
+    """
+    houses = register[HOUSE.table].where(is_current()).select("objectid").distinct()
+
+    def of_houses(placed: DataFrame) -> DataFrame:
+        return placed.join(houses, "objectid", "left_semi")
+
+    placed = of_houses(placements(register[HIERARCHY])).select("objectid", "regioncode", "path")
+    municipally = of_houses(municipal_placements(register[MUNICIPAL_HIERARCHY]))
+    both = _with_unit(placed, register[OBJECT.table], "district").join(
+        _with_unit(municipally, register[MUNICIPAL_UNITS], "municipal_district"), "objectid", "left"
+    )
+    units = both.selectExpr(
+        "regioncode",
+        "district.objectid AS district_id",
+        "district.name AS district",
+        "municipal_district.objectid AS municipal_district_id",
+        "municipal_district.name AS municipal_district",
     )
-    both = address_levels(register).join(municipal, "objectid", "full")
-    return both.select("objectid", "regioncode", *ADDRESS_LEVELS, *municipal.columns[1:])
+    overlaps = materialize(units.groupBy(*units.columns).agg(F.count("*").alias("house_count")))
+    overlaps = _with_share(overlaps, "district_id", "district_share")
+    return _with_share(overlaps, "municipal_district_id", "municipal_share")

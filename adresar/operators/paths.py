@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adresar.functions.terms import Analyzer
 from adresar.functions.values import digest, parent_path
 from adresar.operators import Register
-from adresar.operators.joins import lookup
+from adresar.operators.joins import KeySet, lookup
 from adresar.operators.labels import GEOCODED_KINDS, node_labels, node_names
 from adresar.schema import HIERARCHY
 from adresar.sources.scratch import materialize
@@ -70,6 +70,21 @@ def resolve_paths(rows: DataFrame, nodes: DataFrame, **separators: str) -> DataF
     return resolved.select(*rows.columns, *map(_continued, values, values.values()))
 
 
+def path_elements(rows: DataFrame) -> KeySet:
+    """Each `objectid` that stands in one of the rows' paths."""
+    return KeySet(rows.select(F.explode("path").alias("objectid")))
+
+
+def things_below(hierarchy: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """The `objectid` of every hierarchy row whose path holds one of the given objectids."""
+    wanted = KeySet(ancestors.select(F.col("objectid").alias("ancestor")))
+    if wanted.listed is not None:
+        ids = F.lit([row.ancestor for row in wanted.listed]).cast("array<bigint>")
+        return hierarchy.where((F.size(ids) > 0) & F.arrays_overlap("path", ids)).select("objectid")
+    steps = hierarchy.select("objectid", F.explode("path").alias("ancestor"))
+    return wanted.among(steps).select("objectid")
+
+
 def path_steps(register: Register) -> DataFrame:
     """One row per hierarchy row and path element, with that ancestor's label and names."""
     nodes = node_labels(register).selectExpr("objectid AS element_id", "label", "name", "geo_name")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from adresar.functions.terms import Analyzer, term_vector
 from adresar.functions.values import region_code
 from adresar.operators import Register
+from adresar.operators.joins import stack
 from adresar.operators.labels import node_labels
-from adresar.operators.paths import LABEL_SEPARATOR, NAME_SEPARATOR, resolve_paths
-from adresar.schema import HIERARCHY
+from adresar.operators.paths import LABEL_SEPARATOR, NAME_SEPARATOR, path_elements, resolve_paths
+from adresar.schema import ENTITY_TABLES, HIERARCHY, TYPE_TABLES
 from adresar.sources.scratch import materialize
 
 SEARCH_COLUMNS = "id_ objectid regioncode fulladdress geocoder_text fts record_json".split()
@@ -32,6 +33,29 @@ def address_parts(
     return materialize(parts.select("objectid", "label", "geo_name", *added))
 
 
+def parts_for(rows: DataFrame, register: Register, analyzer: Analyzer) -> DataFrame:
+    """The `address_parts` of just those things that stand in the rows' paths."""
+    needed = path_elements(rows)
+    entities = {name: needed.among(register[name]) for name in ENTITY_TABLES}
+    return address_parts(entities | {name: register[name] for name in TYPE_TABLES}, analyzer)
+
+
+def spell_out(rows: DataFrame, register: Register, analyzer: Analyzer) -> DataFrame:
+    """Add `fulladdress`, `geocoder_text` and `fts` for any `path`; they are null for a null one.
+
+    The paths need not be in the hierarchy, and only the things that they name are labelled.
+    """
+    rows = materialize(rows)
+    parts = parts_for(rows, register, analyzer)
+    spelt = resolve_paths(rows, parts, label=LABEL_SEPARATOR, geo_name=NAME_SEPARATOR).select(
+        *rows.columns,
+        F.col("label").alias("fulladdress"),
+        F.col("geo_name").alias("geocoder_text"),
+        term_vector("terms").alias("fts"),
+    )
+    return stack([spelt, rows.where("path IS NULL")])
+
+
 def derive(hierarchy: DataFrame, parts: DataFrame) -> DataFrame:
     """One search row per hierarchy row with a path, made from `address_parts`.
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from adresar import schema
 from adresar.functions.values import digest
-from adresar.operators.joins import key_set, stack
+from adresar.operators.joins import KeySet, stack
+from adresar.operators.labels import relabelled_places
+from adresar.operators.paths import things_below
 from adresar.operators.upserts import merge_changes
+from adresar.operators.versions import is_current
 from adresar.plans.loading import Delivery, quarantine
-from adresar.plans.search_tables import SearchTables, things_below
+from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
-from adresar.schema import HIERARCHY
+from adresar.schema import HIERARCHY, OBJECT
 from adresar.session import side_by_side
 from adresar.sources.scratch import materialize
 
@@ -34,14 +37,19 @@ class _TableMerge:
             merge_changes(stored.where(has_id), delivered.where(has_id), schema.columns(name))
         )
         # Stored rows without an id leave the table too: no later delivery could ever update them.
-        self.replaced_ids = key_set(stack([self.changes, stored.where(~has_id)]), "id_")
-        leaving = self.table.rows_with(self.replaced_ids)
-        things = stack([self.changes.select("objectid"), leaving.select("objectid")])
-        self.stale_things = things.withColumn("relabelled", F.lit(name != HIERARCHY))
+        self.replaced_ids = KeySet(stack([self.changes, stored.where(~has_id)]).select("id_"))
+        touched = stack([self.changes, self.replaced_ids.among(stored)])
+        if name != HIERARCHY:
+            touched = touched.where(is_current())
+        if name == OBJECT.table:
+            # Much can stand below a place, so a new version that reads the same is worth noticing.
+            merged = stack([stored.join(self.replaced_ids.rows, "id_", "left_anti"), self.changes])
+            touched = relabelled_places(warehouse, stored, merged, touched)
+        self.stale_things = touched.select("objectid", F.lit(name != HIERARCHY).alias("relabelled"))
 
     def apply(self) -> None:
-        if not self.replaced_ids.isEmpty():
-            self.table.replace_keys(self.replaced_ids, self.changes)
+        if not self.replaced_ids.is_empty():
+            self.table.replace_keys(self.replaced_ids.rows, self.changes)
 
 
 def _quarantine_rows_without_id(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -81,7 +89,7 @@ def refresh_search(warehouse: Warehouse, search: SearchTables) -> None:
     log = warehouse.table("stale_things")
     stale = log.read()
     below = things_below(warehouse[HIERARCHY], stale.where("relabelled"))
-    search.refresh(warehouse, stack([stale.where("NOT relabelled"), below]))
+    search.refresh(warehouse, materialize(stack([stale.where("NOT relabelled"), below])))
     log.overwrite(stale.limit(0))
 
 

@@ -2,7 +2,8 @@
 
 Files are loaded in numbered batches. A batch's file list is stored first, in `import_plan`; each
 table takes the batch in one step and only once; and the files enter `import_log` last. A restart
-finishes the planned batch and goes on with the files that the log lacks.
+finishes the planned batch and goes on with the files that the log lacks. A file that is logged as
+broken is tried again once its size or modification time has changed.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from adresar.operators.validation import MALFORMED_FILE
 from adresar.plans.loading import Delivery, load
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY
+from adresar.sources.dump_files import FILE_STATE
 from adresar.sources.dump_records import FILE_KEY
 from adresar.sources.scratch import scratch_scope
 from adresar.sources.table import Batch
@@ -26,7 +28,8 @@ def _import_next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> boo
     plan, log = warehouse.table("import_plan"), warehouse.table("import_log")
     batch = Batch(_WRITER, log.last_batch(_WRITER) + 1)
     if plan.last_batch(_WRITER) < batch.number:
-        waiting = files.join(log.read(), FILE_KEY, "left_anti")
+        unloaded = files.join(log.read().where("status = 'loaded'"), FILE_KEY, "left_anti")
+        waiting = unloaded.join(log.read(), [*FILE_KEY, *FILE_STATE], "left_anti")
         if waiting.isEmpty():
             return False
         hierarchy_last = waiting.orderBy(F.col("table_name") == HIERARCHY, *FILE_KEY)

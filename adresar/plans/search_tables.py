@@ -1,47 +1,43 @@
 """The stored search tables of a warehouse: building, refreshing and searching them."""
 
+from collections.abc import Iterable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adresar import schema
 from adresar.functions.terms import Analyzer
 from adresar.operators import Register
-from adresar.operators.joins import key_set
-from adresar.operators.search_rows import accepted, address_parts, derive, refused
+from adresar.operators.joins import KeySet
+from adresar.operators.search_rows import accepted, address_parts, derive, parts_for, refused
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY
+from adresar.search.index import SETTINGS_FILE, SavedIndex, matching_index
 from adresar.search.single import TextSearch, postings
 from adresar.session import side_by_side
 from adresar.sources.scratch import materialize
 from adresar.sources.table import Table
 
-
-def things_below(hierarchy: DataFrame, ancestors: DataFrame) -> DataFrame:
-    """The `objectid` of every hierarchy row whose path holds one of the given objectids."""
-    steps = hierarchy.select("objectid", F.explode("path").alias("ancestor"))
-    wanted = key_set(ancestors, F.col("objectid").alias("ancestor"))
-    return steps.join(wanted, "ancestor", "left_semi").select("objectid")
-
-
-def path_elements(hierarchy: DataFrame) -> DataFrame:
-    """Each `objectid` that stands in one of the rows' paths, measured for a semi-join."""
-    return key_set(hierarchy, F.explode("path").alias("objectid"))
+Regions = Iterable[str | int] | None
 
 
 class SearchTables:
     """The search table by region, its quarantine and, if `flat`, an unpartitioned copy.
 
-    The analyzer is stored with the rows, so a search cannot use other rules than the index.
+    The inverted index `postings` follows every change if `indexed`, or once it has been built.
+    The analyzer is stored with the rows, so a search cannot use other rules than the index. Each
+    change also leaves a `stamp` on the tables; while those of the rows and the postings differ,
+    because a job stopped between the two, searches read the rows alone.
     """
 
-    def __init__(self, warehouse: Warehouse, flat: bool = True):
+    def __init__(self, warehouse: Warehouse, flat: bool = True, indexed: bool = False):
         self.spark = warehouse.spark
         self.partitioned = warehouse.table("search")
         self.flat = warehouse.table("search_flat") if flat else None
         self.quarantine = warehouse.table("search_quarantine")
         self.postings = warehouse.table("postings")
+        self._indexed = indexed
+        self._match_indexes = warehouse.location / "match_index"
 
     @property
     def analyzer(self) -> Analyzer:
@@ -54,55 +50,65 @@ class SearchTables:
         """Compute derived rows once, and pair each of the tables with those that belong in it."""
         derived = materialize(derived)
         shares = [(table, accepted(derived)) for table in (self.partitioned, self.flat) if table]
+        if self._indexed or self.postings.version():
+            shares.append((self.postings, postings(accepted(derived))))
         return [*shares, (self.quarantine, refused(derived))]
 
     def rebuild(self, register: Register, analyzer: Analyzer) -> None:
         """Replace all rows by those of a register."""
         shares = self.shares(derive(register[HIERARCHY], address_parts(register, analyzer)))
-        rules = analyzer.settings()
-        writes = (partial(table.overwrite, rows, analyzer=rules) for table, rows in shares)
+        notes = {"analyzer": analyzer.settings(), "stamp": uuid4().hex}
+        writes = (partial(table.overwrite, rows, **notes) for table, rows in shares)
         side_by_side(self.spark, *writes)
 
     def refresh(self, register: Register, things: DataFrame) -> None:
-        """Derive the rows of the given objectids anew, rewriting only the regions that hold any.
+        """Derive the rows and postings of the given objectids anew, and write only those.
 
         The outcome depends on the register alone, so a refresh may be repeated at any time.
         """
-        things = key_set(things, "objectid")
-        if things.isEmpty():
+        stale = KeySet(things.select("objectid"))
+        if stale.is_empty():
             return
-        hierarchy = materialize(register[HIERARCHY].join(things, "objectid", "left_semi"))
-        needed = path_elements(hierarchy)
-        narrowed = {name: register[name] for name in schema.TYPE_TABLES} | {
-            name: register[name].join(needed, "objectid", "left_semi")
-            for name in schema.ENTITY_TABLES
-        }
-        shares = self.shares(derive(hierarchy, address_parts(narrowed, self.analyzer)))
-        writes = (partial(table.replace_keys, things, rows) for table, rows in shares)
+        hierarchy = materialize(stale.among(register[HIERARCHY]))
+        shares = self.shares(derive(hierarchy, parts_for(hierarchy, register, self.analyzer)))
+        stamp = uuid4().hex
+        writes = (partial(t.replace_keys, stale.rows, rows, stamp=stamp) for t, rows in shares)
         side_by_side(self.spark, *writes)
 
     def build_postings(self) -> None:
-        """Store the inverted index, sorted so that looking up a lexeme skips most of its files."""
-        notes = {"analyzer": self.analyzer.settings(), "search_version": self.partitioned.version()}
-        # The further keys cut a common lexeme's list into several files.
-        order = ("lexeme", "regioncode", "objectid", "id_")
-        self.postings.overwrite(postings(self.partitioned.read()).orderBy(*order), **notes)
-
-    def _prepare(self, text: str) -> tuple[TextSearch, DataFrame]:
-        """The parsed text and the rows to test; up-to-date postings rule out whole regions."""
-        search, rows = TextSearch(self.spark, text, self.analyzer), self.partitioned.read()
-        if self.postings.notes().get("search_version") == self.partitioned.version():
-            regions = search.regions(self.postings.read())
-            if regions is not None:
-                rows = rows.where(F.col("regioncode").isin(regions))
-        return search, rows
-
-    def find(self, text: str) -> DataFrame:
-        """Every search row that matches a text, which may use `or`, -word and "a phrase"."""
-        search, rows = self._prepare(text)
+        """Index the stored rows. From then on the postings are kept in step with them."""
+        self.postings.overwrite(postings(self.partitioned.read()), **self.partitioned.notes())
+
+    def matching_index(self) -> SavedIndex:
+        """The index for tables of requests. It is saved once for each state of the search table."""
+        state = f"{self.partitioned.version():012}"
+        if saved := self._match_indexes.last_match(f"{state}-*/{SETTINGS_FILE}"):
+            return SavedIndex(saved / "..")
+        index = matching_index(self.partitioned.read(), self.analyzer)
+        return index.save(self._match_indexes / f"{state}-{uuid4().hex}")
+
+    def _prepare(self, text: str, regions: Regions) -> tuple[TextSearch, DataFrame]:
+        search = TextSearch(self.spark, text, self.analyzer, regions)
+        in_step = self.postings.notes() == self.partitioned.notes()
+        index = self.postings.read() if in_step else None
+        return search, search.candidates(self.partitioned.read(), index)
+
+    def find(self, text: str, regions: Regions = None) -> DataFrame:
+        """Every search row that matches a text, which may use `or`, -word and "a phrase".
+
+        If `regions` are given, only the valid codes among them are searched.
+        """
+        search, rows = self._prepare(text, regions)
         return search.hits(rows)
 
-    def search(self, text: str, limit: int | None = None) -> DataFrame:
+    def search(self, text: str, limit: int | None = None, regions: Regions = None) -> DataFrame:
         """The rows that `find` gives, or the first `limit`, best first with `rank` and `place`."""
-        search, rows = self._prepare(text)
+        search, rows = self._prepare(text, regions)
         return search.ranked(rows, limit)
+
+    def search_by_density(
+        self, text: str, limit: int | None = None, regions: Regions = None
+    ) -> DataFrame:
+        """Like `search`, but with the cover-density `distance` of database ranking indexes."""
+        search, rows = self._prepare(text, regions)
+        return search.by_density(rows, limit)

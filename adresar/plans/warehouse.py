@@ -22,6 +22,7 @@ _SEARCH_ROW = f"""
     isactive boolean, terms array<string>
 """
 _FILE = "file_path string, table_name string"
+_FILE_STATE = "size_bytes bigint, modified_ns bigint"
 
 # Register rows remember the file that they came from.
 _SCHEMAS = {table: f"{schema.ddl(table)}, file_path string" for table in schema.IMPORTED_TABLES} | {
@@ -31,10 +32,15 @@ _SCHEMAS = {table: f"{schema.ddl(table)}, file_path string" for table in schema.
     "search_quarantine": f"{_SEARCH_ROW}, reasons string",
     "hierarchy_quarantine": f"{schema.ddl(HIERARCHY)}, file_path string, reasons string",
     "dump_quarantine": f"{_FILE}, record_id string, reasons string, fields map<string, string>",
-    "import_plan": f"{_FILE}, location string, record_tag string, size_bytes bigint",
-    "import_log": f"{_FILE}, status string",
+    "import_plan": f"{_FILE}, {_FILE_STATE}, location string, record_tag string",
+    "import_log": f"{_FILE}, {_FILE_STATE}, status string",
     "stale_things": "objectid bigint, relabelled boolean",
 }
+_KEYS = dict.fromkeys([*schema.ENTITY_TABLES, HIERARCHY], "id_") | dict.fromkeys(
+    ["search", "search_flat", "search_quarantine", "postings"], "objectid"
+)
+# The further columns cut a common lexeme's list into several files.
+_ORDERS = {"postings": ("lexeme", "regioncode", "objectid")}
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -59,7 +65,8 @@ class Warehouse(Mapping[str, DataFrame]):
         """A stored table, for reading or writing."""
         if name not in self._tables:
             partition_by = "regioncode" if name in self._by_region else None
-            self._tables[name] = Table(self.location / name, _SCHEMAS[name], partition_by)
+            layout = partition_by, _KEYS.get(name), _ORDERS.get(name, ())
+            self._tables[name] = Table(self.location / name, _SCHEMAS[name], *layout)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:

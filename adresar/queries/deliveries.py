@@ -21,14 +21,15 @@ from adresar.sources.dump_records import (
 )
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(dump_files.routed_files(spark, Dataset(spark, folder).delivery_folders()))
+def _records(spark: SparkSession, folder: str, limit: int = -1) -> DataFrame:
+    files = dump_files.routed_files(spark, Dataset(spark, folder).delivery_folders())
+    return read_records(files, limit=limit)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every file found under the delivery folders, with the table that its name routes it to."""
     data = Dataset(spark, folder)
-    found = dump_files.route_files(dump_files.list_files(spark, data.delivery_folders()))
+    found = dump_files.route_files(dump_files.list_files(spark, data.delivery_folders(tables=None)))
     deliveries = data["dump_files"].select("file_path", "root_dir")
     listed = found.drop("root_dir").join(deliveries, "file_path")
     return listed.select(*FILE_KEY, "root_dir", "record_tag", "size_bytes")
@@ -63,7 +64,7 @@ def xml_children(spark: SparkSession, folder: str, exclude_tags: Sequence[str] =
 
 def dump_preview(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """The first records of each file, or all of them for a limit of -1."""
-    return first_records(_records(spark, folder), limit).select(
+    return first_records(_records(spark, folder, limit), limit).select(
         *FILE_KEY,
         F.col("record_no").cast("int"),
         F.col("fields")["id_"].alias("record_id"),
@@ -87,4 +88,5 @@ def dump_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
 def dump_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The things that merging the deliveries would add, retire or rename."""
     data = Dataset(spark, folder)
-    return changed_things(data, Delivery.read(spark, data.delivery_folders(), ENTITY_TABLES))
+    delivery = Delivery.read(spark, data.delivery_folders(ENTITY_TABLES), ENTITY_TABLES)
+    return changed_things(data, delivery)

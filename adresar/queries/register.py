@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresar.functions.values import comma_list
-from adresar.operators import history, labels, paths, placements, versions
+from adresar.operators import history, labels, municipal, paths, placements, versions
 from adresar.operators.audits import things_sharing
-from adresar.operators.search_rows import search_rows
+from adresar.operators.joins import KeySet
+from adresar.operators.search_rows import search_rows, spell_out
 from adresar.schema import HIERARCHY
 from adresar.sources.dataset import Dataset
 from adresar.sources.exports import read_csv_by_region, write_csv_by_region
@@ -77,6 +78,26 @@ def address_levels(spark: SparkSession, folder: str) -> DataFrame:
     return placements.address_levels(Dataset(spark, folder))
 
 
+def lookup_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The address, geocoder text and terms of each thing that a caller confirmed, on demand."""
+    data = Dataset(spark, folder)
+    asked = KeySet(data["address_requests"].selectExpr("chosen_objectid AS objectid").dropna())
+    placed = placements.placements(asked.among(data[HIERARCHY])).select("objectid", "path")
+    spelt = spell_out(placed.join(asked.distinct, "objectid", "right"), data, data.analyzer)
+    path_ids = comma_list("path").alias("path_ids")
+    return spelt.select("objectid", path_ids, "fulladdress", "geocoder_text", "fts")
+
+
+def municipal_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current address by administrative level, beside its municipal district and town."""
+    return municipal.municipal_levels(Dataset(spark, folder))
+
+
+def division_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """How administrative and municipal districts overlap, weighted by their houses."""
+    return municipal.division_crosswalk(Dataset(spark, folder))
+
+
 def geocoder_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each different geocoder text once, as CSV by region, and read the files back."""
     rows = search_rows(Dataset(spark, folder))

@@ -1,6 +1,6 @@
 """Building the search tables, and searching them for one text or for all requests."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,6 +14,7 @@ from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
 from adresar.search import counting, matching, spelling
+from adresar.search.density import hits_by_distance
 from adresar.search.former_names import FormerNameSearch
 from adresar.search.index import counting_index, matching_index, shortlist_index
 from adresar.search.partial import partial_matches
@@ -24,12 +25,15 @@ from adresar.sources.scratch import ScratchFolder, materialize
 
 UNRANKED_EXAMPLE = "велмарская тормезина 7"
 RANKED_EXAMPLE = "зурмель тормезина 7а"
+REGIONAL_EXAMPLE, EXAMPLE_REGIONS = 'тормезина 1 or "ярвила тормезина" -7', ("07", "42", "63")
 
 _HIT = ("id_", "objectid", "fulladdress")
 
 
-def _stored(spark: SparkSession, folder: str, flat: bool = False) -> SearchTables:
-    data, search = Dataset(spark, folder), SearchTables(Warehouse.temporary(spark), flat)
+def _stored(
+    spark: SparkSession, folder: str, flat: bool = False, indexed: bool = False
+) -> SearchTables:
+    data, search = Dataset(spark, folder), SearchTables(Warehouse.temporary(spark), flat, indexed)
     search.rebuild(data, data.analyzer)
     return search
 
@@ -61,25 +65,38 @@ def quarantined_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the inverted index of the search table, with its analyzer, and read it back."""
-    search = _stored(spark, folder)
-    search.build_postings()
+    search = _stored(spark, folder, indexed=True)
     written = {"positions": comma_list("positions"), "occurrences": F.size("positions")}
     return search.postings.read().withColumns(written)
 
 
 def search_unranked(spark: SparkSession, folder: str, text: str = UNRANKED_EXAMPLE) -> DataFrame:
     """Every address in the stored search table that matches one free-form text."""
-    return _stored(spark, folder).find(text).select(*_HIT, "fts", "geocoder_text")
+    return _stored(spark, folder, indexed=True).find(text).select(*_HIT, "fts", "geocoder_text")
 
 
 def search_ranked(
     spark: SparkSession, folder: str, text: str = RANKED_EXAMPLE, limit: int | None = None
 ) -> DataFrame:
     """The addresses in the stored search table that match one free-form text, best first."""
-    hits = _stored(spark, folder).search(text, limit)
+    hits = _stored(spark, folder, indexed=True).search(text, limit)
     return hits.select("place", *_HIT, "fts", "geocoder_text", "rank")
 
 
+def search_in_regions(
+    spark: SparkSession,
+    folder: str,
+    text: str = REGIONAL_EXAMPLE,
+    regions: Sequence[str] | None = EXAMPLE_REGIONS,
+    limit: int | None = None,
+) -> DataFrame:
+    """The addresses of some regions that match one free-form text, best first over all of them."""
+    hits = _stored(spark, folder, indexed=True).search(text, limit, regions)
+    return hits.select(
+        "place", "id_", "objectid", "regioncode", "fulladdress", "fts", "geocoder_text", "rank"
+    )
+
+
 def match_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Store every request's best register record, unmatched requests included."""
     data, answers = Dataset(spark, folder), matching.answers_table(ScratchFolder(spark))
@@ -109,11 +126,14 @@ def top_candidates(spark: SparkSession, folder: str, length: int = 5) -> DataFra
     return matching.shortlists(*prepared, length).select("request_id", "place", *_HIT, "rank")
 
 
-def search_by_density(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
-    """Each request's nearest things by the cover-density distance of database ranking indexes."""
-    prepared = _prepared(Dataset(spark, folder), partial(shortlist_index, length=length))
-    listed = matching.shortlists_by_density(*prepared, length)
-    return listed.select("request_id", "place", *_HIT, "geocoder_text", "distance")
+def search_by_density(spark: SparkSession, folder: str) -> DataFrame:
+    """All hits of each request by the cover-density distance of database ranking indexes.
+
+    There is one row per distance, with its number of hits and the first of them. To list every
+    hit of one text, use `SearchTables.search_by_density`.
+    """
+    found = hits_by_distance(*_prepared(Dataset(spark, folder), matching_index))
+    return found.select("request_id", "distance", "hit_count", "place", *_HIT, "geocoder_text")
 
 
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:

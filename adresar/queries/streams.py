@@ -5,12 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adresar.functions.values import comma_list
 from adresar.operators.joins import stack
 from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
+from adresar.plans import merging
+from adresar.plans.loading import Delivery
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
-from adresar.schema import HIERARCHY, HOUSE, OBJECT
+from adresar.schema import HIERARCHY, HOUSE, OBJECT, REGISTER_TABLES
 from adresar.search.index import AddressIndex, counting_index, matching_index
+from adresar.session import side_by_side
 from adresar.sources.dataset import Dataset
 from adresar.sources.scratch import ScratchFolder
 from adresar.streaming.dumps import DumpImporter
@@ -21,9 +25,7 @@ from adresar.streaming.search_rows import SearchAppender, SearchRepairer
 
 
 def _stored_index(data: Dataset, build: Callable) -> AddressIndex:
-    location = ScratchFolder(data.spark)
-    build(search_rows(data, data.analyzer), data.analyzer).save(location)
-    return AddressIndex.load(location)
+    return build(search_rows(data, data.analyzer), data.analyzer).save(ScratchFolder(data.spark))
 
 
 def stream_search_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,24 @@ def stream_search_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return search.partitioned.read().select(*SEARCH_COLUMNS)
 
 
+def maintain_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The inverted index as kept in step through a stream of hierarchy rows and then a delivery."""
+    data, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
+    search = SearchTables(warehouse, flat=False, indexed=True)
+    search.rebuild(warehouse, data.analyzer)
+    tables = merging.MERGED_TABLES
+    delivery, *_ = side_by_side(
+        spark,
+        lambda: Delivery.read(spark, data.delivery_folders(tables), tables),
+        lambda: warehouse.take_over(data, REGISTER_TABLES),
+        lambda: replay(data[HIERARCHY], "updatedate", SearchAppender(search, data, data.analyzer)),
+    )
+    merging.merge(warehouse, delivery)
+    merging.refresh_search(warehouse, search)
+    written = {"positions": comma_list("positions"), "occurrences": F.size("positions")}
+    return search.postings.read().withColumns(written)
+
+
 def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     """The typed tables as filled from XML files that land over time."""
     warehouse = Warehouse.temporary(spark)

@@ -59,6 +59,8 @@ VERSION_FIELDS = (_ID, *_LINKS, *_VALIDITY)
 
 HIERARCHY = "adm_hierarchy"
 MUNICIPAL_HIERARCHY = "mun_hierarchy"
+# The municipal units and their types have the columns of address objects and theirs.
+MUNICIPAL_UNITS, MUNICIPAL_TYPES = "municipal_objects", "municipal_types"
 
 # Column order matters: it breaks ties between otherwise equal copies of a version.
 TABLES: dict[str, tuple[Field, ...]] = {

@@ -1,18 +1,25 @@
 """A folder of Parquet files that holds a register with its deliveries, requests and stop words."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adresar import schema
 from adresar.functions.terms import Analyzer
 from adresar.session import tune
-from adresar.sources.dump_files import unpack
+from adresar.sources.dump_files import ROUTES, unpack
 from adresar.sources.scratch import ScratchFolder
 from adresar.sources.word_lists import analyzer_for
 
 SCHEMAS = {table: schema.ddl(table) for table in schema.REGISTER_TABLES} | {
+    schema.MUNICIPAL_UNITS: schema.ddl(schema.OBJECT.table),
+    schema.MUNICIPAL_TYPES: schema.ddl(schema.OBJECT.dictionary),
+    schema.MUNICIPAL_HIERARCHY: (
+        "id_ bigint, objectid bigint, updatedate date, startdate date, enddate date, "
+        "isactive boolean, path array<bigint>"
+    ),
     "dump_files": "file_path string, root_dir string, modified_at timestamp, content string",
     "stop_words": "line string, list_name string, line_no int",
     "address_requests": (
@@ -50,8 +57,13 @@ class Dataset(Mapping[str, DataFrame]):
         few_files = len(requests.inputFiles()) < cores
         return requests.repartition(cores, "request_id") if few_files else requests
 
-    def delivery_folders(self) -> list[str]:
-        """Unpack the archived deliveries into XML files, and name the folder of each."""
-        tree = ScratchFolder(self.spark)
-        unpack(self["dump_files"], tree)
+    def delivery_folders(
+        self, tables: Collection[str] | None = schema.IMPORTED_TABLES
+    ) -> list[str]:
+        """Unpack the archived files of some tables, or for None all files; name each delivery."""
+        archive, tree = self["dump_files"], ScratchFolder(self.spark)
+        if tables is not None:
+            patterns = "|".join(pattern for pattern, table, _ in ROUTES if table in tables)
+            archive = archive.where(F.col("file_path").rlike(patterns))
+        unpack(archive, tree)
         return [f"{tree.uri}/{name}" for name in tree.names()]

@@ -13,6 +13,7 @@ from adresar.sources.scratch import ScratchFolder, materialize
 Routes = Sequence[tuple[str, str, str]]
 
 IGNORED = "ignored"
+FILE_STATE = ["size_bytes", "modified_ns"]
 
 # The register's file naming: a pattern in the path, the table, and the tag of a record element.
 # The digit keeps AS_ADDR_OBJ_TYPES_… and AS_HOUSES_PARAMS_… out of the entity tables.
@@ -33,7 +34,7 @@ MUNICIPAL_ROUTE = ("AS_MUN_HIERARCHY", "mun_hierarchy", "ITEM")
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """All files under some delivery folders: location, root_dir, file_path and size_bytes.
+    """All files under some delivery folders: location, root_dir, file_path and `FILE_STATE`.
 
     `root_dir` is the folder's name, and `file_path` starts with it. Executors do the listing,
     one subfolder at a time.
@@ -45,9 +46,10 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     entries = (
         spark.range(0, 1, numPartitions=1)
         .select(F.explode(F.lit(roots).cast("array<string>")).alias("location"))
-        .withColumns({"root_dir": name, "file_path": name, "size_bytes": F.lit(None).cast("long")})
+        .withColumns({"root_dir": name, "file_path": name})
+        .withColumns(dict.fromkeys(FILE_STATE, F.lit(None).cast("long")))
     )
-    schema = "location string, root_dir string, file_path string, size_bytes bigint"
+    schema = entries.schema.toNullable()
     return (
         entries.mapInArrow(partial(file_tasks.list_entries, recursive=False), schema)
         .repartition(spark.sparkContext.defaultParallelism, "location")

@@ -49,7 +49,8 @@ def list_entries(batches: Batches, recursive: bool) -> Batches:
             for info in found:
                 below = info.path[len(path) :]
                 paths = {name: entry[name] + below for name in ("location", "file_path")}
-                listed.append(entry | paths | {"size_bytes": info.size if info.is_file else None})
+                state = {"size_bytes": info.size, "modified_ns": info.mtime_ns or 0}
+                listed.append(entry | paths | (state if info.is_file else {}))
         yield pa.RecordBatch.from_pylist(listed, batch.schema)
 
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 
 from adresar.functions.terms import Analyzer
 from adresar.operators import Register
+from adresar.operators.joins import stack
+from adresar.operators.labels import relabelled_places
+from adresar.operators.paths import path_elements, things_below
 from adresar.operators.search_rows import address_parts, derive
 from adresar.operators.versions import is_current
-from adresar.plans.search_tables import SearchTables, path_elements, things_below
+from adresar.plans.search_tables import SearchTables
 from adresar.schema import HIERARCHY, OBJECT
+from adresar.sources.scratch import materialize
 from adresar.sources.table import Batch, Table
 from adresar.streaming.batches import MicroBatchJob, Stopped
 
 
 class SearchAppender(MicroBatchJob):
-    """Appends one search row for each arriving hierarchy row, to all of the search tables.
+    """Appends one search row for each arriving hierarchy row to the search tables and postings.
 
     Names are those that the register held when the appender was made.
     """
@@ -34,16 +38,16 @@ class SearchAppender(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Append the search rows of some hierarchy rows."""
-        parts = self._parts.join(path_elements(rows), "objectid", "left_semi")
+        parts = path_elements(rows).among(self._parts)
         for table, share in self._search.shares(derive(rows, parts)):
-            table.append(share, batch, analyzer=self._rules)
+            table.append(share, batch, analyzer=self._rules, stamp=f"{batch.writer}-{batch.number}")
             if self._stop_requested:
                 self._stop_requested = False
                 raise Stopped(f"within batch {batch.number}")
 
 
 class SearchRepairer(MicroBatchJob):
-    """Stores arriving versions of places in `places`, and rewrites the addresses below them."""
+    """Stores arriving versions of places in `places`, and repairs the addresses they change."""
 
     def __init__(self, search: SearchTables, register: Register, places: Table):
         self._search = search
@@ -56,6 +60,10 @@ class SearchRepairer(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Take in some address objects."""
+        before = self._places.read()
+        after = stack([before, rows])
+        changed = relabelled_places(self._register, before, after, rows.where(is_current()))
+        affected = things_below(self._register[HIERARCHY], materialize(changed))
+        self._search.refresh(ChainMap({OBJECT.table: after}, self._register), materialize(affected))
+        # This comes last, so that a repeated batch finds the same changes.
         self._places.append(rows, batch)
-        affected = things_below(self._register[HIERARCHY], rows.where(is_current()))
-        self._search.refresh(self.register(), affected)

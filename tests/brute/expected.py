@@ -57,6 +57,9 @@ EXPECTED = {
     reports.geocoder_texts: register.addresses,
     reports.current_placements: lambda t: register.placements(t).values(),
     reports.address_levels: lambda t: register.address_levels(t).values(),
+    reports.lookup_addresses: register.lookup_addresses,
+    reports.municipal_levels: register.municipal_levels,
+    reports.division_crosswalk: register.division_crosswalk,
     reports.geocoder_export: lambda t: register.things_sharing(t, "geocoder_text"),
     reports.subtree_counts: register.subtree_counts,
     reports.region_summary: register.region_summary,
@@ -88,6 +91,7 @@ EXPECTED = {
     search.build_postings: searched(Searcher.build_postings),
     search.search_unranked: searched(Searcher.search, "велмарская тормезина 7"),
     search.search_ranked: searched(Searcher.search, "зурмель тормезина 7а"),
+    search.search_in_regions: searched(Searcher.search, search.REGIONAL_EXAMPLE, ("7", "42", "63")),
     search.match_addresses: searched(Searcher.match_addresses),
     search.match_all_tokens: searched(Searcher.match_addresses, all_tokens=True),
     search.match_in_region: searched(Searcher.match_in_region),
@@ -109,6 +113,7 @@ EXPECTED = {
     streams.stream_search_table: register.search_rows,
     streams.stream_search_both_tables: register.search_row_copies,
     streams.stream_search_refresh: register.search_rows,
+    streams.maintain_postings: lambda t: Searcher(dump.after_merge(t)).build_postings(),
     streams.stream_dump_import: dump.loaded,
     streams.stream_house_upserts: current_houses,
     streams.stream_match_requests: searched(Searcher.match_addresses),

@@ -190,6 +190,64 @@ def address_levels(tables):
     return found
 
 
+def lookup_addresses(tables):
+    asked = {request["chosen_objectid"] for request in tables["address_requests"]} - {None}
+    spelt = grouped(addresses(tables | {"adm_hierarchy": placements(tables).values()}), "objectid")
+    return [spelt.get(objectid, [{"objectid": objectid}])[0] for objectid in asked]
+
+
+def municipal_paths(tables):
+    active = grouped((row for row in tables["mun_hierarchy"] if row["isactive"]), "objectid")
+    return {objectid: newest(rows)["path"] for objectid, rows in active.items()}
+
+
+def last_of_level(places, number):
+    """A function from a path to the last current place of the level in it, or an empty dict."""
+    current = (newest(rows) for rows in grouped(filter(is_current, places), "objectid").values())
+    fitting = {place["objectid"]: place for place in current if level(place["level"]) == number}
+    return lambda path: next((fitting[id_] for id_ in reversed(path or []) if id_ in fitting), {})
+
+
+def municipal_levels(tables):
+    units, paths = tables["municipal_objects"], municipal_paths(tables)
+    as_places = {"address_objects": units, "object_types": tables["municipal_types"]}
+    nodes = [*node_labels(defaultdict(list, as_places)).values(), *node_labels(tables).values()]
+    labels = {node["objectid"]: node["label"] for node in nodes if node["label"] is not None}
+    district, municipality = last_of_level(units, 3), last_of_level(units, 4)
+    for objectid, row in address_levels(tables).items():
+        if (path := paths.get(objectid)) is not None:
+            row["municipal_district"] = district(path).get("name")
+            row["municipality"] = municipality(path).get("name")
+            row["municipal_address"] = ", ".join(labels[id_] for id_ in path if id_ in labels)
+        yield row
+
+
+def division_crosswalk(tables):
+    houses = {row["objectid"] for row in tables["houses"] if is_current(row)}
+    district = last_of_level(tables["address_objects"], 2)
+    unit, paths = last_of_level(tables["municipal_objects"], 3), municipal_paths(tables)
+    rows = [
+        {
+            "regioncode": placed["regioncode"],
+            "district_id": district(placed["path"]).get("objectid"),
+            "district": district(placed["path"]).get("name"),
+            "municipal_district_id": unit(paths.get(objectid)).get("objectid"),
+            "municipal_district": unit(paths.get(objectid)).get("name"),
+        }
+        for objectid, placed in placements(tables).items()
+        if objectid in houses and placed["path"] is not None
+    ]
+    by_district = grouped(rows, "regioncode", "district_id")
+    by_unit = grouped(rows, "regioncode", "municipal_district_id")
+    overlaps = grouped(rows, "regioncode", "district_id", "municipal_district_id")
+    for (code, district_id, unit_id), group in overlaps.items():
+        yield group[0] | {
+            "house_count": len(group),
+            "district_share": len(group) / len(by_district[code, district_id]),
+            "municipal_share": len(group) / len(by_unit[code, unit_id]),
+        }
+
+
 def all_records(tables):
     for table in TYPE_TABLES + ENTITY_TABLES:
         hidden = {"name": None} if table in ENTITY_TABLES else {}

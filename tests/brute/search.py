@@ -87,8 +87,10 @@ class Searcher:
         ranked = (row | {"rank": min(ranks[key], default=None)} for key, row in rows.items())
         return sorted(ranked, key=hit_order)
 
-    def search(self, written):
-        return [hit | {"place": n} for n, hit in enumerate(self.hits(self.parse(written)), 1)]
+    def search(self, written, regions=None):
+        hits = self.hits(self.parse(written))
+        hits = [hit for hit in hits if regions is None or hit["regioncode"] in regions]
+        return [hit | {"place": n} for n, hit in enumerate(hits, 1)]
 
     @staticmethod
     def answer(hits):
@@ -114,7 +116,11 @@ class Searcher:
                 for hit in self.hits(clauses)
             ]
             hits.sort(key=lambda hit: (hit["distance"], row_order(hit)))
-            yield from (hit | key for hit in first_things(hits, 10))
+            place = 1
+            for distance, group in grouped(hits, "distance").items():
+                named = group[0] if distance < math.inf else {"distance": distance}
+                yield named | key | {"hit_count": len(group), "place": place}
+                place += len(group)
 
     def parse_requests(self):
         levels = register.address_levels(self.tables)

@@ -263,6 +263,23 @@ class UnrulyRegister:
             "chosen_objectid": self.rarely(self.random.randrange(1, 110), None),
         }
 
+    def municipal_tables(self):
+        """A second tree, in which units numbered from 501 stand beside some of the places."""
+
+        def with_units(placed):
+            pairs = [(id_, id_ and id_ + self.pick(500, 501)) for id_ in placed["path"] or []]
+            return placed | {"path": placed["path"] and [id_ for pair in pairs for id_ in pair]}
+
+        def as_unit(place):
+            objectid = place["objectid"] + self.rarely(500, 0)
+            level = self.pick("3", "3", "4", "03", " 4", "4а")
+            return place | {"objectid": objectid, "level": level}
+
+        units = list(map(as_unit, self.rows("address_objects")))
+        placed = list(map(with_units, self.rows("adm_hierarchy", 0.7)))
+        types = [one | {"level": self.pick(3, 4)} for one in self.rows("object_types")]
+        return {"municipal_objects": units, "mun_hierarchy": placed, "municipal_types": types}
+
     def tables(self):
         stop_words = [
             {"line": line, "list_name": self.pick("base", "address"), "line_no": number}
@@ -272,4 +289,5 @@ class UnrulyRegister:
             "dump_files": self.dump_files(),
             "address_requests": [self.request(request_id) for request_id in range(400)],
             "stop_words": stop_words,
+            **self.municipal_tables(),
         }

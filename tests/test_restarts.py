@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adresar.functions.values import comma_list
 from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans import loading, merging, resumable
 from adresar.plans.search_tables import SearchTables
@@ -20,6 +21,8 @@ from adresar.streaming.requests import MissMonitor
 from adresar.streaming.search_rows import SearchAppender
 from tests.brute import dump, expected, register
 from tests.brute.search import Searcher
+from tests.brute.text import commas
+from tests.made_up import row, write_delivery
 from tests.support import assert_same_rows, read_tables
 
 
@@ -49,6 +52,16 @@ def run_through_outage(spark, folder, source, job, failure):
     job.start(stream, checkpoint.uri).awaitTermination()
 
 
+def assert_postings_of(search, rows):
+    held = [
+        one | {"lexeme": lexeme, "positions": commas(at)}
+        for one in rows
+        for lexeme, at in one["vector"].items()
+    ]
+    assert_same_rows(search.postings.read().withColumn("positions", comma_list("positions")), held)
+    assert search.postings.notes() == search.partitioned.notes()
+
+
 @pytest.fixture(scope="module")
 def data(spark, unruly):
     return Dataset(spark, unruly)
@@ -85,9 +98,38 @@ def test_loading_dictionaries_again_leaves_the_same_rows(spark, unruly, files):
     assert warehouse.table("dump_quarantine").read().count() == delivery.rejected().count()
 
 
+@pytest.mark.parametrize("resumably", [False, True])
+def test_a_repaired_file_adds_its_own_rejections_once(spark, tmp_path, resumably):
+    warehouse = Warehouse.temporary(spark)
+
+    def deliver(names, cut_off=False):
+        types = [row("room_types", id_=n, name=name) for n, name in names]
+        folder = write_delivery(tmp_path, {"room_types": types})
+        if cut_off:
+            (file,) = tmp_path.iterdir()
+            file.write_bytes(file.read_bytes()[:-9])
+        for _ in range(2):
+            if resumably:
+                resumable.import_files(warehouse, routed_files(spark, [folder]))
+            else:
+                delivery = loading.Delivery.read(spark, [folder], ["room_types"])
+                loading.load(warehouse, delivery, replace=["room_types"])
+
+    records = [(1, "sound"), (3, None), (3, None), (4, "x" * 251)]
+    deliver(records, cut_off=True)
+    deliver(records)
+    rejected = warehouse.table("dump_quarantine").read().orderBy("record_id")
+    assert [(one.record_id, one.reasons) for one in rejected.collect()] == [
+        (None, "file:malformed"),
+        *[("3", "name:missing")] * 2,
+        ("4", "name:length"),
+    ]
+    assert [one.name for one in warehouse["room_types"].collect()] == ["sound"]
+
+
 def test_a_merge_and_refresh_that_stop_halfway_and_are_then_repeated(spark, unruly, data, files):
     warehouse, delivery = Warehouse.temporary(spark), loading.Delivery(files)
-    search = SearchTables(warehouse)
+    search = SearchTables(warehouse, indexed=True)
     warehouse.take_over(data, REGISTER_TABLES)
     search.rebuild(warehouse, data.analyzer)
 
@@ -101,6 +143,7 @@ def test_a_merge_and_refresh_that_stop_halfway_and_are_then_repeated(spark, unru
     rebuilt = register.search_rows(dump.after_merge(read_tables(unruly)))
     assert_same_rows(search.partitioned.read().select(*SEARCH_COLUMNS), rebuilt)
     assert_same_rows(search.flat.read().select(*SEARCH_COLUMNS), rebuilt)
+    assert_postings_of(search, rebuilt)
 
     def state():
         versions = [warehouse.table(name).version() for name in (*REGISTER_TABLES, "search")]
@@ -113,22 +156,23 @@ def test_a_merge_and_refresh_that_stop_halfway_and_are_then_repeated(spark, unru
 
 
 def test_a_stream_that_stops_between_its_two_search_tables(spark, unruly, data):
-    search = SearchTables(Warehouse.temporary(spark))
+    search = SearchTables(Warehouse.temporary(spark), indexed=True)
     appender = SearchAppender(search, data, data.analyzer)
     run_through_outage(spark, unruly, "adm_hierarchy", appender, outage(search.flat))
 
     rows = register.search_rows(read_tables(unruly))
     assert_same_rows(search.partitioned.read().select(*SEARCH_COLUMNS), rows)
     assert_same_rows(search.flat.read().select(*SEARCH_COLUMNS), rows)
+    assert_postings_of(search, rows)
     refused = search.quarantine.read().select("id_", "objectid", "reasons")
     assert_same_rows(refused, register.refused_rows(read_tables(unruly)))
 
 
-def test_a_stream_of_houses_that_stops_before_its_upsert(spark, unruly):
+@pytest.mark.parametrize("after_the_write", [False, True])
+def test_a_stream_of_houses_that_stops_at_its_upsert(spark, unruly, after_the_write):
     houses = CurrentHouses(ScratchFolder(spark))
-    run_through_outage(spark, unruly, "houses", houses, outage(houses.current))
-    current = houses.current.read().drop("bucket")
-    assert_same_rows(current, expected.current_houses(read_tables(unruly)))
+    run_through_outage(spark, unruly, "houses", houses, outage(houses.current, after_the_write))
+    assert_same_rows(houses.current.read(), expected.current_houses(read_tables(unruly)))
 
 
 def test_a_replayed_batch_of_requests_is_not_counted_twice(spark, unruly, data):

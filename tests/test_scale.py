@@ -2,27 +2,29 @@
 
 import random
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from adresar import schema
-from adresar.operators import graph
-from adresar.operators.joins import lookup, measured
+from adresar import schema, session
+from adresar.operators import graph, similarity
+from adresar.operators.joins import KeySet, lookup, measured
 from adresar.operators.ordering import number_rows, with_max_before
-from adresar.operators.paths import resolve_paths
+from adresar.operators.paths import resolve_paths, things_below
 from adresar.operators.similarity import similar_names
 from adresar.operators.timelines import winners_by_day
 from adresar.queries import loading, register, search
 from adresar.search import former_names
 from adresar.search.matching import parse_requests
 from adresar.sources.dataset import Dataset
+from adresar.sources.scratch import materialize
 from tests import made_up
 from tests.brute import register as brute
 from tests.brute.expected import EXPECTED
 from tests.brute.search import Searcher
-from tests.support import assert_same_rows, configured, final_plan, read_tables
+from tests.support import Executions, assert_same_rows, configured, final_plan, read_tables
 
 
 @pytest.fixture
@@ -72,17 +74,10 @@ def test_a_region_scan_reads_only_its_regions(spark, unruly):
 
 
 def test_addresses_and_matching_need_no_python_and_no_product(spark, unruly):
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList
-
-    def ids():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return executions().last().executionId() if executions().nonEmpty() else -1
-
-    first = ids() + 1
+    executions = Executions(spark)
     for query in (register.address_history, search.top_candidates, search.search_exclusions):
         query(spark, unruly).collect()
-    recent = executions().takeRight(ids() + 1 - first)
-    plans = "".join(recent.apply(i).physicalPlanDescription() for i in range(recent.size()))
+    plans = executions.plans()
     assert "SortMergeJoin" in plans
     assert not any(name in plans for name in ("Python", "InArrow", "Cartesian", "NestedLoop"))
 
@@ -157,8 +152,26 @@ def test_places_with_too_many_former_names_to_inline(spark, unruly, monkeypatch,
 def test_similar_names_are_all_found_when_signatures_are_crowded(spark):
     draw = random.Random(0)
     names = ["", " ", *("".join(draw.choices("аЁе ", k=draw.randint(1, 14))) for _ in range(900))]
+    long = "".join(draw.choices("абвгдежзиклмн", k=250))
+    names += [long, long[:200], long[::-1], f"{long[:120]}я{long[121:]}"]
     places = [made_up.row("address_objects", name=name) for name in names]
     frame = spark.createDataFrame(places, schema.ddl("address_objects"))
     expected = list(brute.similar_names({"address_objects": places}))
     assert len(expected) > 100
     assert_same_rows(similar_names(frame, block_size=4), expected)
+
+
+def test_signatures_carry_neither_names_nor_trigram_lists(spark):
+    names = spark.createDataFrame([(0, ["abc", "bcd"])], "id bigint, grams array<string>")
+    carried = similarity._signatures(names, Fraction(3, 5), "side").select("side.*")
+    assert {type_ for _, type_ in carried.dtypes} == {"int", "bigint"}
+
+
+@pytest.mark.parametrize("count", [3, session.PUSHED_KEYS - 1, 3000])
+def test_keys_are_looked_up_alike_whether_listed_or_joined(spark, count):
+    table = materialize(spark.range(5000).selectExpr("nullif(id, 0) AS key"))
+    keys = KeySet(table.where(f"key IS NULL OR key < {count}"))
+    assert_same_rows(keys.among(table), [{"key": n or None} for n in range(count)])
+    paths = table.selectExpr("key AS objectid", "array(NULL, key + 1) AS path")
+    below = things_below(paths, keys.rows.toDF("objectid").dropna())
+    assert_same_rows(below, [{"objectid": n} for n in range(1, count - 1)])

@@ -1,5 +1,7 @@
 """Addresses and searches in the tidy register, with results worked out by hand."""
 
+import math
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,12 +11,12 @@ from adresar.operators.search_rows import search_rows
 from adresar.plans.search_tables import SearchTables
 from adresar.plans.warehouse import Warehouse
 from adresar.search.counting import HitCounter
-from adresar.search.index import AddressIndex, counting_index, matching_index
+from adresar.search.index import SavedIndex, counting_index, matching_index
 from adresar.search.matching import match_requests, parse_requests
 from adresar.sources.dataset import Dataset
 from adresar.sources.location import Location
 from adresar.streaming.search_rows import SearchAppender
-from tests.support import final_plan, rows_of
+from tests.support import Executions, rows_of
 
 STREET = "республика Адыгея, город Майкоп, улица Чкалова"
 
@@ -78,19 +80,46 @@ def test_a_limit_keeps_the_best_hits(tables):
     assert [hit.id_ for hit in tables.search("нагибина or майкоп 9", limit=2).collect()] == [14, 3]
 
 
-def test_postings_narrow_a_search_to_the_regions_that_can_match(tables):
-    scan = final_plan(tables.find("ростов нагибина")).partition("PartitionFilters")[2]
-    assert "= 61)" in scan.partition("]")[0]
+def test_a_search_reads_its_own_postings_and_fetches_only_candidates(spark, tables):
+    executions = Executions(spark)
+    assert tables.find("ростов нагибина").count() == 2
+    plans = executions.plans()
+    assert re.search(r"PushedFilters: .*In\(lexeme, \[нагибин,рост\]\)", plans)
+    assert re.search(r"PartitionFilters: .*= 61\).*\nPushed.*In\(objectid, \[100,12\]", plans)
 
 
-def test_stale_postings_are_not_used(spark, data):
+@pytest.mark.parametrize(
+    ("text", "regions", "ids"),
+    [
+        ("нагибина or майкоп 9", ["061", "x", 61], [3, 4]),
+        ("нагибина or майкоп 9", ["1", "61"], [14, 3, 4]),
+        ("нагибина", [], []),
+        ("-адыгея", ["01"], [15]),
+    ],
+)
+def test_a_search_keeps_to_the_valid_regions_given(tables, text, regions, ids):
+    assert [hit.id_ for hit in tables.search(text, limit=9, regions=regions).collect()] == ids
+
+
+def test_one_text_by_cover_density(tables):
+    hits = tables.search_by_density("ростов нагибина or -адыгея -ростов").collect()
+    assert [hit.id_ for hit in hits] == [3, 4, 15, 1]
+    assert [hit.distance for hit in hits] == pytest.approx([32.89868, 32.89868, math.inf, math.inf])
+
+
+def test_postings_that_missed_a_change_are_not_used(spark, tables):
     stored = SearchTables(Warehouse.temporary(spark), flat=False)
-    stored.partitioned.overwrite(stored.partitioned.read(), analyzer=data.analyzer.settings())
+    stored.partitioned.overwrite(stored.partitioned.read(), **tables.partitioned.notes())
     stored.build_postings()
-    stored.rebuild(data, data.analyzer)
+    stored.partitioned.append(tables.partitioned.read(), stamp="later")
     assert stored.find("нагибина").count() == 2
 
 
+def test_the_matching_index_is_saved_once(tables):
+    first, second = tables.matching_index(), tables.matching_index()
+    assert first.entries.inputFiles() == second.entries.inputFiles()
+
+
 def test_rows_made_by_other_rules_cannot_join_the_table(tables, data):
     with pytest.raises(ValueError, match="other stop words"):
         SearchAppender(tables, data, Analyzer())
@@ -100,7 +129,7 @@ def test_a_saved_index_matches_by_its_own_rules(spark, data, tmp_path):
     analyzer = replace(data.analyzer, all_tokens=True)
     matching_index(search_rows(data, analyzer), analyzer).save(Location(spark, tmp_path))
     asked = requests(spark, ["ростов нагибина д 40а", "чкалова 12/3", "чкалова 12"])
-    answers = match_requests(asked, AddressIndex.load(Location(spark, tmp_path)))
+    answers = match_requests(asked, SavedIndex(Location(spark, tmp_path)))
     assert [answer.id_ for answer in answers.orderBy("request_id").collect()] == [4, 13, None]
 
 
