@@ -42,9 +42,17 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, token_ids, n_tokens) for every row. A null or empty text has no tokens."""
-    encoded = bpe.encode(docs, standard_vocabulary(spark))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """(doc_id, token_ids, n_tokens, decoded_sha256) for every row; a null text has no tokens.
+
+    The digest is that of the decoded ids, so it can be held against the text's own.
+    """
+    vocabulary = standard_vocabulary(spark)
+    return bpe.encode(docs, vocabulary).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("bigint"),
+            "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
+        }
+    )
 
 
 STAGES = [
@@ -52,7 +60,7 @@ STAGES = [
     ("line_dedup", remove_repeated_lines),
     ("simhash_near_dedup", remove_near_duplicates),
     ("benchmark_decontamination", remove_benchmark_leaks),
-    ("byte_bpe_encoding", encode_tokens),
+    ("byte_bpe", encode_tokens),
 ]
 
 
