@@ -1,7 +1,6 @@
 """Reading a corpus, and attaching results to its documents."""
 
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +34,17 @@ def identity() -> Column:
     return F.struct(*parts).alias("doc")
 
 
-def unused_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid4().hex}"
+def unused_names(rows: DataFrame, *stems: str) -> list[str]:
+    """Names for working columns that none of the rows' own has."""
+    prefix = "_" * (1 + max((len(n) - len(n.lstrip("_")) for n in rows.columns), default=0))
+    return [prefix + stem for stem in stems]
 
 
 def with_derived(
     rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Compute `value` once per row, and add the columns that `derive` makes of it."""
-    name = unused_name()
+    (name,) = unused_names(rows, "value")
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
@@ -55,7 +55,7 @@ def annotate(
 
     `facts` has at most one row per `identity`. The row arrives as a struct, null if there is none.
     """
-    key, fact = unused_name(), unused_name()
+    key, fact = unused_names(docs, "doc", "fact")
     packed = facts.select(F.struct("*").alias(fact))
     # With the key in a column of its own, a text that nobody asks for is not shuffled.
     joined = docs.withColumn(key, identity()).join(packed, F.col(key) == F.col(fact)["doc"], "left")

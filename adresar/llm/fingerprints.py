@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresar.llm.batches import map_groups, map_values
-from adresar.llm.corpus import unused_name
+from adresar.llm.corpus import unused_names
 from adresar.llm.hamming import BITS, RowPairs, spanning_links, split_crowded, with_classes
 from adresar.llm.hashing import hash_each, vote, window_hashes
 from adresar.sources.scratch import materialize
@@ -126,7 +126,7 @@ def with_class_ids(
     tables = _block_tables(prints, radius, bucket_rows)
     links = map_groups(tables, ["bucket"], probe, "a bigint, b bigint")
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id")).alias("doc"))
-    name = unused_name()
+    (name,) = unused_names(prints, "class")
     classes = with_classes(firsts, links).select(F.struct("fingerprint", "first").alias(name))
     joined = prints.join(classes, F.col("fingerprint") == F.col(f"{name}.fingerprint"), "left")
     return joined.withColumn("class_id", F.col(f"{name}.first.doc_id")).drop(name)

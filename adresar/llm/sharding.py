@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.values import let
-from adresar.llm.corpus import unused_name, whole_text
+from adresar.llm.corpus import unused_names, whole_text
 from adresar.sources.scratch import materialize
 
 BUCKET_BYTES = 32 << 20
@@ -93,7 +93,7 @@ def shuffle_into_shards(
     def bucket_of(hashed: Column) -> Column:
         return F.pmod(hashed, F.lit(n_buckets)).cast("int")
 
-    bucket, step, before, places = (unused_name() for _ in range(4))
+    bucket, step, before, places = unused_names(docs, "bucket", "step", "before", "places")
     orders = _bucket_orders(lots.select(bucket_of(F.col("lot")).alias("bucket")), seed)
     orders = orders.toDF(bucket, before, places).repartitionById(n_buckets, bucket)
     scattered = docs.withColumn(bucket, bucket_of(lot)).repartitionById(n_buckets, bucket)

@@ -1,5 +1,7 @@
 """The pipeline on a corpus with planted faults, and all jobs on empty or cluttered tables."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +15,8 @@ from adresar.sources.scratch import materialize
 from tests.llm.made_up import ODD_TEXTS, Writer, frame, write_corpus
 from tests.support import rows_of
 
-CLUTTER = dict.fromkeys(
-    "doc key place line tokens score bucket step fingerprint first chunk count a.b".split(), "mine"
-)
+WORKING_NAMES = "doc _doc _Fact _value _bucket key place line tokens first chunk count"
+CLUTTER = dict.fromkeys([*WORKING_NAMES.split(), "score", "fingerprint", "a.b"], "mine")
 JOBS = [
     queries.shuffled_shards,
     queries.deduplicated_lines,
@@ -64,7 +65,9 @@ def planted(tmp_path_factory):
 def test_the_pipeline_keeps_exactly_the_clean_texts(spark, planted):
     folder, expected = planted
     text = bpe.decode("token_ids", queries.standard_vocabulary(spark)).cast("string")
-    assert dict(corpus_pipeline.run(spark, folder).select("doc_id", text).collect()) == expected
+    found = rows_of(corpus_pipeline.run(spark, folder).withColumn("text", text))
+    assert {row["doc_id"]: row["text"] for row in found} == expected
+    assert all(row["decoded_sha256"] == sha256(row["text"].encode()).hexdigest() for row in found)
 
 
 def test_stages_carry_odd_rows_and_clashing_columns_along(spark, planted):
