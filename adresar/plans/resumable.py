@@ -2,8 +2,8 @@
 
 Files are loaded in numbered batches. A batch's file list is stored first, in `import_plan`; each
 table takes the batch in one step and only once; and the files enter `import_log` last. A restart
-finishes the planned batch and goes on with the files that the log lacks. A file that is logged as
-broken is tried again once its size or modification time has changed.
+finishes the planned batch and goes on with the files that the log lacks, or that it lists as broken
+but which have been repaired since.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,8 @@ from adresar.operators.validation import MALFORMED_FILE
 from adresar.plans.loading import Delivery, load
 from adresar.plans.warehouse import Warehouse
 from adresar.schema import HIERARCHY
-from adresar.sources.dump_files import FILE_STATE
-from adresar.sources.dump_records import FILE_KEY
-from adresar.sources.scratch import scratch_scope
+from adresar.sources.dump_records import FILE_KEY, scan_files
+from adresar.sources.scratch import materialize, scratch_scope
 from adresar.sources.table import Batch
 
 FILES_PER_BATCH = 10_000
@@ -24,12 +23,23 @@ FILES_PER_BATCH = 10_000
 _WRITER = "import"
 
 
-def _import_next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> bool:
+def _repaired(files: DataFrame, log: DataFrame) -> DataFrame:
+    """The log's entries that call a file broken which is well-formed by now."""
+    unloaded = log.join(log.where("status = 'loaded'"), FILE_KEY, "left_anti")
+    suspects = files.join(unloaded, FILE_KEY, "left_semi")
+    if suspects.isEmpty():
+        return log.limit(0)
+    sound = suspects.join(scan_files(suspects, limit=0).where("malformed"), FILE_KEY, "left_anti")
+    return materialize(log.join(sound, FILE_KEY, "left_semi"))
+
+
+def _import_next_batch(
+    warehouse: Warehouse, files: DataFrame, repaired: DataFrame, size: int
+) -> bool:
     plan, log = warehouse.table("import_plan"), warehouse.table("import_log")
     batch = Batch(_WRITER, log.last_batch(_WRITER) + 1)
     if plan.last_batch(_WRITER) < batch.number:
-        unloaded = files.join(log.read().where("status = 'loaded'"), FILE_KEY, "left_anti")
-        waiting = unloaded.join(log.read(), [*FILE_KEY, *FILE_STATE], "left_anti")
+        waiting = files.join(log.read().exceptAll(repaired), FILE_KEY, "left_anti")
         if waiting.isEmpty():
             return False
         hierarchy_last = waiting.orderBy(F.col("table_name") == HIERARCHY, *FILE_KEY)
@@ -48,10 +58,10 @@ def import_files(
     max_batches: int | None = None,
 ) -> int:
     """Load those routed files that are not committed yet; return the number of batches done."""
-    done = 0
+    repaired, done = _repaired(files, warehouse.table("import_log").read()), 0
     while done != max_batches:
         with scratch_scope(warehouse.spark):
-            if not _import_next_batch(warehouse, files, files_per_batch):
+            if not _import_next_batch(warehouse, files, repaired, files_per_batch):
                 break
         done += 1
     return done
