@@ -6,7 +6,6 @@ joined by spaces, so each name is analysed once and not once per address below i
 """
 
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from adresar.functions.values import ColumnOrName, let
 
 GAP = ""
 
+_SQL_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -33,16 +34,16 @@ class Analyzer:
     def terms(self, text: ColumnOrName) -> Column:
         """The terms of a text; none for a null text."""
         kept = tokens(text) if self.all_tokens else F.filter(tokens(text), is_word_or_number)
-        return F.transform(kept, lambda token: self._term(token))
-
-    def _term(self, token: Column) -> Column:
-        lexeme = stem(token) if self.stemming else token
-        return F.when(token.isin(self._stop_literals), GAP).otherwise(lexeme)
-
-    @cached_property
-    def _stop_literals(self) -> list[Column]:
-        """Each literal takes a call into the JVM, so they are made once per analyzer."""
-        return [F.lit(word) for word in sorted(self.stop_words)]
+        if self.stop_words:
+            kept = F.call_function("transform", kept, self._blank_stop_word())
+        if not self.stemming:
+            return kept
+        return F.transform(kept, lambda token: F.when(token == GAP, GAP).otherwise(stem(token)))
+
+    def _blank_stop_word(self) -> Column:
+        """A lambda as SQL text, so that a stop list of any length takes one call into the JVM."""
+        words = ", ".join(f"'{word.translate(_SQL_ESCAPES)}'" for word in sorted(self.stop_words))
+        return F.expr(f"word -> if(word IN ({words}), '{GAP}', word)")
 
     def settings(self) -> dict:
         """The rules as plain values, to be stored beside an index."""

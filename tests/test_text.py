@@ -123,6 +123,11 @@ def test_default_stop_list_has_common_words_and_type_words(spark):
     assert Analyzer.from_settings(analyzer.settings()) == analyzer
 
 
+def test_stop_words_may_hold_any_character(spark):
+    analyzer = Analyzer(frozenset({"д'арк", "\\", "${env:x}", '"', "дом"}))
+    assert spark.range(1).select(analyzer.terms(F.lit("дом 7"))).first()[0] == ["", "7"]
+
+
 def test_a_very_long_stop_list_is_applied_whole(spark):
     analyzer = word_lists.analyzer_for(spark.range(100_001).selectExpr("string(id) AS line"))
     (terms,) = spark.range(1).select(analyzer.terms(F.lit("0 100000 100001"))).first()
