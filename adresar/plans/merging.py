@@ -33,12 +33,16 @@ class _TableMerge:
         self.table = warehouse.table(name)
         stored, delivered = self.table.read(), delivery[name]
         has_id = F.isnotnull("id_")
+        rivals = stored
+        if self.table.notes().get("unique_ids"):
+            # No stored repeats are left to collapse, so only the delivered ids need be read.
+            rivals = materialize(KeySet(delivered.select("id_")).among(stored))
         self.changes = materialize(
-            merge_changes(stored.where(has_id), delivered.where(has_id), schema.columns(name))
+            merge_changes(rivals.where(has_id), delivered.where(has_id), schema.columns(name))
         )
         # Stored rows without an id leave the table too: no later delivery could ever update them.
-        self.replaced_ids = KeySet(stack([self.changes, stored.where(~has_id)]).select("id_"))
-        touched = stack([self.changes, self.replaced_ids.among(stored)])
+        self.replaced_ids = KeySet(stack([self.changes, rivals.where(~has_id)]).select("id_"))
+        touched = stack([self.changes, self.replaced_ids.among(rivals)])
         if name != HIERARCHY:
             touched = touched.where(is_current())
         if name == OBJECT.table:
@@ -49,7 +53,7 @@ class _TableMerge:
 
     def apply(self) -> None:
         if not self.replaced_ids.is_empty():
-            self.table.replace_keys(self.replaced_ids.rows, self.changes)
+            self.table.replace_keys(self.replaced_ids.rows, self.changes, unique_ids=True)
 
 
 def _quarantine_rows_without_id(warehouse: Warehouse, delivery: Delivery) -> None:

@@ -71,8 +71,8 @@ class SearchTables:
             return
         hierarchy = materialize(stale.among(register[HIERARCHY]))
         shares = self.shares(derive(hierarchy, parts_for(hierarchy, register, self.analyzer)))
-        stamp = uuid4().hex
-        writes = (partial(t.replace_keys, stale.rows, rows, stamp=stamp) for t, rows in shares)
+        notes = self.partitioned.notes() | {"stamp": uuid4().hex}
+        writes = (partial(table.replace_keys, stale.rows, rows, **notes) for table, rows in shares)
         side_by_side(self.spark, *writes)
 
     def build_postings(self) -> None:

@@ -44,7 +44,7 @@ class Table:
     Rows can be replaced by their `key`. Files are sorted by `order`, by default the key, so that a
     filter on its first column skips most of them. The partition column must have few values, all
     of them plain words or numbers. A write may name its `batch`; further keyword arguments are
-    kept as the table's `notes`.
+    kept as the table's `notes` until the next write.
     """
 
     def __init__(
@@ -79,7 +79,7 @@ class Table:
         return self._current().last_batches.get(writer, -1)
 
     def notes(self) -> dict[str, Any]:
-        """The settings that were stored together with the rows."""
+        """The notes that came with the latest write."""
         return self._current().notes
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
@@ -153,7 +153,7 @@ class Table:
             replaced.write.parquet(f"{self.location.uri}/replaced/{write}")
             replacing.append(write)
         batches = before.last_batches | ({batch.writer: batch.number} if batch else {})
-        after = _Version(number, [*kept, write], replacing, batches, before.notes | notes)
+        after = _Version(number, [*kept, write], replacing, batches, notes)
         self._version_file(number).publish_text(json.dumps(after._asdict()))
         if len(after.writes) > MAX_WRITES:
             self._fold_recent_writes(after)
@@ -167,7 +167,7 @@ class Table:
         recent = version.writes[keep:]
         replacing = [write for write in version.replacing if write in recent]
         keys = self._replaced_by(replacing).select(self.key).distinct() if replacing else None
-        self._write(self._rows_of(recent, replacing), None, {}, keep, keys)
+        self._write(self._rows_of(recent, replacing), None, version.notes, keep, keys)
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:012}.json"

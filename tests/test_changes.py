@@ -81,6 +81,21 @@ def test_a_small_batch_of_houses_writes_little(spark):
         table.assert_small_change()
 
 
+def test_a_later_merge_reads_only_the_delivered_ids(spark, unruly, tmp_path):
+    warehouse, tables = Warehouse.temporary(spark), read_tables(unruly)
+    warehouse.take_over(Dataset(spark, unruly), ["rooms"])
+    rooms = register.standing(tables["rooms"])
+    for number, id_ in enumerate(list(rooms)[:2]):
+        rooms[id_] = rooms[id_] | {"number": "new", "updatedate": LATER}
+        folder = write_delivery(tmp_path / str(number), {"rooms": [rooms[id_]]})
+        delivery, executions = Delivery.read(spark, [folder], ["rooms"]), Executions(spark)
+        merging.merge(warehouse, delivery)
+    scans = [scan for scan in executions.plans().split("\n\n") if "/rooms/write=" in scan]
+    reads = [scan for scan in scans if "Scan parquet" in scan]
+    assert reads and all(f"EqualTo(id_,{id_})" in scan for scan in reads)
+    assert_same_rows(warehouse["rooms"], rooms.values())
+
+
 def test_small_changes_write_little_and_leave_the_postings_in_use(spark, tmp_path):
     data, warehouse = Dataset(spark, data_folder("sf0.01")), Warehouse.temporary(spark)
     tables, search = read_tables(data.folder), SearchTables(warehouse, indexed=True)

@@ -109,9 +109,10 @@ def test_one_text_by_cover_density(tables):
 
 def test_postings_that_missed_a_change_are_not_used(spark, tables):
     stored = SearchTables(Warehouse.temporary(spark), flat=False)
-    stored.partitioned.overwrite(stored.partitioned.read(), **tables.partitioned.notes())
+    notes = tables.partitioned.notes()
+    stored.partitioned.overwrite(stored.partitioned.read(), **notes)
     stored.build_postings()
-    stored.partitioned.append(tables.partitioned.read(), stamp="later")
+    stored.partitioned.append(tables.partitioned.read(), **notes | {"stamp": "later"})
     assert stored.find("нагибина").count() == 2
 
 
