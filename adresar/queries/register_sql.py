@@ -169,6 +169,49 @@ ADDRESS_LEVELS = f"""
     GROUP BY steps.objectid, steps.region
 """
 
+
+def _last_of_level(placed: str, places: str, level: int, name: str) -> str:
+    """For each placed thing, the id and the name of the last current place of a level above it."""
+    return f"""
+        SELECT steps.objectid, arg_max(element, step_no) AS {name}_id,
+               arg_max(name, step_no) AS {name}
+        FROM (
+            SELECT objectid, generate_subscripts(path, 1) AS step_no, unnest(path) AS element
+            FROM ({placed})
+        ) steps JOIN (
+            FROM {places} WHERE isactive AND isactual
+            QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY {NEWEST_ENTITY_FIRST}) = 1
+        ) e ON e.objectid = element AND {LEVEL_NUMBER} = {level}
+        GROUP BY steps.objectid
+    """
+
+
+_MUNICIPALLY_PLACED_ROWS = """
+    FROM mun_hierarchy WHERE isactive
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY objectid
+        ORDER BY updatedate DESC, id_ DESC, startdate DESC, enddate DESC,
+            [coalesce(id, -9223372036854775807) FOR id IN path] DESC
+    )
+"""
+_DISTRICTS = _last_of_level(PLACED_ROWS, "address_objects", 2, "district")
+_MUNICIPAL_DISTRICTS = _last_of_level(
+    _MUNICIPALLY_PLACED_ROWS, "municipal_objects", 3, "municipal_district"
+)
+
+DIVISION_CROSSWALK = f"""
+    SELECT region AS regioncode, district_id, district, municipal_district_id, municipal_district,
+           count(*) AS house_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY region, district_id) AS district_share,
+           count(*) / sum(count(*)) OVER (PARTITION BY region, municipal_district_id)
+               AS municipal_share
+    FROM ({PLACED_ROWS})
+    LEFT JOIN ({_DISTRICTS}) USING (objectid)
+    LEFT JOIN ({_MUNICIPAL_DISTRICTS}) USING (objectid)
+    WHERE path IS NOT NULL AND objectid IN (SELECT objectid FROM houses WHERE isactive AND isactual)
+    GROUP BY region, district_id, district, municipal_district_id, municipal_district
+"""
+
 SUBTREE_COUNTS = f"""
     WITH things AS ({CURRENT_ENTITY_ROWS}), below AS (
         SELECT objectid AS descendant, first_kind, unnest(list_distinct(path)) AS ancestor

@@ -1,6 +1,11 @@
 """The search table and searches, stated in DuckDB SQL. The tests hold the jobs to them."""
 
-from adresar.queries.search import RANKED_EXAMPLE, UNRANKED_EXAMPLE
+from adresar.queries.search import (
+    EXAMPLE_REGIONS,
+    RANKED_EXAMPLE,
+    REGIONAL_EXAMPLE,
+    UNRANKED_EXAMPLE,
+)
 from adresar.queries.text_sql import INDEXED_ROWS, QUERY_TERMS
 
 _SEARCH_ROWS = f"""
@@ -81,6 +86,13 @@ RANKED_EXAMPLE_HITS = _hits_of(
     RANKED_EXAMPLE, "place, id_, objectid, fulladdress, fts, geocoder_text, rank"
 )
 
+REGIONAL_EXAMPLE_HITS = f"""
+    SELECT row_number() OVER (ORDER BY overall) AS place, id_, objectid, regioncode, fulladdress,
+           fts, geocoder_text, rank
+    FROM ({_hits_of(REGIONAL_EXAMPLE, "* RENAME (place AS overall)")})
+    WHERE regioncode::INTEGER IN ({", ".join(EXAMPLE_REGIONS)})
+"""
+
 HIT_COUNTS = f"""
     SELECT request_id, count(place) AS hit_count, count(*) FILTER (isactive) AS active_hit_count
     FROM address_requests LEFT JOIN ({_RANKED_HITS}) USING (request_id) GROUP BY request_id

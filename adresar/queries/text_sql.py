@@ -1,7 +1,7 @@
 """Text analysis, stated in DuckDB SQL. The tests hold the jobs to these statements."""
 
 from adresar.functions import stemmer
-from adresar.queries.register_sql import ADDRESSED_ROWS, ENTITY_ROWS, SEARCHABLE_ROWS
+from adresar.queries.register_sql import ADDRESSED_ROWS, ENTITY_ROWS, PLACED_ROWS, SEARCHABLE_ROWS
 
 _PIECE = r"[0-9]*\pL[\pL0-9]*"
 _TOKEN = rf"[0-9a-z]+(?:[./][0-9a-z]+)+|{_PIECE}(?:-{_PIECE})*|[-+]?[0-9]+"
@@ -110,6 +110,18 @@ ADDRESS_TERMS = f"""
     FROM ({with_vector(ADDRESSED_ROWS, "row_no", "bare_names")})
 """
 
+CONFIRMED_ADDRESSES = f"""
+    WITH placed AS MATERIALIZED (SELECT objectid, path FROM ({PLACED_ROWS}))
+    SELECT objectid, if(path IS NOT NULL, coalesce(array_to_string(path, ','), ''), NULL) path_ids,
+           fulladdress, geocoder_text, fts
+    FROM (SELECT DISTINCT chosen_objectid AS objectid FROM address_requests)
+    LEFT JOIN (
+        WITH adm_hierarchy AS (FROM placed)
+        FROM ({with_vector(ADDRESSED_ROWS, "row_no", "bare_names")})
+    ) USING (objectid)
+    WHERE objectid IS NOT NULL
+"""
+
 _NAME_WORDS = f"""
     SELECT token, count(*) AS occurrences
     FROM ({tokens_of(f"SELECT id_ AS key, name AS text FROM ({ENTITY_ROWS})")})

@@ -31,6 +31,8 @@ SQL = {
     register.geocoder_texts: register_sql.GEOCODER_TEXTS,
     register.current_placements: register_sql.CURRENT_PLACEMENTS,
     register.address_levels: register_sql.ADDRESS_LEVELS,
+    register.lookup_addresses: text_sql.CONFIRMED_ADDRESSES,
+    register.division_crosswalk: register_sql.DIVISION_CROSSWALK,
     register.geocoder_export: register_sql.GEOCODER_EXPORT,
     register.subtree_counts: register_sql.SUBTREE_COUNTS,
     register.region_summary: register_sql.REGION_SUMMARY,
@@ -53,6 +55,7 @@ SQL = {
     search.build_postings: search_sql.POSTINGS,
     search.search_unranked: search_sql.UNRANKED_EXAMPLE_HITS,
     search.search_ranked: search_sql.RANKED_EXAMPLE_HITS,
+    search.search_in_regions: search_sql.REGIONAL_EXAMPLE_HITS,
     search.search_hit_counts: search_sql.HIT_COUNTS,
     search.match_addresses: search_sql.BEST_MATCHES,
     search.top_candidates: search_sql.TOP_CANDIDATES,
