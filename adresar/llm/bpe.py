@@ -12,13 +12,13 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,34 +57,18 @@ def read_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN
     return Vocabulary(ranks, pattern)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: keep merging the adjacent pair of least rank, leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    stop_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = (piece[start : start + 2] for start in range(size - 1))
-    queue = [(ranks[pair], at, at + 1, at + 2) for at, pair in enumerate(pairs) if pair in ranks]
-    heapify(queue)
-    while queue:
-        _, start, middle, stop = heappop(queue)
-        if stop_of[start] == middle and stop_of[middle] == stop:
-            stop_of[start], stop_of[middle], start_before[stop] = stop, 0, start
-            if start and (joined := piece[start_before[start] : stop]) in ranks:
-                heappush(queue, (ranks[joined], start_before[start], start, stop))
-            if stop < size and (joined := piece[start : stop_of[stop]]) in ranks:
-                heappush(queue, (ranks[joined], start, stop, stop_of[stop]))
-    return [ranks[piece[start : stop_of[start]]] for start in range(size) if stop_of[start]]
-
-
 class _Encoder(dict):
     """Encodes text, and remembers the packed ids of a bounded number of pre-tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks, self.splitter = vocabulary.ranks, regex.compile(vocabulary.pattern)
+        self.splitter = regex.compile(vocabulary.pattern)
+        # With a pattern that never splits, tiktoken just merges the bytes of one pre-token.
+        self.merger = tiktoken.Encoding(
+            "pieces", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
+        ids = array("i", self.merger.encode_ordinary(piece)).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _REMEMBERED_PIECE_CHARS:
@@ -93,7 +77,7 @@ class _Encoder(dict):
 
     def __call__(self, text: str, lookahead: str) -> Iterator[tuple[np.ndarray]]:
         """The ids of a text that runs from seam to seam, and is followed by `lookahead`."""
-        pieces, surplus = self.splitter.findall(text + lookahead), len(lookahead)
+        pieces, surplus = self.splitter.findall(text + lookahead, concurrent=False), len(lookahead)
         while surplus > 0:
             surplus -= len(pieces.pop())
         yield (np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32),)
@@ -101,7 +85,8 @@ class _Encoder(dict):
 
 def _overlap_boundaries(chunk: str, pattern: str, size: int, overlap: int) -> dict[str, list[int]]:
     """The pre-token boundaries in a chunk's overlaps with both neighbours, from their starts."""
-    boundaries = np.fromiter(accumulate(map(len, regex.findall(pattern, chunk)), initial=0), int)
+    pieces = regex.findall(pattern, chunk, concurrent=False)
+    boundaries = np.fromiter(accumulate(map(len, pieces), initial=0), int)
     sure = overlap - _LOOKAHEAD_CHARS
     return {
         name: (boundaries[(boundaries >= start) & (boundaries <= start + sure)] - start).tolist()

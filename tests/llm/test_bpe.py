@@ -4,8 +4,6 @@ from hashlib import sha256
 
 import pytest
 import tiktoken
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from adresar.llm import bpe, queries
 from tests.llm.made_up import ODD_TEXTS, Writer, frame
@@ -17,20 +15,18 @@ def vocabulary(spark):
     return queries.standard_vocabulary(spark)
 
 
-def encoder(vocabulary, pattern=bpe.SPLIT_PATTERN):
-    settings = {"pat_str": pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
-    return tiktoken.Encoding("test", **settings).encode_ordinary
+def encoder(vocabulary):
+    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
+    return tiktoken.Encoding("test", special_tokens={}, **settings).encode_ordinary
 
 
-def test_merges_take_the_least_rank_leftmost_first(vocabulary):
-    unsplit = encoder(vocabulary, r"(?s).+")
-
-    @settings(max_examples=500, deadline=None)
-    @given(st.text("aaeinst é漢🙂-", min_size=1, max_size=40))
-    def check(piece):
-        assert bpe.merge_bytes(piece.encode(), vocabulary.ranks) == unsplit(piece)
-
-    check()
+def test_merges_take_the_least_rank_leftmost_first_and_stay_inside_pre_tokens(spark):
+    merges = {b"bc": 256, b"aa": 257, b"ab": 258, b"c ": 259}
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | merges)
+    (row,) = bpe.encode(frame(spark, [(1, "abc aaa")]), vocabulary).collect()
+    assert row.token_ids == [97, 256, 32, 257, 97]
+    with pytest.raises(ValueError, match="each single byte"):
+        bpe.Vocabulary(merges)
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(4, 4), (7, 6), (40, 12), (32768, 256)])
