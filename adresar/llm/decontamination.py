@@ -21,13 +21,15 @@ from adresar.sources.scratch import materialize
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
 _FILTER_WORDS = 1 << 21
+# All windows around a hit then fit into one 64-bit mask. Longer overlaps are runs of windows.
+_MAX_WINDOW = 32
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is `window` aligned tokens of which at most `substitutions` differ.
 
-    Masks that could miss such an overlap are refused.
+    Masks that could miss such an overlap are refused, and so is a window of over 32 tokens.
     """
 
     window: int = 13
@@ -35,6 +37,8 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1111101", "1010100111")
 
     def __post_init__(self) -> None:
+        if self.window > _MAX_WINDOW:
+            raise ValueError(f"a window has at most {_MAX_WINDOW} tokens")
         placements = [
             {start + offset for offset, used in enumerate(mask) if used == "1"}
             for mask in self.masks
@@ -95,8 +99,42 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _windows_around(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Add the `start` and `stop` of a hit's overlapping windows, and the fewest tokens `changed`.
+
+    All three are null if no window overlaps. The comparison is kept in bit masks, one bit a token.
+    """
+    places, shifts = range(seeds.reach + seeds.window), range(seeds.reach + 1)
+
+    def mask(test: str) -> str:
+        return " | ".join(f"if({test.format(at=at)}, {1 << at}L, 0L)" for at in places)
+
+    def over_windows(pick: str, value: str) -> str:
+        passing = (f"if(changed_{n} <= allowed, {value.format(n=n)}, NULL)" for n in shifts)
+        return f"{pick}(NULL, {', '.join(passing)})"
+
+    compared = hits.selectExpr(
+        "*",
+        f"{mask('context[{at}] != wording[{at}]')} AS differing",
+        f"{mask('isnull(context[{at}] ^ wording[{at}])')} AS outside",
+        "shiftleft(1L, width) - 1 AS frame",
+        f"if(width = {seeds.window}, {seeds.substitutions}, 0) AS allowed",
+    )
+    changes = (
+        f"if((outside >> {n} & frame) = 0, bit_count(differing >> {n} & frame), NULL) changed_{n}"
+        for n in shifts
+    )
+    return compared.selectExpr("*", *changes).selectExpr(
+        "doc",
+        "item_id",
+        f"position - {seeds.reach} + {over_windows('least', '{n}')} AS start",
+        f"position - {seeds.reach} + {over_windows('greatest', '{n}')} + width AS stop",
+        f"{over_windows('least', 'changed_{n}')} AS changed",
+    )
+
+
 def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """(doc, item_id, tokens, changed): the tokens that the verified windows around a hit cover."""
+    """(doc, item_id, start, stop, changed) for the verified windows around the hits."""
     known = materialize(_benchmark_seeds(benchmark, seeds))
     bloom = known.groupBy(_filter_word().alias("word")).agg(F.bit_or(_filter_bits()).alias("bits"))
     likely = (_filter_word() == F.col("word")) & (
@@ -108,25 +146,20 @@ def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
         .select(F.col("owner").alias("doc"), "position", "key", _context(seeds).alias("context"))
         .join(known, "key")
     )
-    width = F.col("width")
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
-
-    def verified(differs: Column) -> Column:
-        def window(shift: Column) -> Column:
-            # A window that leaves either text sums to null, and so fails.
-            changed = F.aggregate(F.slice(differs, shift + 1, width), F.lit(0), lambda a, b: a + b)
-            start = F.col("position") - seeds.reach + shift
-            return F.struct(changed.alias("changed"), start.alias("start"))
-
-        windows = F.transform(F.sequence(F.lit(0), F.lit(seeds.reach)), window)
-        return F.filter(windows, lambda found: found["changed"] <= allowed)
-
-    differences = F.zip_with("context", "wording", lambda a, b: (a != b).cast("int"))
-    # A generator keeps the filter below from being pushed into the join and verifying twice.
-    checked = hits.withColumn("windows", F.explode(F.transform(F.array(differences), verified)))
-    covered = F.sequence(F.array_min("windows.start"), F.array_max("windows.start") + width - 1)
-    return checked.where(F.size("windows") > 0).select(
-        "doc", "item_id", covered.alias("tokens"), F.array_min("windows.changed").alias("changed")
+    around = _windows_around(hits, seeds).groupBy("doc", "item_id", "start")
+    covered = around.agg(F.max("stop").alias("stop"), F.min("changed").alias("changed"))
+    return covered.where(F.isnotnull("stop"))
+
+
+def _union_of(starts: Column, stops: Column) -> Column:
+    """The disjoint spans that some intervals cover, from their sorted starts and sorted stops."""
+
+    def gap_after(index: Column) -> Column:
+        return F.coalesce(F.get(starts, index + 1) > F.get(stops, index), F.lit(True))
+
+    return F.arrays_zip(
+        F.filter(starts, lambda _, index: gap_after(index - 1)).alias("start"),
+        F.filter(stops, lambda _, index: gap_after(index)).alias("stop"),
     )
 
 
@@ -143,23 +176,20 @@ def find_overlaps(
     An item shorter than the window must occur whole and unchanged. A null item, or one shorter
     than every mask, is no evidence and matches nothing. Other columns of both tables are ignored.
     """
-    covered = _overlapping_windows(docs, benchmark, seeds).withColumn("token", F.explode("tokens"))
-    found = covered.groupBy("doc").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sort_array(F.collect_set("token")).alias("tokens"),
-        F.min("changed").alias("substitutions"),
-    )
-    following = F.transform("tokens", lambda token: token + 1)
-    spans = F.arrays_zip(
-        F.array_except("tokens", following).alias("start"),
-        F.array_except(following, "tokens").alias("stop"),
+    found = (
+        _overlapping_windows(docs, benchmark, seeds)
+        .groupBy("doc")
+        .agg(
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.sort_array(F.collect_list("stop")).alias("stops"),
+            F.min("changed").alias("substitutions"),
+        )
+        .withColumn("spans", _union_of(F.col("starts"), F.col("stops")))
     )
-    return found.select(
-        F.col("doc.id").alias("doc_id"),
-        "item_ids",
-        F.size("tokens").alias("n_tokens"),
-        spans.alias("spans"),
-        "substitutions",
+    n_tokens = F.aggregate("spans", F.lit(0), lambda n, span: n + span["stop"] - span["start"])
+    return found.withColumn("n_tokens", n_tokens).selectExpr(
+        "doc.id AS doc_id", "item_ids", "n_tokens", "spans", "substitutions"
     )
 
 

@@ -62,6 +62,13 @@ def test_only_the_tainted_rows_are_dropped_wherever_the_passage_stands(spark):
     assert [row["text"] for row in kept] == ["clean", long, None, None]
 
 
+def test_a_long_periodic_overlap_is_one_span(spark):
+    benchmark = frame(spark, [(1, "la " * 30)], "benchmark")
+    (row,) = rows_of(find_overlaps(frame(spark, [(1, "a b c " + "la " * 20_000)]), benchmark))
+    # The words b and c pass as the two substitutions.
+    assert (row["n_tokens"], row["spans"]) == (20_002, [{"start": 1, "stop": 20_003}])
+
+
 def test_every_quotation_in_the_sample_corpus_is_found(spark, sample, sample_texts):
     items = spark.read.parquet(f"{sample}/benchmark.parquet").collect()
     quoted = {(n, i.item_id) for n, text in sample_texts.items() for i in items if i.text in text}
