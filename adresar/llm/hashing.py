@@ -14,6 +14,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _SIGNS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1) * 2.0 - 1.0
 _BYTE_LANES = np.arange(8) * 256
+_BLOCK_ITEMS = 1 << 14
 
 
 def hash_each(values: Iterable[bytes]) -> np.ndarray:
@@ -21,6 +22,11 @@ def hash_each(values: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, values, repeat(SEED)), np.uint64)
 
 
+def blocks(count: int) -> list[slice]:
+    """Slices that cover so many items, each small enough to be expanded in memory."""
+    return [slice(start, start + _BLOCK_ITEMS) for start in range(0, count, _BLOCK_ITEMS)]
+
+
 def powers(count: int) -> np.ndarray:
     """`BASE` to the powers 1 to `count`, modulo 2**64."""
     return np.cumprod(np.full(count, BASE))
@@ -36,7 +42,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def vote(hashes: np.ndarray, weights: np.ndarray | None = None) -> int:
     """The signed 64-bit number whose bits are set in over half the hashes, by weight."""
-    cells = (hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8) + _BYTE_LANES).ravel()
-    tally = np.bincount(cells, None if weights is None else weights.repeat(8), minlength=8 * 256)
+    octets = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
+    tally = np.zeros(8 * 256)
+    for block in blocks(len(hashes)):
+        weighing = None if weights is None else weights[block].repeat(8)
+        tally += np.bincount((octets[block] + _BYTE_LANES).ravel(), weighing, len(tally))
     ayes = tally.reshape(8, 256) @ _SIGNS_OF_BYTE > 0
     return int.from_bytes(np.packbits(ayes, bitorder="little").tobytes(), "little", signed=True)

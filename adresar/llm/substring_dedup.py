@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from adresar.functions.values import digest, let
 from adresar.llm.batches import map_rows, run_starts
 from adresar.llm.corpus import annotate, identity, whole_text
-from adresar.llm.hashing import hash_each, window_hashes
+from adresar.llm.hashing import blocks, hash_each, window_hashes
 from adresar.operators.joins import lookup
 from adresar.sources.scratch import materialize
 
@@ -42,7 +42,8 @@ def _minimizers(text: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     if len(words) >= window:
         width = (window + 2) // 3
         parts = window_hashes(hash_each(words), width).view(np.int64)
-        least = sliding_window_view(parts, window - width + 1).argmin(axis=1)
+        windows = sliding_window_view(parts, window - width + 1)
+        least = np.concatenate([windows[block].argmin(axis=1) for block in blocks(len(windows))])
         least += np.arange(len(least))
         starts = run_starts(least).astype(np.int32)
         yield parts[least[starts]], starts, np.append(starts[1:], np.int32(len(least)))
