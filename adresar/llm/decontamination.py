@@ -74,10 +74,14 @@ def _hashed(word: Column) -> Column:
     return F.xxhash64(word)
 
 
-def _context(seeds: SpacedSeeds) -> Column:
-    """The tokens of all windows that can hold the seed at `position`; null outside the text."""
-    offsets = range(-seeds.reach, seeds.window)
-    return F.array(*(F.get("tokens", F.col("position") + offset) for offset in offsets))
+def _context(seeds: SpacedSeeds, name: str) -> list[Column]:
+    """The tokens of all windows around a seed, and which range of them lies inside the text."""
+    first, length = F.col("position") - seeds.reach, seeds.reach + seeds.window
+    return [
+        F.array(*(F.get("tokens", first + at) for at in range(length))).alias(name),
+        F.greatest(-first, F.lit(0)).alias(f"{name}_start"),
+        F.least(F.size("tokens") - first, F.lit(length)).alias(f"{name}_stop"),
+    ]
 
 
 def _filter_word() -> Column:
@@ -94,61 +98,43 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     width = F.least(F.size("tokens"), F.lit(seeds.window))
     return (
         _seeds(benchmark, F.col("item_id"), seeds)
-        .groupBy("key", _context(seeds).alias("wording"), width.alias("width"))
+        .groupBy("key", *_context(seeds, "wording"), width.alias("width"))
         .agg(F.min("owner").alias("item_id"))
     )
 
 
-def _windows_around(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Add the `start` and `stop` of a hit's overlapping windows, and the fewest tokens `changed`.
-
-    All three are null if no window overlaps. The comparison is kept in bit masks, one bit a token.
-    """
-    places, shifts = range(seeds.reach + seeds.window), range(seeds.reach + 1)
-
-    def mask(test: str) -> str:
-        return " | ".join(f"if({test.format(at=at)}, {1 << at}L, 0L)" for at in places)
-
-    def over_windows(pick: str, value: str) -> str:
-        passing = (f"if(changed_{n} <= allowed, {value.format(n=n)}, NULL)" for n in shifts)
-        return f"{pick}(NULL, {', '.join(passing)})"
-
-    compared = hits.selectExpr(
-        "*",
-        f"{mask('context[{at}] != wording[{at}]')} AS differing",
-        f"{mask('isnull(context[{at}] ^ wording[{at}])')} AS outside",
-        "shiftleft(1L, width) - 1 AS frame",
-        f"if(width = {seeds.window}, {seeds.substitutions}, 0) AS allowed",
-    )
-    changes = (
-        f"if((outside >> {n} & frame) = 0, bit_count(differing >> {n} & frame), NULL) changed_{n}"
-        for n in shifts
-    )
-    return compared.selectExpr("*", *changes).selectExpr(
-        "doc",
-        "item_id",
-        f"position - {seeds.reach} + {over_windows('least', '{n}')} AS start",
-        f"position - {seeds.reach} + {over_windows('greatest', '{n}')} + width AS stop",
-        f"{over_windows('least', 'changed_{n}')} AS changed",
+def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """(doc, item_id, start, stop, changed) for each window around a hit that is an overlap."""
+    places = range(seeds.reach + seeds.window)
+    bits = (f"if(get(context, {at}) = get(wording, {at}), 0L, {1 << at}L)" for at in places)
+    inside_both = """shift >= greatest(context_start, wording_start)
+        AND shift + width <= least(context_stop, wording_stop)"""
+    allowed = f"if(width = {seeds.window}, {seeds.substitutions}, 0)"
+    return (
+        hits.withColumn("differing", F.expr(" | ".join(bits)))
+        .withColumn("shift", F.explode(F.lit(list(range(seeds.reach + 1)))))
+        .withColumn("changed", F.expr("bit_count((differing >> shift) & ((1L << width) - 1))"))
+        .where(f"{inside_both} AND changed <= {allowed}")
+        .withColumn("start", F.col("position") - seeds.reach + F.col("shift"))
+        .selectExpr("doc", "item_id", "start", "start + width AS stop", "changed")
     )
 
 
 def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """(doc, item_id, start, stop, changed) for the verified windows around the hits."""
+    """The distinct `_verified_windows` around all seeds that corpus and benchmark share."""
     known = materialize(_benchmark_seeds(benchmark, seeds))
     bloom = known.groupBy(_filter_word().alias("word")).agg(F.bit_or(_filter_bits()).alias("bits"))
     likely = (_filter_word() == F.col("word")) & (
         F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits()
     )
-    hits = (
+    # Storing these keeps the generated code of the corpus scan small enough for the JIT compiler.
+    suspects = materialize(
         _seeds(docs, identity(), seeds)
         .join(F.broadcast(bloom), likely, "left_semi")
-        .select(F.col("owner").alias("doc"), "position", "key", _context(seeds).alias("context"))
-        .join(known, "key")
+        .select(F.col("owner").alias("doc"), "position", "key", *_context(seeds, "context"))
     )
-    around = _windows_around(hits, seeds).groupBy("doc", "item_id", "start")
-    covered = around.agg(F.max("stop").alias("stop"), F.min("changed").alias("changed"))
-    return covered.where(F.isnotnull("stop"))
+    windows = _verified_windows(suspects.join(known, "key"), seeds)
+    return windows.groupBy("doc", "item_id", "start", "stop").agg(F.min("changed").alias("changed"))
 
 
 def _union_of(starts: Column, stops: Column) -> Column:
