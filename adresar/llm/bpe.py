@@ -17,7 +17,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from adresar.functions.values import let
 from adresar.llm.batches import map_rows, map_values
 from adresar.llm.corpus import identity, whole_text
+from adresar.llm.pre_tokens import Splitter, splitter
 from adresar.sources.location import Location
 
 # The pre-token pattern of GPT-2: contractions, letters, digits, other signs, white space.
@@ -60,11 +60,11 @@ def read_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN
 class _Encoder(dict):
     """Encodes text, and remembers the packed ids of a bounded number of pre-tokens."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.splitter = regex.compile(vocabulary.pattern)
+    def __init__(self, ranks: dict[bytes, int], split: Splitter):
+        self.split = split
         # With a pattern that never splits, tiktoken just merges the bytes of one pre-token.
         self.merger = tiktoken.Encoding(
-            "pieces", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
+            "pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         )
 
     def __missing__(self, piece: str) -> bytes:
@@ -77,16 +77,17 @@ class _Encoder(dict):
 
     def __call__(self, text: str, lookahead: str) -> Iterator[tuple[np.ndarray]]:
         """The ids of a text that runs from seam to seam, and is followed by `lookahead`."""
-        pieces, surplus = self.splitter.findall(text + lookahead, concurrent=False), len(lookahead)
+        pieces, surplus = self.split(text + lookahead), len(lookahead)
         while surplus > 0:
             surplus -= len(pieces.pop())
         yield (np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32),)
 
 
-def _overlap_boundaries(chunk: str, pattern: str, size: int, overlap: int) -> dict[str, list[int]]:
+def _overlap_boundaries(
+    chunk: str, split: Splitter, size: int, overlap: int
+) -> dict[str, list[int]]:
     """The pre-token boundaries in a chunk's overlaps with both neighbours, from their starts."""
-    pieces = regex.findall(pattern, chunk, concurrent=False)
-    boundaries = np.fromiter(accumulate(map(len, pieces), initial=0), int)
+    boundaries = np.fromiter(accumulate(map(len, split(chunk)), initial=0), int)
     sure = overlap - _LOOKAHEAD_CHARS
     return {
         name: (boundaries[(boundaries >= start) & (boundaries <= start + sure)] - start).tolist()
@@ -110,9 +111,9 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
-def _segments(chunks: DataFrame, pattern: str, size: int, overlap: int) -> DataFrame:
+def _segments(chunks: DataFrame, split: Splitter, size: int, overlap: int) -> DataFrame:
     """(doc, copies, segment_no, text, lookahead): the texts from seam to seam."""
-    find = partial(_overlap_boundaries, pattern=pattern, size=size, overlap=overlap)
+    find = partial(_overlap_boundaries, split=split, size=size, overlap=overlap)
     boundaries = map_values(find, "struct<head: array<int>, tail: array<int>>", "chunk")
     in_order = Window.partitionBy("doc").orderBy("chunk_no")
     common = F.array_intersect(F.lag("boundaries.tail").over(in_order), "boundaries.head")
@@ -156,14 +157,15 @@ def encode(
     """
     if not _LOOKAHEAD_CHARS <= overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must be from {_LOOKAHEAD_CHARS} characters to a whole chunk")
-    encoder, ddl = _Encoder(vocabulary), "token_ids array<int>"
+    split = splitter(vocabulary.pattern)
+    encoder, ddl = _Encoder(vocabulary.ranks, split), "token_ids array<int>"
     texts = docs.select(identity(), whole_text().alias("text"))
     one_chunk = F.length("text") <= chunk_chars
     seamless = texts.where(one_chunk).withColumn("lookahead", F.lit(""))
     whole = map_rows(seamless, encoder, ddl, keep=["doc"])
 
     chunks = _chunks(texts.where(~one_chunk), chunk_chars, overlap_chars)
-    segments = _segments(chunks, vocabulary.pattern, chunk_chars, overlap_chars)
+    segments = _segments(chunks, split, chunk_chars, overlap_chars)
     parts = F.sort_array(F.collect_list(F.struct("segment_no", "token_ids")))
     rejoined = (
         map_rows(segments, encoder, ddl, keep=["doc", "copies", "segment_no"])

@@ -1,8 +1,10 @@
 """Chunked byte-pair encoding against encoding each text in one piece with tiktoken."""
 
+import sys
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 
 from adresar.llm import bpe, queries
@@ -45,6 +47,15 @@ def test_chunks_never_change_the_ids_and_decoding_restores_the_text(
     assert sorted((tuple(row.values()) for row in found), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_character_is_split_as_by_tiktoken_however_new_it_is(spark, vocabulary):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    # The contraction is split off after a letter or a digit, but not after another sign.
+    texts = ["'s".join(assigned[start::8]) for start in range(8)]
+    found = dict(bpe.encode(frame(spark, enumerate(texts)), vocabulary).collect())
+    whole = encoder(vocabulary)
+    assert [number for number, text in enumerate(texts) if found[number] != whole(text)] == []
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
     lists = spark.createDataFrame([([half],), ([],), (None,), ([-1],), ([None],)], "ids array<int>")
