@@ -2,7 +2,8 @@
 
 The first pass scatters rows by a seeded hash into buckets that fit in memory. The second puts
 each bucket into Fisher-Yates order. The buckets in a row are then a uniform permutation of the
-corpus, which is cut into shards. The rows themselves cross the network once.
+corpus, which is cut into shards. The rows themselves cross the network once. Only rows that repeat
+in both id and text are numbered beforehand, so that they scatter like any others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from adresar.functions.values import let
 from adresar.llm.corpus import unused_names, whole_text
+from adresar.operators.joins import measured
 from adresar.sources.scratch import materialize
 
 BUCKET_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 256
+_RUN_BITS = 12
 
 
 def fisher_yates(draws: Column) -> Column:
@@ -73,31 +76,53 @@ def _bucket_orders(buckets: DataFrame, seed: int) -> DataFrame:
     return spread.select("bucket", "before", fisher_yates(draws).alias("places"))
 
 
+def _with_own_lots(repeats: DataFrame, lot: str) -> DataFrame:
+    """Hash into each row's `lot` its number among the rows that share it.
+
+    Rows are numbered within short runs, of which only the counts meet, so no task gathers all
+    repeats of a row. Runs and numbers are stored, so that a task run again finds the same ones.
+    """
+    run, before = unused_names(repeats, "run", "before")
+    run_id = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    runs = materialize(repeats.withColumn(run, run_id))
+    earlier = F.sum("count").over(Window.partitionBy(lot).orderBy(run)) - F.col("count")
+    offsets = materialize(runs.groupBy(lot, run).count().select(lot, run, earlier.alias(before)))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(lot, run).orderBy("doc_id"))
+    numbered = runs.join(offsets, [lot, run]).withColumn(lot, F.xxhash64(lot, number))
+    return materialize(numbered.drop(run, before))
+
+
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Add `shard`, from 0 to `shards` - 1, and `slot`, which counts a shard's rows from 0.
 
     Row counts of shards are at most one apart. Every row is kept and gets a slot of its own, also
-    one with nulls or a repeated one. The result depends on ids, texts and the parameters alone,
-    not on the order or partitioning of the input, so a task that is run again repeats itself.
+    one with nulls. Repeats of a row land independently of each other, however many there are.
+    The result depends on ids, texts and the parameters alone, not on the order or partitioning of
+    the input, so a task that is run again repeats itself.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    lot = F.xxhash64(F.lit(seed), "doc_id", whole_text())
+    names = unused_names(docs, "lot", "bucket", "step", "before", "places")
+    lot, bucket, step, before, places = names
+    rows = docs.withColumn(lot, F.xxhash64(F.lit(seed), "doc_id", whole_text()))
     size = F.octet_length(whole_text()).cast("bigint") + _ROW_OVERHEAD_BYTES
-    lots = materialize(docs.select(lot.alias("lot"), size.alias("size")))
+    lots = materialize(rows.select(lot, size.alias("size")))
     n_rows, n_bytes = (max(n or 0, 1) for n in lots.agg(F.count("*"), F.sum("size")).first())
     n_buckets = -(-n_bytes // bucket_bytes)
 
-    def bucket_of(hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(n_buckets)).cast("int")
+    shared = measured(lots.groupBy(lot).count().where("count > 1").select(lot))
+    if not shared.isEmpty():
+        repeats = _with_own_lots(rows.join(shared, lot, "left_semi"), lot)
+        rows = rows.join(shared, lot, "left_anti").unionByName(repeats)
+        lots = lots.join(shared, lot, "left_anti").select(lot).union(repeats.select(lot))
 
-    bucket, step, before, places = unused_names(docs, "bucket", "step", "before", "places")
-    orders = _bucket_orders(lots.select(bucket_of(F.col("lot")).alias("bucket")), seed)
+    own_bucket = F.pmod(lot, F.lit(n_buckets)).cast("int")
+    orders = _bucket_orders(lots.select(own_bucket.alias("bucket")), seed)
     orders = orders.toDF(bucket, before, places).repartitionById(n_buckets, bucket)
-    scattered = docs.withColumn(bucket, bucket_of(lot)).repartitionById(n_buckets, bucket)
-    arrival = F.row_number().over(Window.partitionBy(bucket).orderBy("doc_id", "text")) - 1
+    scattered = rows.withColumn(bucket, own_bucket).repartitionById(n_buckets, bucket)
+    arrival = F.row_number().over(Window.partitionBy(bucket).orderBy("doc_id", lot)) - 1
     position = f"({before} + {places}[{step}])"
     shard = f"({position} * {shards} div {n_rows})"
     slot = f"{position} - ({shard} * {n_rows} + {shards - 1}) div {shards}"
@@ -105,7 +130,7 @@ def shuffle_into_shards(
         scattered.withColumn(step, arrival)
         .join(orders.hint("merge"), bucket)
         .withColumns({"shard": F.expr(shard).cast("int"), "slot": F.expr(slot)})
-        .drop(bucket, step, before, places)
+        .drop(*names)
     )
 
 

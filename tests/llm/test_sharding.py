@@ -1,6 +1,7 @@
 """The two-pass shuffle: its permutation, its files and its plan."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -53,6 +54,21 @@ def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark):
     assert 170 < sum(first[number] < first[number + 1] for number in range(399)) < 230
 
 
+def test_repeats_of_one_row_spread_evenly_however_they_are_partitioned(spark):
+    docs = frame(spark, [(None, "again")] * 6000 + [(number, "own") for number in range(12_000)])
+    first, second = (
+        sorted(
+            (row["shard"], row["slot"], row["doc_id"])
+            for row in rows_of(shuffle_into_shards(rows, 6, bucket_bytes=400_000))
+        )
+        for rows in (docs.coalesce(1), docs.repartition(5))
+    )
+    assert first == second
+    assert [place[:2] for place in first] == list(product(range(6), range(3000)))
+    repeats = Counter(shard for shard, _, doc_id in first if doc_id is None)
+    assert all(900 < repeats[shard] < 1100 for shard in range(6))
+
+
 def test_fewer_rows_than_shards_get_a_shard_each(spark):
     placed = places(shuffle_into_shards(frame(spark, [(1, "a"), (2, "b"), (3, "c")]), 24))
     assert len({shard for shard, slot in placed.values() if slot == 0 and 0 <= shard < 24}) == 3
