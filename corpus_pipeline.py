@@ -5,9 +5,14 @@ labels and benchmark. All stages but the last return the columns that they were
 repeated rows, extra columns and empty tables are treated as `adresar.llm` describes.
 """
 
+import argparse
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adresar import session
 from adresar.llm import bpe
 from adresar.llm.corpus import read_table
 from adresar.llm.decontamination import decontaminate
@@ -15,6 +20,7 @@ from adresar.llm.line_dedup import drop_repeated_lines
 from adresar.llm.near_dedup import drop_near_duplicates
 from adresar.llm.queries import standard_vocabulary, toxicity_model
 from adresar.llm.toxicity import drop_toxic
+from adresar.sources.location import Location
 from adresar.sources.scratch import ScratchFolder, scratch_scope
 
 
@@ -78,3 +84,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = result
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result as `<output>/<stage>`, and return them by name.
+
+    A result appears whole or not at all, and one that is there is not made again. So a stopped
+    run goes on where it was, and another corpus needs another output folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    folder = Location(spark, output)
+    for name, stage in STAGES:
+        result = folder / name
+        if not result.exists():
+            draft = folder / f"{name}.draft-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft.uri)
+            draft.move_to(result)
+        docs = results[name] = spark.read.parquet(result.uri)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a corpus into training tokens, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; a stopped run resumes there")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(spark or session.start(), options.corpus, options.output).items():
+        print(name, rows.count())
+
+
+if __name__ == "__main__":
+    main()
