@@ -70,6 +70,23 @@ def test_the_pipeline_keeps_exactly_the_clean_texts(spark, planted):
     assert all(row["decoded_sha256"] == sha256(row["text"].encode()).hexdigest() for row in found)
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    def run(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, kept=kept: docs.where(kept))
+            for name, kept in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"], spark)
+
+    write_corpus(tmp_path, documents=[(number, "text") for number in range(10)])
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run(even="doc_id % 2 = 0", low=failing)
+    run(even=failing, low="doc_id < 5")
+    assert capsys.readouterr().out.splitlines() == ["even 5", "low 3"]
+
+
 def test_stages_carry_odd_rows_and_clashing_columns_along(spark, planted):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(9, "twice\ntwice")] * 2]
     docs = given = cluttered(frame(spark, rows))
