@@ -58,9 +58,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page: by `URL_RULES`, else by trees learnt from the pages they decide."""
+    """Allow or block each page: by `URL_RULES`, else by trees that know unwanted hosts' spelling.
+
+    The rules are no examples for the trees: they choose sites and languages, which no lexical
+    feature reflects.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    model = url_filter.UrlModel.fit(url_filter.labelled_by_rules(pages, URL_RULES))
+    model = url_filter.UrlModel.fit(url_filter.labelled_by_words(pages))
     judged = url_filter.judge_urls(pages, URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
