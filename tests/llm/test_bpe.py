@@ -3,6 +3,7 @@
 import sys
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -70,3 +71,37 @@ def test_the_sample_corpus_is_encoded_as_by_tiktoken(spark, vocabulary, sample,
         digests = (sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     assert sorted(queries.token_digests(spark, sample).collect()) == sorted(expected)
+
+
+def test_python_splits_only_the_overlaps_of_an_ordinary_text(vocabulary):
+    text, seen = Writer(0).line(4000), []
+
+    def split(part):
+        seen.append(part)
+        return regex.findall(vocabulary.pattern, part)
+
+    ids = bpe._Encoder(vocabulary, split)(pa.array([text]), pa.array([""]))
+    assert ids.to_pylist() == [encoder(vocabulary)(text)] and seen == text.split()[:1]
+    found = bpe._overlap_boundaries(text, split, vocabulary.pattern, 20_000, 256)
+    assert sum(map(len, seen)) < 600
+    assert found == bpe._overlap_boundaries(text, split, "another pattern", 20_000, 256)
+
+
+def test_a_run_of_a_million_spaces_is_encoded(vocabulary):
+    text = "a" + " " * 1_100_000
+    encode = bpe._Encoder(vocabulary, bpe.splitter(vocabulary.pattern))
+    (ids,) = encode(pa.array([text]), pa.array([" b c"])).to_pylist()
+    spelling = {rank: token for token, rank in vocabulary.ranks.items()}
+    assert b"".join(map(spelling.get, ids)) == text.encode()
+
+
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_texts_in_one_batch_never_affect_each_other(vocabulary, monkeypatch, pattern):
+    monkeypatch.setattr(bpe, "_BATCH_BYTES", 20_000)
+    vocabulary, writer = bpe.Vocabulary(vocabulary.ranks, pattern), Writer(0)
+    bits = [*"    \n\t\x1c\x85\u00a0\u2003\u3000'sa1é—«あ"]
+    texts = ["".join(writer.choices(bits, k=writer.randrange(8))) for _ in range(5000)] + [""] * 999
+    encode = bpe._Encoder(vocabulary, bpe.splitter(pattern))
+    batches = list(bpe._regrouped(pa.table({"text": texts}).to_batches(200)))
+    found = (encode(rows["text"], pa.repeat("", len(rows))).to_pylist() for rows in batches)
+    assert len(batches) > 9 and sum(found, []) == list(map(encoder(vocabulary), texts))
