@@ -1,5 +1,8 @@
 """The block-max search against scoring every row, and the scores against held-out labels."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -26,6 +29,16 @@ def test_the_index_finds_exactly_the_best_rows_with_ties_in_order(k):
         assert list(found) == expected and list(scores) == list(products[expected])
 
 
+@pytest.mark.parametrize("long_lists", [0, 12])
+def test_short_lists_and_batches_change_no_answer(long_lists):
+    chance = np.random.default_rng(0)
+    rows = chance.integers(1, 4, (900, 40)) * (chance.random((900, 40)) < 0.1) / 4
+    vectors = list(map(sparse, rows))
+    answers = BlockMaxIndex(vectors, 40, 8, long_lists).nearest_each(vectors, 7)
+    for products, (found, _) in zip(rows @ rows.T, answers, strict=True):
+        assert list(found) == sorted(np.flatnonzero(products), key=lambda row: -products[row])[:7]
+
+
 def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
     index = BlockMaxIndex([sparse(np.array([weight / 8])) for weight in range(1, 3201)], 1)
     opened, products = [], index._products
@@ -34,31 +47,63 @@ def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
     assert len(opened) < index.n_blocks / 10
 
 
+def words_in(text):
+    return re.findall(r"\w+", (text or "").lower())
+
+
+def training_texts():
+    writer = Writer(1)
+    return [writer.insulting() if n % 5 == 0 else writer.text() for n in range(300)]
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     """Some insulting texts, and forty copies of one whose other words are harmless."""
-    writer = Writer(1)
-    texts = [writer.insulting() if n % 5 == 0 else writer.text() for n in range(300)]
+    texts = training_texts()
     labels = [(n, int(n % 5 == 0 or n >= 300)) for n in range(340)] + [(1, None), (None, 1), (0, 1)]
     docs = frame(spark, enumerate(texts + [f"{texts[0]} harmless"] * 40 + ODD_TEXTS))
     return fit_model(docs, labelled_examples(docs, frame(spark, labels, "labels")))
 
 
 def test_only_the_insults_become_terms(trained):
-    assert set(trained.terms) == set(INSULTS)
+    terms = trained.terms
+    assert sorted(terms) == sorted(set(words_in(" ".join(training_texts()))))
+    assert {terms[term] for term in trained.shown_terms} == set(INSULTS)
+
+
+@pytest.mark.parametrize("by_relevance", [False, True])
+def test_neighbours_are_the_nearest_by_the_cosine_over_all_words(spark, by_relevance):
+    texts, toxic = training_texts()[:200], np.arange(150) % 5 == 0
+    docs, labels = frame(spark, enumerate(texts)), enumerate(map(int, toxic))
+    examples = labelled_examples(docs, frame(spark, labels, "labels"))
+    counted = [Counter(words_in(text)) for text in texts]
+    words = sorted(set().union(*counted))
+    counts = np.array([[one[word] for word in words] for one in counted])
+    held, labelled = counts > 0, counts[:150] > 0
+    idf = 1 + np.log(201 / (1 + np.where(labelled.any(axis=0), held.sum(axis=0), 1)))
+    relevance = np.log2(2 + labelled[toxic].sum(axis=0) / labelled[~toxic].sum(axis=0).clip(1))
+    vectors = held * (1 + np.log(counts.clip(1))) * idf * relevance**by_relevance
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in rows_of(score_toxicity(docs, fit_model(docs, examples, by_relevance=by_relevance))):
+        cosines = vectors[:150] @ vectors[row["doc_id"]]
+        ids, similarities, _ = zip(*(near.values() for near in row["neighbours"]))
+        assert similarities == pytest.approx(np.sort(cosines)[::-1][:15], abs=1e-5)
+        assert similarities == pytest.approx(cosines[list(ids)], abs=1e-5)
 
 
 def test_new_texts_are_scored_with_evidence(spark, trained):
     writer = Writer(2)
     toxic = [writer.insulting(), f"{writer.line(50_000)} {' '.join(INSULTS * 200)}"]
     docs = frame(spark, [(None, text) for text in [*toxic, *toxic, writer.text(), *ODD_TEXTS]])
+    examples = [set(words_in(text)) for text in training_texts()]
     for row in rows_of(score_toxicity(docs, trained)):
         if row["text"] in toxic:
             similarities = [near["similarity"] for near in row["neighbours"]]
             assert row["score"] > 0.9 and set(row["terms"]) <= set(INSULTS)
             assert len(similarities) == 15 and similarities == sorted(similarities, reverse=True)
         else:
-            assert 0 <= row["score"] < 0.05 and row["neighbours"] == []
+            sharing = sum(not held.isdisjoint(words_in(row["text"])) for held in examples)
+            assert 0 <= row["score"] < 0.05 and len(row["neighbours"]) == min(sharing, 15)
     assert drop_toxic(docs, trained).count() == 1 + len(ODD_TEXTS)
 
 
