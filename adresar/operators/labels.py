@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.values import strict_integer
 from adresar.operators import Register
-from adresar.operators.joins import KeySet, lookup, stack
+from adresar.operators.joins import KeySet, lookup, split_repeats, stack
 from adresar.operators.versions import entity_rows, is_current, kind_rank
 from adresar.schema import HOUSE, KINDS, OBJECT, Kind
 
@@ -66,19 +66,22 @@ def _newest_name(kind: Kind) -> Column:
     return F.max(F.when(F.col("kind") == kind.name, row))["name"].alias(kind.name)
 
 
-def node_labels(register: Register, counts: Column | None = None) -> DataFrame:
+def node_labels(register: Register, counts: Column | None = None, bulk: bool = False) -> DataFrame:
     """One row per `objectid` with its `label`, bare `name` and `geo_name`.
 
     Each comes from the first kind that supplies one, so they may come from different kinds;
     `label_kind` and `name_kind` tell which. Only current rows count, unless `counts` gives
-    another condition.
+    another condition. With `bulk`, things that have just one row are not shuffled, at the price
+    of reading the tables three times.
     """
     entities = entity_rows(register).where(is_current() if counts is None else counts)
-    by_kind = (
-        with_labels(entities, register)
-        .groupBy("objectid")
-        .agg(F.max(ranked_label()).alias("best"), *map(_newest_name, KINDS))
-    )
+    rows, unshuffled = with_labels(entities, register), []
+    if bulk:
+        lone, rows = split_repeats(rows, ["objectid"])
+        names = (F.when(F.col("kind") == k.name, F.col("name")).alias(k.name) for k in KINDS)
+        unshuffled = [lone.select("objectid", ranked_label().alias("best"), *names)]
+    best = F.max(ranked_label()).alias("best")
+    by_kind = stack([rows.groupBy("objectid").agg(best, *map(_newest_name, KINDS)), *unshuffled])
     return by_kind.select(
         "objectid",
         "best.label",

@@ -10,7 +10,7 @@ from adresar.operators.joins import stack
 from adresar.operators.labels import node_labels
 from adresar.operators.paths import LABEL_SEPARATOR, NAME_SEPARATOR, path_elements, resolve_paths
 from adresar.schema import ENTITY_TABLES, HIERARCHY, TYPE_TABLES
-from adresar.sources.scratch import materialize
+from adresar.sources.scratch import materialize, materialize_packed
 
 SEARCH_COLUMNS = "id_ objectid regioncode fulladdress geocoder_text fts record_json".split()
 
@@ -29,14 +29,14 @@ def address_parts(
     `further` arrays may be made from the columns of `node_labels`.
     """
     added = further | ({"terms": analyzer.terms("name")} if analyzer else {})
-    parts = node_labels(register).withColumns(added)
-    return materialize(parts.select("objectid", "label", "geo_name", *added))
+    parts = node_labels(register, bulk=True).withColumns(added)
+    return materialize_packed(parts.select("objectid", "label", "geo_name", *added))
 
 
 def parts_for(rows: DataFrame, register: Register, analyzer: Analyzer) -> DataFrame:
-    """The `address_parts` of just those things that stand in the rows' paths."""
+    """The `address_parts` of the things that stand in the rows' paths, and of few others."""
     needed = path_elements(rows)
-    entities = {name: needed.among(register[name]) for name in ENTITY_TABLES}
+    entities = {name: needed.prune(register[name]) for name in ENTITY_TABLES}
     return address_parts(entities | {name: register[name] for name in TYPE_TABLES}, analyzer)
 
 

@@ -9,10 +9,14 @@ a large share of all addresses. Two reductions keep the work near the number of
   may have its numbers does it meet entries, by group and house number.
 
 Entries also form groups by their set of numbers, for requests with no words or only common ones.
+
+Entries are not sorted: an `entry_id` is worked out from the leading sort keys. So their texts are
+not shuffled, and neighbours stay together, where they compress well.
 """
 
 import json
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +25,10 @@ from pyspark.sql import functions as F
 from adresar.functions.ranking import row_order
 from adresar.functions.terms import Analyzer, holds_all, lexemes, term_vector
 from adresar.functions.values import ColumnOrName, digest
-from adresar.operators.joins import KeySet, lookup, measured
-from adresar.session import side_by_side
+from adresar.operators.joins import KeySet, Sieve, lookup, measured, split_repeats, stack
+from adresar.session import PARQUET_CODEC, side_by_side
 from adresar.sources.location import Location
-from adresar.sources.scratch import materialize
+from adresar.sources.scratch import materialize, materialize_packed
 
 _TEXT_COLUMNS = ["fulladdress", "geocoder_text", "record_json"]
 ROW_COLUMNS = ["id_", "objectid", "regioncode", *_TEXT_COLUMNS]
@@ -41,6 +45,7 @@ _SAVED_ORDER = {
 _NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 # What stands for the number in a probe that has only words, or only numbers.
 _WORDS_ONLY, _NUMBERS_ONLY = "w", "n"
+_MAX_TIES = 10**9
 
 
 def _numbers(sorted_lexemes: ColumnOrName) -> Column:
@@ -56,48 +61,60 @@ def _bits(numbers: ColumnOrName) -> Column:
     )
 
 
+def _lead(major: Column, minor: Column) -> Column:
+    """One number that sorts like the pair of a 32-bit and a 64-bit integer, nulls first."""
+    low = F.coalesce(minor, F.lit(-(2**63))).cast("decimal(38)")
+    return F.coalesce(major, F.lit(-1)).cast("decimal(38)") * F.lit(Decimal(2**64)) + low
+
+
 class AddressIndex:
     """`entries`, best first by `entry_id`, and the tables that lead from lexemes to them.
 
-    Requests must be parsed with the index's own `analyzer`, which is saved and loaded with it.
+    The `postings` list each `lexeme` with the groups that hold it, and `frequencies` tell how many
+    `groups` and `entries` those are. Requests must be parsed with the index's own `analyzer`, which
+    is saved and loaded with it.
     """
 
-    def __init__(self, entries: DataFrame, analyzer: Analyzer):
+    def __init__(
+        self, entries: DataFrame, postings: DataFrame, frequencies: DataFrame, analyzer: Analyzer
+    ):
         self.entries = entries
+        self.postings = postings
+        self.frequencies = frequencies
         self.analyzer = analyzer
 
     @staticmethod
     def of(
         entries: DataFrame,
         analyzer: Analyzer,
+        lead: Column,
         order: Sequence[ColumnOrName],
         found_by: ColumnOrName = "terms",
     ) -> "AddressIndex":
-        """Index distinct rows under the lexemes of `found_by`, numbered in the given order."""
+        """Index stored, distinct rows under the lexemes of `found_by`.
+
+        Their ids rise with the whole number `lead`, and in the given order where that is equal.
+        """
+        lone, tied = split_repeats(entries.withColumn("lead", lead), ["lead"])
+        place = F.row_number().over(Window.partitionBy("lead").orderBy(*order))
         numbered = (
-            entries.orderBy(*order)
-            .withColumns({"entry_id": F.monotonically_increasing_id(), "all": lexemes(found_by)})
+            stack([lone.withColumn("tie", F.lit(1)), tied.withColumn("tie", place)])
+            .withColumn("entry_id", F.col("lead") * _MAX_TIES + F.col("tie"))
+            .withColumn("all", lexemes(found_by))
             .withColumn("numbers", _numbers("all"))
             .withColumn("words", F.array_join(F.array_except("all", "numbers"), " "))
             .withColumns({"bits": _bits("numbers"), "numbers": F.array_join("numbers", " ")})
         )
-        return AddressIndex(materialize(numbered.drop("all")), analyzer)
-
-    @cached_property
-    def postings(self) -> DataFrame:
-        """Each `lexeme` with the groups that hold it."""
-        return (
-            self.entries.select(F.explode(F.array("words", "numbers")).alias("group"), "bits")
+        entries = materialize_packed(numbered.drop("all", "lead", "tie"))
+        groups = materialize_packed(
+            entries.select(F.explode(F.array("words", "numbers")).alias("group"), "bits")
             .groupBy("group")
             .agg(F.count("*").alias("group_size"), F.bit_or("bits").alias("group_bits"))
-            .withColumn("lexeme", F.explode(F.split("group", " ")))
         )
-
-    @cached_property
-    def frequencies(self) -> DataFrame:
-        """How many `groups` and `entries` hold each `lexeme`."""
+        postings = groups.withColumn("lexeme", F.explode(F.split("group", " ")))
         sizes = F.count("*").alias("groups"), F.sum("group_size").alias("entries")
-        return self.postings.groupBy("lexeme").agg(*sizes)
+        frequencies = materialize_packed(postings.groupBy("lexeme").agg(*sizes))
+        return AddressIndex(entries, postings, frequencies, analyzer)
 
     @cached_property
     def filed(self) -> DataFrame:
@@ -129,7 +146,8 @@ class AddressIndex:
         """Store the index with all its tables in a new folder, for jobs that search it often."""
 
         def write(name: str) -> None:
-            getattr(self, name).orderBy(*_SAVED_ORDER[name]).write.parquet((location / name).uri)
+            rows = getattr(self, name).orderBy(*_SAVED_ORDER[name])
+            rows.write.parquet((location / name).uri, compression=PARQUET_CODEC)
 
         side_by_side(location.spark, *(partial(write, name) for name in _SAVED_ORDER))
         settings = {"analyzer": self.analyzer.settings(), "totals": self.totals}
@@ -174,7 +192,9 @@ class AddressIndex:
         routed = materialize(routed.withColumn("head_key", digest(F.array_join("head", " "))))
         # A join holds the right side's matches for one row in memory, so groups go on the left.
         located = (
-            postings.hint("merge")
+            Sieve(routed.select("lexeme"))
+            .passing(postings)
+            .hint("merge")
             .join(routed.select("head_key", "head", "lexeme").distinct(), "lexeme")
             .where(holds_all(F.split("group", " "), "head"))
             .select("head_key", "group", "group_bits")
@@ -186,7 +206,8 @@ class AddressIndex:
     def fetch(self, located: DataFrame) -> DataFrame:
         """Pair located probes with entries: once with each that holds them, and with a few more."""
         (filed,) = self.pruned(located.select("group"), self.filed)
-        return filed.join(located, ["group", "number"]).drop("group", "number")
+        keys = ["group", "number"]
+        return Sieve(located.select(*keys)).passing(filed).join(located, keys).drop(*keys)
 
 
 class SavedIndex(AddressIndex):
@@ -195,24 +216,31 @@ class SavedIndex(AddressIndex):
     def __init__(self, location: Location):
         settings = json.loads((location / SETTINGS_FILE).read_text())
         stored = (location.spark.read.parquet((location / name).uri) for name in _SAVED_ORDER)
-        entries, self.postings, self.frequencies, self.filed, self.leaders = stored
+        entries, postings, frequencies, self.filed, self.leaders = stored
         self.totals = settings["totals"]
-        super().__init__(entries, Analyzer.from_settings(settings["analyzer"]))
+        analyzer = Analyzer.from_settings(settings["analyzer"])
+        super().__init__(entries, postings, frequencies, analyzer)
 
     def pruned(self, keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
         """The tables without the files and pages that cannot hold one of the keys."""
-        return list(map(KeySet(keys).prune, tables))
+        wanted = KeySet(keys)
+        return tables if wanted.listed is None else list(map(wanted.prune, tables))
 
 
 def counting_index(rows: DataFrame, analyzer: Analyzer) -> AddressIndex:
     """An index of search rows for counting hits. Its entries rise by their least `objectid`."""
-    entries = rows.groupBy("regioncode", "terms").agg(
+    stored = materialize_packed(rows.select("regioncode", "terms", "objectid", "isactive"))
+    lone, alike = split_repeats(stored, ["regioncode", "terms"])
+    counts = "1L AS row_count", "if(isactive, 1L, 0L) AS active_count"
+    lone = lone.selectExpr("regioncode", "terms", *counts, "objectid", "objectid AS max_objectid")
+    merged = alike.groupBy("regioncode", "terms").agg(
         F.count("*").alias("row_count"),
         F.count_if("isactive").alias("active_count"),
         F.min("objectid").alias("objectid"),
         F.max("objectid").alias("max_objectid"),
     )
-    return AddressIndex.of(entries, analyzer, ["objectid", F.hash("terms")])
+    lead, order = _lead(F.lit(0), F.col("objectid")), ["objectid", F.hash("terms")]
+    return AddressIndex.of(stack([lone, materialize_packed(merged)]), analyzer, lead, order)
 
 
 def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:
@@ -225,6 +253,22 @@ def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:
     )
 
 
+def _lone_and_alike(rows: DataFrame, apart_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Search rows that are an entry as they stand, and those that may have to be merged."""
+    stored = materialize_packed(rows.select(*dict.fromkeys([*ROW_COLUMNS, "terms", *apart_by])))
+    lone, alike = split_repeats(stored, ["regioncode", "terms", *apart_by])
+    return lone.withColumn("row_count", F.expr("1L")), alike
+
+
+def _in_hit_order(
+    lone: DataFrame, merged: DataFrame, analyzer: Analyzer, found_by: ColumnOrName = "terms"
+) -> AddressIndex:
+    entries = stack([lone, materialize_packed(merged)])
+    major = 2 * F.length("fulladdress") + F.isnull("id_").cast("int")
+    lead = _lead(major, F.coalesce("id_", "objectid"))
+    return AddressIndex.of(entries, analyzer, lead, row_order(term_vector("terms")), found_by)
+
+
 def matching_index(
     rows: DataFrame,
     analyzer: Analyzer,
@@ -235,13 +279,14 @@ def matching_index(
 
     An entry is the first of the `row_count` rows that agree in region, terms and `apart_by`.
     """
-    entries = _best_rows(rows, apart_by)
-    return AddressIndex.of(entries, analyzer, row_order(term_vector("terms")), found_by)
+    lone, alike = _lone_and_alike(rows, apart_by)
+    return _in_hit_order(lone, _best_rows(alike, apart_by), analyzer, found_by)
 
 
 def shortlist_index(rows: DataFrame, analyzer: Analyzer, length: int) -> AddressIndex:
     """A matching index that can fill lists of `length` different things."""
     among_equals = Window.partitionBy("regioncode", "terms").orderBy(*row_order(fts=None))
-    placed = _best_rows(rows, ["objectid"]).withColumn("place", F.row_number().over(among_equals))
+    lone, alike = _lone_and_alike(rows)
+    placed = _best_rows(alike, ["objectid"]).withColumn("place", F.row_number().over(among_equals))
     leading = placed.where(F.col("place") <= length).drop("place")
-    return AddressIndex.of(leading, analyzer, row_order(term_vector("terms")))
+    return _in_hit_order(lone, leading, analyzer)

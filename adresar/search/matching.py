@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adresar.functions.query_syntax import alternatives, is_plain, to_query
 from adresar.functions.ranking import rank
 from adresar.functions.terms import Analyzer
-from adresar.operators.joins import lookup
+from adresar.operators.joins import Sieve, lookup
 from adresar.search.clauses import clause_uses
 from adresar.search.first_hits import EVERYWHERE, first_hits
 from adresar.search.index import ROW_COLUMNS, AddressIndex
@@ -49,9 +49,9 @@ def hit_order() -> Column:
 def with_entry_rows(found: DataFrame, index: AddressIndex) -> DataFrame:
     """Add the search row behind each `entry_id`, and `matched`: whether there is one."""
     found = materialize(found)
-    wanted = found.select("entry_id").distinct()
+    wanted = found.select("entry_id")
     (entries,) = index.pruned(wanted, index.entries)
-    rows = entries.select("entry_id", *ROW_COLUMNS).join(wanted, "entry_id", "left_semi")
+    rows = Sieve(wanted).passing(entries.select("entry_id", *ROW_COLUMNS))
     return lookup(found, rows, "entry_id").withColumn("matched", F.isnotnull("entry_id"))
 
 

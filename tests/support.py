@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
+from itertools import takewhile
 
 import duckdb
 import pyarrow.parquet as pq
@@ -72,6 +73,27 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def stages_of(spark, action):
+    """Run an action, and return the figures of the stages that it took."""
+    context = spark.sparkContext
+
+    def known():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
+        return context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+
+    before = known()
+    last = before.head().stageId() if before.nonEmpty() else -1
+    action()
+    newest_first = known().toIndexedSeq()
+    stages = map(newest_first.apply, range(newest_first.size()))
+    return list(takewhile(lambda stage: stage.stageId() > last, stages))
+
+
+def shuffled_bytes(spark, action):
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
 class Executions:
     """The queries that a session runs from now on."""
 
@@ -91,7 +113,8 @@ class Executions:
         return [recent.apply(i) for i in range(recent.size())]
 
     def plans(self):
-        return "".join(one.physicalPlanDescription() for one in self._each())
+        # An update that arrives after a query has ended leaves an entry without a plan.
+        return "".join(one.physicalPlanDescription() or "" for one in self._each())
 
     def most_rows_joined(self):
         """The greatest number of rows that any one join put out."""
