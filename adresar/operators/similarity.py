@@ -2,7 +2,9 @@
 
 The search is exact. With trigrams listed rarest first, two names that share t of them share two
 among the first n - t + 2 of each (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
-So only names that have such a *signature* of two rare trigrams in common are compared.
+So only names that have such a *signature* of two rare trigrams in common are compared. Each
+brings a bitmap of its trigrams along, which rules out nearly all dissimilar pairs as they meet, so
+that they are never shuffled.
 """
 
 from fractions import Fraction
@@ -16,6 +18,7 @@ from adresar.operators.versions import is_current
 from adresar.sources.scratch import materialize
 
 _SIGNATURE = ["first", "second"]
+_BITMAP = ["low_bits", "high_bits"]
 
 
 def _with_trigrams(names: DataFrame) -> DataFrame:
@@ -28,6 +31,17 @@ def _with_trigrams(names: DataFrame) -> DataFrame:
     return counted.groupBy("name").agg(ranked["gram"].alias("grams"))
 
 
+def _bitmap_word(word: int) -> Column:
+    """64 bits of a bitmap in which each trigram sets one bit."""
+
+    def with_gram(bits: Column, gram: Column) -> Column:
+        place = F.pmod(F.hash(gram), F.lit(64 * len(_BITMAP)))
+        here = (F.shiftright(place, 6) == word).cast("bigint")
+        return bits.bitwiseOR(F.call_function("shiftleft", here, place))
+
+    return F.aggregate("grams", F.expr("0L"), with_gram)
+
+
 def _signatures(names: DataFrame, share: Fraction, side: str) -> DataFrame:
     """The signatures under which a name meets any that has this `share` of its trigrams.
 
@@ -37,10 +51,11 @@ def _signatures(names: DataFrame, share: Fraction, side: str) -> DataFrame:
     shared = F.greatest(F.ceil(size * share.numerator / share.denominator), F.lit(2))
     prefix = F.slice("grams", 1, (size - shared + 2).cast("int"))
     return (
-        names.select("*", F.posexplode(prefix).alias("index", "second"))
+        names.withColumns({name: _bitmap_word(word) for word, name in enumerate(_BITMAP)})
+        .select("*", F.posexplode(prefix).alias("index", "second"))
         # A blank name has a single trigram, which stands in for both.
         .withColumn("first", F.expr("explode(if(size(grams) = 1, grams, slice(grams, 1, index)))"))
-        .select(*_SIGNATURE, F.struct(size.alias("size"), "id", "index").alias(side))
+        .select(*_SIGNATURE, F.struct(size.alias("size"), "id", "index", *_BITMAP).alias(side))
     )
 
 
@@ -81,8 +96,11 @@ def similar_names(
         return names.select(F.col("id").alias(f"id_{side}"), F.struct("name", "grams").alias(side))
 
     still_possible = F.expr("least(a.size - a.index, b.size - b.index) + 1")
+    # Each bit in which two bitmaps differ stands for a trigram that only one of the names has.
+    unshared = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _BITMAP)
     candidates = (
         pairs.withColumn("sizes", F.expr("a.size + b.size"))
+        .where(enough(F.shiftright(F.col("sizes") - unshared, 1)))
         .where(F.expr("(a.size, a.id) > (b.size, b.id)") & enough(still_possible))
         .selectExpr("a.id AS id_a", "b.id AS id_b", "sizes")
         .distinct()

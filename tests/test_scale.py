@@ -24,7 +24,14 @@ from tests import made_up
 from tests.brute import register as brute
 from tests.brute.expected import EXPECTED
 from tests.brute.search import Searcher
-from tests.support import Executions, assert_same_rows, configured, final_plan, read_tables
+from tests.support import (
+    Executions,
+    assert_same_rows,
+    configured,
+    final_plan,
+    read_tables,
+    stages_of,
+)
 
 
 @pytest.fixture
@@ -161,6 +168,17 @@ def test_similar_names_are_all_found_when_signatures_are_crowded(spark):
     assert_same_rows(similar_names(frame, block_size=4), expected)
 
 
+def test_dissimilar_names_that_share_a_signature_are_dropped_where_they_meet(spark, as_if_large):
+    draw = random.Random(0)
+    stems = ["".join(draw.choices("абвгдежзиклмнопрст", k=4)) for _ in range(36)]
+    names = [a + b + c for a in stems[:12] for b in stems[12:24] for c in stems[24:]]
+    places = [made_up.row("address_objects", name=name) for name in names]
+    frame = spark.createDataFrame(places, schema.ddl("address_objects"))
+    stages = stages_of(spark, similar_names(frame).collect)
+    compared = next(filter(None, (stage.shuffleWriteRecords() for stage in stages)))
+    assert compared < 3 * len(names)
+
+
 def test_signatures_carry_neither_names_nor_trigram_lists(spark):
     names = spark.createDataFrame([(0, ["abc", "bcd"])], "id bigint, grams array<string>")
     carried = similarity._signatures(names, Fraction(3, 5), "side").select("side.*")
