@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adresar import schema
 from adresar.functions.values import digest
-from adresar.operators.joins import KeySet, stack
+from adresar.operators.joins import KeySet, Sieve, stack
 from adresar.operators.labels import relabelled_places
 from adresar.operators.paths import things_below
 from adresar.operators.upserts import merge_changes
@@ -100,8 +100,15 @@ def refresh_search(warehouse: Warehouse, search: SearchTables) -> None:
 def with_outcomes(rows: DataFrame, before: DataFrame) -> DataFrame:
     """Add how each search row compares with those that had its `id_`: new, same or changed."""
     content = digest(F.to_json(F.struct(*rows.columns))).alias("content")
-    same = before.select(content).distinct().withColumn("if_same", F.lit("same"))
+    digested = rows.select("*", content)
+    differing = materialize(digested.select("content").subtract(before.select(content)))
     known = before.select("id_").distinct().withColumn("if_known", F.lit("changed"))
-    compared = rows.select("*", content).join(same, "content", "left").join(known, "id_", "left")
-    outcome = F.coalesce("if_same", "if_known", F.lit("new"))
-    return compared.select(*rows.columns, outcome.alias("outcome"))
+    # Most rows are the same as before, and those that the sieve rules out need no join.
+    sieve = Sieve(differing)
+    compared = (
+        sieve.passing(digested)
+        .join(differing.withColumn("differs", F.lit(True)), "content", "left")
+        .join(known, "id_", "left")
+    )
+    outcome = F.when(F.col("differs"), F.coalesce("if_known", F.lit("new"))).otherwise("same")
+    return stack([compared, sieve.others(digested)]).select(*rows.columns, outcome.alias("outcome"))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adresar.operators.joins import Sieve, broadcast_limit, stack
+from adresar.session import PARQUET_CODEC
 from adresar.sources.location import Location
 
 MAX_WRITES = 16
@@ -119,10 +121,19 @@ class Table:
             return self.spark.range(0).limit(0).to(self.schema)
         rows = self._scan(self.location.uri, writes, self._ddl)
         if replacing:
-            replaced = self._replaced_by(replacing).toDF("_key", "_by")
-            rows = rows.join(replaced, F.expr(f"{self.key} <=> _key AND write < _by"), "left_anti")
+            rows = self._unreplaced(rows, replacing)
         return rows.selectExpr(*self.schema.names)
 
+    def _unreplaced(self, rows: DataFrame, replacing: list[str]) -> DataFrame:
+        """If the keys are too many to broadcast, only the rows that may have one are shuffled."""
+        replaced, untouched = self._replaced_by(replacing), []
+        size = sum((self.location / "replaced" / write).size() for write in replacing)
+        if size > broadcast_limit(self.spark):
+            sieve = Sieve(replaced.select(self.key))
+            rows, untouched = sieve.passing(rows), [sieve.others(rows)]
+        outdated = F.expr(f"{self.key} <=> _key AND write < _by")
+        return stack([rows.join(replaced.toDF("_key", "_by"), outdated, "left_anti"), *untouched])
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self._order:
             return rows.orderBy(*self._order)
@@ -146,8 +157,8 @@ class Table:
             return
         number, kept = before.number + 1, before.writes[:keep]
         write = f"write=w{number:012}{uuid4().hex}"
-        stored = self._arranged(rows.to(self.schema))
-        stored.write.parquet(f"{self.location.uri}/{write}", partitionBy=self.partition_by)
+        writer = self._arranged(rows.to(self.schema)).write.option("compression", PARQUET_CODEC)
+        writer.parquet(f"{self.location.uri}/{write}", partitionBy=self.partition_by)
         replacing = [name for name in before.replacing if name in kept]
         if replaced is not None and kept:
             replaced.write.parquet(f"{self.location.uri}/replaced/{write}")
