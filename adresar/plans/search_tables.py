@@ -15,11 +15,13 @@ from adresar.schema import HIERARCHY
 from adresar.search.index import SETTINGS_FILE, SavedIndex, matching_index
 from adresar.search.single import TextSearch, postings
 from adresar.session import side_by_side
-from adresar.sources.scratch import materialize
+from adresar.sources.scratch import materialize_packed
 from adresar.sources.table import Table
 
 Regions = Iterable[str | int] | None
 
+_SOURCE_COLUMNS = ["id_", "objectid", "regioncode", "isactive", "updatedate", "path"]
+
 
 class SearchTables:
     """The search table by region, its quarantine and, if `flat`, an unpartitioned copy.
@@ -48,7 +50,7 @@ class SearchTables:
 
     def shares(self, derived: DataFrame) -> list[tuple[Table, DataFrame]]:
         """Compute derived rows once, and pair each of the tables with those that belong in it."""
-        derived = materialize(derived)
+        derived = materialize_packed(derived)
         shares = [(table, accepted(derived)) for table in (self.partitioned, self.flat) if table]
         if self._indexed or self.postings.version():
             shares.append((self.postings, postings(accepted(derived))))
@@ -69,7 +71,7 @@ class SearchTables:
         stale = KeySet(things.select("objectid"))
         if stale.is_empty():
             return
-        hierarchy = materialize(stale.among(register[HIERARCHY]))
+        hierarchy = materialize_packed(stale.among(register[HIERARCHY].select(*_SOURCE_COLUMNS)))
         shares = self.shares(derive(hierarchy, parts_for(hierarchy, register, self.analyzer)))
         notes = self.partitioned.notes() | {"stamp": uuid4().hex}
         writes = (partial(table.replace_keys, stale.rows, rows, **notes) for table, rows in shares)
