@@ -38,7 +38,7 @@ class SearchAppender(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Append the search rows of some hierarchy rows."""
-        parts = path_elements(rows).among(self._parts)
+        parts = path_elements(rows).prune(self._parts)
         for table, share in self._search.shares(derive(rows, parts)):
             table.append(share, batch, analyzer=self._rules, stamp=f"{batch.writer}-{batch.number}")
             if self._stop_requested:
