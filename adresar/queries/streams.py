@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresar.functions.values import comma_list
-from adresar.operators.joins import stack
+from adresar.operators.copies import count_copies
 from adresar.operators.search_rows import SEARCH_COLUMNS, search_rows
 from adresar.plans import merging
 from adresar.plans.loading import Delivery
@@ -45,8 +45,8 @@ def stream_search_both_tables(spark: SparkSession, folder: str) -> DataFrame:
     appender.request_stop()
     replay(data[HIERARCHY], "updatedate", appender)
     tables = {"partitioned_copies": search.partitioned, "flat_copies": search.flat}
-    both = stack(table.read().withColumn(name, F.lit(1)) for name, table in tables.items())
-    return both.groupBy(*SEARCH_COLUMNS).agg(*(F.count(name).alias(name) for name in tables))
+    rows = {name: table.read().select(*SEARCH_COLUMNS) for name, table in tables.items()}
+    return count_copies(rows)
 
 
 def stream_search_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from adresar.operators.copies import count_copies
 from adresar.plans.merging import with_outcomes
 from adresar.sources.scratch import ScratchFolder
 from adresar.sources.table import Table
@@ -27,3 +28,13 @@ def test_rows_that_did_not_change_are_not_shuffled(spark, wide):
         assert outcomes == ["changed"] * 2 + ["new"] + ["same"] * 998
 
     assert shuffled_bytes(spark, compare) < 200_000
+
+
+def test_rows_that_each_table_holds_once_are_not_shuffled(spark, wide):
+    tables = {"a": wide.where("id_ != 0"), "b": wide.where("id_ != 1").union(wide.where("id_ = 2"))}
+
+    def compare():
+        found = sorted((row.id_, row.a, row.b) for row in count_copies(tables).collect())
+        assert found == [(0, 0, 1), (1, 1, 0), (2, 1, 2), *((n, 1, 1) for n in range(3, 1000))]
+
+    assert shuffled_bytes(spark, compare) < 200_000
