@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from adresar.llm import queries
+from adresar.llm import queries, toxicity
 from adresar.llm.block_max import BlockMaxIndex, Vector
 from adresar.llm.toxicity import drop_toxic, fit_model, labelled_examples, score_toxicity
+from adresar.llm.word_counts import count_words
 from tests.llm.made_up import INSULTS, ODD_TEXTS, Writer, frame
 from tests.support import data_folder, rows_of
 
@@ -51,6 +54,19 @@ def words_in(text):
     return re.findall(r"\w+", (text or "").lower())
 
 
+@pytest.mark.parametrize("texts", [[], [""], [", "], ["İs ΟΔΟΣ a_b½ A_B½ 𝒜x", "é—É…é"], ODD_TEXTS])
+def test_a_batch_has_the_words_of_each_of_its_texts(texts):
+    spellings, places, counts, bounds = count_words(pa.array(texts, pa.string()).fill_null(""))
+    found = list(zip(spellings.take(places).to_pylist(), counts))
+    for text, start, stop in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert sorted(found[start:stop]) == sorted(Counter(words_in(text)).items())
+
+
+def test_every_character_is_part_of_a_word_just_if_the_pattern_says_so():
+    text = " ".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert set(count_words(pa.array([text])).spellings.to_pylist()) == set(words_in(text))
+
+
 def training_texts():
     writer = Writer(1)
     return [writer.insulting() if n % 5 == 0 else writer.text() for n in range(300)]
@@ -107,6 +123,15 @@ def test_new_texts_are_scored_with_evidence(spark, trained):
     assert drop_toxic(docs, trained).count() == 1 + len(ODD_TEXTS)
 
 
+def test_examples_and_copies_are_not_searched_for_again(trained):
+    texts, index = pa.array([*training_texts()[1:], *[Writer(9).text()] * 2]), trained.index.value
+    vectors = toxicity._unit_vectors(texts, trained.words.value, trained.term_weights.value)
+    watched = Mock(wraps=index)
+    answers = trained.searches.value.nearest_each(watched, vectors, 15)
+    assert len(watched.nearest_each.call_args.args[0]) == 1
+    np.testing.assert_equal(answers, [index.nearest(vector, 15) for vector in vectors])
+
+
 def test_the_sample_is_bounded_and_no_labels_reject_nothing(spark):
     docs = frame(spark, [(n, Writer(n).text()) for n in range(30)])
     labels = frame(spark, [(n, n % 2) for n in range(30)], "labels")
