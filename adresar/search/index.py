@@ -91,7 +91,7 @@ class AddressIndex:
         order: Sequence[ColumnOrName],
         found_by: ColumnOrName = "terms",
     ) -> "AddressIndex":
-        """Index stored, distinct rows under the lexemes of `found_by`.
+        """Index stored rows under the lexemes of `found_by`.
 
         Their ids rise with the whole number `lead`, and in the given order where that is equal.
         """
@@ -253,10 +253,12 @@ def _best_rows(rows: DataFrame, apart_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _lone_and_alike(rows: DataFrame, apart_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Search rows that are an entry as they stand, and those that may have to be merged."""
+def _lone_and_alike(
+    rows: DataFrame, apart_by: Sequence[str] = (), few: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Search rows that are an entry as they stand, and those of which over `few` may be alike."""
     stored = materialize_packed(rows.select(*dict.fromkeys([*ROW_COLUMNS, "terms", *apart_by])))
-    lone, alike = split_repeats(stored, ["regioncode", "terms", *apart_by])
+    lone, alike = split_repeats(stored, ["regioncode", "terms", *apart_by], few)
     return lone.withColumn("row_count", F.expr("1L")), alike
 
 
@@ -286,7 +288,7 @@ def matching_index(
 def shortlist_index(rows: DataFrame, analyzer: Analyzer, length: int) -> AddressIndex:
     """A matching index that can fill lists of `length` different things."""
     among_equals = Window.partitionBy("regioncode", "terms").orderBy(*row_order(fts=None))
-    lone, alike = _lone_and_alike(rows)
+    lone, alike = _lone_and_alike(rows, few=length)
     placed = _best_rows(alike, ["objectid"]).withColumn("place", F.row_number().over(among_equals))
     leading = placed.where(F.col("place") <= length).drop("place")
     return _in_hit_order(lone, leading, analyzer)

@@ -22,6 +22,7 @@ _ANSWERS = """
     request_id bigint, matched boolean, id_ bigint, objectid bigint, regioncode string,
     fulladdress string, geocoder_text string, record_json string, rank double
 """
+_USUAL_ENTRIES = 2
 
 
 def parse_requests(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -107,11 +108,25 @@ def _first_things(hits: DataFrame, key: str, length: int) -> DataFrame:
     )
 
 
+def _contenders(hits: DataFrame, index: AddressIndex, length: int) -> DataFrame:
+    """A few of each clause's hits, among which are the first of its first `length` things.
+
+    Things with up to `_USUAL_ENTRIES` entries can fill only so many places before the last thing
+    gets its turn. Each thing that may have more entries is placed on its own.
+    """
+    repeated = index.entries.groupBy("objectid").count().where(F.col("count") > _USUAL_ENTRIES)
+    marked = Sieve(repeated.select("objectid")).marked(hits, "apart")
+    rivals = Window.partitionBy("clause_key", "apart", F.when(F.col("apart"), F.col("objectid")))
+    # A hit that comes twice takes one place. Spark applies the limit before the shuffle too.
+    placed = marked.withColumn("place", F.dense_rank().over(rivals.orderBy("rank", "entry_id")))
+    return placed.where(F.col("place") <= (length - 1) * _USUAL_ENTRIES + 1)
+
+
 def shortlists(parsed: DataFrame, index: AddressIndex, length: int) -> DataFrame:
     """Up to `length` different things per request, by `place`, from a `shortlist_index`."""
     uses = clause_uses(parsed.select("request_id", "query"))
     hits = first_hits(index, uses, clause_rank(), things=length)
-    per_clause = _first_things(hits, "clause_key", length)
+    per_clause = _first_things(_contenders(hits, index, length), "clause_key", length)
     offered = lookup(uses, per_clause, "clause_key", "inner")
     listed = _first_things(offered, "request_id", length)
     return with_entry_rows(listed.drop("objectid"), index)

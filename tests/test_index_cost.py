@@ -1,10 +1,14 @@
 """What a search moves between tasks."""
 
+import pytest
+
 from adresar.functions.terms import Analyzer
 from adresar.operators import joins
-from adresar.search.index import matching_index
-from adresar.search.matching import match_requests
-from tests.support import assert_same_rows, configured, shuffled_bytes
+from adresar.search.index import matching_index, shortlist_index
+from adresar.search.matching import match_requests, parse_requests, shortlists
+from tests.support import assert_same_rows, configured, shuffled_bytes, stages_of
+
+HOUSES = 3000
 
 
 def test_the_texts_of_addresses_that_nobody_asks_for_are_not_shuffled(spark):
@@ -35,3 +39,35 @@ def test_an_overfull_sieve_loses_no_key_and_no_row(spark, monkeypatch):
     passing = {row.key for row in sieve.passing(table).collect()}
     assert {None, *range(1, 200)} < passing and len(passing) < 1500
     assert_same_rows(sieve.others(table), [{"key": n} for n in range(1, 2000) if n not in passing])
+
+
+@pytest.fixture(scope="module")
+def street(spark):
+    """An index of one street. Its first thing has fifty entries, and each other one has two."""
+    rows = spark.range(0, HOUSES, numPartitions=1).selectExpr(
+        "id AS id_",
+        "if(id < 50, 0, id DIV 2) AS objectid",
+        "'7' AS regioncode",
+        *(f"'' AS {name}" for name in ("fulladdress", "geocoder_text", "record_json")),
+        "array('дон', 'мир', 'вал', string(id)) AS terms",
+    )
+    return shortlist_index(rows, Analyzer(stemming=False), 5)
+
+
+def asked(spark, *texts):
+    requests = joins.listed(spark, "request_text", texts).selectExpr("*", "hash(*) AS request_id")
+    return parse_requests(requests, Analyzer(stemming=False))
+
+
+def collected(spark, query):
+    """A query's rows, and the most rows that one of its stages shuffled."""
+    rows = []
+    stages = stages_of(spark, lambda: rows.extend(query().collect()))
+    return rows, max(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_a_shortlist_does_not_shuffle_every_hit(spark, street):
+    parsed = asked(spark, "дон", "мир", "вал")
+    rows, most = collected(spark, lambda: shortlists(parsed, street, 5).select("place", "id_"))
+    assert sorted(rows) == sorted(3 * list(enumerate([0, 50, 52, 54, 56], 1)))
+    assert most < HOUSES
