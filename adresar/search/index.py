@@ -146,7 +146,8 @@ class AddressIndex:
         """Store the index with all its tables in a new folder, for jobs that search it often."""
 
         def write(name: str) -> None:
-            rows = getattr(self, name).orderBy(*_SAVED_ORDER[name])
+            # A key is found by the statistics of a file's pages, so files need not be disjoint.
+            rows = getattr(self, name).sortWithinPartitions(*_SAVED_ORDER[name])
             rows.write.parquet((location / name).uri, compression=PARQUET_CODEC)
 
         side_by_side(location.spark, *(partial(write, name) for name in _SAVED_ORDER))
@@ -211,7 +212,7 @@ class AddressIndex:
 
 
 class SavedIndex(AddressIndex):
-    """An index as `save` stored it. Nothing is derived again, and few keys read few files."""
+    """An index as `save` stored it. Nothing is derived again, and few keys read few pages."""
 
     def __init__(self, location: Location):
         settings = json.loads((location / SETTINGS_FILE).read_text())

@@ -6,6 +6,7 @@ from adresar.functions.terms import Analyzer
 from adresar.operators import joins
 from adresar.search.index import matching_index, shortlist_index
 from adresar.search.matching import match_requests, parse_requests, shortlists
+from adresar.sources.scratch import ScratchFolder
 from tests.support import assert_same_rows, configured, shuffled_bytes, stages_of
 
 HOUSES = 3000
@@ -71,3 +72,9 @@ def test_a_shortlist_does_not_shuffle_every_hit(spark, street):
     rows, most = collected(spark, lambda: shortlists(parsed, street, 5).select("place", "id_"))
     assert sorted(rows) == sorted(3 * list(enumerate([0, 50, 52, 54, 56], 1)))
     assert most < HOUSES
+
+
+def test_an_index_is_saved_without_shuffling_its_entries(spark, street):
+    rows, most = collected(spark, lambda: street.save(ScratchFolder(spark)).entries)
+    assert sorted(rows) == sorted(street.entries.collect())
+    assert most < HOUSES
