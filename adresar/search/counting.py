@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import alternatives, clause, meets
 from adresar.functions.terms import lexemes
-from adresar.operators.joins import lookup, stack
+from adresar.operators.joins import Sieve, lookup, stack
 from adresar.search.clauses import clause_hits, clause_uses, demand, is_open, key_of, plain_uses
 from adresar.search.first_hits import first_hits
 from adresar.search.index import AddressIndex
 from adresar.session import side_by_side
-from adresar.sources.scratch import materialize
+from adresar.sources.scratch import materialize, materialize_packed
 
 
 def _probes_of(asked: Column) -> Column:
@@ -95,18 +95,22 @@ def credits(
         .withColumn("clause_key", key_of("clause", *carry))
     )
     distinct = probes.groupBy("clause_key", "clause", *carry).agg(F.max("rivals").alias("rivals"))
-    # The hits of a probe that never has rivals need no terms, and so shrink to one row.
-    hits = materialize(
+    # The hits of a probe that never has rivals need no terms, and so take next to no room.
+    hits = materialize_packed(
         clause_hits(index, distinct, ["rivals", *carry])
         .withColumn("kind", F.lit(0) if kind is None else kind)
-        .groupBy("clause_key", "kind", F.expr("if(rivals, terms, NULL) AS terms"))
-        .agg(*sums)
+        .selectExpr("clause_key", "kind", "if(rivals, terms, NULL) AS terms", *index.counts)
     )
-    steps = _steps(probes, hits)
+    totals = materialize(hits.groupBy("clause_key", "kind").agg(*sums))
+    steps = _steps(probes, totals)
     met = F.transform("earlier", lambda probe, place: F.when(meets("terms", probe), place + 1))
-    shared_steps = steps.select("clause_key", "step_key", "earlier").distinct()
+    keys = ["clause_key", "later"]
+    shared_steps = steps.withColumn("later", F.col("step") > 1).select(*keys, "step_key", "earlier")
+    # A first step is just its probe's total. Only the narrower probes' hits are shuffled.
+    narrower = Sieve(shared_steps.where("later").select("clause_key")).passing(hits)
     tallies = (
-        hits.join(shared_steps.hint("merge"), "clause_key")
+        stack([totals.selectExpr("*", "false AS later"), narrower.selectExpr("*", "true AS later")])
+        .join(shared_steps.distinct().hint("merge"), keys)
         .groupBy("step_key", "kind", F.array_compact(met).alias("met"))
         .agg(*sums)
     )

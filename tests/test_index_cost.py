@@ -4,6 +4,7 @@ import pytest
 
 from adresar.functions.terms import Analyzer
 from adresar.operators import joins
+from adresar.search.counting import HitCounter
 from adresar.search.index import matching_index, shortlist_index
 from adresar.search.matching import match_requests, parse_requests, shortlists
 from adresar.sources.scratch import ScratchFolder
@@ -78,3 +79,10 @@ def test_an_index_is_saved_without_shuffling_its_entries(spark, street):
     rows, most = collected(spark, lambda: street.save(ScratchFolder(spark)).entries)
     assert sorted(rows) == sorted(street.entries.collect())
     assert most < HOUSES
+
+
+def test_the_hits_of_a_broad_demand_are_counted_without_being_shuffled(spark, street):
+    counter = HitCounter(asked(spark, "дон -7", "мир or 7", "вал -7 -8"), street)
+    rows, most = collected(spark, counter.per_query)
+    assert sorted(row.hit_count for row in rows) == [HOUSES - 2, HOUSES - 1, HOUSES]
+    assert most < HOUSES
