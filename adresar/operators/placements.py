@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adresar import schema
 from adresar.functions.values import comma_list, link_target, region_code, strict_integer
 from adresar.operators import Register, graph
-from adresar.operators.joins import key_set, lookup, stack
+from adresar.operators.joins import Sieve, key_set, lookup, stack
 from adresar.operators.paths import resolve_paths
 from adresar.operators.versions import current_kinds, current_versions, newest
 from adresar.schema import HIERARCHY, KINDS, OBJECT, PLACE_LEVELS
@@ -56,8 +56,13 @@ def address_levels(register: Register, only: DataFrame | None = None) -> DataFra
     """Each placed thing's address, one column per level; `only` may list the objectids wanted."""
     hierarchy = register[HIERARCHY]
     if only is not None:
-        hierarchy = hierarchy.join(key_set(only, "objectid"), "objectid", "left_semi")
+        wanted = key_set(only, "objectid")
+        ids = wanted.selectExpr("try_cast(objectid AS bigint) AS objectid")
+        hierarchy = Sieve(ids).passing(hierarchy).join(wanted, "objectid", "left_semi")
     placed = materialize(placements(hierarchy).select("objectid", "regioncode", "path"))
+    if only is not None:
+        named = Sieve(placed.select(F.explode("path").alias("objectid")))
+        register = {name: named.passing(register[name]) for name in schema.ENTITY_TABLES}
     return with_levels(placed, register).drop("path")
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from adresar import schema
 from adresar.functions.terms import Analyzer
 from adresar.operators import joins
+from adresar.operators.placements import address_levels
 from adresar.search.counting import HitCounter
 from adresar.search.index import matching_index, shortlist_index
 from adresar.search.matching import match_requests, parse_requests, shortlists
@@ -86,3 +88,22 @@ def test_the_hits_of_a_broad_demand_are_counted_without_being_shuffled(spark, st
     rows, most = collected(spark, counter.per_query)
     assert sorted(row.hit_count for row in rows) == [HOUSES - 2, HOUSES - 1, HOUSES]
     assert most < HOUSES
+
+
+def test_the_levels_of_a_few_addresses_do_not_shuffle_the_register(spark):
+    def table(name, count, /, **values):
+        fields = spark.createDataFrame([], schema.ddl(name)).dtypes
+        values |= {"objectid": "id", "isactive": "true", "isactual": "true"}
+        columns = (f"CAST({values.get(n, 'NULL')} AS {kind}) AS `{n}`" for n, kind in fields)
+        return spark.range(0, count, numPartitions=1).selectExpr(*columns)
+
+    register = {name: table(name, 0) for name in schema.ENTITY_TABLES} | {
+        "address_objects": table("address_objects", 1, name="'Мира'", level="8"),
+        "houses": table("houses", HOUSES, housenum="id"),
+        schema.HIERARCHY: table(schema.HIERARCHY, HOUSES, path="array(0, id)"),
+    }
+    only = spark.sql("SELECT explode(array(7, 7, NULL)) AS objectid")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, most = collected(spark, lambda: address_levels(register, only))
+    assert [(row.objectid, row.street, row.house) for row in rows] == [(7, "Мира", "7")]
+    assert most < 10
