@@ -118,11 +118,15 @@ class AddressIndex:
 
     @cached_property
     def filed(self) -> DataFrame:
-        """The entries, without their texts, under each `group` and `number` that leads to them."""
+        """The entries, without their texts, under each `group` and `number` that leads to them.
+
+        A group is named by a hash here, since every request that it may answer carries the name.
+        """
         keys = F.split(F.trim(F.concat(F.lit(f"{_WORDS_ONLY} {_NUMBERS_ONLY} "), "numbers")), " ")
         group = F.when(F.col("number") == _NUMBERS_ONLY, F.col("numbers")).otherwise(F.col("words"))
         keyed = self.entries.withColumn("number", F.explode(keys)).withColumn("group", group)
-        return keyed.where("group != ''").drop("words", "numbers", "bits", *_TEXT_COLUMNS)
+        keyed = keyed.where("group != ''").withColumn("group", F.xxhash64("group"))
+        return keyed.drop("words", "numbers", "bits", *_TEXT_COLUMNS)
 
     @cached_property
     def leaders(self) -> DataFrame:
@@ -159,6 +163,11 @@ class AddressIndex:
         """Some of the index's tables, with at least their rows for the given keys."""
         return tables
 
+    def _filed_group(self) -> Column:
+        """A posting's group as `filed` names it. Indexes saved by older versions spell it out."""
+        spelt = dict(self.filed.dtypes)["group"] == "string"
+        return F.col("group") if spelt else F.xxhash64("group")
+
     def locate(self, probes: DataFrame, key: str, wanted: str) -> DataFrame:
         """Pair each probe, one per `key`, with the groups that may hold all its `wanted` lexemes.
 
@@ -198,7 +207,7 @@ class AddressIndex:
             .hint("merge")
             .join(routed.select("head_key", "head", "lexeme").distinct(), "lexeme")
             .where(holds_all(F.split("group", " "), "head"))
-            .select("head_key", "group", "group_bits")
+            .select("head_key", self._filed_group().alias("group"), "group_bits")
             .join(routed.hint("merge"), "head_key")
             .where("(group_bits & bits) = bits")
         )

@@ -107,3 +107,9 @@ def test_the_levels_of_a_few_addresses_do_not_shuffle_the_register(spark):
         rows, most = collected(spark, lambda: address_levels(register, only))
     assert [(row.objectid, row.street, row.house) for row in rows] == [(7, "Мира", "7")]
     assert most < 10
+
+
+def test_a_located_request_does_not_carry_the_words_of_its_group(spark, street):
+    located = street.locate(spark.sql("SELECT 1 key, array('7', 'мир') wanted"), "key", "wanted")
+    assert "дон" not in str(located.collect())
+    assert [row.id_ for row in street.fetch(located).collect()] == [7]
