@@ -21,7 +21,7 @@ from adresar.llm.near_dedup import drop_near_duplicates
 from adresar.llm.queries import standard_vocabulary, toxicity_model
 from adresar.llm.toxicity import drop_toxic
 from adresar.sources.location import Location
-from adresar.sources.scratch import ScratchFolder, scratch_scope
+from adresar.sources.scratch import ScratchFolder, materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The digest is that of the decoded ids, so it can be held against the text's own.
     """
     vocabulary = standard_vocabulary(spark)
-    return bpe.encode(docs, vocabulary).withColumns(
+    # A task that encoded and decoded would take two Python workers, and executors keep them all.
+    return materialize(bpe.encode(docs, vocabulary)).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
