@@ -45,12 +45,35 @@ def plain_uses(parsed: DataFrame) -> DataFrame:
     return clause_uses(parsed.where("plain").select("request_id", "query"))
 
 
+def locate_clauses(index: AddressIndex, uses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each distinct closed `clause` among some uses, with every group that may hold its hits."""
+    closed = uses.where(~is_open(F.col("clause"))).select("clause_key", "clause", *carry)
+    return index.locate(closed.distinct(), "clause_key", "clause.lexemes")
+
+
+def single_hits(index: AddressIndex, located: DataFrame) -> DataFrame:
+    """Each located clause with every entry for which it holds."""
+    return index.fetch(located).where(clause_holds("terms", F.col("clause")))
+
+
+def merged_hits(index: AddressIndex, located: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+    """Like `single_hits`, but one row may stand for many hits of equal rank; see `fetch_merged`."""
+    asked = F.col("clause")
+    mentioned = F.flatten(
+        F.concat(
+            F.array(asked.lexemes),
+            asked.phrases,
+            asked.excluded.lexemes,
+            F.flatten(asked.excluded.phrases),
+        )
+    )
+    return index.fetch_merged(located, mentioned, apart_by).where(clause_holds("terms", asked))
+
+
 def clause_hits(index: AddressIndex, uses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each distinct closed `clause` among some uses, with every entry for which it holds.
 
     The columns named in `carry` come back with every hit, which spares the hits a join. Uses with
     the same `clause_key` must agree in them.
     """
-    closed = uses.where(~is_open(F.col("clause"))).select("clause_key", "clause", *carry)
-    located = index.locate(closed.distinct(), "clause_key", "clause.lexemes")
-    return index.fetch(located).where(clause_holds("terms", F.col("clause")))
+    return single_hits(index, locate_clauses(index, uses, carry))

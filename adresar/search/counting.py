@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import alternatives, clause, meets
 from adresar.functions.terms import lexemes
-from adresar.operators.joins import Sieve, lookup, stack
-from adresar.search.clauses import clause_hits, clause_uses, demand, is_open, key_of, plain_uses
+from adresar.operators.joins import Sieve, lookup, measured, stack
+from adresar.search.clauses import (
+    clause_hits,
+    clause_uses,
+    demand,
+    is_open,
+    key_of,
+    locate_clauses,
+    merged_hits,
+    plain_uses,
+    single_hits,
+)
 from adresar.search.first_hits import first_hits
 from adresar.search.index import AddressIndex
 from adresar.session import side_by_side
-from adresar.sources.scratch import materialize, materialize_packed
+from adresar.sources.scratch import materialize
 
 
 def _probes_of(asked: Column) -> Column:
@@ -89,25 +99,22 @@ def credits(
         queries.select("query_key", "query", *carry)
         .distinct()
         .select("query_key", *carry, F.transform("query", _probes_of).alias("probes"))
-        .withColumn("rivals", F.size(own) > 1)
         .select("*", F.posexplode(own).alias("place", "clause"))
         .withColumn("probes", F.expr("if(place = 0, probes, NULL)"))
         .withColumn("clause_key", key_of("clause", *carry))
     )
-    distinct = probes.groupBy("clause_key", "clause", *carry).agg(F.max("rivals").alias("rivals"))
-    # The hits of a probe that never has rivals need no terms, and so take next to no room.
-    hits = materialize_packed(
-        clause_hits(index, distinct, ["rivals", *carry])
-        .withColumn("kind", F.lit(0) if kind is None else kind)
-        .selectExpr("clause_key", "kind", "if(rivals, terms, NULL) AS terms", *index.counts)
-    )
+    located = locate_clauses(index, probes, carry)
+    hits_of, kind = (merged_hits, F.lit(0)) if kind is None else (single_hits, kind)
+    hits = hits_of(index, located).withColumn("kind", kind)
     totals = materialize(hits.groupBy("clause_key", "kind").agg(*sums))
     steps = _steps(probes, totals)
     met = F.transform("earlier", lambda probe, place: F.when(meets("terms", probe), place + 1))
     keys = ["clause_key", "later"]
     shared_steps = steps.withColumn("later", F.col("step") > 1).select(*keys, "step_key", "earlier")
-    # A first step is just its probe's total. Only the narrower probes' hits are shuffled.
-    narrower = Sieve(shared_steps.where("later").select("clause_key")).passing(hits)
+    # A first step is just its probe's total. Only the narrower probes' hits are listed.
+    later = Sieve(shared_steps.where("later").select("clause_key")).passing(located)
+    narrower = single_hits(index, measured(later))
+    narrower = narrower.select("clause_key", kind.alias("kind"), "terms", *index.counts)
     tallies = (
         stack([totals.selectExpr("*", "false AS later"), narrower.selectExpr("*", "true AS later")])
         .join(shared_steps.distinct().hint("merge"), keys)

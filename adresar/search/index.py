@@ -10,6 +10,9 @@ a large share of all addresses. Two reductions keep the work near the number of
 
 Entries also form groups by their set of numbers, for requests with no words or only common ones.
 
+A search for a town or a bare number hits many entries, but cannot tell most of them apart. To
+count them or find the first, they are merged where they are read, and only the sums are shuffled.
+
 Entries are not sorted: an `entry_id` is worked out from the leading sort keys. So their texts are
 not shuffled, and neighbours stay together, where they compress well.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.ranking import row_order
-from adresar.functions.terms import Analyzer, holds_all, lexemes, term_vector
+from adresar.functions.terms import GAP, Analyzer, holds_all, lexemes, term_vector
 from adresar.functions.values import ColumnOrName, digest
 from adresar.operators.joins import KeySet, Sieve, lookup, measured, split_repeats, stack
 from adresar.session import PARQUET_CODEC, side_by_side
@@ -46,6 +49,13 @@ _NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 # What stands for the number in a probe that has only words, or only numbers.
 _WORDS_ONLY, _NUMBERS_ONLY = "w", "n"
 _MAX_TIES = 10**9
+_MERGED_BY = {
+    "entry_id": F.min,
+    "objectid": F.min,
+    "max_objectid": F.max,
+    "row_count": F.sum,
+    "active_count": F.sum,
+}
 
 
 def _numbers(sorted_lexemes: ColumnOrName) -> Column:
@@ -61,6 +71,12 @@ def _bits(numbers: ColumnOrName) -> Column:
     )
 
 
+def _settled_by_key(term: Column) -> Column:
+    """Whether all entries that are filed under one `group` and `number` agree in holding a term."""
+    of_group = term.rlike("[0-9]") == (F.col("number") == _NUMBERS_ONLY)
+    return (term != GAP) & (of_group | (term == F.col("number")))
+
+
 def _lead(major: Column, minor: Column) -> Column:
     """One number that sorts like the pair of a 32-bit and a 64-bit integer, nulls first."""
     low = F.coalesce(minor, F.lit(-(2**63))).cast("decimal(38)")
@@ -219,6 +235,29 @@ class AddressIndex:
         keys = ["group", "number"]
         return Sieve(located.select(*keys)).passing(filed).join(located, keys).drop(*keys)
 
+    def fetch_merged(
+        self, located: DataFrame, mentioned: Column, apart_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `fetch`, but entries that agree in `apart_by` and look alike to a probe may be one.
+
+        A probe sees only its `mentioned` terms and how far apart they stand; any other term may
+        come back as a gap. A merged entry has the summed counts and the extreme ids of its parts.
+        """
+        (filed,) = self.pruned(located.select("group"), self.filed)
+        keys = ["group", "number", "merged"]
+        asking = located.withColumn("merged", F.forall(mentioned, _settled_by_key))
+        sieve = Sieve(asking.select(*keys))
+        single, alike = (sieve.passing(filed.withColumn("merged", F.lit(m))) for m in (False, True))
+        figures = [name for name in _MERGED_BY if name in filed.columns]
+        seen = F.transform("terms", lambda term: F.when(_settled_by_key(term), term).otherwise(GAP))
+        outlines = alike.groupBy(*keys, *apart_by, F.trim(F.array_join(seen, " ")).alias("terms"))
+        entries = [
+            single.select(*keys, *apart_by, F.array_join("terms", " ").alias("terms"), *figures),
+            outlines.agg(*(_MERGED_BY[name](name).alias(name) for name in figures)),
+        ]
+        paired = stack(entries).join(asking, keys).drop(*keys)
+        return paired.withColumn("terms", F.split("terms", " "))
+
 
 class SavedIndex(AddressIndex):
     """An index as `save` stored it. Nothing is derived again, and few keys read few pages."""
