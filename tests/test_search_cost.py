@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer
 from adresar.search import counting
-from adresar.search.index import counting_index
-from adresar.search.matching import parse_requests
+from adresar.search.index import counting_index, matching_index
+from adresar.search.matching import best_matches, parse_requests
 from adresar.sources.scratch import ScratchFolder
 from tests.support import configured, stages_of
 
@@ -31,6 +31,11 @@ def counted(spark):
     return counting_index(houses(spark), ANALYZER).save(ScratchFolder(spark))
 
 
+@pytest.fixture(scope="module")
+def matched(spark):
+    return matching_index(houses(spark), ANALYZER).save(ScratchFolder(spark))
+
+
 def asked(spark, *texts):
     numbered = F.posexplode(F.lit(list(texts))).alias("request_id", "request_text")
     return parse_requests(spark.range(1).select(numbered), ANALYZER)
@@ -50,3 +55,20 @@ def test_counting_does_not_shuffle_the_entries_of_a_street(spark, counted):
     rows, shuffled = collected(spark, lambda: counter.per_query().select(*columns))
     assert rows == [(0, 3000, 1000), (1, 2990, 996), (2, 2999, 999), (3, 3000, 1000)]
     assert max(shuffled) < 100
+
+
+def test_a_best_match_does_not_shuffle_the_entries_of_a_street(spark, matched):
+    parsed = asked(spark, "дон", "дон мир", 'мир -"дон мир"', "мир 77")
+    columns = "request_id", "id_", "rank"
+    rows, shuffled = collected(spark, lambda: best_matches(parsed, matched).select(*columns))
+    assert rows == [(0, 0, 1.0), (1, 10, 0.5), (2, 0, 1.0), (3, 77, 0.5)]
+    assert max(shuffled) < 100
+
+
+def test_a_bare_number_does_not_shuffle_every_house_that_has_it(spark):
+    terms = F.expr("array(translate(string(id_), '0123456789', 'абвгдежзик'), '7')")
+    index = matching_index(houses(spark).withColumn("terms", terms), ANALYZER)
+    index = index.save(ScratchFolder(spark))
+    rows, shuffled = collected(spark, lambda: best_matches(asked(spark, "7"), index).select("id_"))
+    assert rows == [(0,)] and max(shuffled) < 100
+    assert best_matches(asked(spark, "7 -а -б"), index).first().id_ == 2
