@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import respelled, wanted_lexemes
 from adresar.functions.terms import lexemes
-from adresar.operators.joins import lookup
+from adresar.operators.joins import Sieve, lookup
 from adresar.sources.scratch import materialize
 
 MIN_CORRECTED_LENGTH = 5
@@ -85,7 +85,7 @@ def corrected(parsed: DataFrame, fixes: DataFrame) -> DataFrame:
     """Parsed requests with the `corrections` applied, and `corrected_count` lexemes replaced."""
     usable = fixes.select("lexeme", "correction").dropna()
     per_request = (
-        lookup(_wanted(parsed), usable, "lexeme", "inner")
+        lookup(Sieve(usable.select("lexeme")).passing(_wanted(parsed)), usable, "lexeme", "inner")
         .groupBy("request_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("lexeme", "correction"))).alias("fixes"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer
-from adresar.search import counting
+from adresar.search import counting, spelling
 from adresar.search.index import counting_index, matching_index
 from adresar.search.matching import best_matches, parse_requests
 from adresar.sources.scratch import ScratchFolder
@@ -72,3 +72,12 @@ def test_a_bare_number_does_not_shuffle_every_house_that_has_it(spark):
     rows, shuffled = collected(spark, lambda: best_matches(asked(spark, "7"), index).select("id_"))
     assert rows == [(0,)] and max(shuffled) < 100
     assert best_matches(asked(spark, "7 -а -б"), index).first().id_ == 2
+
+
+def test_only_misspelt_words_are_shuffled_to_their_corrections(spark):
+    parsed = asked(spark, "дон мирр", *["дон мир вал 7"] * 50)
+    fixes = spark.sql("SELECT 'мирр' AS lexeme, 'мир' AS correction")
+    columns = "request_id", "corrected_count", "query.lexemes"
+    rows, shuffled = collected(spark, lambda: spelling.corrected(parsed, fixes).select(*columns))
+    assert rows[:2] == [(0, 1, [["дон", "мир"]]), (1, 0, [["7", "вал", "дон", "мир"]])]
+    assert max(shuffled) <= len(rows) == 51
