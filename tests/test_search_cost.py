@@ -81,3 +81,12 @@ def test_only_misspelt_words_are_shuffled_to_their_corrections(spark):
     rows, shuffled = collected(spark, lambda: spelling.corrected(parsed, fixes).select(*columns))
     assert rows[:2] == [(0, 1, [["дон", "мир"]]), (1, 0, [["7", "вал", "дон", "мир"]])]
     assert max(shuffled) <= len(rows) == 51
+
+
+def test_a_match_within_a_region_does_not_shuffle_the_entries_of_a_street(spark, matched):
+    parsed, region = asked(spark, *["дон мир"] * 4), F.expr("string(nullif(6 + request_id, 6))")
+    rows, shuffled = collected(
+        spark, lambda: best_matches(parsed, matched, region).select("request_id", "id_")
+    )
+    assert rows == [(0, 10), (1, 10), (2, 11), (3, None)]
+    assert max(shuffled) < 100
