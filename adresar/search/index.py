@@ -279,7 +279,7 @@ class SavedIndex(AddressIndex):
 def counting_index(rows: DataFrame, analyzer: Analyzer) -> AddressIndex:
     """An index of search rows for counting hits. Its entries rise by their least `objectid`."""
     stored = materialize_packed(rows.select("regioncode", "terms", "objectid", "isactive"))
-    lone, alike = split_repeats(stored, ["regioncode", "terms"])
+    lone, alike = split_repeats(stored, ["regioncode", "terms"], once=True)
     counts = "1L AS row_count", "if(isactive, 1L, 0L) AS active_count"
     lone = lone.selectExpr("regioncode", "terms", *counts, "objectid", "objectid AS max_objectid")
     merged = alike.groupBy("regioncode", "terms").agg(
@@ -307,7 +307,7 @@ def _lone_and_alike(
 ) -> tuple[DataFrame, DataFrame]:
     """Search rows that are an entry as they stand, and those of which over `few` may be alike."""
     stored = materialize_packed(rows.select(*dict.fromkeys([*ROW_COLUMNS, "terms", *apart_by])))
-    lone, alike = split_repeats(stored, ["regioncode", "terms", *apart_by], few)
+    lone, alike = split_repeats(stored, ["regioncode", "terms", *apart_by], few, once=True)
     return lone.withColumn("row_count", F.expr("1L")), alike
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adresar.functions.terms import Analyzer
+from adresar.operators.joins import split_repeats
 from adresar.search import counting, spelling
 from adresar.search.index import counting_index, matching_index
 from adresar.search.matching import best_matches, parse_requests
@@ -90,3 +91,11 @@ def test_a_match_within_a_region_does_not_shuffle_the_entries_of_a_street(spark,
     )
     assert rows == [(0, 10), (1, 10), (2, 11), (3, None)]
     assert max(shuffled) < 100
+
+
+def test_repeated_keys_are_sought_once_for_both_parts(spark):
+    keyed = houses(spark).selectExpr("greatest(id_, 1) AS key")
+    lone, alike = split_repeats(keyed, ["key"], once=True)
+    for part, keys in ((lone, range(2, HOUSES)), (alike, [1, 1])):
+        rows, shuffled = collected(spark, part.dropna)
+        assert rows == [(key,) for key in keys] and max(shuffled) < 100
