@@ -17,7 +17,6 @@ from adresar.functions.query_syntax import alternatives, clause, meets
 from adresar.functions.terms import lexemes
 from adresar.operators.joins import Sieve, lookup, measured, stack
 from adresar.search.clauses import (
-    clause_hits,
     clause_uses,
     demand,
     is_open,
@@ -165,7 +164,7 @@ class HitCounter:
             net = moves.groupBy("query_key", "slot").agg(F.sum("row_count").alias("n"))
             return materialize(net)
 
-        leading = partial(first_hits, self._index, uses)
+        leading = partial(first_hits, self._index, uses, merged=True)
         sums, hits = side_by_side(uses.sparkSession, credited, leading)
         least = hits.groupBy("clause_key").agg(F.min("objectid").alias("min_objectid"))
         first_open = F.col("slot") + 1 == F.array_position(F.transform("query", is_open), True)
@@ -186,7 +185,7 @@ def hits_by_region(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For each plain request and region with hits: their number and range of objectids."""
     uses = plain_uses(parsed)
     spread = (
-        clause_hits(index, uses)
+        merged_hits(index, locate_clauses(index, uses), ["regioncode"])
         .groupBy("clause_key", "regioncode")
         .agg(
             F.sum("row_count").alias("hit_count"),
@@ -237,7 +236,7 @@ def phrase_counts(requests: DataFrame, index: AddressIndex) -> DataFrame:
     )
     uses = clause_uses(materialize(asked))
     totals = (
-        clause_hits(index, uses)
+        merged_hits(index, locate_clauses(index, uses))
         .groupBy("clause_key")
         .agg(F.sum("row_count").alias("hits"), F.min("objectid").alias("min_objectid"))
     )

@@ -108,3 +108,15 @@ def test_only_confirmed_answers_are_shuffled_for_the_accuracy(spark):
     answers = ids.selectExpr("*", "request_id AS objectid", "true AS matched")
     rows, shuffled = collected(spark, lambda: daily_accuracy(requests, answers).drop("day"))
     assert rows == [(3, 1, 2, 0)] and max(shuffled) < 100
+
+
+def test_alternatives_do_not_shuffle_the_entries_of_a_street(spark, counted):
+    parsed = asked(spark, '77 or "дон мир" or 7')
+    rows, shuffled = collected(spark, lambda: counting.alternative_gains(parsed, counted))
+    assert [row[2:] for row in rows] == [(1, 1, 77), (2990, 2989, 10), (1, 1, 7)]
+    assert max(shuffled) < 100
+
+
+def test_hits_by_region_do_not_shuffle_the_entries_of_a_street(spark, counted):
+    rows, shuffled = collected(spark, lambda: counting.hits_by_region(asked(spark, "мир"), counted))
+    assert rows == [(0, "7", 1500, 0, 2998), (0, "8", 1500, 1, 2999)] and max(shuffled) < 100
