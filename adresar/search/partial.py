@@ -1,12 +1,12 @@
 """A second chance for plain requests that fail over one stray word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import clause
 from adresar.functions.ranking import rank
-from adresar.operators.joins import lookup
-from adresar.search.clauses import clause_hits, clause_uses, plain_uses
+from adresar.operators.joins import Sieve, lookup
+from adresar.search.clauses import clause_uses, locate_clauses, merged_hits, plain_uses
 from adresar.search.index import AddressIndex
 from adresar.search.matching import with_entry_rows
 from adresar.sources.scratch import materialize
@@ -14,10 +14,21 @@ from adresar.sources.scratch import materialize
 MIN_PARTIAL_LEXEMES = 3
 
 
+def _droppable(failed: DataFrame, index: AddressIndex) -> DataFrame:
+    """Each distinct failed text with every `dropped_lexeme` that may leave only known ones."""
+    texts = failed.select("failed_key", "lexemes").dropDuplicates(["failed_key"])
+    each = texts.withColumn("lexeme", F.explode("lexemes"))
+    (frequencies,) = index.pruned(each.select("lexeme"), index.frequencies)
+    marked = Sieve(frequencies.select("lexeme")).marked(each, "known")
+    strays = F.count_if(~F.col("known")).over(Window.partitionBy("failed_key"))
+    hopeful = marked.withColumn("strays", strays).where("strays = if(known, 0, 1)")
+    return hopeful.withColumnRenamed("lexeme", "dropped_lexeme")
+
+
 def partial_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     """For plain requests without a hit: the best address that lacks only one `dropped_lexeme`."""
     uses = plain_uses(parsed).where(F.size("clause.lexemes") >= MIN_PARTIAL_LEXEMES)
-    answered = clause_hits(index, uses).select("clause_key").distinct()
+    answered = merged_hits(index, locate_clauses(index, uses)).select("clause_key").distinct()
     failed = materialize(
         lookup(uses, answered, "clause_key", "left_anti").selectExpr(
             "request_id", "clause_key AS failed_key", "clause.lexemes"
@@ -27,15 +38,11 @@ def partial_matches(parsed: DataFrame, index: AddressIndex) -> DataFrame:
     # No address can hold all but one lexeme of a text that is longer than that.
     most_terms = index.entries.agg(F.max(F.size("terms"))).first()[0] or 0
     shorter = F.array(clause(F.array_remove("lexemes", F.col("dropped_lexeme"))))
-    attempts = clause_uses(
-        failed.where(F.size("lexemes") <= most_terms + 1)
-        .select("failed_key", "lexemes")
-        .distinct()
-        .withColumn("dropped_lexeme", F.explode("lexemes"))
-        .select("failed_key", "dropped_lexeme", shorter.alias("query"))
-    )
+    droppable = _droppable(failed.where(F.size("lexemes") <= most_terms + 1), index)
+    attempts = clause_uses(droppable.select("failed_key", "dropped_lexeme", shorter.alias("query")))
+    attempts = materialize(attempts.drop("query"))
     firsts = (
-        clause_hits(index, attempts)
+        merged_hits(index, locate_clauses(index, attempts))
         .groupBy("clause_key", rank("terms", F.col("clause.lexemes")).alias("rank"))
         .agg(F.min("entry_id").alias("entry_id"))
     )

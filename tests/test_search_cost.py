@@ -8,6 +8,7 @@ from adresar.operators.joins import split_repeats
 from adresar.search import counting, spelling
 from adresar.search.index import counting_index, matching_index
 from adresar.search.matching import best_matches, daily_accuracy, parse_requests
+from adresar.search.partial import partial_matches
 from adresar.sources.scratch import ScratchFolder
 from tests.support import configured, stages_of
 
@@ -120,3 +121,18 @@ def test_alternatives_do_not_shuffle_the_entries_of_a_street(spark, counted):
 def test_hits_by_region_do_not_shuffle_the_entries_of_a_street(spark, counted):
     rows, shuffled = collected(spark, lambda: counting.hits_by_region(asked(spark, "мир"), counted))
     assert rows == [(0, "7", 1500, 0, 2998), (0, "8", 1500, 1, 2999)] and max(shuffled) < 100
+
+
+def test_a_partial_match_does_not_shuffle_the_entries_of_a_street(spark, matched):
+    parsed = asked(spark, "дон мир вал", "дон мир 7")
+    columns = "request_id", "dropped_lexeme", "id_", "rank"
+    rows, shuffled = collected(spark, lambda: partial_matches(parsed, matched).select(*columns))
+    assert rows == [(0, "вал", 10, 0.5)] and max(shuffled) < 100
+
+
+def test_a_text_with_unknown_words_is_not_tried_without_each_known_one(spark, matched):
+    parsed = asked(spark, "дон мир вал ров", *(f"дон мир 7 {100_000 + n}" for n in range(20)))
+    columns = "request_id", "dropped_lexeme", "id_"
+    rows, shuffled = collected(spark, lambda: partial_matches(parsed, matched).select(*columns))
+    assert rows == [(0, None, None), *((n + 1, str(100_000 + n), 7) for n in range(20))]
+    assert max(shuffled) < 100
