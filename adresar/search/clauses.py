@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import clause, clause_holds
 from adresar.functions.values import ColumnOrName, digest
+from adresar.operators.joins import Sieve
 from adresar.search.index import AddressIndex
 
 
@@ -51,9 +52,9 @@ def locate_clauses(index: AddressIndex, uses: DataFrame, carry: Sequence[str] =
     return index.locate(closed.distinct(), "clause_key", "clause.lexemes")
 
 
-def single_hits(index: AddressIndex, located: DataFrame) -> DataFrame:
-    """Each located clause with every entry for which it holds."""
-    return index.fetch(located).where(clause_holds("terms", F.col("clause")))
+def single_hits(index: AddressIndex, located: DataFrame, only: Sieve | None = None) -> DataFrame:
+    """Each located clause, or `only` those passing a sieve, with every entry for which it holds."""
+    return index.fetch(located, only).where(clause_holds("terms", F.col("clause")))
 
 
 def merged_hits(index: AddressIndex, located: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:

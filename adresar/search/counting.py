@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adresar.functions.query_syntax import alternatives, clause, meets
 from adresar.functions.terms import lexemes
-from adresar.operators.joins import Sieve, lookup, measured, stack
+from adresar.operators.joins import Sieve, lookup, stack
 from adresar.search.clauses import (
     clause_uses,
     demand,
@@ -111,8 +111,8 @@ def credits(
     keys = ["clause_key", "later"]
     shared_steps = steps.withColumn("later", F.col("step") > 1).select(*keys, "step_key", "earlier")
     # A first step is just its probe's total. Only the narrower probes' hits are listed.
-    later = Sieve(shared_steps.where("later").select("clause_key")).passing(located)
-    narrower = single_hits(index, measured(later))
+    later = Sieve(shared_steps.where("later").select("clause_key"))
+    narrower = single_hits(index, located, only=later)
     narrower = narrower.select("clause_key", kind.alias("kind"), "terms", *index.counts)
     tallies = (
         stack([totals.selectExpr("*", "false AS later"), narrower.selectExpr("*", "true AS later")])

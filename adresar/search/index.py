@@ -229,9 +229,14 @@ class AddressIndex:
         )
         return measured(located.select(*probes.columns, "group", "number"))
 
-    def fetch(self, located: DataFrame) -> DataFrame:
-        """Pair located probes with entries: once with each that holds them, and with a few more."""
+    def fetch(self, located: DataFrame, only: Sieve | None = None) -> DataFrame:
+        """Pair located probes with entries: once with each that holds them, and with a few more.
+
+        Given a sieve, `only` the probes that pass it are paired.
+        """
         (filed,) = self.pruned(located.select("group"), self.filed)
+        if only:
+            located = measured(only.passing(located))
         keys = ["group", "number"]
         return Sieve(located.select(*keys)).passing(filed).join(located, keys).drop(*keys)
 
