@@ -9,7 +9,7 @@ from adresar.search import counting, spelling
 from adresar.search.index import counting_index, matching_index
 from adresar.search.matching import best_matches, daily_accuracy, parse_requests
 from adresar.search.partial import partial_matches
-from adresar.sources.scratch import ScratchFolder
+from adresar.sources.scratch import ScratchFolder, materialize
 from tests.support import configured, stages_of
 
 HOUSES = 3000
@@ -105,7 +105,7 @@ def test_repeated_keys_are_sought_once_for_both_parts(spark):
 def test_only_confirmed_answers_are_shuffled_for_the_accuracy(spark):
     ids = spark.range(HOUSES).selectExpr("id + 1 AS request_id")
     chosen = "if(request_id <= 3, 2, NULL) AS chosen_objectid"
-    requests = ids.selectExpr("*", "timestamp_seconds(0) AS received_at", chosen)
+    requests = materialize(ids.selectExpr("*", "timestamp_seconds(0) AS received_at", chosen))
     answers = ids.selectExpr("*", "request_id AS objectid", "true AS matched")
     rows, shuffled = collected(spark, lambda: daily_accuracy(requests, answers).drop("day"))
     assert rows == [(3, 1, 2, 0)] and max(shuffled) < 100
